@@ -1,18 +1,18 @@
-"""Regression and clustering with Spark ML.
+"""Regression and clustering.
 
 A fitted model is kept as its plain coefficients. Scoring is then an ordinary column expression, and
 a saved model is one small JSON file that a person can read.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +25,7 @@ LEVELS_PER_CATEGORY = 64
 PROBABILITY_STEPS = 10_000
 ROWS_PER_TRAINING_TASK = 100_000
 _MAX_LOG_ODDS = 30.0
+_MAX_PASSES = 100
 
 
 @dataclass(frozen=True)
@@ -62,12 +63,48 @@ class LinearModel:
         return cls(**fields | {"terms": [Term(**term) for term in fields["terms"]]})
 
 
-def _as_vectors(rows: Stored, inputs: Sequence[Column], *others: str) -> DataFrame:
-    """The rows with their ``features``, in no more tasks than pay off over many iterations."""
-    names = [f"_input{index}" for index in range(len(inputs))]
-    frame = rows.frame.select(*others, *(value.alias(name) for value, name in zip(inputs, names)))
-    frame = frame.coalesce(rows.rows // ROWS_PER_TRAINING_TASK + 1)
-    return VectorAssembler(inputCols=names, outputCol="features").transform(frame).select("features", *others)
+def _for_training(rows: Stored) -> DataFrame:
+    """The rows in no more tasks than pay off over many passes."""
+    return rows.frame.coalesce(rows.rows // ROWS_PER_TRAINING_TASK + 1)
+
+
+def _loss_and_slopes(examples: DataFrame, weights: np.ndarray, logistic: bool) -> tuple[float, np.ndarray, np.ndarray]:
+    """One pass over rows of a label and its inputs: the summed loss, its gradient and its Hessian."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            label, *inputs = (values.to_numpy() for values in batch.columns)
+            inputs = np.column_stack(inputs)
+            linear = inputs @ weights
+            if logistic:
+                fitted = np.exp(-np.logaddexp(0, -linear))
+                losses, curvature = np.logaddexp(0, linear) - label * linear, fitted * (1 - fitted)
+            else:
+                fitted, losses, curvature = linear, (linear - label) ** 2 / 2, 1.0
+            sums = np.r_[losses.sum(), inputs.T @ (fitted - label), (inputs.T * curvature @ inputs).ravel()]
+            yield pa.record_batch([np.arange(len(sums)), sums], names=["place", "value"])
+
+    totals = examples.mapInArrow(partial_sums, "place long, value double").groupBy("place").sum("value")
+    sums, size = np.array([value for _, value in sorted(totals.collect())]), len(weights)
+    return sums[0], sums[1 : size + 1], sums[size + 1 :].reshape(size, size)
+
+
+def _newton(examples: DataFrame, logistic: bool, penalty: float) -> list[float]:
+    """Newton's method, which reaches the optimum in about ten passes where L-BFGS takes hundreds to get near."""
+    ridge = np.r_[0.0, np.full(len(examples.columns) - 2, penalty)]
+    weights, step, lowest = np.zeros_like(ridge), np.zeros_like(ridge), np.inf
+    for _ in range(_MAX_PASSES):
+        trial = weights - step
+        loss, gradient, hessian = _loss_and_slopes(examples, trial, logistic)
+        loss += ridge @ trial**2 / 2
+        if loss > lowest * (1 + 1e-12):
+            step /= 2
+            continue
+        weights, lowest = trial, loss
+        step = np.linalg.solve(hessian + np.diag(ridge), gradient + ridge * trial)
+        if not logistic or np.abs(step).max() < 1e-6:
+            return (weights - step).tolist()
+    raise RuntimeError(f"the model did not converge in {_MAX_PASSES} passes")
 
 
 def fit_linear_model(
@@ -79,7 +116,7 @@ def fit_linear_model(
     logistic: bool = False,
     penalty: float = 1.0,
 ) -> LinearModel:
-    """Least squares or logistic regression, less ``penalty`` times half the summed squared coefficients.
+    """Least squares or logistic regression; ``penalty`` times half the squared coefficients adds to the loss.
 
     Numeric inputs are not null. Without rows, or with one label only, the model predicts a constant.
     """
@@ -95,10 +132,10 @@ def fit_linear_model(
     terms = [Term(name) for name in numeric]
     for name in categorical:
         terms += [Term(name, row[name]) for row in value_counts(rows.frame, name).take(LEVELS_PER_CATEGORY)]
-    settings = dict(regParam=penalty / rows.rows, standardization=False, maxIter=500, tol=1e-14)
-    estimator = LogisticRegression(**settings) if logistic else LinearRegression(solver="normal", **settings)
-    fitted = estimator.fit(_as_vectors(rows, [term.value() for term in terms], "label"))
-    return LinearModel(terms, fitted.coefficients.toArray().tolist(), fitted.intercept, logistic, rows.rows, mean)
+    inputs = (term.value().alias(f"input_{place}") for place, term in enumerate(terms))
+    examples = _for_training(rows).select("label", F.lit(1.0).alias("constant"), *inputs)
+    intercept, *coefficients = _newton(examples, logistic, penalty)
+    return LinearModel(terms, coefficients, intercept, logistic, rows.rows, mean)
 
 
 def classifier_quality(frame: DataFrame, outcome: str, probability: str) -> dict[str, float | None]:
@@ -135,7 +172,7 @@ def cluster_centres(frame: DataFrame, axes: Sequence[str], k: int, *, starts: in
     points = materialize(frame.groupBy(*axes).agg(F.expr("double(count(1)) AS weight")))
     if points.rows <= k:
         return [list(point) for point in points.frame.select(*axes).collect()] or [[0.0] * len(axes)]
-    vectors = _as_vectors(points, list(map(F.col, axes)), "weight")
+    vectors = VectorAssembler(inputCols=list(axes), outputCol="features").transform(_for_training(points))
     runs = (KMeans(k=k, weightCol="weight", seed=seed + start, maxIter=200, tol=1e-4) for start in range(starts))
     models = concurrently(frame.sparkSession, *(partial(run.fit, vectors) for run in runs))
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -23,13 +23,17 @@ UPSERTS_BEFORE_MERGE = 16
 
 
 class SavedTable:
-    """The table at ``path``; ``keys`` identify a row for ``upsert``, with null equal to null."""
+    """The table at ``path``; ``keys`` identify a row for ``upsert``, with null equal to null.
+
+    The keys are saved with the first write, so a reader needs only the path.
+    """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
-        self.spark, self.path, self.keys = spark, path, list(keys)
-        self._manifest = {"version": 0, "folders": [], "upserts": [], "progress": {}, "rows_written": 0}
+        self.spark, self.path = spark, path
+        self._manifest = dict(version=0, keys=list(keys), folders=[], upserts=[], progress={}, rows_written=0)
         if manifests := files.list_names(spark, f"{path}/manifests"):
             self._manifest = json.loads(files.read_text(spark, f"{path}/manifests/{manifests[-1]}"))
+        self.keys = self._manifest["keys"]
 
     @property
     def exists(self) -> bool:
