@@ -18,7 +18,7 @@ from gradewell.sources.responses import (
     read_responses,
 )
 from gradewell.sources.tables import read_table
-from gradewell.workspace import materialize, output_folder
+from gradewell.workspace import materialize, output_folder, spread
 
 MAX_ATTEMPTS = 3
 
@@ -27,7 +27,7 @@ def response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every stored response as usable, empty or failed, so that failures don't pass for empty results."""
     responses = read_responses(spark, data_dir)
     latest = latest_responses(responses).selectExpr("response_id", "true AS is_latest")
-    labelled = classify_responses(responses).select("response_id", "operation", "outcome", "item_count")
+    labelled = classify_responses(spread(responses)).select("response_id", "operation", "outcome", "item_count")
     return labelled.join(latest, "response_id", "left").fillna(False, ["is_latest"])
 
 

@@ -15,7 +15,7 @@ from gradewell.plans.details import DETAIL_FILE_PREFIX
 from gradewell.sources import bundle, files
 from gradewell.sources.csv_files import check_csv, find_csv_family, read_text_csv, split_checked
 from gradewell.sources.tables import declared_schema
-from gradewell.workspace import concurrently, output_folder, write_scratch
+from gradewell.workspace import concurrently, materialize, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +42,7 @@ def sales_csv_load(spark: SparkSession, csv_path: str, output_dir: str | None =
     """
     folder = output_folder(spark, output_dir)
     checked = check_csv(spark, csv_path, declared_schema("sales_transactions"), multiline=multiline)
-    checked = write_scratch(checked, rejected=F.count("reject_reason"))
+    checked = materialize(checked, rejected=F.count("reject_reason"))
     accepted, rejected = split_checked(checked.frame)
     saved, _ = concurrently(
         spark,

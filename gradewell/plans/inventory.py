@@ -13,7 +13,7 @@ from gradewell.plans.rfm import ANALYSIS_DATE
 from gradewell.sources.csv_files import read_text_csv, write_csv
 from gradewell.sources.responses import read_responses
 from gradewell.sources.tables import open_table, read_table
-from gradewell.workspace import materialize, output_folder
+from gradewell.workspace import materialize, output_folder, spread
 
 ATTRIBUTES = "attributes"
 EXPIRY_WARNING_DAYS = 90
@@ -26,6 +26,10 @@ def parse_attributes(export: DataFrame) -> DataFrame:
     return export.withColumn(ATTRIBUTES, attribute_map(F.to_json(ATTRIBUTES, {"ignoreNullFields": "false"}) if is_parsed else F.col(ATTRIBUTES)))
 
 
+def _read_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_attributes(spread(read_table(spark, data_dir, "inventory_export")))
+
+
 def inventory_clean(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, export_csv: str | None = None
 ) -> DataFrame:
@@ -40,7 +44,7 @@ def inventory_clean(
     if ATTRIBUTES not in export.columns:
         write_csv(export, path)
         return export
-    lots = materialize(parse_attributes(export)).frame
+    lots = materialize(parse_attributes(spread(export))).frame
     write_csv(widen_map(lots, ATTRIBUTES), path)
     names = "array_join(sort_array(map_keys(attributes)), ', ') AS attribute_names"
     return lots.selectExpr("* EXCEPT (attributes)", *_USUAL_ATTRIBUTES, names)
@@ -48,8 +52,9 @@ def inventory_clean(
 
 def inventory_attribute_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover every attribute name in the export, with how often it is filled and its commonest value."""
-    lots = parse_attributes(read_table(spark, data_dir, "inventory_export", ATTRIBUTES))
-    values = lots.selectExpr("explode(attributes) AS (attribute_name, value)").groupBy("attribute_name", "value").count()
+    lots = _read_lots(spark, data_dir)
+    # Exploding the map itself would add a filter on its size, and with it a second parse of each cell.
+    values = lots.selectExpr("inline(map_entries(attributes)) AS (attribute_name, value)").groupBy("attribute_name", "value").count()
     names = values.groupBy("attribute_name").agg(
         F.expr("sum(count) AS lots"),
         F.expr("sum(if(value IS NULL, 0, count)) AS filled_lots"),
@@ -61,7 +66,7 @@ def inventory_attribute_profile(spark: SparkSession, data_dir: str) -> DataFrame
 
 def inventory_expiry_exposure(spark: SparkSession, data_dir: str, as_of: str = ANALYSIS_DATE) -> DataFrame:
     """Total the stock that has expired or soon will, by manufacturer and storage method."""
-    lots = parse_attributes(read_table(spark, data_dir, "inventory_export").where("quantity > 0"))
+    lots = _read_lots(spark, data_dir).where("quantity > 0")
     lots = lots.selectExpr("product_name", "quantity", *_USUAL_ATTRIBUTES).withColumn("expiry", strict_date(F.col("expiry")))
     days_left = F.datediff("expiry", F.lit(as_of).cast("date"))
     band = (
@@ -80,7 +85,7 @@ def inventory_expiry_exposure(spark: SparkSession, data_dir: str, as_of: str = A
 
 def inventory_device_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the maker and storage method noted on each lot against the device record of its barcode."""
-    lots = parse_attributes(read_table(spark, data_dir, "inventory_export", "row_no", ATTRIBUTES))
+    lots = _read_lots(spark, data_dir)
     # Stored before it is filtered, because a filter on an attribute would parse each cell again.
     lots = materialize(lots.selectExpr("row_no", "attributes['Barcode'] AS barcode", *_USUAL_ATTRIBUTES)).frame
     checked = attach(lots.where("barcode <> ''"), device_lookups(read_responses(spark, data_dir)), ["barcode"])

@@ -57,11 +57,6 @@ class Stored:
         frame = self.frame if part is None else part
         return frame.hint("broadcast" if self.is_small else "merge")
 
-    def spread(self) -> DataFrame:
-        """The table in at least one partition per core, for steps that do much work per row."""
-        cores = self.frame.sparkSession.sparkContext.defaultParallelism
-        return self.frame if self.frame.rdd.getNumPartitions() >= cores else self.frame.repartition(cores)
-
 
 def _row_bytes(schema: StructType) -> str:
     sizes = [f"{8 * (len(schema) + 1)}L"]
@@ -103,6 +98,17 @@ def write_scratch(frame: DataFrame, **metrics: Column) -> Stored:
     return _store(frame, save, metrics)
 
 
+def task_count(spark: SparkSession) -> int:
+    """Tasks for a step that does much work per row, which adaptive execution would judge by bytes alone."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """A scanned or stored table in at least one partition per core; a large one is left as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps side by side, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor(max_workers=8) as pool:

@@ -21,9 +21,10 @@ SMALL_LIMITS = (
     (inference, "LEVELS_PER_TILE", 2),
     (neighbours, "SITES_PER_CELL", 4),
     (name_join, "RAISE_FLOORS_ABOVE", 0),
-    (name_join, "SPLIT_BLOCKS_ABOVE", 4),
+    (name_join, "ROWS_PER_SPLIT", 1),
     (name_join, "COMPARISONS_PER_ROW", 1),
-    (name_join, "NAMES_PER_SALT", 3),
+    (name_join, "MEMBERS_PER_TILE", 3),
+    (name_join, "PROBES_PER_TILE", 5),
 )
 
 
