@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# ``from_json`` gives the text "7" and the number 7 the same string. To tell them apart, every
-# string literal gets this mark as its first character before parsing.
+# ``from_json`` gives the text "7" and the number 7 the same string, and rewrites long fractions with
+# an exponent. So before parsing, the text becomes "~7" and the number becomes "7~".
 TEXT_MARK = "~"
-_LITERAL_BODY = r'([^"\\]*+(?:\\.[^"\\]*+)*+)'
+_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
+_MARKING = rf'"({_STRING_BODY})"|({_NUMBER})(?!\s*:)', f'"$2{TEXT_MARK}$1"'
+_UNMARKING = rf'("){TEXT_MARK}({_STRING_BODY}")|"?({_NUMBER}){TEXT_MARK}"?', "$1$2$3"
 
 
 def clean_name(name: Column) -> Column:
@@ -24,11 +27,10 @@ def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def _elements(text: Column) -> Column:
     """The elements of a JSON list as marked texts; null for anything else."""
-    marked = F.regexp_replace(text, f'"{_LITERAL_BODY}"', f'"{TEXT_MARK}$1"')
     # The parser ignores what follows a complete value; a field after the list exposes such leftovers.
-    wrapped = F.concat(F.lit('{"list":'), marked, F.lit(',"complete":true}'))
-    parsed = F.from_json(wrapped, "list array<string>, complete boolean", STRICT_JSON)
-    return _evaluated_once(parsed, lambda cell: F.when(cell["complete"], cell["list"]))
+    wrapped = F.concat(F.lit('{"list":'), F.regexp_replace(text, *_MARKING), F.lit(',"end":[]}'))
+    parsed = F.from_json(wrapped, "map<string,array<string>>", STRICT_JSON)
+    return _evaluated_once(parsed, lambda cell: F.when(F.map_keys(cell) == F.lit(["list", "end"]), cell["list"]))
 
 
 def _objects(elements: Column) -> Column:
@@ -40,8 +42,7 @@ def _objects(elements: Column) -> Column:
 
 def _entry(fields: Column) -> Column:
     name, value = fields[f"{TEXT_MARK}name"], fields[f"{TEXT_MARK}value"]
-    as_json = F.regexp_replace(value, f'"{TEXT_MARK}{_LITERAL_BODY}"', '"$1"')
-    text = F.when(value.startswith(TEXT_MARK), F.substr(value, F.lit(2))).otherwise(as_json)
+    text = F.when(value.startswith(TEXT_MARK), F.substr(value, F.lit(2))).otherwise(F.regexp_replace(value, *_UNMARKING))
     return F.struct(clean_name(F.substr(name, F.lit(2))).alias("name"), text.alias("value"))
 
 

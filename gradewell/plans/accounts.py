@@ -158,15 +158,16 @@ def blended_client_grade(
     if min(weights.values()) < 0 or not any(weights.values()):
         raise ValueError(f"weights must not be negative or all zero, got {list(weights.values())}")
     accounts = attach(_scored_accounts(spark, data_dir), capacity_points(hospital_feature_master(spark, data_dir)), ["ykiho"])
-    grades = F.lit(list(GRADES))
-    staff_step = F.nullif(F.array_position(grades, F.col("staff_grade")), F.lit(0)).cast("int")
-    accounts = accounts.withColumn("staff_points", F.element_at(F.lit(list(GRADE_POINTS.values())), staff_step))
-
+    given = F.col("staff_grade")
+    staff_points = F.coalesce(*(F.when(given == grade, points) for grade, points in GRADE_POINTS.items()))
     total = sum(F.coalesce(F.col(name) * weight, F.lit(0.0)) for name, weight in weights.items())
     known = sum(F.col(name).isNotNull().cast("int") * weight for name, weight in weights.items())
-    blended = accounts.withColumn("blended_points", F.round(F.try_divide(total, known), 6))
-    step = F.array_position(grades, segment_label(F.round("blended_points"), GRADES)).cast("int")
-    bounded = F.least(F.greatest(F.coalesce(step, staff_step), staff_step - 1), staff_step + 1)
-    final = F.when(F.col("staff_grade") == ON_HOLD, ON_HOLD).otherwise(F.element_at(grades, bounded))
+    blended = accounts.withColumn("staff_points", staff_points).withColumn("blended_points", F.round(F.try_divide(total, known), 6))
+
+    proposal, final = segment_label(F.round("blended_points"), GRADES), F.when(given == ON_HOLD, ON_HOLD)
+    for step, grade in enumerate(GRADES):
+        best, *_, worst = GRADES[max(step - 1, 0) : step + 2]
+        final = final.when(given == grade, F.least(F.greatest(F.coalesce(proposal, given), F.lit(best)), F.lit(worst)))
+    final = final.otherwise(proposal)
     result = blended.select("client_id", "ykiho", "staff_grade", *weights, "blended_points", final.alias("blended_grade"))
     return save_table(result, f"{output_folder(spark, output_dir)}/blended_client_grades")

@@ -55,3 +55,28 @@ SELECT client_id, ykiho, staff_grade, rfm_score,
             ELSE 'keep' END AS verdict
 FROM ({CURRENT_ACCOUNTS}) LEFT JOIN ({RFM_SEGMENTS}) USING (ykiho)
 """
+
+BLENDED_CLIENT_GRADES = f"""
+WITH sizes AS (
+    SELECT *, rank() OVER (PARTITION BY measure ORDER BY size) - 1 AS smaller, count(*) OVER (PARTITION BY measure) - 1 AS last
+    FROM (UNPIVOT ({HOSPITAL_FEATURE_MASTER}) ON total_doctors, total_equip_count, vip_beds INTO NAME measure VALUE size)
+), capacity AS (
+    SELECT ykiho, least(3 * avg(1 + len([k FOR k IN [1, 2, 3, 4] IF k * last // 5 < smaller]))
+                        + if(has_dialysis_machine = 'Y', 2, 0), 15) AS capacity_points
+    FROM sizes GROUP BY ykiho, has_dialysis_machine
+), blended AS (
+    SELECT client_id, ykiho, staff_grade,
+           CASE staff_grade WHEN 'A' THEN 14 WHEN 'B' THEN 10.5 WHEN 'C' THEN 6.5 WHEN 'D' THEN 3.5 END::DOUBLE AS staff_points,
+           rfm_score, capacity_points,
+           round(list_avg([staff_points, staff_points, rfm_score, rfm_score, capacity_points]), 6) AS blended_points
+    FROM ({CLIENT_GRADE_REVIEW}) LEFT JOIN capacity USING (ykiho)
+), proposed AS (
+    SELECT *, CASE WHEN blended_points >= 12.5 THEN 'A' WHEN blended_points >= 8.5 THEN 'B'
+                   WHEN blended_points >= 4.5 THEN 'C' WHEN blended_points < 4.5 THEN 'D' END AS proposal
+    FROM blended
+)
+SELECT * EXCLUDE (proposal),
+       CASE WHEN staff_grade = '보류' THEN staff_grade WHEN staff_points IS NULL THEN proposal
+            ELSE chr(ascii(staff_grade) + sign(ascii(proposal) - ascii(staff_grade))) END AS blended_grade
+FROM proposed
+"""

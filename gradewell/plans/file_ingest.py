@@ -54,7 +54,7 @@ def sales_csv_load(spark: SparkSession, csv_path: str, output_dir: str | None =
     return saved
 
 
-def cell_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+def _cell_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """How many rows hold each value in each column of all-text tables."""
     nothing = spark.range(0).selectExpr("'' AS table_name", "'' AS column_name", "string(NULL) AS cell_value")
     cells = (
@@ -84,7 +84,7 @@ def detail_files_bundle(spark: SparkSession, input_dir: str, output_dir: str | N
     tables = {name: table for name, table in zip(paths, opened) if table is not None}
     folder = f"{output_folder(spark, output_dir)}/hospital_detail_combined"
     saved = bundle.save_bundle(spark, tables, folder, skip_unreadable=True)
-    return cell_counts(spark, bundle.load_bundle(spark, folder) if saved else {})
+    return _cell_counts(spark, bundle.load_bundle(spark, folder) if saved else {})
 
 
 def record_batches_append(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

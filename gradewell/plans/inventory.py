@@ -22,8 +22,10 @@ _USUAL_ATTRIBUTES = [f"attributes['{name}'] AS {name.lower()}" for name in ("Man
 
 def parse_attributes(export: DataFrame) -> DataFrame:
     """Turn ``attributes``, JSON text or an already parsed list, into a map."""
-    is_parsed = isinstance(export.schema[ATTRIBUTES].dataType, ArrayType)
-    return export.withColumn(ATTRIBUTES, attribute_map(F.to_json(ATTRIBUTES, {"ignoreNullFields": "false"}) if is_parsed else F.col(ATTRIBUTES)))
+    text = F.col(ATTRIBUTES)
+    if isinstance(export.schema[ATTRIBUTES].dataType, ArrayType):
+        text = F.to_json(text, {"ignoreNullFields": "false"})
+    return export.withColumn(ATTRIBUTES, attribute_map(text))
 
 
 def _read_lots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,9 +54,9 @@ def inventory_clean(
 
 def inventory_attribute_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover every attribute name in the export, with how often it is filled and its commonest value."""
-    lots = _read_lots(spark, data_dir)
-    # Exploding the map itself would add a filter on its size, and with it a second parse of each cell.
-    values = lots.selectExpr("inline(map_entries(attributes)) AS (attribute_name, value)").groupBy("attribute_name", "value").count()
+    # A plain explode would add a filter on the map's size, and with it a second parse of each cell.
+    entries = _read_lots(spark, data_dir).selectExpr("explode_outer(attributes) AS (attribute_name, value)")
+    values = entries.where("attribute_name IS NOT NULL").groupBy("attribute_name", "value").count()
     names = values.groupBy("attribute_name").agg(
         F.expr("sum(count) AS lots"),
         F.expr("sum(if(value IS NULL, 0, count)) AS filled_lots"),

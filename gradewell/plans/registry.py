@@ -150,7 +150,7 @@ def merge_registry(target: DataFrame, source: DataFrame) -> DataFrame:
     return merged.select("ykiho", "fields.*", "merge_action")
 
 
-def refreshed_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_refreshed_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved registry with the latest collection merged in."""
     return merge_registry(_saved_hospitals(spark, data_dir), _collected_hospitals(spark, data_dir))
 

@@ -107,10 +107,22 @@ def rfm_incremental_refresh(
     cuts: Sequence[str] = BOOKING_CUTS,
     as_of: str = ANALYSIS_DATE,
 ) -> DataFrame:
-    """Keep client grades current through the booking periods between ``cuts``, never rereading one."""
+    """Keep client grades current through the booking periods between ``cuts``, never rereading one.
+
+    Each period counts once, as it was when first applied; hand later exports to ``rfm_add_batch``.
+    """
     sales, folder = read_table(spark, data_dir, "sales_transactions"), output_folder(spark, output_dir)
-    for start, end in pairwise([None, *sorted(cuts), None]):
+    periods = {f"booked {start or ''}..{end or ''}": (start, end) for start, end in pairwise([None, *sorted(cuts), None])}
+    applied = SavedTable(spark, f"{folder}/client_totals").progress.get("batches", [])
+    if others := [name for name in applied if name.startswith("booked ") and name not in periods]:
+        raise ValueError(f"{folder} holds other periods, whose sales would count twice: {others}")
+    for name, (start, end) in periods.items():
         batch = sales.where(F.col("booked_at") >= moment(start)) if start else sales
         batch = batch.where(F.col("booked_at") < moment(end)) if end else batch
-        grades = apply_sales_batch(batch, f"{start or ''}..{end or ''}", folder, as_of)
+        grades = apply_sales_batch(batch, name, folder, as_of)
     return grades
+
+
+def rfm_add_batch(spark: SparkSession, data_dir: str, output_dir: str, name: str, as_of: str = ANALYSIS_DATE) -> DataFrame:
+    """Add the sales in a folder to the saved totals as one named batch, and regrade all clients."""
+    return apply_sales_batch(read_sales(spark, data_dir), name, output_folder(spark, output_dir), as_of)

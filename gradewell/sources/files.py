@@ -114,6 +114,8 @@ def save_partitions(frame: DataFrame, path: str, partition: str, dates: Sequence
     """Replace the given dates of a table partitioned by date, including those that now have no rows."""
     spark, staging = frame.sparkSession, staging_path(path)
     frame.write.partitionBy(partition).parquet(staging)
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
     written = list_names(spark, staging)
     for name in (f"{partition}={day}" for day in dates):
         archive(spark, f"{path}/{name}")

@@ -1,10 +1,10 @@
 """Calling the public services from the executors, politely and with retries."""
 
-import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from http.client import HTTPException
+from time import sleep
 from typing import Any
 from urllib.error import HTTPError
 from urllib.parse import unquote, urlencode
@@ -64,7 +64,7 @@ class Caller:
     def attempts(self, request: Mapping[str, Any]) -> Iterator[dict[str, Any]]:
         """Try until the answer is usable or the attempts run out, pausing twice as long after each failure."""
         for attempt in range(request["attempts"] + 1, self.max_attempts + 1):
-            time.sleep(self.pause_seconds * 2 ** (attempt - 1))
+            sleep(self.pause_seconds * 2 ** (attempt - 1))
             status = body = error_text = None
             try:
                 status, body = self.transport({**request, "attempt": attempt})

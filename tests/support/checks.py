@@ -3,12 +3,12 @@
 import csv
 import math
 from collections import Counter, namedtuple
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import cache
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from gradewell.sources.tables import SCHEMAS, table_path
 
@@ -77,3 +77,9 @@ def final_plan(frame: DataFrame) -> str:
     """The physical plan after running it, when the adaptive choices have been made."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def evaluate(spark: SparkSession, expression: Callable[[Column], Column], values: Iterable, value_type: str = "string") -> list:
+    """The expression's result for each value, in order."""
+    frame = spark.createDataFrame([(value,) for value in values], f"value {value_type}")
+    return [row[0] for row in frame.select(expression(frame["value"])).collect()]

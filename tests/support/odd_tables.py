@@ -46,6 +46,8 @@ BROKEN_CELLS = [
     '[{"name": "Storage", "value": "상온"}] trailing',
     '[{"name": "Storage", "value": "상',
     '[{"name": "Storage", "value": NaN}]',
+    '[{"name": "Storage", "value": 01}]',
+    '[{"name": "Storage", "value": 1, 2: 3}]',
     '[{"name": "Storage", "value": "raw\nbreak"}]',
 ]
 
