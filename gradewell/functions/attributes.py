@@ -1,67 +1,50 @@
-"""JSON lists of ``{"name": ..., "value": ...}`` objects as maps."""
+"""JSON lists of ``{"name": ..., "value": ...}`` objects as maps.
 
-from collections.abc import Callable
+``from_json`` accepts text after the list, cannot tell the text "7" from the number 7, and rewrites
+fractions and emoji. The cells therefore go through the standard library's parser in Arrow batches.
+"""
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-# ``from_json`` gives the text "7" and the number 7 the same string, and rewrites long fractions with
-# an exponent. So before parsing, the text becomes "~7" and the number becomes "7~".
-TEXT_MARK = "~"
-_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
-_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
-_MARKING = rf'"({_STRING_BODY})"|({_NUMBER})(?!\s*:)', f'"$2{TEXT_MARK}$1"'
-_UNMARKING = rf'("){TEXT_MARK}({_STRING_BODY}")|"?({_NUMBER}){TEXT_MARK}"?', "$1$2$3"
-
-
-def clean_name(name: Column) -> Column:
-    """A header or attribute name without any ``*`` and without outer white space."""
-    return F.regexp_replace(F.replace(name, F.lit("*")), r"(?U)\A\s+|\s+\z", "")
-
-
-def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    return F.transform(F.array(value), use)[0]
-
-
-def _elements(text: Column) -> Column:
-    """The elements of a JSON list as marked texts; null for anything else."""
-    # The parser ignores what follows a complete value; a field after the list exposes such leftovers.
-    wrapped = F.concat(F.lit('{"list":'), F.regexp_replace(text, *_MARKING), F.lit(',"end":[]}'))
-    parsed = F.from_json(wrapped, "map<string,array<string>>", STRICT_JSON)
-    return _evaluated_once(parsed, lambda cell: F.when(F.map_keys(cell) == F.lit(["list", "end"]), cell["list"]))
-
-
-def _objects(elements: Column) -> Column:
-    """The object elements as maps; null if the list holds a number, boolean or null."""
-    usable = F.forall(elements, lambda element: element.substr(1, 1).isin("{", "[", TEXT_MARK))
-    objects = F.array_join(F.filter(elements, lambda element: element.startswith("{")), ",")
-    return F.when(usable, F.from_json(F.concat(F.lit("["), objects, F.lit("]")), "array<map<string,string>>"))
 
+def _refuse(constant: str):
+    raise ValueError(f"{constant} is not JSON")
 
-def _entry(fields: Column) -> Column:
-    name, value = fields[f"{TEXT_MARK}name"], fields[f"{TEXT_MARK}value"]
-    text = F.when(value.startswith(TEXT_MARK), F.substr(value, F.lit(2))).otherwise(F.regexp_replace(value, *_UNMARKING))
-    return F.struct(clean_name(F.substr(name, F.lit(2))).alias("name"), text.alias("value"))
 
+def _parse_attributes(cells: pa.Array) -> pa.Array:
+    decode = json.JSONDecoder(parse_constant=_refuse).decode
+    compact = json.JSONEncoder(ensure_ascii=False, separators=(",", ":")).encode
 
-def _is_attribute(fields: Column) -> Column:
-    return fields[f"{TEXT_MARK}name"].startswith(TEXT_MARK) & F.map_contains_key(fields, f"{TEXT_MARK}value")
+    def as_text(value) -> bytes | None:
+        # An escape may name half a surrogate pair, which UTF-8 cannot hold.
+        return None if value is None else (value if isinstance(value, str) else compact(value)).encode(errors="replace")
 
+    def entries(cell: str | None) -> list[tuple[bytes, bytes | None]]:
+        try:
+            elements = decode(cell or "")
+        except (ValueError, RecursionError):
+            return []
+        found = {}
+        for element in elements if isinstance(elements, list) else ():
+            if not isinstance(element, (dict, list, str)):
+                return []
+            if isinstance(element, dict) and isinstance(element.get("name"), str) and "value" in element:
+                found[as_text(element["name"].replace("*", "").strip())] = as_text(element["value"])
+        return list(found.items())
 
-def _first_of_each_name(entries: Column) -> Column:
-    return F.filter(entries, lambda entry, index: F.array_position(entries["name"], entry["name"]) == index + 1)
+    return pa.array(map(entries, cells.to_numpy(zero_copy_only=False)), pa.map_(pa.string(), pa.string()))
 
 
-def attribute_map(text: Column) -> Column:
-    """Map cleaned attribute names to their values as text.
+def attribute_map(text: Column | str) -> Column:
+    """Map attribute names, without ``*`` and outer white space, to their values as text.
 
     Anything but a strict JSON list gives an empty map, and so does a list with a number, boolean or
     null element. Elements without a text ``name`` and a ``value`` key are skipped. The last of equal
     names wins, even with a null value. Values that are not text become compact JSON.
     """
-    objects = _evaluated_once(_elements(text), _objects)
-    last_first = F.reverse(F.transform(F.filter(objects, _is_attribute), _entry))
-    attributes = F.map_from_entries(_evaluated_once(last_first, _first_of_each_name))
-    return F.coalesce(attributes, F.create_map().cast("map<string,string>"))
+    # Without the flag the optimizer copies the call into each filter on its result.
+    return F.arrow_udf(_parse_attributes, "map<string,string>").asNondeterministic()(text)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradewell.workspace import Stored, materialize, write_scratch
+from gradewell.workspace import Stored, materialize
 
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_SALT = 1_000_000
@@ -17,8 +17,8 @@ def attach(
 ) -> DataFrame:
     """Join ``facts``, whose keys may be skewed, to a ``lookup`` with few rows per key.
 
-    The lookup is computed once and measured. A small one is broadcast. Beyond that, the rows of each
-    hot key are salted into even shares and only that key's lookup rows are repeated. ``how`` is
+    The lookup is computed once and measured. A small one is broadcast. Beyond that, a pass over
+    the facts' keys finds the hot ones, whose rows are salted into even shares. ``how`` is
     ``left``, ``inner``, ``left_semi`` or ``left_anti``; ``null_safe`` lets null keys match each other.
     """
     stored = lookup if isinstance(lookup, Stored) else materialize(lookup)
@@ -31,12 +31,10 @@ def attach(
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    written = write_scratch(facts)
-    facts = written.frame
-    if written.rows <= ROWS_PER_SALT:
-        return facts.join(lookup.hint("merge"), keys, how)
     sizes = facts.groupBy(*keys).count().where(F.col("count") > ROWS_PER_SALT)
     hot = materialize(sizes.select(F.struct(*keys).alias("_hot"), F.ceil(F.col("count") / ROWS_PER_SALT).alias("_salts")))
+    if not hot.rows:
+        return facts.join(lookup.hint("merge"), keys, how)
 
     def with_salts(side: DataFrame) -> DataFrame:
         return side.join(hot.join_side(), F.struct(*keys) == F.col("_hot"), "left").fillna({"_salts": 1})

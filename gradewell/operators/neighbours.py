@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gradewell.operators.joins import attach
 from gradewell.operators.picks import first_per_key, top_per_key
-from gradewell.workspace import Stored, materialize, task_count
+from gradewell.workspace import Stored, checkpoint, materialize, task_count
 
 SITES_PER_CELL = 256
 # A large cell is cut along its two widest axes, each into six slabs around the mean.
@@ -69,8 +69,8 @@ def nearest_neighbours(
         visits = first_per_key(into_parts(visits, boxes), point, preference).select(*point, "cell")
     radii = top_per_key(to_sites(visits), point, ["distance"], count).groupBy(*point)
 
-    visits = materialize(radii.agg(F.expr("max(distance) AS radius"))).frame.withColumn("cell", F.lit(""))
+    visits = checkpoint(radii.agg(F.expr("max(distance) AS radius"))).withColumn("cell", F.lit(""))
     for boxes in levels:
         visits = into_parts(visits, boxes).where(f"{gap} <= radius").select(*point, "radius", "cell")
-    near = to_sites(materialize(visits).frame).where("distance <= radius").select(*point, *details, "distance")
+    near = to_sites(checkpoint(visits)).where("distance <= radius").select(*point, *details, "distance")
     return attach(queries, top_per_key(near, point, ["distance", site_id], count, "neighbour_rank"), point, "inner")

@@ -16,9 +16,10 @@ from gradewell.sources.responses import (
     latest_first_pages,
     latest_responses,
     read_responses,
+    with_items,
 )
 from gradewell.sources.tables import read_table
-from gradewell.workspace import materialize, output_folder, spread
+from gradewell.workspace import checkpoint, output_folder, spread
 
 MAX_ATTEMPTS = 3
 
@@ -71,7 +72,7 @@ def response_record_limits(spark: SparkSession, data_dir: str, output_dir: str |
         F.expr("size(page.items) AS items_delivered"),
         F.when(announces, F.expr("try_cast(page.total_count AS int)")).alias("items_announced"),
     )
-    pages = materialize(pages).frame
+    pages = checkpoint(pages)
     save_table(item_rows(pages.select(*REQUEST, "items")), f"{output_folder(spark, output_dir)}/kept_records")
     return pages.selectExpr(
         *REQUEST,
@@ -80,3 +81,18 @@ def response_record_limits(spark: SparkSession, data_dir: str, output_dir: str |
         "items_announced",
         "greatest(items_delivered, items_announced) - size(items) AS items_lost",
     ).where("items_lost > 0")
+
+
+def response_tag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which tags each service sends, how often they are filled, and when each was first and last seen.
+
+    A tag that appears or vanishes here is a column that appears in or vanishes from the detail tables.
+    """
+    records = item_rows(with_items(spread(read_responses(spark, data_dir).where("status = 200"))))
+    fields = records.selectExpr("operation", "fetched_at", "explode(item) AS (tag, text)")
+    return fields.groupBy("operation", "tag").agg(
+        F.expr("count(1) AS records"),
+        F.expr("count(text) AS filled_records"),
+        F.expr("min(fetched_at) AS first_seen"),
+        F.expr("max(fetched_at) AS last_seen"),
+    )

@@ -11,7 +11,7 @@ from gradewell.operators.profiling import ordered_levels
 from gradewell.sources.csv_files import read_text_csv, write_csv
 from gradewell.sources.responses import DEVICES, latest_first_pages, read_responses
 from gradewell.sources.tables import read_table, require_columns
-from gradewell.workspace import materialize, output_folder
+from gradewell.workspace import checkpoint, materialize, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +24,7 @@ DEVICE_TAGS = {
     "device_category": "clsfNm",
 }
 LOOKUP_RESULTS = ("found", "no_data", "network_error", "not_requested", "no_barcode")
+BARCODE_DIGITS = 14
 
 
 def device_lookups(responses: DataFrame) -> DataFrame:
@@ -81,7 +82,7 @@ def barcode_lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def equipment_device_fallback_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link installed equipment to device records by barcode, and by category only where it has no barcode."""
-    records = materialize(device_lookups(read_responses(spark, data_dir)).where("lookup_result = 'found'")).frame
+    records = checkpoint(device_lookups(read_responses(spark, data_dir)).where("lookup_result = 'found'"))
     categories = materialize(records.groupBy("device_category").agg(F.expr("count(1) AS category_records")))
     equipment = read_table(spark, data_dir, "client_equipment", "asset_id", "barcode", "category")
     known = categories.frame.selectExpr("device_category AS category")
@@ -90,3 +91,20 @@ def equipment_device_fallback_link(spark: SparkSession, data_dir: str) -> DataFr
     return attach(linked, categories, ["device_category"]).select(
         "asset_id", "match_level", "company_name", "model_name", "device_category", "category_records"
     )
+
+
+def barcode_repair_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose corrections for barcodes that find no record only because of padding or lost leading zeros.
+
+    Both sides are brought to the full 14 digits. Where several recorded barcodes agree in that form,
+    ``spellings`` counts them and the first in code point order is proposed.
+    """
+    digits = F.nullif(F.regexp_extract("barcode", rf"(?U)\A\s*([0-9]{{8,{BARCODE_DIGITS}}})\s*\z", 1), F.lit(""))
+    full_form = F.lpad(digits, BARCODE_DIGITS, "0").alias("full_form")
+    records = checkpoint(device_lookups(read_responses(spark, data_dir)).where("lookup_result = 'found'"))
+    known = records.groupBy(full_form).agg(
+        F.expr("min(struct(barcode AS repaired_barcode, company_name, model_name)) AS record"), F.expr("count(1) AS spellings")
+    )
+    installed = read_table(spark, data_dir, "client_equipment", "barcode").groupBy("barcode").agg(F.expr("count(1) AS devices"))
+    unknown = installed.join(records, "barcode", "left_anti").select("*", full_form)
+    return unknown.join(known, "full_form").select("barcode", "devices", "record.*", "spellings")

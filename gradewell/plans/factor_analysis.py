@@ -19,7 +19,7 @@ from gradewell.plans.features import MEASURES, TRAITS, hospital_feature_master,
 from gradewell.plans.rfm import METRICS, VIP, read_metrics, read_sales, read_segments
 from gradewell.sources.files import save_table
 from gradewell.sources.tables import read_table
-from gradewell.workspace import concurrently, materialize, output_folder
+from gradewell.workspace import checkpoint, concurrently, materialize, output_folder
 
 NEGLIGIBLE_F = 1e-9
 
@@ -47,6 +47,11 @@ def anova_revenue_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.anova_oneway(_revenue_by_grade(spark, data_dir), "staff_grade", "monetary")
 
 
+def revenue_box_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the box plot figures of client revenue per staff grade, the picture behind the test of their means."""
+    return box_summary(_revenue_by_grade(spark, data_dir), "staff_grade", "monetary")
+
+
 def grade_pair_comparisons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which pairs of staff grades really differ in mean revenue."""
     pairs = inference.pairwise_anova(_revenue_by_grade(spark, data_dir), "staff_grade", "monetary")
@@ -89,7 +94,7 @@ def factor_tests(clients: DataFrame, outcome: str) -> DataFrame:
 def segment_factor_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which hospital traits go with a client's segment, by testing every trait in one run."""
     clients = read_segments(spark, data_dir).join(hospital_feature_master(spark, data_dir), "ykiho")
-    return factor_tests(materialize(clients.select("segment", *TRAITS)).frame, "segment")
+    return factor_tests(checkpoint(clients.select("segment", *TRAITS)), "segment")
 
 
 def equipment_grade_screen(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,16 +18,23 @@ JOIN (SELECT segment, count(*) AS segment_total FROM clients GROUP BY ALL) USING
 LEFT JOIN (SELECT staff_grade, segment, count(*) AS cell FROM clients GROUP BY ALL) USING (staff_grade, segment)
 """
 
-AMOUNT_BOX_SUMMARY = f"""
-WITH lines AS (
-    SELECT segment, (amount::DECIMAL(28, 2) * 100)::DOUBLE AS cents FROM sales_transactions JOIN ({RFM_SEGMENTS}) USING (ykiho)
-    WHERE amount IS NOT NULL AND segment IS NOT NULL
-), boxed AS (
-    SELECT *, cents BETWEEN q[1] - 1.5 * (q[3] - q[1]) AND q[3] + 1.5 * (q[3] - q[1]) AS inside
-    FROM lines JOIN (SELECT segment, quantile_cont(cents, [0.25, 0.5, 0.75]) AS q FROM lines GROUP BY ALL) USING (segment)
-)
-SELECT segment, count(*) AS n, q[1] / 100 AS q1, q[2] / 100 AS q2, q[3] / 100 AS q3,
-       least(min(cents) FILTER (inside), q[1]) / 100 AS whisker_low,
-       greatest(max(cents) FILTER (inside), q[3]) / 100 AS whisker_high, count(*) FILTER (NOT inside) AS outliers
-FROM boxed GROUP BY segment, q
-"""
+
+def _box_summary(source: str, group: str, money: str) -> str:
+    return f"""
+    WITH observed AS (
+        SELECT {group}, ({money}::DECIMAL(28, 2) * 100)::DOUBLE AS cents FROM {source} WHERE {money} IS NOT NULL
+    ), boxed AS (
+        SELECT *, cents BETWEEN q[1] - 1.5 * (q[3] - q[1]) AND q[3] + 1.5 * (q[3] - q[1]) AS inside
+        FROM observed
+        JOIN (SELECT {group}, quantile_cont(cents, [0.25, 0.5, 0.75]) AS q FROM observed GROUP BY ALL) USING ({group})
+    )
+    SELECT {group}, count(*) AS n, q[1] / 100 AS q1, q[2] / 100 AS q2, q[3] / 100 AS q3,
+           least(min(cents) FILTER (inside), q[1]) / 100 AS whisker_low,
+           greatest(max(cents) FILTER (inside), q[3]) / 100 AS whisker_high, count(*) FILTER (NOT inside) AS outliers
+    FROM boxed GROUP BY {group}, q
+    """
+
+
+AMOUNT_BOX_SUMMARY = _box_summary(f"sales_transactions JOIN ({RFM_SEGMENTS}) USING (ykiho)", "segment", "amount")
+
+REVENUE_BOX_BY_GRADE = _box_summary(f"({RFM_SEGMENTS}) JOIN ({STAFF_GRADES}) USING (ykiho)", "staff_grade", "monetary")

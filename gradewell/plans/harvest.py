@@ -24,7 +24,7 @@ from gradewell.sources.responses import (
 from gradewell.sources.saved_table import SavedTable
 from gradewell.sources.services import Caller, HttpTransport
 from gradewell.sources.tables import read_table
-from gradewell.workspace import materialize, output_folder, write_scratch
+from gradewell.workspace import checkpoint, materialize, output_folder, write_scratch
 
 log = logging.getLogger(__name__)
 
@@ -79,7 +79,7 @@ def harvest(
     table = SavedTable(planned.sparkSession, f"{output_dir}/harvested_responses")
     last_stored = stored.agg(F.max("response_id")).first()[0] or 0
     known = stored.unionByName(table.read()) if table.exists else stored
-    planned, states = materialize(planned).frame, write_scratch(_states(known)).frame
+    planned, states = checkpoint(planned), write_scratch(_states(known)).frame
     while (wanted := materialize(open_requests(planned, states, max_attempts))).rows:
         saves, answers = -(-wanted.rows // REQUESTS_PER_SAVE), []
         for save in range(saves):

@@ -13,7 +13,7 @@ from gradewell.plans.rfm import ANALYSIS_DATE
 from gradewell.sources.csv_files import read_text_csv, write_csv
 from gradewell.sources.responses import read_responses
 from gradewell.sources.tables import open_table, read_table
-from gradewell.workspace import materialize, output_folder, spread
+from gradewell.workspace import checkpoint, output_folder, spread
 
 ATTRIBUTES = "attributes"
 EXPIRY_WARNING_DAYS = 90
@@ -28,8 +28,8 @@ def parse_attributes(export: DataFrame) -> DataFrame:
     return export.withColumn(ATTRIBUTES, attribute_map(text))
 
 
-def _read_lots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_attributes(spread(read_table(spark, data_dir, "inventory_export")))
+def _read_lots(spark: SparkSession, data_dir: str, condition: str = "true") -> DataFrame:
+    return parse_attributes(spread(read_table(spark, data_dir, "inventory_export").where(condition)))
 
 
 def inventory_clean(
@@ -46,7 +46,7 @@ def inventory_clean(
     if ATTRIBUTES not in export.columns:
         write_csv(export, path)
         return export
-    lots = materialize(parse_attributes(spread(export))).frame
+    lots = checkpoint(parse_attributes(spread(export)))
     write_csv(widen_map(lots, ATTRIBUTES), path)
     names = "array_join(sort_array(map_keys(attributes)), ', ') AS attribute_names"
     return lots.selectExpr("* EXCEPT (attributes)", *_USUAL_ATTRIBUTES, names)
@@ -54,9 +54,8 @@ def inventory_clean(
 
 def inventory_attribute_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover every attribute name in the export, with how often it is filled and its commonest value."""
-    # A plain explode would add a filter on the map's size, and with it a second parse of each cell.
-    entries = _read_lots(spark, data_dir).selectExpr("explode_outer(attributes) AS (attribute_name, value)")
-    values = entries.where("attribute_name IS NOT NULL").groupBy("attribute_name", "value").count()
+    entries = _read_lots(spark, data_dir).selectExpr("explode(attributes) AS (attribute_name, value)")
+    values = entries.groupBy("attribute_name", "value").count()
     names = values.groupBy("attribute_name").agg(
         F.expr("sum(count) AS lots"),
         F.expr("sum(if(value IS NULL, 0, count)) AS filled_lots"),
@@ -68,7 +67,7 @@ def inventory_attribute_profile(spark: SparkSession, data_dir: str) -> DataFrame
 
 def inventory_expiry_exposure(spark: SparkSession, data_dir: str, as_of: str = ANALYSIS_DATE) -> DataFrame:
     """Total the stock that has expired or soon will, by manufacturer and storage method."""
-    lots = _read_lots(spark, data_dir).where("quantity > 0")
+    lots = _read_lots(spark, data_dir, "quantity > 0")
     lots = lots.selectExpr("product_name", "quantity", *_USUAL_ATTRIBUTES).withColumn("expiry", strict_date(F.col("expiry")))
     days_left = F.datediff("expiry", F.lit(as_of).cast("date"))
     band = (
@@ -87,9 +86,7 @@ def inventory_expiry_exposure(spark: SparkSession, data_dir: str, as_of: str = A
 
 def inventory_device_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the maker and storage method noted on each lot against the device record of its barcode."""
-    lots = _read_lots(spark, data_dir)
-    # Stored before it is filtered, because a filter on an attribute would parse each cell again.
-    lots = materialize(lots.selectExpr("row_no", "attributes['Barcode'] AS barcode", *_USUAL_ATTRIBUTES)).frame
+    lots = _read_lots(spark, data_dir).selectExpr("row_no", "attributes['Barcode'] AS barcode", *_USUAL_ATTRIBUTES)
     checked = attach(lots.where("barcode <> ''"), device_lookups(read_responses(spark, data_dir)), ["barcode"])
     agree = "nullif(trim({}), '') = nullif(trim({}), '')".format
     return checked.selectExpr(

@@ -13,7 +13,7 @@ from gradewell.plans.features import SPECIALTIES, dialysis_flag, specialist_coun
 from gradewell.plans.rfm import read_sales
 from gradewell.sources import bundle
 from gradewell.sources.tables import read_table
-from gradewell.workspace import concurrently, materialize, output_folder
+from gradewell.workspace import checkpoint, concurrently, output_folder
 
 BUNDLE = "analysis_bundle"
 SALES_DATA, HOSPITAL_FEATURES = "Sales_Data", "Hospital_Features"
@@ -45,7 +45,7 @@ def hospital_features(
     """
     doctors = ordered_concat(count_label("dept_name", "doctors"), "dept_code", "copies").alias("doctors_by_subject")
     names = count_copies(departments).withColumn("specialists", F.expr("specialists * copies"))
-    names = materialize(names.groupBy("ykiho", "display_name").agg(doctors, *specialist_counts())).frame
+    names = checkpoint(names.groupBy("ykiho", "display_name").agg(doctors, *specialist_counts()))
 
     machines = count_copies(equipment).groupBy("ykiho")
     wards = count_copies(nursing).groupBy("ykiho")
@@ -96,7 +96,7 @@ def sales_mart(sales: DataFrame, mapping: DataFrame) -> DataFrame:
 def equipment_status(catalogue: DataFrame, mapping: DataFrame, keep: Column) -> DataFrame:
     """The distinct catalogue rows per category that pass ``keep``, with each consumable's lists."""
     pairs = attach(catalogue.distinct(), mapping.select("sku", "category").distinct(), ["sku"], "inner")
-    pairs = materialize(pairs.where(keep)).frame
+    pairs = checkpoint(pairs.where(keep))
     lists = pairs.groupBy("sku").agg(
         distinct_concat("model_name").alias("model_list"), distinct_concat("category").alias("category_list")
     )

@@ -14,7 +14,7 @@ from gradewell.plans.entities import read_current_accounts, read_hospitals
 from gradewell.plans.features import MEASURES, hospital_feature_master
 from gradewell.plans.linking import hospital_shortlists, match_candidates
 from gradewell.plans.rfm import METRICS, VIP, read_graded_clients, read_sales, read_segments
-from gradewell.workspace import materialize, output_folder
+from gradewell.workspace import checkpoint, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +61,7 @@ def _with_inputs(frame: DataFrame, inputs: dict[str, str]) -> DataFrame:
 def _first_years(sales: DataFrame) -> DataFrame:
     """Each client's ``start`` and its ``revenue`` in the year from then."""
     dated = sales.select("ykiho", "sales_date", "amount").dropna(subset=["ykiho", "sales_date"])
-    moments = materialize(dated.groupBy("ykiho", "sales_date").agg(F.expr("sum(amount) AS amount"))).frame
+    moments = checkpoint(dated.groupBy("ykiho", "sales_date").agg(F.expr("sum(amount) AS amount")))
     started = attach(moments, moments.groupBy("ykiho").agg(F.expr("min(sales_date) AS start")), ["ykiho"], "inner")
     first_year = started.where(f"sales_date < start + INTERVAL {FIRST_YEAR_DAYS} DAYS")
     return first_year.groupBy("ykiho", "start").agg(F.expr("sum(amount) AS revenue"))
@@ -82,7 +82,7 @@ def new_client_revenue_model(
     hospitals = hospital_feature_master(spark, data_dir).join(_first_years(read_sales(spark, data_dir)), "ykiho", "left")
     hospitals = _with_inputs(hospitals, REVENUE_INPUTS).withColumn("data_split", split)
     actual = "if(data_split = 'score', NULL, log1p(greatest(revenue, 0))) AS actual"
-    hospitals = materialize(hospitals.selectExpr("ykiho", "data_split", actual, "class_name", *REVENUE_INPUTS)).frame
+    hospitals = checkpoint(hospitals.selectExpr("ykiho", "data_split", actual, "class_name", *REVENUE_INPUTS))
 
     model = fit_linear_model(hospitals.where("data_split = 'train'"), "actual", list(REVENUE_INPUTS), ["class_name"])
     model.save(spark, f"{output_folder(spark, output_dir)}/revenue_model.json")
@@ -123,7 +123,7 @@ def client_churn_model(
 
     Saves ``churn_model.json``.
     """
-    histories = materialize(buying_histories(read_sales(spark, data_dir), [learn_at, score_at])).frame
+    histories = checkpoint(buying_histories(read_sales(spark, data_dir), [learn_at, score_at]))
     model = fit_linear_model(histories.where(F.col("cutoff") == learn_at), "churned", list(CHURN_INPUTS), logistic=True)
     model.save(spark, f"{output_folder(spark, output_dir)}/churn_model.json")
     scored = histories.where(F.col("cutoff") == score_at).select("ykiho", "churned", model.predict().alias("churn_probability"))
@@ -173,7 +173,7 @@ def client_link_model(
     pairs = _shortlisted_pairs(spark, data_dir).select(
         "client_id", "match.ykiho", split.alias("data_split"), F.expr("match.ykiho = ykiho AS is_match"), *LINK_INPUTS
     )
-    pairs = materialize(pairs).frame
+    pairs = checkpoint(pairs)
     model = fit_linear_model(pairs.where("data_split = 'train'"), "is_match", list(LINK_INPUTS), logistic=True)
     model.save(spark, f"{output_folder(spark, output_dir)}/link_model.json")
     scored = pairs.withColumn("match_probability", model.predict()).drop(*LINK_INPUTS)

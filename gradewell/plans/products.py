@@ -11,7 +11,7 @@ from gradewell.operators.picks import top_per_key
 from gradewell.plans.entities import read_distinct_lines
 from gradewell.plans.rfm import ANALYSIS_DATE, read_segments
 from gradewell.sources.tables import read_table
-from gradewell.workspace import concurrently, materialize
+from gradewell.workspace import checkpoint, concurrently, materialize
 
 # Sketches of 2^14 registers count distinct values with a standard error under 1%.
 SKETCH_BITS = 14
@@ -127,7 +127,7 @@ def consumable_cross_sell_gaps(spark: SparkSession, data_dir: str, as_of: str =
     installed = read_table(spark, data_dir, "client_equipment", "ykiho", "equipment_sku").dropna()
     installations = installed.groupBy("ykiho", "equipment_sku").agg(F.expr("count(1) AS installed_units"))
     installations = attach(attach(installations, models, ["equipment_sku"], "inner"), owners, ["ykiho"])
-    installations = materialize(installations).frame
+    installations = checkpoint(installations)
 
     supplied = _supplied(installations, fits.join_side(), purchases.join_side())
     return installations.join(supplied, ["ykiho", "equipment_sku"], "left_anti").selectExpr(
@@ -140,9 +140,9 @@ def equipment_compatibility_families(spark: SparkSession, data_dir: str) -> Data
     mapping = read_table(spark, data_dir, "sku_equipment_matching", "equipment_sku", "sku").where("equipment_sku IS NOT NULL")
     # Each consumable ties its analysers to the lowest of them, and is counted there.
     hubs = mapping.dropna().groupBy("sku").agg(F.expr("min(equipment_sku) AS other"))
-    ties = materialize(attach(mapping.distinct(), hubs, ["sku"]).selectExpr("equipment_sku AS node", "other")).frame
+    ties = checkpoint(attach(mapping.distinct(), hubs, ["sku"]).selectExpr("equipment_sku AS node", "other"))
     models = ties.groupBy("node").agg(F.expr("count_if(node = other) AS products"))
     models = models.join(connected_components(ties), "node", "left")
-    models = materialize(models.selectExpr("node AS equipment_sku", "coalesce(component, node) AS family_id", "products")).frame
+    models = checkpoint(models.selectExpr("node AS equipment_sku", "coalesce(component, node) AS family_id", "products"))
     families = models.groupBy("family_id").agg(F.expr("count(1) AS family_models"), F.expr("sum(products) AS family_products"))
     return attach(models, families, ["family_id"]).select("equipment_sku", "family_id", "family_models", "family_products")

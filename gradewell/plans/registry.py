@@ -21,7 +21,7 @@ from gradewell.sources.responses import (
 )
 from gradewell.sources.saved_table import SavedTable
 from gradewell.sources.tables import read_table
-from gradewell.workspace import concurrently, materialize, output_folder
+from gradewell.workspace import checkpoint, concurrently, materialize, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +55,7 @@ def collect_registry(
     if max_pages is not None:
         pages = pages.withColumn("body", F.when(F.col("page_no") <= max_pages, F.col("body")))
     parsed = with_items(latest_responses(pages), REGISTRY_TAGS.values(), first_wins=True)
-    parsed = materialize(parsed.select("request_key", "page_no", "items")).frame
+    parsed = checkpoint(parsed.select("request_key", "page_no", "items"))
     stops = materialize(first_missing_page(parsed.withColumn("is_good", F.expr("(size(items) > 0) IS TRUE"))))
     kept = attach(parsed, stops, ["request_key"], "inner").where("page_no >= 1 AND page_no < stop_page")
     fields = (f"item['{tag}'] AS {name}" for name, tag in REGISTRY_TAGS.items())
@@ -99,7 +99,7 @@ def registry_paging_audit(spark: SparkSession, data_dir: str, max_pages: int = P
     pages = classify_responses(responses).selectExpr(
         "request_key", "page_no", "outcome", "item_count", "outcome = 'ok' AND page_no >= 1 AS is_good"
     )
-    pages = materialize(pages).frame
+    pages = checkpoint(pages)
     kept = first_missing_page(pages).selectExpr("request_key", f"int(least(stop_page - 1, {max_pages})) AS pages_kept")
     next_outcome = "coalesce(max(outcome) FILTER (WHERE page_no = pages_kept + 1), 'missing')"
     listings = attach(pages, kept, ["request_key"], "inner").groupBy("request_key", "pages_kept")

@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from gradewell.functions.aggregates import money_sum
 from gradewell.functions.dates import days_since, moment
 from gradewell.operators.joins import attach
-from gradewell.operators.profiling import ordered_levels
 from gradewell.operators.quantiles import exact_quantiles, quantile_bin
 from gradewell.plans.entities import read_hospitals
 from gradewell.sources.csv_files import write_csv
 from gradewell.sources.tables import read_table
-from gradewell.workspace import Stored, materialize, output_folder
+from gradewell.workspace import Stored, checkpoint, materialize, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -140,7 +139,7 @@ def rfm_segments(
 
 def rfm_segments_approx(spark: SparkSession, data_dir: str, as_of: str = ANALYSIS_DATE, accuracy: int = 2000) -> DataFrame:
     """Grade a very large client base in one pass less, with edges off by at most 1/``accuracy`` in rank."""
-    clients = materialize(read_metrics(spark, data_dir, as_of)).frame
+    clients = checkpoint(read_metrics(spark, data_dir, as_of))
     shares = [k / BINS for k in range(1, BINS)]
     edges = clients.agg(*(F.percentile_approx(metric, shares, accuracy).alias(metric) for metric in METRICS)).first()
     log.info("estimated quintile edges: %s", edges.asDict())
@@ -149,18 +148,23 @@ def rfm_segments_approx(spark: SparkSession, data_dir: str, as_of: str = ANALYSI
 
 def segment_distribution(spark: SparkSession, data_dir: str, as_of: str = ANALYSIS_DATE) -> DataFrame:
     """Count the clients and revenue of each segment, in the fixed order of the segment chart."""
-    totals = read_graded_clients(spark, data_dir, as_of).groupBy("segment")
-    totals = totals.agg(F.expr("count(1) AS client_count"), money_sum("monetary", 38).alias("revenue"))
-    four_rows = ordered_levels(totals, "segment", list(SEGMENTS), "chart_order").fillna(0)
-    by_size = Window.orderBy(F.desc("client_count"), "chart_order")
-    everyone = F.sum("client_count").over(by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return four_rows.select(
-        "segment",
-        "chart_order",
-        "client_count",
-        F.try_divide("client_count", everyone).alias("client_share"),
-        "revenue",
-        F.row_number().over(by_size).alias("count_rank"),
+    totals = (
+        F.struct(
+            (-F.count_if(F.col("segment") == label)).alias("rarity"),
+            F.lit(chart_order).alias("chart_order"),
+            F.lit(label).alias("segment"),
+            money_sum(F.when(F.col("segment") == label, F.col("monetary")), 38).alias("revenue"),
+        )
+        for chart_order, label in enumerate(SEGMENTS, start=1)
+    )
+    chart = read_graded_clients(spark, data_dir, as_of).agg(F.array(*totals).alias("bars"), F.count("segment").alias("clients"))
+    return chart.selectExpr("clients", "posexplode(sort_array(bars)) AS (place, bar)").selectExpr(
+        "bar.segment",
+        "bar.chart_order",
+        "-bar.rarity AS client_count",
+        "try_divide(-bar.rarity, clients) AS client_share",
+        "bar.revenue",
+        "place + 1 AS count_rank",
     )
 
 

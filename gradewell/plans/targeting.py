@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradewell.functions.aggregates import money_sum
+from gradewell.functions.dates import month_of
 from gradewell.operators.joins import attach
 from gradewell.operators.neighbours import nearest_neighbours
 from gradewell.operators.picks import top_per_key
@@ -25,7 +26,7 @@ from gradewell.plans.rfm import (
     rfm_metrics,
 )
 from gradewell.sources.tables import read_table
-from gradewell.workspace import Stored, materialize
+from gradewell.workspace import Stored, checkpoint, materialize
 
 # A client is overdue after this many silent days, if that is also this many times its usual gap.
 OVERDUE_DAYS, OVERDUE_GAPS = 30, 3
@@ -51,6 +52,16 @@ def churn_risk_clients(spark: SparkSession, data_dir: str, as_of: str = ANALYSIS
     return flagged.where(F.col("overdue") | (F.col("segment") == RISK))
 
 
+def client_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the clients won in each month: how many still buy in every later month, and for how much."""
+    months = client_totals(read_sales(spark, data_dir).where("sales_date IS NOT NULL"), month_of("sales_date").alias("month"))
+    # Both windows hold one row per calendar month at most.
+    months = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("ykiho")))
+    cohorts = months.groupBy("cohort_month", F.expr("int(months_between(month, cohort_month)) AS months_since"))
+    cohorts = cohorts.agg(F.expr("count(1) AS buyers"), money_sum("monetary", 38).alias("revenue"))
+    return cohorts.withColumn("retention", F.col("buyers") / F.max("buyers").over(Window.partitionBy("cohort_month")))
+
+
 def _peer_medians(hospitals: Stored, peers: Sequence[str]) -> DataFrame:
     medians = exact_quantiles(hospitals.frame, peers, "monetary", 2, largest_group=hospitals.rows)
     return medians.selectExpr(*peers, "n AS peer_count", "quantiles[1] AS peer_median")
@@ -93,7 +104,7 @@ def prospect_hospitals(spark: SparkSession, data_dir: str, per_area: int = 10) -
 def lookalike_clients(spark: SparkSession, data_dir: str, neighbours: int = 5) -> DataFrame:
     """For every hospital that doesn't buy yet, find the most similar buyers of its class and what they spend."""
     market = _market(spark, data_dir).where("class_name IS NOT NULL").select("ykiho", "class_name", "monetary", *MEASURES)
-    market = materialize(market.fillna(0, list(MEASURES))).frame
+    market = checkpoint(market.fillna(0, list(MEASURES)))
     buyers = market.where("monetary IS NOT NULL").withColumnsRenamed({"ykiho": "buyer_ykiho", "monetary": "buyer_revenue"})
     prospects = market.where("monetary IS NULL").drop("monetary")
     nearest = nearest_neighbours(prospects, buyers, "class_name", MEASURES, "buyer_ykiho", neighbours)

@@ -24,6 +24,18 @@ FROM ({RFM_SEGMENTS}) LEFT JOIN rhythm USING (ykiho)
 WHERE overdue OR segment = 'Risk (이탈위험)'
 """
 
+CLIENT_COHORT_RETENTION = """
+WITH clients AS (
+    SELECT *, count(*) OVER (PARTITION BY cohort_month) AS cohort_size
+    FROM (SELECT ykiho, date_trunc('month', min(sales_date))::DATE AS cohort_month FROM sales_transactions GROUP BY ALL)
+    WHERE ykiho IS NOT NULL
+)
+SELECT cohort_month, date_diff('month', cohort_month, sales_date)::INT AS months_since, count(DISTINCT ykiho) AS buyers,
+       coalesce(sum(amount), 0)::DECIMAL(38, 2) AS revenue, buyers / max(cohort_size) AS retention
+FROM sales_transactions JOIN clients USING (ykiho) WHERE sales_date IS NOT NULL
+GROUP BY 1, 2
+"""
+
 GROWTH_POTENTIAL_CLIENTS = f"""
 WITH clients AS (
     SELECT ykiho, class_name, has_dialysis_machine IS NOT DISTINCT FROM 'Y' AS has_dialysis, segment, monetary

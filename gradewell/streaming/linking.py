@@ -9,7 +9,7 @@ from gradewell.plans.entities import read_hospitals
 from gradewell.plans.linking import hospital_shortlists, match_candidates
 from gradewell.sources.saved_table import SavedTable
 from gradewell.streaming.runner import CATCH_UP, Trigger, append_once, caught_up, read_stream, start
-from gradewell.workspace import concurrently, materialize, output_folder
+from gradewell.workspace import checkpoint, concurrently, output_folder
 
 CERTAIN_SCORE = 90
 
@@ -34,7 +34,7 @@ def link_arrivals(
     best_two = hospital_shortlists(hospitals, size=2)
 
     def decide(batch: DataFrame, batch_id: int) -> None:
-        decided = materialize(link_decisions(batch, best_two)).frame
+        decided = checkpoint(link_decisions(batch, best_two))
         concurrently(
             batch.sparkSession,
             lambda: append_once(decisions, decided, batch_id),

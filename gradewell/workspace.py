@@ -1,6 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -16,7 +17,9 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from gradewell.functions.text import quoted
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-BROADCAST_BYTES = 32 * 1024 * 1024
+BROADCAST_SETTING, BROADCAST_BYTES = "spark.gradewell.broadcastBytes", 32 * 1024 * 1024
+
+_checkpoint_setup = threading.Lock()
 
 
 @cache
@@ -45,13 +48,9 @@ class Stored:
 
     frame: DataFrame
     rows: int
-    size_bytes: int
+    is_small: bool
     metrics: dict[str, Any]
 
-    @property
-    def is_small(self) -> bool:
-        return self.size_bytes <= BROADCAST_BYTES
-
     def join_side(self, part: DataFrame | None = None) -> DataFrame:
         """The table, or a ``part`` no larger than it, broadcast only if its measured size allows."""
         frame = self.frame if part is None else part
@@ -71,15 +70,22 @@ def _store(frame: DataFrame, save: Callable[[DataFrame], DataFrame], metrics: di
     sizes = F.expr("count(1) AS _rows"), F.expr(f"sum({_row_bytes(frame.schema)}) AS _bytes")
     saved = save(frame.observe(observation, *sizes, *(value.alias(name) for name, value in metrics.items())))
     seen = dict(observation.get)
-    return Stored(saved, seen.pop("_rows"), seen.pop("_bytes") or 0, seen)
+    limit = int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+    return Stored(saved, seen.pop("_rows"), (seen.pop("_bytes") or 0) <= limit, seen)
 
 
-def materialize(frame: DataFrame, **metrics: Column) -> Stored:
-    """Compute ``frame`` once into a reliable checkpoint, taking its size and ``metrics`` on the way."""
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once into a reliable checkpoint."""
     context = frame.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(frame.sparkSession))
-    return _store(frame, lambda observed: observed.checkpoint(), metrics)
+    with _checkpoint_setup:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(shared_folder(frame.sparkSession))
+    return frame.checkpoint()
+
+
+def materialize(frame: DataFrame, **metrics: Column) -> Stored:
+    """Checkpoint ``frame``, taking its size and the aggregates ``metrics`` in the same pass."""
+    return _store(frame, checkpoint, metrics)
 
 
 def write_scratch(frame: DataFrame, **metrics: Column) -> Stored:

@@ -29,7 +29,8 @@ NAMES = st.sampled_from([0, 1, 5, 30, 31, 32, 62, 63, 100, 260]).flatmap(lambda
 @settings(max_examples=6, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck), phases=["generate"])
 @given(st.lists(WHOLE_CELLS | DAMAGED_CELLS, min_size=80, max_size=80))
 def test_attribute_maps_agree_with_the_json_module(spark, cells):
-    assert dict(zip(cells, evaluate(spark, attribute_map, cells))) == {cell: plain.attributes(cell) for cell in cells}
+    for cell, attributes in zip(cells, evaluate(spark, attribute_map, cells)):
+        assert attributes == plain.attributes(cell), cell
 
 
 @settings(max_examples=40, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))

@@ -43,6 +43,7 @@ STATED_JOBS = {
     accounts.client_profile: accounts_sql.CLIENT_PROFILE,
     accounts.client_grade_review: accounts_sql.CLIENT_GRADE_REVIEW,
     targeting.churn_risk_clients: targeting_sql.CHURN_RISK_CLIENTS,
+    targeting.client_cohort_retention: targeting_sql.CLIENT_COHORT_RETENTION,
     targeting.growth_potential_clients: targeting_sql.GROWTH_POTENTIAL_CLIENTS,
     targeting.prospect_hospitals: targeting_sql.PROSPECT_HOSPITALS,
     targeting.lookalike_clients: targeting_sql.LOOKALIKE_CLIENTS,
@@ -53,6 +54,7 @@ STATED_JOBS = {
     products.consumable_cross_sell_gaps: products_sql.CONSUMABLE_CROSS_SELL_GAPS,
     factor_analysis.grade_segment_crosstab: factor_analysis_sql.GRADE_SEGMENT_CROSSTAB,
     factor_analysis.amount_box_summary: factor_analysis_sql.AMOUNT_BOX_SUMMARY,
+    factor_analysis.revenue_box_by_grade: factor_analysis_sql.REVENUE_BOX_BY_GRADE,
     sales.stream_rfm_metrics: sales_sql.RFM_METRICS,
     sales.stream_daily_sales: sales_sql.DAILY_SALES,
     sales.stream_sales_mart: marts_sql.PRICED_PRODUCTS,

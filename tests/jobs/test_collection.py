@@ -1,5 +1,6 @@
 """Jobs on stored responses, against a second XML parser and plain loops."""
 
+import re
 from collections import Counter
 from datetime import timedelta
 
@@ -143,6 +144,28 @@ def test_response_record_limits(spark, tables, tmp_path):
     assert spark.read.parquet(str(tmp_path / "kept_records")).count() == kept_records
 
 
+def test_response_tag_profile(spark, tables):
+    fields = [(row, *field) for row in tables["api_responses"] for record in plain.open_records(row) for field in record.items()]
+    expected = []
+    for key, seen in plain.grouped(fields, lambda field: (field[0].operation, field[1])).items():
+        times = [row.fetched_at for row, _, _ in seen]
+        expected.append((*key, len(seen), len(plain.known(text for *_, text in seen)), min(times), max(times)))
+    assert_rows(collection_audit.response_tag_profile(spark, tables.folder), expected)
+
+
+def test_barcode_repair_candidates(spark, tables):
+    def number(barcode):
+        return int(barcode) if re.fullmatch("[0-9]{8,14}", barcode.strip()) else None
+
+    found = [key for key in plain.request_keys(tables, "udi") if plain.device(tables, key).result == "found"]
+    spellings, expected = plain.grouped(found, number), []
+    for barcode, count in Counter(plain.known(row.barcode for row in tables["client_equipment"])).items():
+        if barcode not in found and number(barcode) is not None and (same := spellings[number(barcode)]):
+            record = plain.device(tables, same[0])
+            expected.append((barcode, count, same[0], record.company, record.model, len(same)))
+    assert_rows(devices.barcode_repair_candidates(spark, tables.folder), expected)
+
+
 def test_device_barcode_enrich(spark, tables, tmp_path):
     barcodes = {row.barcode for row in tables["client_equipment"] if row.barcode}
     expected = [(barcode, *plain.device(tables, barcode)[:5]) for barcode in barcodes]

@@ -113,7 +113,7 @@ class Maker(random.Random):
         requests.remove(("registry", "21/b", 4))
         kinds = ("dgsbjt_info", "equip_info", "nursing_info", "facility_info")
         requests += [(kind, key, self.choice([1] * 9 + [2])) for kind in kinds for key in self.sample(HOSPITALS + ["NEW1"], 55)]
-        requests += [("udi", barcode, 1) for barcode in BARCODES[3:-2] + BARCODES[:1]]
+        requests += [("udi", barcode, 1) for barcode in BARCODES[:22]]
         rows = [("other", "H01", 1, 1, datetime(2025, 6, 1), 200, self.body([self.item("udi")] * 3), None)]
         for operation, key, page in requests:
             for attempt in sorted(self.choices([1, 1, 2, 3, 4], k=self.choice([1, 1, 2, 3]))):
