@@ -47,7 +47,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(title="jobs", metavar="job", required=True)
     for name, job in find_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0].replace("%", "%%"), description=description
+        )
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_argument(command, parameter)
         command.add_argument("--save", metavar="FOLDER", help="also save the result as a Parquet table in this folder")

@@ -21,7 +21,6 @@ from gradewell.functions.significance import (
 )
 from gradewell.functions.text import column
 from gradewell.operators.columns import CATEGORICAL, NUMERIC, distinct_headers, require_kind, usable_values
-from gradewell.operators.joins import attach
 from gradewell.operators.running import MIN, SLICE, SUM, OrderedRows
 from gradewell.workspace import Stored, materialize
 
@@ -231,7 +230,8 @@ def pearson_tests(frame: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFra
     r = "regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x))"
     moments = complete.unionByName(blanks, allowMissingColumns=True).groupBy("pair")
     moments = moments.agg(
-        F.expr("count(x) AS n"), F.expr(f"if(min(x) < max(x) AND min(y) < max(y), greatest(least({r}, 1), -1), NULL) AS r")
+        F.expr("count(x) AS n"),
+        F.expr(f"if(min(x) < max(x) AND min(y) < max(y), greatest(least({r}, 1), -1), NULL) AS r"),
     )
     x_names, y_names = (F.lit(list(side))[F.col("pair")] for side in zip(*pairs))
     return moments.select(

@@ -32,7 +32,9 @@ def attach(
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     sizes = facts.groupBy(*keys).count().where(F.col("count") > ROWS_PER_SALT)
-    hot = materialize(sizes.select(F.struct(*keys).alias("_hot"), F.ceil(F.col("count") / ROWS_PER_SALT).alias("_salts")))
+    hot = materialize(
+        sizes.select(F.struct(*keys).alias("_hot"), F.ceil(F.col("count") / ROWS_PER_SALT).alias("_salts"))
+    )
     if not hot.rows:
         return facts.join(lookup.hint("merge"), keys, how)
 
@@ -45,7 +47,9 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def fallback_join(facts: DataFrame, by_key: DataFrame, by_fallback: DataFrame, key: str, fallback_key: str) -> DataFrame:
+def fallback_join(
+    facts: DataFrame, by_key: DataFrame, by_fallback: DataFrame, key: str, fallback_key: str
+) -> DataFrame:
     """Link on ``key``, and on the coarser ``fallback_key`` only where a row has no key at all.
 
     Both lookups hold each key once. ``match_level`` names the column that matched, or is ``'none'``.

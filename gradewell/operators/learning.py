@@ -50,7 +50,9 @@ class LinearModel:
     training_mean: float
 
     def predict(self) -> Column:
-        total = sum((term.value() * weight for term, weight in zip(self.terms, self.coefficients)), F.lit(self.intercept))
+        total = sum(
+            (term.value() * weight for term, weight in zip(self.terms, self.coefficients)), F.lit(self.intercept)
+        )
         return 1 / (1 + F.exp(-total)) if self.logistic else total
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -162,12 +164,16 @@ def classifier_quality(frame: DataFrame, outcome: str, probability: str) -> dict
 
 def nearest_centre(axes: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
     """A struct of the squared ``distance`` to the nearest centre and that centre's ``number``, from 1."""
-    distances = (" + ".join(f"pow({axis} - double('{at!r}'), 2)" for axis, at in zip(axes, centre)) for centre in centres)
+    distances = (
+        " + ".join(f"pow({axis} - double('{at!r}'), 2)" for axis, at in zip(axes, centre)) for centre in centres
+    )
     choices = (f"struct({distance} AS distance, {number} AS number)" for number, distance in enumerate(distances, 1))
     return F.expr(f"array_min(array({', '.join(choices)}))")
 
 
-def cluster_centres(frame: DataFrame, axes: Sequence[str], k: int, *, starts: int = 3, seed: int = 0) -> list[list[float]]:
+def cluster_centres(
+    frame: DataFrame, axes: Sequence[str], k: int, *, starts: int = 3, seed: int = 0
+) -> list[list[float]]:
     """The k-means centres of the best of several starts; given ``k`` distinct points, each centre has one."""
     points = materialize(frame.groupBy(*axes).agg(F.expr("double(count(1)) AS weight")))
     if points.rows <= k:
@@ -179,11 +185,15 @@ def cluster_centres(frame: DataFrame, axes: Sequence[str], k: int, *, starts: in
     return fill_empty_clusters(points.frame, axes, [centre.tolist() for centre in best.clusterCenters()], k)
 
 
-def fill_empty_clusters(points: DataFrame, axes: Sequence[str], centres: list[list[float]], k: int) -> list[list[float]]:
+def fill_empty_clusters(
+    points: DataFrame, axes: Sequence[str], centres: list[list[float]], k: int
+) -> list[list[float]]:
     """Replace centres that attract no point by the worst-fitting points. ``points`` has over ``k`` distinct rows."""
     while True:
         assigned = points.select(nearest_centre(axes, centres).alias("centre"), F.array(*axes).alias("point"))
-        worst = assigned.groupBy("centre.number").agg(F.max(F.struct("centre.distance", "point")).alias("worst")).collect()
+        worst = (
+            assigned.groupBy("centre.number").agg(F.max(F.struct("centre.distance", "point")).alias("worst")).collect()
+        )
         centres = [centres[row.number - 1] for row in sorted(worst)]
         if len(centres) == k:
             return centres

@@ -30,7 +30,9 @@ def _cut_into_cells(sites: DataFrame, within: str, axes: Sequence[str], limit: i
 
     placed, levels = materialize(sites.selectExpr("*", "'' AS parent", "'' AS cell")), []
     while True:
-        boxes = placed.frame.groupBy(within, "parent", "cell").agg(*map(F.expr, ["count(1) AS sites", widest, *corners]))
+        boxes = placed.frame.groupBy(within, "parent", "cell").agg(
+            *map(F.expr, ["count(1) AS sites", widest, *corners])
+        )
         levels.append(materialize(boxes, largest=F.expr("coalesce(max(sites), 0)")))
         stuck = len(levels) > 1 and levels[-1].rows == levels[-2].rows
         if stuck or levels[-1].metrics["largest"] <= limit:
@@ -63,7 +65,12 @@ def nearest_neighbours(
     def to_sites(visits: DataFrame) -> DataFrame:
         return visits.join(placed.join_side(members), [within, "cell"]).withColumn("distance", F.expr(distance))
 
-    visits = queries.select(*point).distinct().repartition(task_count(queries.sparkSession), *point).withColumn("cell", F.lit(""))
+    visits = (
+        queries.select(*point)
+        .distinct()
+        .repartition(task_count(queries.sparkSession), *point)
+        .withColumn("cell", F.lit(""))
+    )
     for boxes in levels:
         preference = [F.expr(f"sites < {count}"), F.expr(gap), "cell"]
         visits = first_per_key(into_parts(visits, boxes), point, preference).select(*point, "cell")

@@ -67,7 +67,14 @@ def variable_profile(frame: DataFrame) -> DataFrame:
         profile = profile.join(levels, "column_name", "left")
     counted = f"if(kind = '{CATEGORICAL}', coalesce(levels, 0), NULL)" if categorical else "bigint(NULL)"
     return profile.selectExpr(
-        "column_name", "kind", "usable_rows", "missing_rows", f"{counted} AS levels", "min_value", "max_value", "mean_value"
+        "column_name",
+        "kind",
+        "usable_rows",
+        "missing_rows",
+        f"{counted} AS levels",
+        "min_value",
+        "max_value",
+        "mean_value",
     )
 
 
@@ -77,7 +84,9 @@ def link_audit(links: Sequence[tuple[DataFrame, DataFrame, str]]) -> DataFrame:
     ``links`` holds child, parent and key; the result has one row for each, with its index in ``link``.
     """
     sides = [
-        table.select(F.lit(index).alias("link"), column(key).cast("string").alias("key"), F.lit(is_child).alias("is_child"))
+        table.select(
+            F.lit(index).alias("link"), column(key).cast("string").alias("key"), F.lit(is_child).alias("is_child")
+        )
         for index, (child, parent, key) in enumerate(links)
         for table, is_child in ((child, True), (parent, False))
     ]

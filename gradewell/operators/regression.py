@@ -102,4 +102,6 @@ def bootstrap_band(
         F.expr("percentile(y, array(0.025, 0.975)) FILTER (WHERE resample >= 0) AS band"),
     )
     position = (F.col("grid_no") - 1) / (steps - 1) * span_x + min_x
-    return band.select("grid_no", position.alias("x"), "fitted", *map(F.expr, ("band[0] AS band_low", "band[1] AS band_high")))
+    return band.select(
+        "grid_no", position.alias("x"), "fitted", *map(F.expr, ("band[0] AS band_low", "band[1] AS band_high"))
+    )

@@ -73,7 +73,9 @@ def as_of_join(
         key, F.col(change_time).alias("_time"), F.lit(False).alias("_is_event"), F.col(tie_break).alias("_tie"), state
     )
     timeline = events.withColumns({"_time": F.col(event_time), "_is_event": F.lit(True)})
-    ordered = OrderedRows(timeline.unionByName(changes, allowMissingColumns=True), [key], ["_time", "_is_event", "_tie"])
+    ordered = OrderedRows(
+        timeline.unionByName(changes, allowMissingColumns=True), [key], ["_time", "_is_event", "_tie"]
+    )
     latest = ordered.running(ordered.frame, "_latest", MAX, F.col("_state"))
     return latest.where("_is_event").select(*events.columns, F.col("_latest")[value].alias(value))
 

@@ -67,7 +67,9 @@ def apply_account_batch(batch: DataFrame, master: SavedTable) -> None:
     master.upsert(_master_rows(master.with_saved_rows(arrivals)), record_ids=covered)
 
 
-def client_master_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def client_master_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Bring ``client_master`` up to date with the account log, batch by batch in arrival order.
 
     A late record with an earlier time adds a version but replaces nothing.
@@ -97,7 +99,9 @@ def revenue_by_grade_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_table(spark, data_dir, "client_accounts")
     graded = as_of_join(moments, records, "ykiho", "sales_date", "updated_at", "record_id", "staff_grade")
     return graded.groupBy(month_of("sales_date").alias("sales_month"), "staff_grade").agg(
-        F.expr("sum(lines) AS line_count"), F.expr("count(DISTINCT ykiho) AS buyers"), money_sum("amount").alias("revenue")
+        F.expr("sum(lines) AS line_count"),
+        F.expr("count(DISTINCT ykiho) AS buyers"),
+        money_sum("amount").alias("revenue"),
     )
 
 
@@ -108,7 +112,9 @@ def client_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "ykiho", "hospital_name", "class_name", "area", "has_dialysis_machine", *CAPACITY_MEASURES
     )
     owners = read_table(spark, data_dir, "client_equipment", "ykiho", "category").groupBy("ykiho")
-    installed = owners.agg(F.expr("count(1) AS installed_units"), distinct_concat("category").alias("installed_categories"))
+    installed = owners.agg(
+        F.expr("count(1) AS installed_units"), distinct_concat("category").alias("installed_categories")
+    )
     for side in (read_staff_grades(spark, data_dir), features, installed):
         profile = profile.join(side, "ykiho", "left")
     return profile.fillna(0, ["installed_units"])
@@ -157,17 +163,23 @@ def blended_client_grade(
     weights = {"staff_points": staff_weight, "rfm_score": sales_weight, "capacity_points": capacity_weight}
     if min(weights.values()) < 0 or not any(weights.values()):
         raise ValueError(f"weights must not be negative or all zero, got {list(weights.values())}")
-    accounts = attach(_scored_accounts(spark, data_dir), capacity_points(hospital_feature_master(spark, data_dir)), ["ykiho"])
+    accounts = attach(
+        _scored_accounts(spark, data_dir), capacity_points(hospital_feature_master(spark, data_dir)), ["ykiho"]
+    )
     given = F.col("staff_grade")
     staff_points = F.coalesce(*(F.when(given == grade, points) for grade, points in GRADE_POINTS.items()))
     total = sum(F.coalesce(F.col(name) * weight, F.lit(0.0)) for name, weight in weights.items())
     known = sum(F.col(name).isNotNull().cast("int") * weight for name, weight in weights.items())
-    blended = accounts.withColumn("staff_points", staff_points).withColumn("blended_points", F.round(F.try_divide(total, known), 6))
+    blended = accounts.withColumn("staff_points", staff_points).withColumn(
+        "blended_points", F.round(F.try_divide(total, known), 6)
+    )
 
     proposal, final = segment_label(F.round("blended_points"), GRADES), F.when(given == ON_HOLD, ON_HOLD)
     for step, grade in enumerate(GRADES):
         best, *_, worst = GRADES[max(step - 1, 0) : step + 2]
         final = final.when(given == grade, F.least(F.greatest(F.coalesce(proposal, given), F.lit(best)), F.lit(worst)))
     final = final.otherwise(proposal)
-    result = blended.select("client_id", "ykiho", "staff_grade", *weights, "blended_points", final.alias("blended_grade"))
+    result = blended.select(
+        "client_id", "ykiho", "staff_grade", *weights, "blended_points", final.alias("blended_grade")
+    )
     return save_table(result, f"{output_folder(spark, output_dir)}/blended_client_grades")

@@ -7,7 +7,8 @@ from gradewell.plans.rfm_sql import RFM_SEGMENTS
 CLIENT_MASTER = f"""
 SELECT client_id, record_id, client_name, address, ykiho, staff_grade, updated_at, created_at, versions
 FROM ({CURRENT_ACCOUNTS})
-JOIN (SELECT client_id, min(updated_at) AS created_at, count(*) AS versions FROM client_accounts GROUP BY ALL) USING (client_id)
+JOIN (SELECT client_id, min(updated_at) AS created_at, count(*) AS versions FROM client_accounts GROUP BY ALL)
+    USING (client_id)
 """
 
 CLIENT_GRADE_HISTORY = """
@@ -18,7 +19,8 @@ WITH versions AS (
     QUALIFY row_number() OVER account = 1 OR lag(staff_grade) OVER account IS DISTINCT FROM staff_grade
          OR lag(ykiho) OVER account IS DISTINCT FROM ykiho
 ), ended AS (
-    SELECT client_id, updated_at AS valid_from, lead(updated_at) OVER (PARTITION BY client_id ORDER BY updated_at) AS valid_to,
+    SELECT client_id, updated_at AS valid_from, lead(updated_at) OVER (PARTITION BY client_id ORDER BY updated_at)
+           AS valid_to,
            staff_grade, ykiho
     FROM starts
 )
@@ -58,15 +60,18 @@ FROM ({CURRENT_ACCOUNTS}) LEFT JOIN ({RFM_SEGMENTS}) USING (ykiho)
 
 BLENDED_CLIENT_GRADES = f"""
 WITH sizes AS (
-    SELECT *, rank() OVER (PARTITION BY measure ORDER BY size) - 1 AS smaller, count(*) OVER (PARTITION BY measure) - 1 AS last
-    FROM (UNPIVOT ({HOSPITAL_FEATURE_MASTER}) ON total_doctors, total_equip_count, vip_beds INTO NAME measure VALUE size)
+    SELECT *, rank() OVER (PARTITION BY measure ORDER BY size) - 1 AS smaller,
+           count(*) OVER (PARTITION BY measure) - 1 AS last
+    FROM (UNPIVOT ({HOSPITAL_FEATURE_MASTER}) ON total_doctors, total_equip_count, vip_beds
+        INTO NAME measure VALUE size)
 ), capacity AS (
     SELECT ykiho, least(3 * avg(1 + len([k FOR k IN [1, 2, 3, 4] IF k * last // 5 < smaller]))
                         + if(has_dialysis_machine = 'Y', 2, 0), 15) AS capacity_points
     FROM sizes GROUP BY ykiho, has_dialysis_machine
 ), blended AS (
     SELECT client_id, ykiho, staff_grade,
-           CASE staff_grade WHEN 'A' THEN 14 WHEN 'B' THEN 10.5 WHEN 'C' THEN 6.5 WHEN 'D' THEN 3.5 END::DOUBLE AS staff_points,
+           CASE staff_grade WHEN 'A' THEN 14 WHEN 'B' THEN 10.5 WHEN 'C' THEN 6.5 WHEN 'D' THEN 3.5 END::DOUBLE
+               AS staff_points,
            rfm_score, capacity_points,
            round(list_avg([staff_points, staff_points, rfm_score, rfm_score, capacity_points]), 6) AS blended_points
     FROM ({CLIENT_GRADE_REVIEW}) LEFT JOIN capacity USING (ykiho)

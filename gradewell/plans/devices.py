@@ -36,7 +36,7 @@ def device_lookups(responses: DataFrame) -> DataFrame:
     page = xml_page(F.expr("if(status IS NULL, NULL, body)"), DEVICE_TAGS.values(), first_wins=True)
     return latest.withColumn("item", F.get(page["items"], 0)).selectExpr(
         "request_key AS barcode",
-        "CASE WHEN status IS NULL THEN 'network_error' WHEN item IS NULL THEN 'no_data' ELSE 'found' END AS lookup_result",
+        "if(status IS NULL, 'network_error', if(item IS NULL, 'no_data', 'found')) AS lookup_result",
         *(f"item['{tag}'] AS {name}" for name, tag in DEVICE_TAGS.items()),
     )
 
@@ -103,8 +103,11 @@ def barcode_repair_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     full_form = F.lpad(digits, BARCODE_DIGITS, "0").alias("full_form")
     records = checkpoint(device_lookups(read_responses(spark, data_dir)).where("lookup_result = 'found'"))
     known = records.groupBy(full_form).agg(
-        F.expr("min(struct(barcode AS repaired_barcode, company_name, model_name)) AS record"), F.expr("count(1) AS spellings")
+        F.expr("min(struct(barcode AS repaired_barcode, company_name, model_name)) AS record"),
+        F.expr("count(1) AS spellings"),
+    )
+    installed = read_table(spark, data_dir, "client_equipment", "barcode").groupBy("barcode").agg(
+        F.expr("count(1) AS devices")
     )
-    installed = read_table(spark, data_dir, "client_equipment", "barcode").groupBy("barcode").agg(F.expr("count(1) AS devices"))
     unknown = installed.join(records, "barcode", "left_anti").select("*", full_form)
     return unknown.join(known, "full_form").select("barcode", "devices", "record.*", "spellings")

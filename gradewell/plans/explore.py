@@ -42,7 +42,9 @@ def level_counts(spark: SparkSession, data_dir: str, table: str, category: str)
     return profiling.value_counts(frame, category)
 
 
-def chi_square(spark: SparkSession, data_dir: str, table: str, first: str, second: str, output_dir: str | None = None) -> DataFrame:
+def chi_square(
+    spark: SparkSession, data_dir: str, table: str, first: str, second: str, output_dir: str | None = None
+) -> DataFrame:
     """Test any two categorical columns for independence; saves ``observed_counts``."""
     test, counts = inference.chi_square_test(_any_table(spark, data_dir, table), first, second)
     files.save_table(counts, f"{output_folder(spark, output_dir)}/observed_counts")

@@ -87,7 +87,9 @@ def factor_tests(clients: DataFrame, outcome: str) -> DataFrame:
         return complete.selectExpr("feature", f"'{name}' AS test_name", "coalesce(n, 0) AS n", "statistic", "p_value")
 
     kinds = {kind: columns_by_kind(clients.drop(outcome), kind) for kind in (CATEGORICAL, NUMERIC)}
-    tests = concurrently(clients.sparkSession, *(partial(run, kind, features) for kind, features in kinds.items() if features))
+    tests = concurrently(
+        clients.sparkSession, *(partial(run, kind, features) for kind, features in kinds.items() if features)
+    )
     return append_batches(tests).withColumn("significant", significance_flag(F.col("p_value")))
 
 
@@ -134,7 +136,9 @@ def product_demand_anova(spark: SparkSession, data_dir: str) -> DataFrame:
 def amount_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the box plot figures of sales line amounts for each client segment."""
     amounts = read_sales(spark, data_dir).groupBy("ykiho", "amount").agg(F.expr("count(1) AS lines"))
-    return box_summary(attach(amounts, read_segments(spark, data_dir), ["ykiho"], "inner"), "segment", "amount", weight="lines")
+    return box_summary(
+        attach(amounts, read_segments(spark, data_dir), ["ykiho"], "inner"), "segment", "amount", weight="lines"
+    )
 
 
 def frequency_monetary_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,4 +148,6 @@ def frequency_monetary_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_bootstrap_band(spark: SparkSession, data_dir: str, resamples: int = 2000, seed: int = 0) -> DataFrame:
     """Give the 95% confidence band around the line from frequency to money spent."""
-    return bootstrap_band(read_metrics(spark, data_dir), "ykiho", "frequency", "monetary", resamples=resamples, seed=seed)
+    return bootstrap_band(
+        read_metrics(spark, data_dir), "ykiho", "frequency", "monetary", resamples=resamples, seed=seed
+    )

@@ -38,10 +38,14 @@ def specialist_counts(specialists: str = "specialists") -> list[Column]:
 
 def read_dialysis_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """``has_dialysis_machine`` for each hospital that reports equipment."""
-    return read_table(spark, data_dir, "hospital_equipment", "ykiho", "equip_name").groupBy("ykiho").agg(dialysis_flag())
+    return (
+        read_table(spark, data_dir, "hospital_equipment", "ykiho", "equip_name").groupBy("ykiho").agg(dialysis_flag())
+    )
 
 
-def feature_master(hospitals: DataFrame, departments: DataFrame, equipment: DataFrame, facilities: DataFrame) -> DataFrame:
+def feature_master(
+    hospitals: DataFrame, departments: DataFrame, equipment: DataFrame, facilities: DataFrame
+) -> DataFrame:
     """Summarise each detail table per hospital before joining, so that no hospital can multiply."""
     staff = departments.distinct().groupBy("ykiho").agg(F.sum("doctors").alias("total_doctors"), *specialist_counts())
     machines = equipment.distinct().groupBy("ykiho").agg(F.sum("units").alias("total_equip_count"), dialysis_flag())

@@ -6,7 +6,8 @@ from gradewell.plans.features import DIALYSIS_MACHINE, SPECIALTIES
 DIALYSIS_FLAG = f"if(count(*) FILTER (equip_name LIKE '%{DIALYSIS_MACHINE}%') > 0, 'Y', 'N') AS has_dialysis_machine"
 
 SPECIALIST_COUNTS = ", ".join(
-    f"if(count(specialists) > 0, coalesce(sum(specialists) FILTER (dept_name = '{department}'), 0), NULL)::BIGINT AS {name}"
+    f"if(count(specialists) > 0, coalesce(sum(specialists) FILTER (dept_name = '{department}'), 0), NULL)"
+    f"::BIGINT AS {name}"
     for name, department in SPECIALTIES.items()
 )
 

@@ -35,7 +35,9 @@ STANDARD_HEADERS = {
 }
 
 
-def sales_csv_load(spark: SparkSession, csv_path: str, output_dir: str | None = None, multiline: bool = True) -> DataFrame:
+def sales_csv_load(
+    spark: SparkSession, csv_path: str, output_dir: str | None = None, multiline: bool = True
+) -> DataFrame:
     """Load a sales CSV export into the typed table ``sales_transactions``.
 
     Rows that don't fit the declared schema go to ``sales_rejected`` with their text and the reason.
@@ -58,7 +60,9 @@ def _cell_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFr
     """How many rows hold each value in each column of all-text tables."""
     nothing = spark.range(0).selectExpr("'' AS table_name", "'' AS column_name", "string(NULL) AS cell_value")
     cells = (
-        table.unpivot([], list(map(column, table.columns)), "column_name", "cell_value").withColumn("table_name", F.lit(name))
+        table.unpivot(
+            [], list(map(column, table.columns)), "column_name", "cell_value"
+        ).withColumn("table_name", F.lit(name))
         for name, table in tables.items()
     )
     return append_batches([nothing, *cells]).groupBy(*nothing.columns).agg(F.expr("count(1) AS row_count"))

@@ -36,7 +36,9 @@ MAX_PAGES_AHEAD = 64
 
 def planned_requests(registry: DataFrame, equipment: DataFrame, listings: Sequence[str] = ()) -> DataFrame:
     """Page 1 of each hospital's details, of each installed barcode and of any new registry ``listings``."""
-    barcodes = equipment.where("barcode <> ''").selectExpr("barcode AS request_key", f"'{DEVICES}' AS operation").distinct()
+    barcodes = (
+        equipment.where("barcode <> ''").selectExpr("barcode AS request_key", f"'{DEVICES}' AS operation").distinct()
+    )
     names = F.explode(F.lit(list(listings)).cast("array<string>")).alias("request_key")
     new_listings = registry.sparkSession.range(0, 1, 1, 1).select(names, F.lit(REGISTRY).alias("operation"))
     return append_batches([detail_request_plan(registry), barcodes, new_listings]).withColumn("page_no", F.lit(1))
@@ -58,7 +60,9 @@ def open_requests(planned: DataFrame, states: DataFrame, max_attempts: int) -> D
         unanswered = F.col("outcome").isNull() | F.col("outcome").isin(*FAILURES)
         return known.where(unanswered & (F.col("attempts") < max_attempts)).select(*REQUEST, "attempts")
 
-    stops = first_missing_page(states.where(F.col("operation") == REGISTRY).withColumn("is_good", F.expr("outcome = 'ok'")))
+    stops = first_missing_page(
+        states.where(F.col("operation") == REGISTRY).withColumn("is_good", F.expr("outcome = 'ok'"))
+    )
     stops = still_open(stops.selectExpr(f"'{REGISTRY}' AS operation", "request_key", "int(stop_page) AS page_no"))
     ahead = f"explode(sequence(page_no, page_no + least(page_no, {MAX_PAGES_AHEAD}) - 1)) AS page_no"
     return still_open(planned.unionByName(stops.selectExpr("operation", "request_key", ahead)).distinct())
@@ -115,4 +119,6 @@ def service_harvest(
     caller = Caller(transport, connections, pause_seconds, max_attempts)
     registry = read_table(spark, data_dir, "hospital_registry", "ykiho")
     planned = planned_requests(registry, read_table(spark, data_dir, "client_equipment", "barcode"), listings)
-    return harvest(planned, read_responses(spark, data_dir), caller.fetch, output_folder(spark, output_dir), max_attempts)
+    return harvest(
+        planned, read_responses(spark, data_dir), caller.fetch, output_folder(spark, output_dir), max_attempts
+    )

@@ -68,7 +68,9 @@ def inventory_attribute_profile(spark: SparkSession, data_dir: str) -> DataFrame
 def inventory_expiry_exposure(spark: SparkSession, data_dir: str, as_of: str = ANALYSIS_DATE) -> DataFrame:
     """Total the stock that has expired or soon will, by manufacturer and storage method."""
     lots = _read_lots(spark, data_dir, "quantity > 0")
-    lots = lots.selectExpr("product_name", "quantity", *_USUAL_ATTRIBUTES).withColumn("expiry", strict_date(F.col("expiry")))
+    lots = lots.selectExpr("product_name", "quantity", *_USUAL_ATTRIBUTES).withColumn(
+        "expiry", strict_date(F.col("expiry"))
+    )
     days_left = F.datediff("expiry", F.lit(as_of).cast("date"))
     band = (
         F.when(days_left < 0, "expired")

@@ -56,7 +56,9 @@ def hospital_features(
             F.expr("sum(units * copies) AS total_equip_count"),
             dialysis_flag(),
         ),
-        wards.agg(ordered_concat(count_label("ward_name", "nursing_grade"), "ward_code", "copies").alias("nursing_grade_info")),
+        wards.agg(
+            ordered_concat(count_label("ward_name", "nursing_grade"), "ward_code", "copies").alias("nursing_grade_info")
+        ),
         clients.groupBy("ykiho").agg(F.expr("count(1) AS accounts")),
         count_copies(facilities),
         names.select("ykiho", "doctors_by_subject"),

@@ -27,7 +27,8 @@ LEFT JOIN (SELECT ykiho FROM ({CURRENT_ACCOUNTS})) USING (ykiho)
 """
 
 PRODUCT_EQUIPMENT = f"""
-SELECT sku, {distinct_list("equipment_name")} AS compatible_equipments, {distinct_list("category")} AS equipment_category
+SELECT sku, {distinct_list("equipment_name")} AS compatible_equipments, {distinct_list("category")}
+       AS equipment_category
 FROM sku_equipment_matching GROUP BY sku
 """
 
@@ -70,7 +71,8 @@ KEY_INTEGRITY_AUDIT = " UNION ALL ".join(
     f"""
     SELECT '{child}' AS child_table, '{parent}' AS parent_table, count(*) AS child_rows,
            count(*) FILTER ({key} IS NULL) AS null_key_rows, count({key}) FILTER (parents IS NULL) AS orphan_rows,
-           count(DISTINCT {key}) FILTER (parents IS NULL) AS orphan_keys, count(*) FILTER (parents > 1) AS multiplied_rows,
+           count(DISTINCT {key}) FILTER (parents IS NULL) AS orphan_keys, count(*) FILTER (parents > 1)
+               AS multiplied_rows,
            coalesce(sum(parents), 0)::BIGINT AS matched_pairs
     FROM {child} LEFT JOIN (SELECT {key}, count(*) AS parents FROM {parent} GROUP BY ALL) USING ({key})
     """

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from gradewell.functions.similarity import similarity
 from gradewell.functions.text import words
 from gradewell.operators.joins import attach
-from gradewell.operators.learning import LinearModel, classifier_quality, cluster_centres, fit_linear_model, nearest_centre
+from gradewell.operators.learning import (
+    LinearModel,
+    classifier_quality,
+    cluster_centres,
+    fit_linear_model,
+    nearest_centre,
+)
 from gradewell.plans.entities import read_current_accounts, read_hospitals
 from gradewell.plans.features import MEASURES, hospital_feature_master
 from gradewell.plans.linking import hospital_shortlists, match_candidates
@@ -79,7 +85,9 @@ def new_client_revenue_model(
     Clients that started early train the model and later ones test it. Saves ``revenue_model.json``.
     """
     split = F.when(F.col("start") < train_before, "train").when(F.col("start") < test_before, "test").otherwise("score")
-    hospitals = hospital_feature_master(spark, data_dir).join(_first_years(read_sales(spark, data_dir)), "ykiho", "left")
+    hospitals = hospital_feature_master(spark, data_dir).join(
+        _first_years(read_sales(spark, data_dir)), "ykiho", "left"
+    )
     hospitals = _with_inputs(hospitals, REVENUE_INPUTS).withColumn("data_split", split)
     actual = "if(data_split = 'score', NULL, log1p(greatest(revenue, 0))) AS actual"
     hospitals = checkpoint(hospitals.selectExpr("ykiho", "data_split", actual, "class_name", *REVENUE_INPUTS))
@@ -117,7 +125,11 @@ def buying_histories(sales: DataFrame, cutoffs: Sequence[str]) -> DataFrame:
 
 
 def client_churn_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, learn_at: str = "2024-07-01", score_at: str = "2025-01-01"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    learn_at: str = "2024-07-01",
+    score_at: str = "2025-01-01",
 ) -> DataFrame:
     """Learn at one cutoff which clients then stop buying, and give every client at a later one a probability.
 
@@ -126,7 +138,9 @@ def client_churn_model(
     histories = checkpoint(buying_histories(read_sales(spark, data_dir), [learn_at, score_at]))
     model = fit_linear_model(histories.where(F.col("cutoff") == learn_at), "churned", list(CHURN_INPUTS), logistic=True)
     model.save(spark, f"{output_folder(spark, output_dir)}/churn_model.json")
-    scored = histories.where(F.col("cutoff") == score_at).select("ykiho", "churned", model.predict().alias("churn_probability"))
+    scored = histories.where(F.col("cutoff") == score_at).select(
+        "ykiho", "churned", model.predict().alias("churn_probability")
+    )
     log.info("churn model at %s: %s", score_at, classifier_quality(scored, "churned", "churn_probability"))
     return scored
 
@@ -210,15 +224,28 @@ def rfm_clusters(spark: SparkSession, data_dir: str, clusters: int = 4, seed: in
     axes = ("r_z", "f_z", "m_z")
     logs = (f"log1p(greatest({metric}, 0)) AS {axis}" for metric, axis in zip(METRICS, axes))
     clients = read_graded_clients(spark, data_dir).where("recency IS NOT NULL").selectExpr("ykiho", "segment", *logs)
-    scales = clients.selectExpr(*(f"struct(avg({x}), if(min({x}) < max({x}), stddev_pop({x}), 0D))" for x in axes)).first()
+    scales = (
+        clients.selectExpr(*(f"struct(avg({x}), if(min({x}) < max({x}), stddev_pop({x}), 0D))" for x in axes)).first()
+    )
     clients = clients.withColumns(
         {axis: (F.col(axis) - mean) / spread if spread else F.lit(0.0) for axis, (mean, spread) in zip(axes, scales)}
     )
 
-    assigned = clients.withColumn("centre", nearest_centre(axes, cluster_centres(clients, axes, clusters, seed=seed))["number"])
-    found = assigned.groupBy("centre").agg(F.expr("count(1) AS clients"), *(F.avg(axis).alias(axis) for axis in axes)).collect()
+    assigned = clients.withColumn(
+        "centre", nearest_centre(axes, cluster_centres(clients, axes, clusters, seed=seed))["number"]
+    )
+    found = (
+        assigned.groupBy("centre")
+        .agg(F.expr("count(1) AS clients"), *(F.avg(axis).alias(axis) for axis in axes))
+        .collect()
+    )
     found.sort(key=lambda cluster: (-cluster.m_z, cluster.centre))
     for number, cluster in enumerate(found, start=1):
-        log.info("cluster %d: %d clients around %s", number, cluster.clients, {axis: round(cluster[axis], 3) for axis in axes})
+        log.info(
+            "cluster %d: %d clients around %s",
+            number,
+            cluster.clients,
+            {axis: round(cluster[axis], 3) for axis in axes},
+        )
     by_spending = F.lit([cluster.centre for cluster in found]).cast("array<int>")
     return assigned.withColumn("cluster_no", F.array_position(by_spending, F.col("centre")).cast("int")).drop("centre")

@@ -31,13 +31,19 @@ def segment_top_products(spark: SparkSession, data_dir: str, per_segment: int =
     leading = top_per_key(products, ["segment"], [F.desc("revenue"), "sku"], per_segment, "product_rank")
     mapping = read_table(spark, data_dir, "sku_equipment_matching", "sku", "category")
     categories = mapping.groupBy("sku").agg(distinct_concat("category").alias("equipment_category"))
-    return leading.join(categories, "sku", "left").select("segment", "product_rank", "sku", "revenue", "buyers", "equipment_category")
+    return leading.join(categories, "sku", "left").select(
+        "segment", "product_rank", "sku", "revenue", "buyers", "equipment_category"
+    )
 
 
 def equipment_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute monthly revenue to analyser categories, both in full and shared between a product's categories."""
-    lines = read_distinct_lines(spark, data_dir, "sku", "ykiho", "sales_date", "amount").dropna(subset=["sales_date", "amount"])
-    bought = lines.groupBy("sku", month_of("sales_date").alias("sales_month"), "ykiho").agg(F.expr("sum(amount) AS amount"))
+    lines = read_distinct_lines(spark, data_dir, "sku", "ykiho", "sales_date", "amount").dropna(
+        subset=["sales_date", "amount"]
+    )
+    bought = lines.groupBy("sku", month_of("sales_date").alias("sales_month"), "ykiho").agg(
+        F.expr("sum(amount) AS amount")
+    )
     shares = attach(bought, _product_categories(spark, data_dir), ["sku"]).selectExpr(
         "*", "amount / greatest(size(categories), 1) AS share", "explode_outer(categories) AS category"
     )
@@ -71,7 +77,11 @@ def active_buyers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     bought = attach(bought, _product_categories(spark, data_dir), ["sku"], "inner")
     months = bought.withColumn("category", F.explode("categories")).groupBy("category", "sales_month")
     months = months.agg(F.hll_sketch_agg("ykiho", SKETCH_BITS).alias("buyers"))
-    year = Window.partitionBy("category").orderBy(F.expr("year(sales_month) * 12 + month(sales_month)")).rangeBetween(-11, 0)
+    year = (
+        Window.partitionBy("category")
+        .orderBy(F.expr("year(sales_month) * 12 + month(sales_month)"))
+        .rangeBetween(-11, 0)
+    )
     return months.select(
         "category",
         "sales_month",
@@ -89,7 +99,9 @@ def product_amount_quartiles_approx(spark: SparkSession, data_dir: str, accuracy
         F.percentile_approx(F.col("amount").cast("double"), [0.25, 0.5, 0.75], accuracy).alias("quartiles"),
         F.expr("max(amount) AS max_amount"),
     )
-    return figures.selectExpr("sku", "n", "min_amount", *(f"quartiles[{k}] AS q{k + 1}" for k in range(3)), "max_amount")
+    return figures.selectExpr(
+        "sku", "n", "min_amount", *(f"quartiles[{k}] AS q{k + 1}" for k in range(3)), "max_amount"
+    )
 
 
 def _supplied(installations: DataFrame, fits: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -109,9 +121,12 @@ def _supplied(installations: DataFrame, fits: DataFrame, purchases: DataFrame) -
 
 
 def consumable_cross_sell_gaps(spark: SparkSession, data_dir: str, as_of: str = ANALYSIS_DATE) -> DataFrame:
-    """Find installed analysers whose owner bought no fitting consumable in the last year, and suggest the most popular."""
+    """Find installed analysers whose owner bought no fitting consumable in the last year, and suggest one."""
     end = moment(as_of)
-    sales = read_table(spark, data_dir, "sales_transactions", "ykiho", "sku", "quantity", "sales_date").where("quantity > 0")
+    sales = (
+        read_table(spark, data_dir, "sales_transactions", "ykiho", "sku", "quantity", "sales_date")
+        .where("quantity > 0")
+    )
     sales = sales.where((F.col("sales_date") >= end - F.expr("INTERVAL 1 YEAR")) & (F.col("sales_date") < end))
     mapping = read_table(spark, data_dir, "sku_equipment_matching", "equipment_sku", "sku")
     purchases, fits = concurrently(
@@ -122,7 +137,9 @@ def consumable_cross_sell_gaps(spark: SparkSession, data_dir: str, as_of: str =
 
     popularity = purchases.frame.groupBy("sku").agg(F.expr("count(1) AS buyers"))
     models = attach(fits.frame, popularity, ["sku"]).groupBy("equipment_sku")
-    models = models.agg(F.expr("count(1) AS fitting_products"), F.expr("min(struct(-coalesce(buyers, 0) AS rarity, sku)) AS top"))
+    models = models.agg(
+        F.expr("count(1) AS fitting_products"), F.expr("min(struct(-coalesce(buyers, 0) AS rarity, sku)) AS top")
+    )
     owners = purchases.frame.groupBy("ykiho").agg(F.expr("count(1) AS bought_products"))
     installed = read_table(spark, data_dir, "client_equipment", "ykiho", "equipment_sku").dropna()
     installations = installed.groupBy("ykiho", "equipment_sku").agg(F.expr("count(1) AS installed_units"))
@@ -131,18 +148,31 @@ def consumable_cross_sell_gaps(spark: SparkSession, data_dir: str, as_of: str =
 
     supplied = _supplied(installations, fits.join_side(), purchases.join_side())
     return installations.join(supplied, ["ykiho", "equipment_sku"], "left_anti").selectExpr(
-        "ykiho", "equipment_sku", "installed_units", "fitting_products", "top.sku AS suggested_sku", "-top.rarity AS suggested_buyers"
+        "ykiho",
+        "equipment_sku",
+        "installed_units",
+        "fitting_products",
+        "top.sku AS suggested_sku",
+        "-top.rarity AS suggested_buyers",
     )
 
 
 def equipment_compatibility_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the families of analysers that are tied together by chains of shared consumables."""
-    mapping = read_table(spark, data_dir, "sku_equipment_matching", "equipment_sku", "sku").where("equipment_sku IS NOT NULL")
+    mapping = (
+        read_table(spark, data_dir, "sku_equipment_matching", "equipment_sku", "sku").where("equipment_sku IS NOT NULL")
+    )
     # Each consumable ties its analysers to the lowest of them, and is counted there.
     hubs = mapping.dropna().groupBy("sku").agg(F.expr("min(equipment_sku) AS other"))
     ties = checkpoint(attach(mapping.distinct(), hubs, ["sku"]).selectExpr("equipment_sku AS node", "other"))
     models = ties.groupBy("node").agg(F.expr("count_if(node = other) AS products"))
     models = models.join(connected_components(ties), "node", "left")
-    models = checkpoint(models.selectExpr("node AS equipment_sku", "coalesce(component, node) AS family_id", "products"))
-    families = models.groupBy("family_id").agg(F.expr("count(1) AS family_models"), F.expr("sum(products) AS family_products"))
-    return attach(models, families, ["family_id"]).select("equipment_sku", "family_id", "family_models", "family_products")
+    models = checkpoint(
+        models.selectExpr("node AS equipment_sku", "coalesce(component, node) AS family_id", "products")
+    )
+    families = models.groupBy("family_id").agg(
+        F.expr("count(1) AS family_models"), F.expr("sum(products) AS family_products")
+    )
+    return attach(models, families, ["family_id"]).select(
+        "equipment_sku", "family_id", "family_models", "family_products"
+    )

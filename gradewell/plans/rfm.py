@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gradewell.functions.aggregates import money_sum
@@ -45,7 +45,9 @@ def client_totals(sales: DataFrame, *by: Column | str) -> DataFrame:
     """``last_sale``, ``frequency`` and ``monetary`` per client. Every row counts, repeats and returns too."""
     clients = sales.where("ykiho IS NOT NULL").groupBy("ykiho", *by)
     return clients.agg(
-        F.expr("max(sales_date) AS last_sale"), F.expr("count(order_id) AS frequency"), money_sum("amount").alias("monetary")
+        F.expr("max(sales_date) AS last_sale"),
+        F.expr("count(order_id) AS frequency"),
+        money_sum("amount").alias("monetary"),
     )
 
 
@@ -73,7 +75,8 @@ def with_scores(clients: DataFrame, inner_edges: Mapping[str, Sequence[Column]])
     """Add the three scores, their total and the segment. A recent sale scores high."""
     recency, frequency, monetary = (quantile_bin(F.col(metric), inner_edges[metric]) for metric in METRICS)
     scored = clients.withColumns(dict(zip(SCORES, (BINS + 1 - recency, frequency, monetary))))
-    return scored.withColumn("rfm_score", F.expr(" + ".join(SCORES))).withColumn("segment", segment_label(F.col("rfm_score")))
+    totalled = scored.withColumn("rfm_score", F.expr(" + ".join(SCORES)))
+    return totalled.withColumn("segment", segment_label(F.col("rfm_score")))
 
 
 def _metric_quantiles(clients: Stored, by: Sequence[str] = ()) -> DataFrame:
@@ -137,7 +140,9 @@ def rfm_segments(
     return clients
 
 
-def rfm_segments_approx(spark: SparkSession, data_dir: str, as_of: str = ANALYSIS_DATE, accuracy: int = 2000) -> DataFrame:
+def rfm_segments_approx(
+    spark: SparkSession, data_dir: str, as_of: str = ANALYSIS_DATE, accuracy: int = 2000
+) -> DataFrame:
     """Grade a very large client base in one pass less, with edges off by at most 1/``accuracy`` in rank."""
     clients = checkpoint(read_metrics(spark, data_dir, as_of))
     shares = [k / BINS for k in range(1, BINS)]
@@ -157,7 +162,9 @@ def segment_distribution(spark: SparkSession, data_dir: str, as_of: str = ANALYS
         )
         for chart_order, label in enumerate(SEGMENTS, start=1)
     )
-    chart = read_graded_clients(spark, data_dir, as_of).agg(F.array(*totals).alias("bars"), F.count("segment").alias("clients"))
+    chart = read_graded_clients(spark, data_dir, as_of).agg(
+        F.array(*totals).alias("bars"), F.count("segment").alias("clients")
+    )
     return chart.selectExpr("clients", "posexplode(sort_array(bars)) AS (place, bar)").selectExpr(
         "bar.segment",
         "bar.chart_order",
@@ -178,7 +185,7 @@ def rfm_quantile_edges(spark: SparkSession, data_dir: str, as_of: str = ANALYSIS
         for k, (lower, upper) in enumerate(pairwise(quantiles), start=1):
             score = BINS + 1 - k if metric == "recency" else k
             ranges.append(
-                f"struct('{metric}' AS metric, {k} AS bin, double({lower}) AS lower_edge, double({upper}) AS upper_edge,"
+                f"struct('{metric}' AS metric, {k} AS bin, {lower}D AS lower_edge, {upper}D AS upper_edge,"
                 f" {score} AS score, {score_name}_{score} AS client_count, {lower == upper} AS collapsed)"
             )
     return clients.agg(*counts).selectExpr(f"inline(array({', '.join(ranges)}))").where(F.col("metric").isin(*edges))

@@ -35,7 +35,9 @@ def snapshot_dates(first: str, last: str) -> list[date]:
     """The first of every month from ``first`` to ``last``."""
     ends = [date.fromisoformat(end) for end in (first, last)]
     if any(end.day != 1 for end in ends) or ends[0] > ends[1]:
-        raise ValueError(f"snapshots run from the first of one month to the first of a later one, not {first} to {last}")
+        raise ValueError(
+            f"snapshots run from the first of one month to the first of a later one, not {first} to {last}"
+        )
     start, stop = (end.year * 12 + end.month - 1 for end in ends)
     return [date(month // 12, month % 12 + 1, 1) for month in range(start, stop + 1)]
 
@@ -49,14 +51,19 @@ def monthly_grades(sales: DataFrame, dates: Sequence[date]) -> DataFrame:
     earlier = sales.where(F.col("sales_date") < moment(str(dates[-1])))
     counts_from = F.greatest(F.add_months(month_of("sales_date"), 1), F.lit(str(dates[0])).cast("date"))
     subtotals = client_totals(earlier, counts_from.alias("counts_from"))
-    snapshots = F.expr(f"explode(transform(sequence(0, int(months_between(DATE '{dates[-1]}', counts_from))), k -> add_months(counts_from, k)))")
+    later_months = f"sequence(0, int(months_between(DATE '{dates[-1]}', counts_from)))"
+    snapshots = F.expr(f"explode(transform({later_months}, months -> add_months(counts_from, months)))")
     totals = subtotals.withColumn("snapshot_date", snapshots).groupBy("snapshot_date", "ykiho").agg(*combined_totals())
     metrics = materialize(rfm_metrics(totals, F.col("snapshot_date").cast("timestamp_ntz")))
     return grade_within(metrics, ["snapshot_date"]).select("snapshot_date", *GRADE_COLUMNS)
 
 
 def rfm_monthly_snapshots(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, first: str = FIRST_SNAPSHOT, last: str = LAST_SNAPSHOT
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first: str = FIRST_SNAPSHOT,
+    last: str = LAST_SNAPSHOT,
 ) -> DataFrame:
     """Backfill monthly client grades into ``rfm_snapshots``; dates outside the range stay untouched."""
     dates = snapshot_dates(first, last)
@@ -65,7 +72,9 @@ def rfm_monthly_snapshots(
     return grades
 
 
-def segment_migration(spark: SparkSession, data_dir: str, first: str = FIRST_SNAPSHOT, last: str = LAST_SNAPSHOT) -> DataFrame:
+def segment_migration(
+    spark: SparkSession, data_dir: str, first: str = FIRST_SNAPSHOT, last: str = LAST_SNAPSHOT
+) -> DataFrame:
     """Count the clients that move between segments from one month to the next; newcomers come from null."""
     grades = monthly_grades(read_sales(spark, data_dir), snapshot_dates(first, last))
     # A client has one row per snapshot and, once there, misses none.
@@ -112,7 +121,9 @@ def rfm_incremental_refresh(
     Each period counts once, as it was when first applied; hand later exports to ``rfm_add_batch``.
     """
     sales, folder = read_table(spark, data_dir, "sales_transactions"), output_folder(spark, output_dir)
-    periods = {f"booked {start or ''}..{end or ''}": (start, end) for start, end in pairwise([None, *sorted(cuts), None])}
+    periods = {
+        f"booked {start or ''}..{end or ''}": (start, end) for start, end in pairwise([None, *sorted(cuts), None])
+    }
     applied = SavedTable(spark, f"{folder}/client_totals").progress.get("batches", [])
     if others := [name for name in applied if name.startswith("booked ") and name not in periods]:
         raise ValueError(f"{folder} holds other periods, whose sales would count twice: {others}")
@@ -123,6 +134,8 @@ def rfm_incremental_refresh(
     return grades
 
 
-def rfm_add_batch(spark: SparkSession, data_dir: str, output_dir: str, name: str, as_of: str = ANALYSIS_DATE) -> DataFrame:
+def rfm_add_batch(
+    spark: SparkSession, data_dir: str, output_dir: str, name: str, as_of: str = ANALYSIS_DATE
+) -> DataFrame:
     """Add the sales in a folder to the saved totals as one named batch, and regrade all clients."""
     return apply_sales_batch(read_sales(spark, data_dir), name, output_folder(spark, output_dir), as_of)

@@ -4,7 +4,8 @@ from gradewell.plans.rfm_sql import RFM_SEGMENTS, metrics_of, scores_of
 
 _SALES_PER_SNAPSHOT = """(
     SELECT * FROM sales_transactions
-    JOIN generate_series(TIMESTAMP '2024-08-01', TIMESTAMP '2025-07-01', INTERVAL 1 MONTH) months(start) ON sales_date < start
+    JOIN generate_series(TIMESTAMP '2024-08-01', TIMESTAMP '2025-07-01', INTERVAL 1 MONTH) months(start)
+        ON sales_date < start
 )"""
 
 RFM_MONTHLY_SNAPSHOTS = f"""
@@ -17,7 +18,8 @@ WITH snapshots AS ({RFM_MONTHLY_SNAPSHOTS})
 SELECT later.snapshot_date, earlier.segment AS from_segment, later.segment AS to_segment, count(*) AS client_count,
        count(*) / sum(count(*)) OVER (PARTITION BY later.snapshot_date, earlier.segment) AS from_share
 FROM snapshots later
-LEFT JOIN snapshots earlier ON earlier.ykiho = later.ykiho AND earlier.snapshot_date = later.snapshot_date - INTERVAL 1 MONTH
+LEFT JOIN snapshots earlier ON earlier.ykiho = later.ykiho
+    AND earlier.snapshot_date = later.snapshot_date - INTERVAL 1 MONTH
 WHERE later.snapshot_date > DATE '2024-08-01'
 GROUP BY 1, 2, 3
 """

@@ -22,7 +22,8 @@ def _edges(metrics: str) -> str:
         WHERE value IS NOT NULL GROUP BY ALL
     )
     SELECT cohort, metric, k,
-           v[k * last // 5 + 1] + (k * last % 5)::TINYINT * 0.2 * (v[(k * last + 4) // 5 + 1] - v[k * last // 5 + 1]) AS edge
+           v[k * last // 5 + 1] + (k * last % 5)::TINYINT * 0.2 * (v[(k * last + 4) // 5 + 1] - v[k * last // 5 + 1])
+               AS edge
     FROM (SELECT *, unnest(range(6)) AS k FROM sorted)
     """
 
@@ -32,7 +33,8 @@ def scores_of(metrics: str) -> str:
     WITH metrics AS ({metrics}),
     binned AS (
         SELECT m.*,
-               CASE WHEN recency IS NOT NULL THEN 5 - count(*) FILTER (metric = 'recency' AND edge < recency) END::INT AS r_score,
+               CASE WHEN recency IS NOT NULL THEN 5 - count(*) FILTER (metric = 'recency' AND edge < recency) END::INT
+                   AS r_score,
                (1 + count(*) FILTER (metric = 'frequency' AND edge < frequency))::INT AS f_score,
                (1 + count(*) FILTER (metric = 'monetary' AND edge < monetary))::INT AS m_score
         FROM metrics m JOIN ({_edges("metrics")}) e ON m.cohort IS NOT DISTINCT FROM e.cohort AND k BETWEEN 1 AND 4
@@ -65,9 +67,11 @@ ranges AS (
     SELECT metric, k::INT AS bin, lag(edge) OVER (PARTITION BY metric ORDER BY k) AS low, edge AS high
     FROM ({_edges("metrics")}) QUALIFY k > 0
 )
-SELECT metric, bin, low::DOUBLE AS lower_edge, high::DOUBLE AS upper_edge, if(metric = 'recency', 6 - bin, bin) AS score,
+SELECT metric, bin, low::DOUBLE AS lower_edge, high::DOUBLE AS upper_edge, if(metric = 'recency', 6 - bin, bin)
+       AS score,
        (SELECT count(*) FROM (
-            SELECT CASE metric WHEN 'recency' THEN recency WHEN 'frequency' THEN frequency ELSE monetary END AS value FROM metrics
+            SELECT CASE metric WHEN 'recency' THEN recency WHEN 'frequency' THEN frequency ELSE monetary END AS value
+                   FROM metrics
         ) WHERE value <= high AND (value > low OR bin = 1)) AS client_count,
        low = high AS collapsed
 FROM ranges
@@ -78,6 +82,7 @@ SELECT m.* REPLACE (h.class_name AS cohort) FROM ({CLIENT_METRICS}) m LEFT JOIN
 """
 
 RFM_WITHIN_HOSPITAL_CLASS = f"""
-SELECT ykiho, c.cohort AS class_name, c.r_score, c.f_score, c.m_score, c.rfm_score, c.segment, o.segment AS overall_segment
+SELECT ykiho, c.cohort AS class_name, c.r_score, c.f_score, c.m_score, c.rfm_score, c.segment, o.segment
+       AS overall_segment
 FROM ({scores_of(_METRICS_BY_CLASS)}) c JOIN ({RFM_SEGMENTS}) o USING (ykiho)
 """

@@ -54,7 +54,9 @@ def churn_risk_clients(spark: SparkSession, data_dir: str, as_of: str = ANALYSIS
 
 def client_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the clients won in each month: how many still buy in every later month, and for how much."""
-    months = client_totals(read_sales(spark, data_dir).where("sales_date IS NOT NULL"), month_of("sales_date").alias("month"))
+    months = client_totals(
+        read_sales(spark, data_dir).where("sales_date IS NOT NULL"), month_of("sales_date").alias("month")
+    )
     # Both windows hold one row per calendar month at most.
     months = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("ykiho")))
     cohorts = months.groupBy("cohort_month", F.expr("int(months_between(month, cohort_month)) AS months_since"))
@@ -78,7 +80,10 @@ def growth_potential_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     peers = ["class_name", "has_dialysis"]
     compared = attach(clients.frame, _peer_medians(clients, peers).where(f"peer_count >= {MIN_PEERS}"), peers, "inner")
     return compared.where("2 * monetary < peer_median").selectExpr(
-        *clients.frame.columns, "peer_count", "double(peer_median) AS peer_median", "double(peer_median - monetary) AS shortfall"
+        *clients.frame.columns,
+        "peer_count",
+        "double(peer_median) AS peer_median",
+        "double(peer_median - monetary) AS shortfall",
     )
 
 
@@ -91,7 +96,9 @@ def _market(spark: SparkSession, data_dir: str) -> DataFrame:
 def prospect_hospitals(spark: SparkSession, data_dir: str, per_area: int = 10) -> DataFrame:
     """Pick each area's most promising hospitals that aren't clients yet, by what buyers like them spend."""
     peers = ["class_name", "has_dialysis_machine"]
-    market = materialize(_market(spark, data_dir).select("ykiho", "hospital_name", "area", "total_doctors", "monetary", *peers))
+    market = materialize(
+        _market(spark, data_dir).select("ykiho", "hospital_name", "area", "total_doctors", "monetary", *peers)
+    )
     accounts = read_table(spark, data_dir, "client_accounts", "ykiho").distinct()
     prospects = market.frame.where("monetary IS NULL AND area IS NOT NULL").join(accounts, "ykiho", "left_anti")
     valued = attach(prospects, _peer_medians(market, peers), peers, null_safe=True)
@@ -103,9 +110,13 @@ def prospect_hospitals(spark: SparkSession, data_dir: str, per_area: int = 10) -
 
 def lookalike_clients(spark: SparkSession, data_dir: str, neighbours: int = 5) -> DataFrame:
     """For every hospital that doesn't buy yet, find the most similar buyers of its class and what they spend."""
-    market = _market(spark, data_dir).where("class_name IS NOT NULL").select("ykiho", "class_name", "monetary", *MEASURES)
+    market = _market(spark, data_dir).where("class_name IS NOT NULL").select(
+        "ykiho", "class_name", "monetary", *MEASURES
+    )
     market = checkpoint(market.fillna(0, list(MEASURES)))
-    buyers = market.where("monetary IS NOT NULL").withColumnsRenamed({"ykiho": "buyer_ykiho", "monetary": "buyer_revenue"})
+    buyers = market.where("monetary IS NOT NULL").withColumnsRenamed(
+        {"ykiho": "buyer_ykiho", "monetary": "buyer_revenue"}
+    )
     prospects = market.where("monetary IS NULL").drop("monetary")
     nearest = nearest_neighbours(prospects, buyers, "class_name", MEASURES, "buyer_ykiho", neighbours)
     return nearest.select("ykiho", "neighbour_rank", "buyer_ykiho", "distance", "buyer_revenue")

@@ -12,7 +12,8 @@ _DISTANCE = " + ".join(f"abs(coalesce(prospect.{name}, 0) - coalesce(buyer.{name
 CHURN_RISK_CLIENTS = f"""
 WITH gaps AS (
     SELECT *, day - lag(day) OVER (PARTITION BY ykiho ORDER BY day) AS gap
-    FROM (SELECT DISTINCT ykiho, sales_date::DATE AS day FROM sales_transactions WHERE sales_date < TIMESTAMP '2025-06-30')
+    FROM (SELECT DISTINCT ykiho, sales_date::DATE AS day FROM sales_transactions
+        WHERE sales_date < TIMESTAMP '2025-06-30')
 ), rhythm AS (
     SELECT ykiho, count(*) AS days, (DATE '2025-06-30' - max(day))::INT AS days_silent,
            if(count(*) >= 3, median(gap), NULL) AS usual_gap
@@ -51,7 +52,8 @@ WHERE peer_count >= 5 AND 2 * monetary < middle
 PROSPECT_HOSPITALS = f"""
 WITH market AS ({_MARKET})
 SELECT area,
-       (row_number() OVER (PARTITION BY area ORDER BY middle DESC NULLS LAST, total_doctors DESC NULLS LAST, ykiho))::INT
+       (row_number() OVER (PARTITION BY area ORDER BY middle DESC NULLS LAST, total_doctors DESC NULLS LAST,
+       ykiho))::INT
            AS prospect_rank,
        ykiho, hospital_name, total_doctors, middle::DOUBLE AS peer_revenue
 FROM market ANTI JOIN client_accounts USING (ykiho)
@@ -64,7 +66,8 @@ QUALIFY prospect_rank <= 10
 
 LOOKALIKE_CLIENTS = f"""
 WITH market AS ({_MARKET})
-SELECT prospect.ykiho, (row_number() OVER (PARTITION BY prospect.ykiho ORDER BY {_DISTANCE}, buyer.ykiho))::INT AS neighbour_rank,
+SELECT prospect.ykiho, (row_number() OVER (PARTITION BY prospect.ykiho ORDER BY {_DISTANCE}, buyer.ykiho))::INT
+       AS neighbour_rank,
        buyer.ykiho AS buyer_ykiho, {_DISTANCE} AS distance, buyer.monetary AS buyer_revenue
 FROM market prospect JOIN market buyer USING (class_name)
 WHERE prospect.monetary IS NULL AND buyer.monetary IS NOT NULL

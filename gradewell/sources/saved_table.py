@@ -67,7 +67,9 @@ class SavedTable:
         if not self.exists:
             return arrivals.frame
         touched = arrivals.join_side(arrivals.frame.select(F.struct(*self.keys).alias("_touched")))
-        return arrivals.frame.unionByName(self.read().join(touched, F.struct(*self.keys) == F.col("_touched"), "left_semi"))
+        return arrivals.frame.unionByName(
+            self.read().join(touched, F.struct(*self.keys) == F.col("_touched"), "left_semi")
+        )
 
     def replace(self, rows: DataFrame, **progress: Any) -> None:
         folder, count = self._write(rows)
@@ -105,6 +107,8 @@ class SavedTable:
 
     def _commit(self, count: int, progress: dict[str, Any], **changes: Any) -> None:
         version = self._manifest["version"] + 1
-        manifest = self._manifest | changes | dict(version=version, rows_written=count, progress=self.progress | progress)
+        manifest = (
+            self._manifest | changes | dict(version=version, rows_written=count, progress=self.progress | progress)
+        )
         files.create_text(self.spark, f"{self.path}/manifests/{version:012d}.json", json.dumps(manifest))
         self._manifest = manifest

@@ -41,7 +41,8 @@ class HttpTransport:
         else:
             selection = {"udi_di_code" if operation == DEVICES else "ykiho": key}
         paging = {"pageNo": request["page_no"], "numOfRows": RECORD_LIMITS[operation]}
-        return f"{self.endpoints[operation]}?{urlencode({'serviceKey': unquote(self.service_key)} | selection | paging)}"
+        parameters = {"serviceKey": unquote(self.service_key)} | selection | paging
+        return f"{self.endpoints[operation]}?{urlencode(parameters)}"
 
     def __call__(self, request: Mapping[str, Any]) -> tuple[int, str]:
         try:
@@ -71,7 +72,9 @@ class Caller:
             except (OSError, HTTPException) as error:
                 # Only the kind of error is stored: its message may quote the URL and so the service key.
                 error_text = type(getattr(error, "reason", error)).__name__
-            answer = dict(status=status, body=body, error_text=error_text, fetched_at=datetime.now(UTC).replace(tzinfo=None))
+            answer = dict(
+                status=status, body=body, error_text=error_text, fetched_at=datetime.now(UTC).replace(tzinfo=None)
+            )
             yield {name: request[name] for name in REQUEST} | answer | {"attempt": attempt}
             if status == 200 and parse_xml(body) is not None:
                 return
@@ -87,7 +90,11 @@ class Caller:
         def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for start in range(0, len(batch), _REQUESTS_PER_BATCH):
-                    answers = [row for request in batch.slice(start, _REQUESTS_PER_BATCH).to_pylist() for row in self.attempts(request)]
+                    answers = [
+                        row
+                        for request in batch.slice(start, _REQUESTS_PER_BATCH).to_pylist()
+                        for row in self.attempts(request)
+                    ]
                     yield pa.RecordBatch.from_pylist(answers, arrow_schema)
 
         return requests.repartition(self.connections, *REQUEST).mapInArrow(call, schema)

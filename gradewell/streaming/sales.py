@@ -19,20 +19,28 @@ LATE_AFTER_HOURS = 168
 _DAY_AND_CLASS = ("sales_day", "class_name")
 
 
-def track_clients(sales: DataFrame, table: SavedTable, as_of: str = ANALYSIS_DATE, trigger: Trigger = CATCH_UP) -> StreamingQuery:
+def track_clients(
+    sales: DataFrame, table: SavedTable, as_of: str = ANALYSIS_DATE, trigger: Trigger = CATCH_UP
+) -> StreamingQuery:
     """The aggregation is the batch job's own, so the two cannot drift apart."""
     recency = days_since(F.col("last_sale"), moment(as_of)).alias("recency")
-    return keep_current(client_totals(sales).select("ykiho", "last_sale", recency, "frequency", "monetary"), table, trigger)
+    return keep_current(
+        client_totals(sales).select("ykiho", "last_sale", recency, "frequency", "monetary"), table, trigger
+    )
 
 
-def stream_rfm_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: str = ANALYSIS_DATE) -> DataFrame:
+def stream_rfm_metrics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: str = ANALYSIS_DATE
+) -> DataFrame:
     """Keep every client's recency, frequency and money spent up to date in ``client_metrics``."""
     table = SavedTable(spark, f"{output_folder(spark, output_dir)}/client_metrics", ["ykiho"])
     sales = read_stream(spark, data_dir, "sales_transactions", table.path, "ykiho", "sales_date", "order_id", "amount")
     return caught_up(track_clients(sales, table, as_of), table)
 
 
-def track_products(sales: DataFrame, mapping: DataFrame, table: SavedTable, trigger: Trigger = CATCH_UP) -> StreamingQuery:
+def track_products(
+    sales: DataFrame, mapping: DataFrame, table: SavedTable, trigger: Trigger = CATCH_UP
+) -> StreamingQuery:
     """The state holds a sum and a count per product; the equipment lists join only the changed ones."""
     equipment = materialize(product_equipment(mapping))
     prices = sales.groupBy("sku", "product_name").agg(
@@ -48,7 +56,9 @@ def stream_sales_mart(spark: SparkSession, data_dir: str, output_dir: str | None
     return caught_up(track_products(sales, read_table(spark, data_dir, "sku_equipment_matching"), table), table)
 
 
-def track_days(sales: DataFrame, hospitals: DataFrame, table: SavedTable, trigger: Trigger = CATCH_UP) -> StreamingQuery:
+def track_days(
+    sales: DataFrame, hospitals: DataFrame, table: SavedTable, trigger: Trigger = CATCH_UP
+) -> StreamingQuery:
     """The state remembers the lines seen; each batch's new lines are added to the saved days they belong to."""
     classes = materialize(hospitals.select("ykiho", "class_name"))
 
@@ -68,7 +78,9 @@ def track_days(sales: DataFrame, hospitals: DataFrame, table: SavedTable, trigge
 
 def _daily_totals(subtotals: DataFrame) -> DataFrame:
     return subtotals.groupBy(*_DAY_AND_CLASS).agg(
-        F.expr("sum(line_count) AS line_count"), money_sum("revenue").alias("revenue"), F.expr("sum(late_lines) AS late_lines")
+        F.expr("sum(line_count) AS line_count"),
+        money_sum("revenue").alias("revenue"),
+        F.expr("sum(late_lines) AS late_lines"),
     )
 
 

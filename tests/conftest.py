@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from gradewell import workspace
-from gradewell.operators import components, inference, joins, matching, name_join, neighbours, quantiles
+from gradewell.operators import components, inference, joins, matching, name_index, neighbours, quantiles
 from gradewell.session import build_session
 from tests.support.checks import Tables
 from tests.support.odd_tables import odd_rows, write_tables
@@ -20,11 +20,11 @@ SMALL_LIMITS = (
     (matching, "PAIRS_PER_TASK", 40),
     (inference, "LEVELS_PER_TILE", 2),
     (neighbours, "SITES_PER_CELL", 4),
-    (name_join, "RAISE_FLOORS_ABOVE", 0),
-    (name_join, "ROWS_PER_SPLIT", 1),
-    (name_join, "COMPARISONS_PER_ROW", 1),
-    (name_join, "MEMBERS_PER_TILE", 3),
-    (name_join, "PROBES_PER_TILE", 5),
+    (name_index, "RAISE_FLOORS_ABOVE", 0),
+    (name_index, "ROWS_PER_SPLIT", 1),
+    (name_index, "COMPARISONS_PER_ROW", 1),
+    (name_index, "MEMBERS_PER_TILE", 3),
+    (name_index, "PROBES_PER_TILE", 5),
 )
 
 
@@ -32,14 +32,16 @@ def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         default="built",
-        help="comma-separated inputs for the job tests: 'built', 'built:<seed>', 'empty' or a folder under TEST_DATA_DIR",
+        help="comma-separated job inputs: 'built', 'built:<seed>', 'empty' or a folder under TEST_DATA_DIR",
     )
     parser.addoption("--small-limits", action="store_true", help="send every job down its paths for very large data")
 
 
 def pytest_generate_tests(metafunc):
     if "tables" in metafunc.fixturenames:
-        metafunc.parametrize("tables", metafunc.config.getoption("tables", "built").split(","), indirect=True, scope="session")
+        metafunc.parametrize(
+            "tables", metafunc.config.getoption("tables", "built").split(","), indirect=True, scope="session"
+        )
 
 
 @pytest.fixture(scope="session")

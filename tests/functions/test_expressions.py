@@ -17,7 +17,11 @@ def assert_cases(spark, expression, cases, value_type="string"):
 
 
 def test_name_keys_sort_words_by_code_point(spark):
-    assert_cases(spark, text.name_key, {"b\u3000a\u00a0 B": "B a b", "😀 \uff21": "\uff21 😀", " \t": "", "a\u200bb": "a\u200bb", None: None})
+    assert_cases(
+        spark,
+        text.name_key,
+        {"b\u3000a\u00a0 B": "B a b", "😀 \uff21": "\uff21 😀", " \t": "", "a\u200bb": "a\u200bb", None: None},
+    )
 
 
 def test_an_area_is_two_words(spark):
@@ -33,7 +37,13 @@ def test_counts_are_plain_digits(spark):
 def test_days_are_floored_in_any_time_zone(spark, zone):
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", zone)
-    cases = {datetime(2025, 6, 29, 12): 0, datetime(2025, 6, 30): 0, datetime(2025, 6, 30, 0, 0, 0, 1): -1, datetime(2025, 1, 1): 180, None: None}
+    cases = {
+        datetime(2025, 6, 29, 12): 0,
+        datetime(2025, 6, 30): 0,
+        datetime(2025, 6, 30, 0, 0, 0, 1): -1,
+        datetime(2025, 1, 1): 180,
+        None: None,
+    }
     assert_cases(session, lambda value: dates.days_since(value, dates.moment("2025-06-30")), cases, "timestamp_ntz")
 
 
@@ -43,7 +53,9 @@ def test_strict_dates(spark):
 
 
 def test_segment_thresholds(spark):
-    assert_cases(spark, segment_label, {4: RISK, 5: POTENTIAL, 8: POTENTIAL, 9: LOYAL, 12: LOYAL, 13: VIP, None: None}, "int")
+    assert_cases(
+        spark, segment_label, {4: RISK, 5: POTENTIAL, 8: POTENTIAL, 9: LOYAL, 12: LOYAL, 13: VIP, None: None}, "int"
+    )
 
 
 def test_correlations_in_words(spark):
@@ -55,7 +67,12 @@ def test_correlations_in_words(spark):
 
 def test_tails_stay_accurate_when_tiny(spark):
     statistics = [0.0, 0.3, 5.4, 400.0, 1e6]
-    tails = evaluate(spark, lambda x: F.struct(significance.chi_square_tail(x, F.lit(3)), significance.f_tail(x, F.lit(4), F.lit(900))), statistics, "double")
+    tails = evaluate(
+        spark,
+        lambda x: F.struct(significance.chi_square_tail(x, F.lit(3)), significance.f_tail(x, F.lit(4), F.lit(900))),
+        statistics,
+        "double",
+    )
     assert_rows(tails, [(textbook.chi_square_tail(x, 3), textbook.f_tail(x, 4, 900)) for x in statistics])
 
 
@@ -78,12 +95,23 @@ def test_a_mean_of_money_is_not_cut_off(spark):
 
 def test_items_are_counted_only_below_the_root_of_well_formed_xml(spark):
     # The broken bodies are made up for the test.
-    cases = {"<r><item/><a><item><item/></item></a></r>": 3, "<item/>": 0, "<r><![CDATA[<item/>]]></r>": 0, "<r><item/>": None, "<r/>x": None, "": None}
+    cases = {
+        "<r><item/><a><item><item/></item></a></r>": 3,
+        "<item/>": 0,
+        "<r><![CDATA[<item/>]]></r>": 0,
+        "<r><item/>": None,
+        "<r/>x": None,
+        "": None,
+    }
     assert_cases(spark, xml_item_count, cases)
 
 
 def test_the_two_rules_for_repeated_and_empty_tags(spark):
     body = "<r><item><a> 1 &amp; </a><a><![CDATA[</item>]]></a><b/></item><totalCount>9</totalCount></r>"
-    (pages,) = evaluate(spark, lambda value: F.array(xml_page(value), xml_page(value, first_wins=True), xml_page(value, ["b"])), [body])
-    assert [page["items"] for page in pages] == [[{"a": "</item>", "b": None}], [{"a": " 1 & ", "b": ""}], [{"b": None}]]
+    (pages,) = evaluate(
+        spark, lambda value: F.array(xml_page(value), xml_page(value, first_wins=True), xml_page(value, ["b"])), [body]
+    )
+    assert [page["items"] for page in pages] == [
+        [{"a": "</item>", "b": None}], [{"a": " 1 & ", "b": ""}], [{"b": None}]
+    ]
     assert pages[0].total_count == "9"

@@ -20,13 +20,30 @@ JSON_VALUES = st.recursive(
 )
 ATTRIBUTES = st.fixed_dictionaries({"name": TRICKY_TEXT, "value": JSON_VALUES})
 NEAR_ATTRIBUTES = st.fixed_dictionaries({}, optional={"name": JSON_VALUES, "value": JSON_VALUES})
-WHOLE_CELLS = (st.lists(ATTRIBUTES, max_size=4) | st.lists(ATTRIBUTES | NEAR_ATTRIBUTES | JSON_VALUES, max_size=3)).map(json.dumps)
-DAMAGED_CELLS = st.builds(lambda cell, cut, extra: cell[: len(cell) - cut] + extra, WHOLE_CELLS, st.integers(0, 6), st.sampled_from(["", "]", "}", ',"a":1']))
+WHOLE_CELLS = (
+    (st.lists(ATTRIBUTES, max_size=4) | st.lists(ATTRIBUTES | NEAR_ATTRIBUTES | JSON_VALUES, max_size=3))
+    .map(json.dumps)
+)
+DAMAGED_CELLS = st.builds(
+    lambda cell, cut, extra: cell[: len(cell) - cut] + extra,
+    WHOLE_CELLS,
+    st.integers(0, 6),
+    st.sampled_from(["", "]", "}", ',"a":1']),
+)
 # Lengths around the word size, and beyond the length at which pairs are scored one by one.
-NAMES = st.sampled_from([0, 1, 5, 30, 31, 32, 62, 63, 100, 260]).flatmap(lambda n: st.text("ab\0가😀", min_size=n, max_size=n))
+NAMES = st.sampled_from([0, 1, 5, 30, 31, 32, 62, 63, 100, 260]).flatmap(
+    lambda n: st.text("ab\0가😀", min_size=n, max_size=n)
+)
 
 
-@settings(max_examples=6, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck), phases=["generate"])
+@settings(
+    max_examples=6,
+    deadline=None,
+    database=None,
+    derandomize=True,
+    suppress_health_check=list(HealthCheck),
+    phases=["generate"],
+)
 @given(st.lists(WHOLE_CELLS | DAMAGED_CELLS, min_size=80, max_size=80))
 def test_attribute_maps_agree_with_the_json_module(spark, cells):
     for cell, attributes in zip(cells, evaluate(spark, attribute_map, cells)):
@@ -37,10 +54,15 @@ def test_attribute_maps_agree_with_the_json_module(spark, cells):
 @given(st.lists(NAMES, min_size=4, max_size=4))
 def test_common_letters_agree_with_dynamic_programming(names):
     groups, group, other = np.array([[0, 1], [2, 3]]), np.repeat([0, 1], 4), np.tile(np.arange(4), 2)
-    expected = [[plain.common_subsequence(names[first], names[second]) for first in groups[row]] for row, second in zip(group, other)]
-    assert Texts(pa.array(names)).common_letters(groups, group, other).tolist() == expected
+    expected = [
+        [plain.common_subsequence(names[first], names[second]) for first in groups[row]]
+        for row, second in zip(group, other)
+    ]
+    assert Texts.of(pa.array(names)).common_letters(groups, group, other).tolist() == expected
 
 
 def test_similarity_scores(spark):
     pairs = [("푸른내과", "푸른내과의원"), ("abc", "xyz"), ("", ""), ("", "a"), (None, "a"), ("😀a", "😀b")]
-    assert evaluate(spark, lambda pair: similarity(pair[0], pair[1]), pairs, "array<string>") == [80, 0, 100, 0, None, 50]
+    assert evaluate(
+        spark, lambda pair: similarity(pair[0], pair[1]), pairs, "array<string>"
+    ) == [80, 0, 100, 0, None, 50]

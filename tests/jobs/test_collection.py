@@ -25,8 +25,12 @@ def test_registry_collect(spark, tables, tmp_path):
     header, rows = read_saved_csv(tmp_path / "hospital_basic_info.csv")
     assert header == list(plain.Listed._fields)
     assert_rows(rows, as_cells(expected))
-    last_pages = dict.fromkeys(plain.request_keys(tables, "registry"), 0) | {row.request_key: row.page_no for row in expected}
-    assert_rows(read_saved_csv(tmp_path / "listing_stops.csv")[1], [(key, str(page + 1)) for key, page in last_pages.items()])
+    last_pages = (
+        dict.fromkeys(plain.request_keys(tables, "registry"), 0) | {row.request_key: row.page_no for row in expected}
+    )
+    assert_rows(
+        read_saved_csv(tmp_path / "listing_stops.csv")[1], [(key, str(page + 1)) for key, page in last_pages.items()]
+    )
 
 
 def test_registry_collect_takes_classes_and_a_page_limit(spark, tables):
@@ -69,7 +73,10 @@ def test_registry_upsert_and_its_rerun(spark, tables, tmp_path, caplog):
     old, new = map(plain.first_hospital_rows, (tables["hospital_registry"], plain.collected_registry(tables)))
 
     def expected(target):
-        actions = {ykiho: "unchanged" if target.get(ykiho) == fields else "updated" if ykiho in target else "inserted" for ykiho, fields in new.items()}
+        actions = {
+            ykiho: "unchanged" if target.get(ykiho) == fields else "updated" if ykiho in target else "inserted"
+            for ykiho, fields in new.items()
+        }
         return [(ykiho, *fields, actions.get(ykiho, "retained")) for ykiho, fields in (target | new).items()]
 
     assert_rows(registry.registry_upsert(spark, tables.folder, str(tmp_path)), expected(old))
@@ -86,11 +93,18 @@ def test_hospital_detail_collect(spark, tables, tmp_path):
             for item_no, record in enumerate(plain.detail_records(tables, kind, ykiho), start=1)
         ]
         tags = sorted({tag for *_, record in records for tag in record} - {"ykiho"})
-        cells += [(kind, ykiho, item_no, tag, record[tag]) for ykiho, item_no, record in records for tag in tags if record.get(tag)]
+        cells += [
+            (kind, ykiho, item_no, tag, record[tag])
+            for ykiho, item_no, record in records
+            for tag in tags
+            if record.get(tag)
+        ]
         path = tmp_path / f"hospital_detail_{kind}.csv"
         assert path.exists() == bool(records)
         if records:
-            assert_rows(read_saved_csv(path)[1], as_cells((ykiho, *map(record.get, tags)) for ykiho, _, record in records))
+            assert_rows(
+                read_saved_csv(path)[1], as_cells((ykiho, *map(record.get, tags)) for ykiho, _, record in records)
+            )
     assert_rows(result, cells)
 
 
@@ -136,7 +150,10 @@ def test_response_record_limits(spark, tables, tmp_path):
     limits, expected, kept_records = {"registry": 1000, "udi": 1} | dict.fromkeys(KINDS, 100), [], 0
     for request, row in plain.latest_responses(tables).items():
         if row.operation in limits and (delivered := len(plain.open_records(row))):
-            kept, announced = min(delivered, limits[row.operation]), None if row.operation == "registry" else plain.announced(row.body)
+            kept, announced = (
+                min(delivered, limits[row.operation]),
+                None if row.operation == "registry" else plain.announced(row.body),
+            )
             kept_records += kept
             if lost := max(delivered, announced or 0) - kept:
                 expected.append((*request, delivered, kept, announced, lost))
@@ -145,7 +162,12 @@ def test_response_record_limits(spark, tables, tmp_path):
 
 
 def test_response_tag_profile(spark, tables):
-    fields = [(row, *field) for row in tables["api_responses"] for record in plain.open_records(row) for field in record.items()]
+    fields = [
+        (row, *field)
+        for row in tables["api_responses"]
+        for record in plain.open_records(row)
+        for field in record.items()
+    ]
     expected = []
     for key, seen in plain.grouped(fields, lambda field: (field[0].operation, field[1])).items():
         times = [row.fetched_at for row, _, _ in seen]
@@ -178,9 +200,16 @@ def test_device_barcode_enrich(spark, tables, tmp_path):
 
 def test_barcode_lookup_coverage(spark, tables):
     barcodes = [row.barcode or None for row in tables["client_equipment"]]
-    by_result = plain.grouped(barcodes, lambda barcode: plain.device(tables, barcode).result if barcode else "no_barcode")
+    by_result = plain.grouped(
+        barcodes, lambda barcode: plain.device(tables, barcode).result if barcode else "no_barcode"
+    )
     expected = [
-        (result, len(set(by_result[result]) - {None}), len(by_result[result]), len(by_result[result]) / len(barcodes) if barcodes else None)
+        (
+            result,
+            len(set(by_result[result]) - {None}),
+            len(by_result[result]),
+            len(by_result[result]) / len(barcodes) if barcodes else None,
+        )
         for result in ("found", "no_data", "network_error", "not_requested", "no_barcode")
     ]
     assert_rows(devices.barcode_lookup_coverage(spark, tables.folder), expected)
@@ -191,7 +220,9 @@ def test_equipment_device_fallback_link(spark, tables):
     expected = []
     for asset in tables["client_equipment"]:
         if (record := plain.device(tables, asset.barcode)).result == "found":
-            expected.append((asset.asset_id, "barcode", record.company, record.model, record.category, sizes.get(record.category)))
+            expected.append(
+                (asset.asset_id, "barcode", record.company, record.model, record.category, sizes.get(record.category))
+            )
         elif not asset.barcode and asset.category in sizes:
             expected.append((asset.asset_id, "category", None, None, asset.category, sizes[asset.category]))
         else:
@@ -214,7 +245,10 @@ def test_stream_api_failure_rates(spark, tables):
         for period in (row.operation, start), (row.operation, start - timedelta(minutes=30)):
             responses[period] += 1
             failures[period] += plain.outcome(row) not in USABLE
-    expected = [(*period, n, failures[period], failures[period] / n, failures[period] >= max(5, n / 2)) for period, n in responses.items()]
+    expected = [
+        (*period, n, failures[period], failures[period] / n, failures[period] >= max(5, n / 2))
+        for period, n in responses.items()
+    ]
     assert_rows(streams.stream_api_failure_rates(spark, tables.folder), expected)
 
 

@@ -31,7 +31,9 @@ def test_sales_rows_that_do_not_fit_are_quarantined(spark, tmp_path, caplog):
     accepted = file_ingest.sales_csv_load(spark, str(tmp_path / "sales.csv"), str(tmp_path))
     times = datetime(2025, 1, 2, 3, 4, 5, 6), datetime(2025, 1, 3)
     assert_rows(accepted, [(1, None, "N/A", times[0], "007", " two\nlines ", None, Decimal("-1.50"), None, times[1])])
-    assert_rows(spark.read.parquet(str(tmp_path / "sales_rejected")).select("raw_text", "reject_reason"), refused.items())
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "sales_rejected")).select("raw_text", "reject_reason"), refused.items()
+    )
     assert "read 6 sales rows: 1 accepted, 5 rejected" in caplog.text
 
 
@@ -48,7 +50,8 @@ def test_unreadable_detail_files_are_reported_and_left_out(spark, tmp_path, capl
     (tmp_path / "other.csv").write_text("a\n1\n")
     cells = [("암호화된 요양기호", "007", 2), ("의사수", " 03", 1), ("의사수", "1", 1), ("etc", None, 1), ("etc", "x", 1)]
     assert_rows(file_ingest.detail_files_bundle(spark, str(tmp_path)), [("staff", *cell) for cell in cells])
-    assert "ragged is unreadable" in caplog.text and "blank.csv is unreadable" in caplog.text and "{'staff': 2}" in caplog.text
+    assert "ragged is unreadable" in caplog.text and "blank.csv is unreadable" in caplog.text
+    assert "{'staff': 2}" in caplog.text
 
 
 def test_nothing_is_written_without_detail_files(spark, tmp_path, caplog):
@@ -59,7 +62,9 @@ def test_nothing_is_written_without_detail_files(spark, tmp_path, caplog):
 def test_record_batches_are_appended_by_column_name(spark, tmp_path):
     spark.sql("SELECT 'H1' AS ykiho, '03' AS eqpCnt").write.parquet(str(tmp_path / "in/a"))
     spark.sql("SELECT '202506' AS chkYm, 'H2' AS ykiho").write.parquet(str(tmp_path / "in/b"))
-    assert_rows(file_ingest.record_batches_append(spark, str(tmp_path / "in")), [("H1", "03", None), ("H2", None, "202506")])
+    assert_rows(
+        file_ingest.record_batches_append(spark, str(tmp_path / "in")), [("H1", "03", None), ("H2", None, "202506")]
+    )
 
 
 def test_barcodes_from_a_csv_keep_their_zeros(spark, tmp_path):
@@ -70,7 +75,9 @@ def test_barcodes_from_a_csv_keep_their_zeros(spark, tmp_path):
 
 
 def test_clients_from_a_csv_are_linked_and_absent_ones_skipped(spark, tmp_path, caplog):
-    folder, clients = one_response(tmp_path, "registry", "01", "<ykiho>H1</ykiho><yadmNm>푸른내과의원</yadmNm>"), tmp_path / "clients.csv"
+    folder, clients = (
+        one_response(tmp_path, "registry", "01", "<ykiho>H1</ykiho><yadmNm>푸른내과의원</yadmNm>"), tmp_path / "clients.csv"
+    )
     assert linking.registry_client_link(spark, folder, str(tmp_path), str(clients)).isEmpty()
     assert "linking was skipped" in caplog.text and (tmp_path / "hospital_basic_info.csv").exists()
 

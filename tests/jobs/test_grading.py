@@ -13,8 +13,17 @@ from tests.support.odd_tables import write_tables
 @pytest.fixture
 def three_clients(tmp_path):
     """Their frequencies are 2, 2 and 1, so the quintile edges repeat."""
-    sales = [("A", 7, datetime(2025, 6, 29, 12), None), ("A", 7, None, None), ("B", 1, datetime(2025, 6, 30, 12), 5), ("B", 2, None, 5), ("C", 3, None, 1)]
-    rows = [(line, order, who, when, None, None, None, amount and Decimal(amount), None, datetime(2025, 7, 1)) for line, (who, order, when, amount) in enumerate(sales)]
+    sales = [
+        ("A", 7, datetime(2025, 6, 29, 12), None),
+        ("A", 7, None, None),
+        ("B", 1, datetime(2025, 6, 30, 12), 5),
+        ("B", 2, None, 5),
+        ("C", 3, None, 1),
+    ]
+    rows = [
+        (line, order, who, when, None, None, None, amount and Decimal(amount), None, datetime(2025, 7, 1))
+        for line, (who, order, when, amount) in enumerate(sales)
+    ]
     return write_tables(tmp_path / "tables", sales_transactions=rows)
 
 

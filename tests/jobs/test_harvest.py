@@ -20,7 +20,9 @@ REQUEST = {"operation": "udi", "request_key": "0088", "page_no": 1, "attempts":
 def test_urls_carry_key_selection_and_paging():
     transport = HttpTransport(ENDPOINTS, "made%2Bup")
     page = {"operation": "registry", "request_key": "01/007", "page_no": 2}
-    assert transport.url(page) == "https://service.example/list?serviceKey=made%2Bup&clCd=01&sgguCd=007&pageNo=2&numOfRows=1000"
+    assert transport.url(
+        page
+    ) == "https://service.example/list?serviceKey=made%2Bup&clCd=01&sgguCd=007&pageNo=2&numOfRows=1000"
     assert transport.url(REQUEST).endswith("&udi_di_code=0088&pageNo=1&numOfRows=1")
     assert "made" not in repr(transport)
 
@@ -33,7 +35,9 @@ def test_failures_are_retried_with_growing_pauses_and_never_store_the_key(monkey
     monkeypatch.setattr(services, "urlopen", refuse)
     monkeypatch.setattr(services, "sleep", pauses.append)
     answers = list(Caller(HttpTransport(ENDPOINTS, "made-up"), pause_seconds=1).attempts(REQUEST))
-    assert [(row["status"], row["body"], row["error_text"]) for row in answers] == [(None, None, "OSError")] + [(503, "busy", None)] * 2
+    assert [
+        (row["status"], row["body"], row["error_text"]) for row in answers
+    ] == [(None, None, "OSError")] + [(503, "busy", None)] * 2
     assert pauses == [1, 2, 4]
 
 
@@ -49,9 +53,14 @@ def test_a_harvest_pages_retries_and_goes_on_after_a_stop(spark, tmp_path):
             raise TimeoutError
         return 200, "<r><item/></r>" if request["page_no"] <= 2 else "<r/>"
 
-    earlier = [(1, "equip_info", "H1", 1, 1, datetime(2025, 6, 1), 200, "<r/>", None), (2, "dgsbjt_info", "H1", 1, 2, datetime(2025, 6, 1), 500, None, None)]
+    earlier = [
+        (1, "equip_info", "H1", 1, 1, datetime(2025, 6, 1), 200, "<r/>", None),
+        (2, "dgsbjt_info", "H1", 1, 2, datetime(2025, 6, 1), 500, None, None),
+    ]
     stored = spark.createDataFrame(earlier, declared_schema("api_responses"))
-    planned = harvest.planned_requests(spark.sql("SELECT 'H1' AS ykiho"), spark.sql("VALUES ('0088'), ('') AS t(barcode)"), ["01"])
+    planned = harvest.planned_requests(
+        spark.sql("SELECT 'H1' AS ykiho"), spark.sql("VALUES ('0088'), ('') AS t(barcode)"), ["01"]
+    )
     caller, calls = Caller(service, pause_seconds=0), []
 
     def fetch(requests):

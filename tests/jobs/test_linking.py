@@ -44,7 +44,9 @@ def test_link_accuracy_by_score(spark, tables):
         accepted = [(client, rows) for client, score, rows in judged if score >= cutoff]
         correct = sum(rows[0].ykiho == client.ykiho for client, rows in accepted)
         shares = (correct / len(base) if base else None for base in (accepted, judged))
-        expected.append((cutoff, len(judged), len(accepted), correct, sum(len(rows) > 1 for _, rows in accepted), *shares))
+        expected.append(
+            (cutoff, len(judged), len(accepted), correct, sum(len(rows) > 1 for _, rows in accepted), *shares)
+        )
     assert_rows(linking.link_accuracy_by_score(spark, tables.folder), expected)
 
 
@@ -59,12 +61,16 @@ def test_client_hospital_assignment(spark, tables):
         if links[pair.client_id][0] is None and pair.ykiho not in taken:
             links[pair.client_id] = pair.ykiho, pair.score, pair.candidate_rank
             taken.add(pair.ykiho)
-    assert_rows(linking.client_hospital_assignment(spark, tables.folder), [(client, *link) for client, link in links.items()])
+    assert_rows(
+        linking.client_hospital_assignment(spark, tables.folder), [(client, *link) for client, link in links.items()]
+    )
 
 
 def test_client_duplicate_groups(spark, tables):
     accounts, links = tables.sql(CURRENT_ACCOUNTS), []
-    for same_hospital in plain.grouped((row for row in accounts if row.ykiho is not None), lambda row: row.ykiho).values():
+    for same_hospital in plain.grouped(
+        (row for row in accounts if row.ykiho is not None), lambda row: row.ykiho
+    ).values():
         links += pairwise(same_hospital)
     named = (row for row in accounts if plain.words(row.client_name) and plain.area(row.address))
     for same_area in plain.grouped(named, lambda row: plain.area(row.address)).values():
@@ -78,7 +84,10 @@ def test_client_duplicate_groups(spark, tables):
 
 
 def test_client_link_refresh(spark, tables, tmp_path):
-    hospitals = [plain.Listed(None, None, None, ykiho, *fields) for ykiho, fields in sorted(plain.merged_registry(tables).items())]
+    hospitals = [
+        plain.Listed(None, None, None, ykiho, *fields)
+        for ykiho, fields in sorted(plain.merged_registry(tables).items())
+    ]
     expected = []
     for client, old_score, (old, *_) in plain.best_matches(tables):
         score, rows = plain.best_rows(client.client_name, hospitals)
@@ -100,7 +109,9 @@ def test_stream_client_link(spark, tables, tmp_path):
         else:
             expected.append((*record[:2], None, None, "unmatched"))
     assert_rows(stream_client_link(spark, tables.folder, str(tmp_path)), expected)
-    assert_rows(SavedTable(spark, str(tmp_path / "link_reviews")).read(), [row for row in expected if row[-1] == "review"])
+    assert_rows(
+        SavedTable(spark, str(tmp_path / "link_reviews")).read(), [row for row in expected if row[-1] == "review"]
+    )
 
 
 def graded_accounts(tables):

@@ -21,7 +21,9 @@ CUTOFF = datetime(2025, 1, 1)
 
 
 def dated_sales(tables):
-    return plain.grouped((row for row in tables["sales_transactions"] if None not in (row.ykiho, row.sales_date)), lambda row: row.ykiho)
+    return plain.grouped(
+        (row for row in tables["sales_transactions"] if None not in (row.ykiho, row.sales_date)), lambda row: row.ykiho
+    )
 
 
 def assert_better_than_chance(outcomes, probabilities, least_area, most_error):
@@ -93,14 +95,21 @@ def test_link_model_beats_chance_and_can_be_reused(spark, sample, tmp_path):
 
 
 def test_high_grade_factor_model_is_at_the_penalised_optimum(spark, tables):
-    clients = tables.sql(f"SELECT * FROM ({RFM_SEGMENTS}) JOIN ({HOSPITAL_FEATURE_MASTER}) USING (ykiho) WHERE segment IS NOT NULL")
+    clients = tables.sql(
+        f"SELECT * FROM ({RFM_SEGMENTS}) JOIN ({HOSPITAL_FEATURE_MASTER}) USING (ykiho) WHERE segment IS NOT NULL"
+    )
     terms, is_vip = ("intercept", "has_dialysis_machine", *MEASURES), np.array([row.segment == VIP for row in clients])
     result = {row.term: row for row in models.high_grade_factor_model(spark, tables.folder).collect()}
     assert {term: row.n for term, row in result.items()} == dict.fromkeys(terms, len(clients))
     if len(set(is_vip)) < 2:
         assert all(row.odds_ratio is None for row in result.values())
         return
-    inputs = np.array([[1, row.has_dialysis_machine == "Y", *(math.log1p(max(getattr(row, name) or 0, 0)) for name in MEASURES)] for row in clients])
+    inputs = np.array(
+        [
+            [1, row.has_dialysis_machine == "Y", *(math.log1p(max(getattr(row, name) or 0, 0)) for name in MEASURES)]
+            for row in clients
+        ]
+    )
     weights = np.log([result[term].odds_ratio for term in terms])
     gradient = inputs.T @ (is_vip - 1 / (1 + np.exp(-inputs @ weights))) - np.r_[0, weights[1:]]
     assert gradient == pytest.approx(0, abs=1e-7)

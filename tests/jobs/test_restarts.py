@@ -39,12 +39,20 @@ def stop_once(monkeypatch):
 
 @pytest.mark.parametrize(
     "job, expected, after",
-    [(sales.stream_rfm_metrics, RFM_METRICS, True), (sales.stream_daily_sales, DAILY_SALES, True), (sales.stream_daily_sales, DAILY_SALES, False)],
+    [
+        (sales.stream_rfm_metrics, RFM_METRICS, True),
+        (sales.stream_daily_sales, DAILY_SALES, True),
+        (sales.stream_daily_sales, DAILY_SALES, False),
+    ],
     ids=["totals after", "days after", "days before"],
 )
 def test_a_stopped_sales_stream_goes_on_and_takes_new_files(spark, tables, tmp_path, stop_once, job, expected, after):
     def deliver(part):
-        write_table(tmp_path / f"sales_transactions.parquet/{part}.parquet", "sales_transactions", tables["sales_transactions"][part::3])
+        write_table(
+            tmp_path / f"sales_transactions.parquet/{part}.parquet",
+            "sales_transactions",
+            tables["sales_transactions"][part::3],
+        )
 
     write_table(tmp_path / "hospital_registry.parquet", "hospital_registry", tables["hospital_registry"])
     deliver(0)
@@ -70,13 +78,17 @@ def test_a_stopped_refresh_counts_no_batch_twice(spark, tables, tmp_path, stop_o
     with pytest.raises(RuntimeError, match="made-up stop"):
         rfm_history.rfm_incremental_refresh(spark, tables.folder, str(tmp_path))
     for _ in range(2):
-        tables.assert_matches(rfm_history.rfm_incremental_refresh(spark, tables.folder, str(tmp_path)), RFM_INCREMENTAL_REFRESH)
+        tables.assert_matches(
+            rfm_history.rfm_incremental_refresh(spark, tables.folder, str(tmp_path)), RFM_INCREMENTAL_REFRESH
+        )
     with pytest.raises(ValueError, match="other periods"):
         rfm_history.rfm_incremental_refresh(spark, tables.folder, str(tmp_path), cuts=["2024-01-01"])
 
 
 def test_account_batches_may_repeat_overlap_and_come_out_of_order(spark, tables, tmp_path):
-    records, master = read_table(spark, tables.folder, "client_accounts"), SavedTable(spark, str(tmp_path), ["client_id"])
+    records, master = (
+        read_table(spark, tables.folder, "client_accounts"), SavedTable(spark, str(tmp_path), ["client_id"])
+    )
     for stretch in ("> 400", "< 200", "< 200", "BETWEEN 100 AND 500"):
         accounts.apply_account_batch(records.where(f"record_id {stretch}"), master)
     tables.assert_matches(master.read(), CLIENT_MASTER)
@@ -84,7 +96,9 @@ def test_account_batches_may_repeat_overlap_and_come_out_of_order(spark, tables,
 
 def test_redoing_one_snapshot_leaves_the_others(spark, tables, tmp_path):
     def others():
-        return {path for path in tmp_path.glob("rfm_snapshots/snapshot_date=*/*") if "2025-01-01" not in path.parent.name}
+        return {
+            path for path in tmp_path.glob("rfm_snapshots/snapshot_date=*/*") if "2025-01-01" not in path.parent.name
+        }
 
     columns = rfm_history.rfm_monthly_snapshots(spark, tables.folder, str(tmp_path)).columns
     before = others()

@@ -28,7 +28,10 @@ def test_quantiles_are_exact_for_awkward_distributions(spark, either_path):
     groups = {name: [Decimal(cents) / 100 for cents in values] for name, values in groups.items()}
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]] + [("no values", None)]
     result = exact_quantiles(spark.createDataFrame(rows, "name string, value decimal(28,2)"), ["name"], "value", 5)
-    expected = {name: (len(values), [textbook.quantile(values, Fraction(k, 5)) for k in range(6)]) for name, values in groups.items()}
+    expected = {
+        name: (len(values), [textbook.quantile(values, Fraction(k, 5)) for k in range(6)])
+        for name, values in groups.items()
+    }
     assert {row.name: (row.n, list(map(Fraction, row.quantiles))) for row in result.collect()} == expected
 
 
@@ -49,12 +52,17 @@ def test_box_summary(spark, either_path):
 def test_as_of_join(spark, either_path):
     draw, keys = random.Random(5), ["hot"] * 6 + ["cold", None]
     events = [(draw.choice([*keys, "unknown"]), draw.randrange(100)) for _ in range(400)]
-    changes = [(draw.choice(keys), draw.randrange(10, 100, 20), number, draw.choice(["A", "B", None])) for number in range(14)]
+    changes = [
+        (draw.choice(keys), draw.randrange(10, 100, 20), number, draw.choice(["A", "B", None])) for number in range(14)
+    ]
     expected = []
     for key, time in events:
         earlier = [change[1:] for change in changes if key is not None and change[0] == key and change[1] <= time]
         expected.append((key, time, max(earlier)[-1] if earlier else None))
-    sides = spark.createDataFrame(events, "key string, at int"), spark.createDataFrame(changes, "key string, since int, id int, grade string")
+    sides = (
+        spark.createDataFrame(events, "key string, at int"),
+        spark.createDataFrame(changes, "key string, since int, id int, grade string"),
+    )
     assert_rows(as_of_join(*sides, "key", "at", "since", "id", "grade"), expected)
 
 
@@ -64,7 +72,9 @@ def test_periods(spark, either_path):
     for (key, grade), run in groupby(versions, lambda version: (version[0], version[2])):
         times = [time for _, time, _ in run]
         expected.append((key, times[0], times[-1] + 1 if times[-1] + 1 < len(grades[key]) else None, grade))
-    assert_rows(periods(spark.createDataFrame(versions, "key int, time int, grade string"), "key", "time", ["grade"]), expected)
+    assert_rows(
+        periods(spark.createDataFrame(versions, "key int, time int, grade string"), "key", "time", ["grade"]), expected
+    )
 
 
 def test_q_values(spark, either_path):

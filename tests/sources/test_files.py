@@ -19,7 +19,9 @@ def failing(spark):
 def test_text_survives_a_csv(spark, tmp_path):
     texts = [*AWKWARD_TEXTS, "007", "\r", "a\r", "\n", "\\", "\\\"", '""', "\t", "😀", None]
     rows = [(text, "x") for text in texts] + [("x", text) for text in texts] + [(None, None)]
-    assert write_csv(spark.createDataFrame(rows, "`품목 이름` string, other string").coalesce(2), str(tmp_path / "t.csv")) == len(rows)
+    assert write_csv(
+        spark.createDataFrame(rows, "`품목 이름` string, other string").coalesce(2), str(tmp_path / "t.csv")
+    ) == len(rows)
     again = read_text_csv(spark, str(tmp_path / "t.csv"))
     assert again.columns == ["품목 이름", "other"]
     assert_rows(again, [(first or None, second or None) for first, second in rows])
@@ -29,7 +31,9 @@ def test_text_survives_a_csv(spark, tmp_path):
 def test_files_may_differ_in_byte_order_mark_and_line_ends(spark, tmp_path, multiline):
     (tmp_path / "a.csv").write_bytes(b"\xef\xbb\xbfcode,n\r\n007,NA\r\n")
     (tmp_path / "b.csv").write_bytes(b'code,n\n"0,8",2\n')
-    assert_rows(read_text_csv(spark, str(tmp_path), multiline=multiline).select("code", "n"), [("007", "NA"), ("0,8", "2")])
+    assert_rows(
+        read_text_csv(spark, str(tmp_path), multiline=multiline).select("code", "n"), [("007", "NA"), ("0,8", "2")]
+    )
 
 
 def test_an_output_is_replaced_only_by_a_finished_one(spark, tmp_path):
@@ -82,8 +86,14 @@ def test_a_second_writer_is_refused(spark, tmp_path):
 
 
 def test_inputs_are_brought_to_their_declared_types(spark):
-    loose = spark.sql("SELECT '03' AS quantity, '-' AS order_id, double('NaN') AS amount, 1.5D AS purchase_price, DATE '2025-01-02' AS sales_date")
-    assert_rows(conform(loose, declared_schema("sales_transactions", *loose.columns), "sales"), [(3, None, None, Decimal("1.5"), datetime(2025, 1, 2))])
+    loose = spark.sql(
+        "SELECT '03' AS quantity, '-' AS order_id, double('NaN') AS amount,"
+        " 1.5D AS purchase_price, DATE '2025-01-02' AS sales_date"
+    )
+    assert_rows(
+        conform(loose, declared_schema("sales_transactions", *loose.columns), "sales"),
+        [(3, None, None, Decimal("1.5"), datetime(2025, 1, 2))],
+    )
 
 
 def test_unusable_inputs_are_refused_clearly(spark, tmp_path):

@@ -49,7 +49,10 @@ def items(body):
     """The tags and texts of each item; None for a malformed body."""
     if (root := _document(body)) is None:
         return None
-    children = ([node for node in item.childNodes if isinstance(node, minidom.Element)] for item in root.getElementsByTagName("item"))
+    children = (
+        [node for node in item.childNodes if isinstance(node, minidom.Element)]
+        for item in root.getElementsByTagName("item")
+    )
     return [[(child.tagName, _text(child)) for child in item] for item in children]
 
 
@@ -102,7 +105,9 @@ def collected_registry(tables):
             if page is None or outcome(page) != "ok":
                 break
             for item_no, item in enumerate(items(page.body), start=1):
-                rows.append(Listed(key, page_no, item_no, *fixed_fields(item, "ykiho", "yadmNm", "sgguCdNm", "addr", "clCdNm")))
+                rows.append(
+                    Listed(key, page_no, item_no, *fixed_fields(item, "ykiho", "yadmNm", "sgguCdNm", "addr", "clCdNm"))
+                )
     return rows
 
 
@@ -128,9 +133,13 @@ def device(tables, barcode):
 def fresh_features(tables):
     features = {}
     for ykiho in request_keys(tables, "dgsbjt_info"):
-        staff, machines, beds = (detail_records(tables, kind, ykiho) for kind in ("dgsbjt_info", "equip_info", "facility_info"))
+        staff, machines, beds = (
+            detail_records(tables, kind, ykiho) for kind in ("dgsbjt_info", "equip_info", "facility_info")
+        )
         departments = [(row.get("dgsbjtCd"), row.get("dgsbjtCdNm"), as_count(row.get("ddt"))) for row in staff]
-        entries = sorted((code or "", f"{name}({doctors})") for code, name, doctors in departments if None not in (name, doctors))
+        entries = sorted(
+            (code or "", f"{name}({doctors})") for code, name, doctors in departments if None not in (name, doctors)
+        )
         has_dialysis = any("인공신장기" in (row.get("eqpNm") or "") for row in machines)
         if staff:
             features[ykiho] = (
@@ -138,7 +147,10 @@ def fresh_features(tables):
                 total(doctors for _, _, doctors in departments),
                 total(as_count(row.get("eqpCnt")) for row in machines),
                 None if not machines else "Y" if has_dialysis else "N",
-                *(max(known(as_count(row.get(tag)) for row in beds), default=None) for tag in ("prmBedCnt", "oprBedCnt")),
+                *(
+                    max(known(as_count(row.get(tag)) for row in beds), default=None)
+                    for tag in ("prmBedCnt", "oprBedCnt")
+                ),
             )
     return features
 
@@ -154,9 +166,16 @@ def attributes(cell):
         return {}
     if not isinstance(elements, list) or not all(isinstance(element, (dict, list, str)) for element in elements):
         return {}
-    pairs = [(e["name"], e["value"]) for e in elements if isinstance(e, dict) and isinstance(e.get("name"), str) and "value" in e]
+    pairs = [
+        (e["name"], e["value"])
+        for e in elements
+        if isinstance(e, dict) and isinstance(e.get("name"), str) and "value" in e
+    ]
     as_text = json.JSONEncoder(ensure_ascii=False, separators=(",", ":")).encode
-    return {name.replace("*", "").strip(): value if isinstance(value, str | None) else as_text(value) for name, value in pairs}
+    return {
+        name.replace("*", "").strip(): value if isinstance(value, str | None) else as_text(value)
+        for name, value in pairs
+    }
 
 
 def words(text):
@@ -199,15 +218,25 @@ def best_rows(name, hospitals):
 def best_matches(tables):
     """Current account, best score and the registry rows with it."""
     registry = sorted(tables["hospital_registry"])
-    matches = [(client, *best_rows(client.client_name, registry)) for client in tables.sql(CURRENT_ACCOUNTS) if client.client_name is not None]
+    matches = [
+        (client, *best_rows(client.client_name, registry))
+        for client in tables.sql(CURRENT_ACCOUNTS)
+        if client.client_name is not None
+    ]
     return [match for match in matches if match[2]]
 
 
 @cache
 def record_links(tables):
     best = cache(lambda name: best_rows(name, collected_registry(tables)))
-    matches = [(record, *best(record.client_name)) for record in tables["client_accounts"] if record.client_name is not None]
-    return {record.record_id: (record.client_name, rows[0].hospital_name, score, rows[0].ykiho) for record, score, rows in matches if rows}
+    matches = [
+        (record, *best(record.client_name)) for record in tables["client_accounts"] if record.client_name is not None
+    ]
+    return {
+        record.record_id: (record.client_name, rows[0].hospital_name, score, rows[0].ykiho)
+        for record, score, rows in matches
+        if rows
+    }
 
 
 @cache

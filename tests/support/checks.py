@@ -79,7 +79,9 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def evaluate(spark: SparkSession, expression: Callable[[Column], Column], values: Iterable, value_type: str = "string") -> list:
+def evaluate(
+    spark: SparkSession, expression: Callable[[Column], Column], values: Iterable, value_type: str = "string"
+) -> list:
     """The expression's result for each value, in order."""
     frame = spark.createDataFrame([(value,) for value in values], f"value {value_type}")
     return [row[0] for row in frame.select(expression(frame["value"])).collect()]

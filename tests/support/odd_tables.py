@@ -86,7 +86,9 @@ class Maker(random.Random):
         if text is None:
             return ""
         plain = f"<{name}>{escape(text)}</{name}>"
-        return self.choice([plain] * 8 + [f"<{name}/>", f"<{name}><![CDATA[{text}]]></{name}>", f"{plain}<{name}>7</{name}>"])
+        return self.choice(
+            [plain] * 8 + [f"<{name}/>", f"<{name}><![CDATA[{text}]]></{name}>", f"{plain}<{name}>7</{name}>"]
+        )
 
     def body(self, items):
         records = "".join("<item>" + "".join(self.tag(*field) for field in item.items()) + "</item>" for item in items)
@@ -97,13 +99,31 @@ class Maker(random.Random):
     def item(self, operation):
         count, code = self.maybe(self.choice(COUNTS)), self.skewed(["01", "02", "1"])
         if operation == "registry":
-            return dict(ykiho=self.maybe(self.choice(HOSPITALS + ["NEW1", "NEW2"])), yadmNm=self.name(), sgguCdNm="중구", addr=self.address(), clCdNm=self.skewed(CLASSES))
+            return dict(
+                ykiho=self.maybe(self.choice(HOSPITALS + ["NEW1", "NEW2"])),
+                yadmNm=self.name(),
+                sgguCdNm="중구",
+                addr=self.address(),
+                clCdNm=self.skewed(CLASSES),
+            )
         if operation == "udi":
-            return dict(mnfcoNm=self.skewed(["A & B", " A & B ", "다솔"]), prductNm="분석기", mdlNm=code, strgMthd=self.skewed(["상온", "냉장", " "]), clsfNm=self.skewed(CATEGORIES))
+            return dict(
+                mnfcoNm=self.skewed(["A & B", " A & B ", "다솔"]),
+                prductNm="분석기",
+                mdlNm=code,
+                strgMthd=self.skewed(["상온", "냉장", " "]),
+                clsfNm=self.skewed(CATEGORIES),
+            )
         return {
-            "dgsbjt_info": dict(dgsbjtCd=code, dgsbjtCdNm=self.skewed(DEPARTMENTS), ddt=count, mdeptSdrCnt=self.choice(COUNTS)),
-            "equip_info": dict(eqpCd=code, eqpNm=self.skewed(MACHINES), eqpCnt=count, rmk=self.choice([None, None, "<비고>"])),
-            "nursing_info": {"gradeCd": code, "grade": "1", "Grade": self.choice([None, "S"]), "a.b": self.choice([None, "x"])},
+            "dgsbjt_info": dict(
+                dgsbjtCd=code, dgsbjtCdNm=self.skewed(DEPARTMENTS), ddt=count, mdeptSdrCnt=self.choice(COUNTS)
+            ),
+            "equip_info": dict(
+                eqpCd=code, eqpNm=self.skewed(MACHINES), eqpCnt=count, rmk=self.choice([None, None, "<비고>"])
+            ),
+            "nursing_info": {
+                "gradeCd": code, "grade": "1", "Grade": self.choice([None, "S"]), "a.b": self.choice([None, "x"])
+            },
             "facility_info": dict(prmBedCnt=count, oprBedCnt=self.choice(COUNTS), ykiho=self.choice([None, "WRONG"])),
         }[operation]
 
@@ -112,7 +132,9 @@ class Maker(random.Random):
         requests = [("registry", key, page) for key, pages in listings.items() for page in range(pages + 1)]
         requests.remove(("registry", "21/b", 4))
         kinds = ("dgsbjt_info", "equip_info", "nursing_info", "facility_info")
-        requests += [(kind, key, self.choice([1] * 9 + [2])) for kind in kinds for key in self.sample(HOSPITALS + ["NEW1"], 55)]
+        requests += [
+            (kind, key, self.choice([1] * 9 + [2])) for kind in kinds for key in self.sample(HOSPITALS + ["NEW1"], 55)
+        ]
         requests += [("udi", barcode, 1) for barcode in BARCODES[:22]]
         rows = [("other", "H01", 1, 1, datetime(2025, 6, 1), 200, self.body([self.item("udi")] * 3), None)]
         for operation, key, page in requests:
@@ -121,7 +143,9 @@ class Maker(random.Random):
                 status, body = 200, self.body([self.item(operation) for _ in range(size)])
                 if key != "11/a" and self.random() < (0.1 if operation == "registry" else 0.3):
                     status, body = self.choice([200, 200, 500, None]), self.choice(BROKEN_BODIES + [body] * 4)
-                fetched_at = datetime(2025, 6, 1, 23) + timedelta(days=self.choice([0, 7, 15]), minutes=15 * self.randrange(8))
+                fetched_at = (
+                    datetime(2025, 6, 1, 23) + timedelta(days=self.choice([0, 7, 15]), minutes=15 * self.randrange(8))
+                )
                 rows.append((operation, key, page, attempt, fetched_at, status, body, self.choice([None, "timeout"])))
         self.shuffle(rows)
         return numbered(rows)
@@ -132,7 +156,16 @@ class Maker(random.Random):
         choices = {
             "Manufacturer": ["A & B", " 다솔", ""],
             " Manufacturer* ": ["~tilde", None],
-            "Expiry": ["2025-06-29", "2025-06-30", "2025-09-28", "2025-09-29", "2025-02-30", "2025-7-1", "2025-07-01\n", 20250701],
+            "Expiry": [
+                "2025-06-29",
+                "2025-06-30",
+                "2025-09-28",
+                "2025-09-29",
+                "2025-02-30",
+                "2025-7-1",
+                "2025-07-01\n",
+                20250701,
+            ],
             "Storage": ["상온", "냉장 "],
             "storage": [True, {"a": [1, "~b \" c"], "z": None}, 1.5],
             "Barcode": BARCODES,
@@ -141,7 +174,17 @@ class Maker(random.Random):
             "*": ["star"],
         }
         elements = [{"name": name, "value": self.choice(choices[name])} for name in self.choices(list(choices), k=7)]
-        oddities = ["7", '{"name": "Fake", "value": 1}', ["box"], {"name": "Storage"}, {"name": 7, "value": "x"}, {}, 7, None, False]
+        oddities = [
+            "7",
+            '{"name": "Fake", "value": 1}',
+            ["box"],
+            {"name": "Storage"},
+            {"name": 7, "value": "x"},
+            {},
+            7,
+            None,
+            False,
+        ]
         elements += self.sample(oddities, self.choice([0, 0, 1]))
         return json.dumps(elements, ensure_ascii=self.random() < 0.5, indent=self.choice([None, 1]))
 
@@ -149,10 +192,24 @@ class Maker(random.Random):
         rows = []
         for _ in range(900):
             sold = self.moment()
-            booked = sold + self.choice([timedelta(hours=1), timedelta(hours=168), timedelta(hours=168, microseconds=1)])
+            booked = (
+                sold + self.choice([timedelta(hours=1), timedelta(hours=168), timedelta(hours=168, microseconds=1)])
+            )
             who, what = self.skewed(HOSPITALS[:45] + HOSPITALS[-4:] + ["UNKNOWN"]), self.skewed(PRODUCTS)
             order, quantity = self.maybe(self.randrange(300)), self.skewed([1, 2, 5, 0, -1])
-            rows.append((order, who, self.maybe(sold), what, self.skewed(AWKWARD_TEXTS), quantity, self.money(), self.money(), booked))
+            rows.append(
+                (
+                    order,
+                    who,
+                    self.maybe(sold),
+                    what,
+                    self.skewed(AWKWARD_TEXTS),
+                    quantity,
+                    self.money(),
+                    self.money(),
+                    booked,
+                )
+            )
         rows.append((None, "H69", None, None, None, None, None, None, datetime(2025, 5, 1)))
         return self.with_repeats(numbered(rows))
 
@@ -176,14 +233,22 @@ def odd_rows(seed: int = 1) -> dict[str, list[tuple]]:
         "sales_transactions": make.sales(),
         "api_responses": make.responses(),
         "hospital_registry": numbered(rows(150, any_of(HOSPITALS), make.name, ["중구", ""], make.address, CLASSES)),
-        "hospital_departments": make.with_repeats(rows(200, HOSPITALS, ["본원", "분원"], codes, DEPARTMENTS, amounts, [None, *amounts])),
+        "hospital_departments": make.with_repeats(
+            rows(200, HOSPITALS, ["본원", "분원"], codes, DEPARTMENTS, amounts, [None, *amounts])
+        ),
         "hospital_equipment": make.with_repeats(rows(200, HOSPITALS, codes, MACHINES, amounts)),
         "hospital_nursing": make.with_repeats(rows(60, HOSPITALS, codes, AWKWARD_TEXTS, ["1", "S"])),
         "hospital_facilities": make.with_repeats(rows(70, any_of(HOSPITALS), amounts, [-1, *amounts])),
-        "client_accounts": numbered(rows(260, lambda: pick(range(1, 130)) or 0, make.name, make.address, [None, *HOSPITALS], grades, make.moment)),
+        "client_accounts": numbered(
+            rows(
+                260, lambda: pick(range(1, 130)) or 0, make.name, make.address, [None, *HOSPITALS], grades, make.moment
+            )
+        ),
         "client_equipment": numbered(rows(200, HOSPITALS, MODELS, BARCODES, CATEGORIES + ["미등록"], [date(2024, 2, 29)])),
         "sku_equipment_matching": make.with_repeats(rows(60, PRODUCTS, any_of(MODELS), MACHINES, CATEGORIES)),
-        "equipment_list": make.with_repeats(rows(80, PRODUCTS, MODELS, ["Legacy_Model_A", "M2", "m2", None], AWKWARD_TEXTS)),
+        "equipment_list": make.with_repeats(
+            rows(80, PRODUCTS, MODELS, ["Legacy_Model_A", "M2", "m2", None], AWKWARD_TEXTS)
+        ),
         "inventory_export": numbered(rows(200, AWKWARD_TEXTS, [5, 0, -2, 11], make.attributes)),
     }
 

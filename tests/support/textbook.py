@@ -61,7 +61,9 @@ def chi_square(pairs):
         return len(pairs), 0, 0.0, 1.0
     expected = {(row, column): Fraction(rows[row] * columns[column], len(pairs)) for row in rows for column in columns}
     correction = Fraction(1, 2) if dof == 1 else 0
-    statistic = float(sum(max(abs(cells[cell] - count) - correction, 0) ** 2 / count for cell, count in expected.items()))
+    statistic = float(
+        sum(max(abs(cells[cell] - count) - correction, 0) ** 2 / count for cell, count in expected.items())
+    )
     return len(pairs), dof, statistic, chi_square_tail(statistic, dof)
 
 
@@ -86,7 +88,11 @@ def pearson(pairs):
         return n, None, None
     r_squared = _co_moment(xs, ys) ** 2 / _co_moment(xs, xs) / _co_moment(ys, ys)
     r = math.copysign(math.sqrt(r_squared), _co_moment(xs, ys))
-    return n, r, 1.0 if n == 2 else 0.0 if r_squared == 1 else f_tail(float(r_squared * (n - 2) / (1 - r_squared)), 1, n - 2)
+    return (
+        n,
+        r,
+        1.0 if n == 2 else 0.0 if r_squared == 1 else f_tail(float(r_squared * (n - 2) / (1 - r_squared)), 1, n - 2),
+    )
 
 
 def line(pairs):
