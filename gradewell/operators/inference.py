@@ -21,6 +21,7 @@ from gradewell.functions.significance import (
 )
 from gradewell.functions.text import column
 from gradewell.operators.columns import CATEGORICAL, NUMERIC, distinct_headers, require_kind, usable_values
+from gradewell.operators.joins import attach
 from gradewell.operators.running import MIN, SLICE, SUM, OrderedRows
 from gradewell.workspace import Stored, materialize
 
@@ -37,7 +38,7 @@ class ChiSquareTest(NamedTuple):
 
 
 def _with_totals(rows: DataFrame, cells: Stored, keys: Sequence[str], *aggregates: str) -> DataFrame:
-    return rows.join(cells.join_side(cells.frame.groupBy(*keys).agg(*map(F.expr, aggregates))), list(keys))
+    return attach(rows, cells.narrowed(cells.frame.groupBy(*keys).agg(*map(F.expr, aggregates))), keys, "inner")
 
 
 def _as_one_row(tests: DataFrame, *counts: str) -> DataFrame:
@@ -54,7 +55,7 @@ def level_grid(rows: DataFrame, columns: Stored) -> DataFrame:
     wanted = rows.withColumn("_tile", F.expr(f"explode(sequence(0L, {tiles - 1}L))"))
     if tiles > 1:
         wanted = wanted.repartition(*wanted.columns)
-    return wanted.join(columns.join_side(tiled), "_tile").drop("_tile")
+    return wanted.join(columns.narrowed(tiled).join_side(), "_tile").drop("_tile")
 
 
 def _cell_counts(frame: DataFrame, by: Sequence[str], first: str, second: str) -> Stored:

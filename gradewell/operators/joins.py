@@ -1,14 +1,17 @@
 """Joins that stay balanced when one key holds much of the larger side."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradewell.workspace import Stored, materialize
+from gradewell.workspace import Stored, checkpoint, materialize
 
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_SALT = 1_000_000
+# This bounds the broadcast list of hot keys. Any other key joins unsalted, with a tiny share of the rows.
+MAX_SALTED_KEYS = 100_000
 COPIES_PER_CHUNK = 10_000
 
 
@@ -26,27 +29,41 @@ def attach(
     if null_safe:
         facts = facts.withColumn("_key", F.struct(*keys))
         right, on = right.withColumn("_key", F.struct(*keys)).drop(*keys), ["_key"]
-    joined = facts.join(stored.join_side(right), on, how) if stored.is_small else _salted_join(facts, right, on, how)
+    joined = facts.join(F.broadcast(right), on, how) if stored.is_small else _salted_join(facts, right, on, how)
     return joined.drop("_key") if null_safe else joined
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     sizes = facts.groupBy(*keys).count().where(F.col("count") > ROWS_PER_SALT)
-    hot = materialize(
-        sizes.select(F.struct(*keys).alias("_hot"), F.ceil(F.col("count") / ROWS_PER_SALT).alias("_salts"))
-    )
+    salts = sizes.select(F.struct(*keys).alias("_hot"), F.ceil(F.col("count") / ROWS_PER_SALT).alias("_salts"))
+    hot = materialize(salts.orderBy(F.desc("_salts"), "_hot").limit(MAX_SALTED_KEYS))
     if not hot.rows:
         return facts.join(lookup.hint("merge"), keys, how)
 
     def with_salts(side: DataFrame) -> DataFrame:
-        return side.join(hot.join_side(), F.struct(*keys) == F.col("_hot"), "left").fillna({"_salts": 1})
+        return side.join(F.broadcast(hot.frame), F.struct(*keys) == F.col("_hot"), "left").fillna({"_salts": 1})
 
-    # The salt comes from the row's content, so a task that is run again routes every row as before.
-    left = with_salts(facts).withColumn("_salt", F.expr("pmod(xxhash64(*), _salts)")).drop("_hot", "_salts")
+    # Salting by input partition spreads even exact copies, and a task that is run again routes its rows as before.
+    left = with_salts(facts).withColumn("_salt", F.expr("spark_partition_id() % _salts")).drop("_hot", "_salts")
     right = with_salts(lookup).withColumn("_salt", F.expr("explode(sequence(0L, _salts - 1))")).drop("_hot", "_salts")
     return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def attach_group_summary(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Give each row its group's aggregates, without the window that would send a whole group to one task.
+
+    Rows with a null key belong to no group and are left out.
+    """
+    stored = checkpoint(rows)
+    summary = stored.groupBy(key).agg(*aggregates)
+    return attach(stored, summary, [key], "inner").select(*rows.columns, *summary.columns[1:])
+
+
+def feature_join(spine: DataFrame, features: Iterable[DataFrame], key: str) -> DataFrame:
+    """Left-join tables that are already summarised by ``key``, so that all joins share one partitioning."""
+    return reduce(lambda joined, feature: joined.join(feature, key, "left"), features, spine)
+
+
 def fallback_join(
     facts: DataFrame, by_key: DataFrame, by_fallback: DataFrame, key: str, fallback_key: str
 ) -> DataFrame:

@@ -47,7 +47,7 @@ def nearest_neighbours(
     """Pair each query row with the ``count`` nearest sites that have its value of ``within``.
 
     Both sides have the non-null coordinates ``axes``. Adds the sites' other columns, ``distance``
-    and ``neighbour_rank``; ties go to the lowest ``site_id``. ``queries`` is read twice.
+    and ``neighbour_rank``; ties go to the lowest ``site_id``. ``queries`` is a stored table.
     """
     point = [within, *axes]
     details = [name for name in sites.columns if name not in point]
@@ -57,20 +57,15 @@ def nearest_neighbours(
     placed, levels = _cut_into_cells(sites, within, axes, max(SITES_PER_CELL, count * SLABS**CUT_AXES))
     gap = " + ".join(f"greatest(min_{x} - {x}, {x} - max_{x}, 0)" for x in axes)
     distance = " + ".join(f"abs({x} - site_{x})" for x in axes)
-    members = placed.frame.selectExpr(within, "cell", *details, *(f"{x} AS site_{x}" for x in axes))
+    members = placed.narrowed(placed.frame.selectExpr(within, "cell", *details, *(f"{x} AS site_{x}" for x in axes)))
 
     def into_parts(visits: DataFrame, boxes: Stored) -> DataFrame:
-        return visits.withColumnRenamed("cell", "parent").join(boxes.join_side(), [within, "parent"])
+        return attach(visits.withColumnRenamed("cell", "parent"), boxes, [within, "parent"], "inner")
 
     def to_sites(visits: DataFrame) -> DataFrame:
-        return visits.join(placed.join_side(members), [within, "cell"]).withColumn("distance", F.expr(distance))
+        return attach(visits, members, [within, "cell"], "inner").withColumn("distance", F.expr(distance))
 
-    visits = (
-        queries.select(*point)
-        .distinct()
-        .repartition(task_count(queries.sparkSession), *point)
-        .withColumn("cell", F.lit(""))
-    )
+    visits = queries.select(*point).distinct().repartition(task_count(queries), *axes).withColumn("cell", F.lit(""))
     for boxes in levels:
         preference = [F.expr(f"sites < {count}"), F.expr(gap), "cell"]
         visits = first_per_key(into_parts(visits, boxes), point, preference).select(*point, "cell")

@@ -48,7 +48,7 @@ def _narrowed(rows: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:
 
         settled = counted.frame.where("NOT _open").select(*keys, "_value", "_weight")
         bounds = counted.frame.where("_open").selectExpr("_range", "_value AS _low", "_high")
-        rows = rows.join(counted.join_side(bounds), "_range")
+        rows = attach(rows, counted.narrowed(bounds), ["_range"], "inner")
         if counted.metrics["largest"] <= SORTED_ROWS:
             return rows.select(*keys, "_value", "_weight").unionByName(settled)
         step = f"rint(cast(_value - _low AS double) / cast(_high - _low AS double) * {RANGES_PER_SPLIT}) AS _step"
@@ -96,13 +96,13 @@ def quantile_bin(value: Column, inner_edges: Sequence[Column]) -> Column:
     return sum(((value > edge).cast("int") for edge in inner_edges), F.lit(1))
 
 
-def box_summary(frame: DataFrame, group: str, value: str, *, weight: str | None = None) -> DataFrame:
+def box_summary(frame: DataFrame, group: str, value: str) -> DataFrame:
     """Quartiles, whiskers and the number of outliers per group, as a box plot draws them.
 
     Whiskers reach the furthest values within one and a half box lengths of the box.
     """
     counts = frame.dropna(subset=[group, value]).groupBy(group, F.col(value).alias("_level"))
-    counts = materialize(counts.agg(F.expr(f"sum({weight or 1}) AS _count")))
+    counts = materialize(counts.agg(F.expr("count(1) AS _count")))
     boxes = exact_quantiles(counts.frame, [group], "_level", 4, weight="_count", largest_group=counts.rows)
     boxes = boxes.selectExpr(group, "n", *(f"quantiles[{k}] AS q{k}" for k in (1, 2, 3)))
     inside = "_level BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)"

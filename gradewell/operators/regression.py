@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradewell.operators.columns import NUMERIC, require_kind, usable_values
-from gradewell.workspace import materialize
+from gradewell.workspace import materialize, task_count
 
-POINTS_PER_BLOCK = 2048
+POINTS_PER_BLOCK, MIN_BLOCKS, BLOCKS_PER_TASK = 2048, 8, 256
 _RESAMPLES_PER_DRAW = 250
-_MAX_BLOCKS = 20_000
 _MOMENTS = ("w", "wx", "wy", "wxx", "wxy")
 
 
@@ -81,7 +80,7 @@ def bootstrap_band(
     points = materialize(_points(frame, x, y, key), **extremes)
     min_x, max_x, min_y, max_y = (points.metrics[name] or 0.0 for name in extremes)
     span_x, span_y = max_x - min_x or 1.0, max_y - min_y or 1.0
-    blocks = min(points.rows // POINTS_PER_BLOCK + 8, _MAX_BLOCKS)
+    blocks = max(points.rows // POINTS_PER_BLOCK, MIN_BLOCKS)
     scaled = points.frame.select(
         F.pmod(F.xxhash64(key), F.lit(blocks)).alias("block"),
         ((F.col("x") - min_x) / span_x).alias("x"),
@@ -89,7 +88,7 @@ def bootstrap_band(
     )
 
     schema = "resample long, " + ", ".join(f"{name} double" for name in ("low", "high", *_MOMENTS))
-    tasks = min(blocks, frame.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(task_count(points.frame), blocks // BLOCKS_PER_TASK)
     drawn = scaled.repartition(tasks, "block").groupBy("block").applyInArrow(_resampler(resamples, seed), schema)
     original = scaled.selectExpr("-1L", "x", "x", "1D", "x", "y", "x * x", "x * y")
     lines = _lines(drawn.union(original), "resample")

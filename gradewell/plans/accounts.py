@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gradewell.functions.aggregates import distinct_concat, money_sum
 from gradewell.functions.dates import month_of
-from gradewell.operators.joins import attach
+from gradewell.operators.joins import attach, feature_join
 from gradewell.operators.picks import first_per_key
 from gradewell.operators.quantiles import exact_quantiles, quantile_bin
 from gradewell.operators.running import as_of_join, periods
@@ -115,8 +115,7 @@ def client_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     installed = owners.agg(
         F.expr("count(1) AS installed_units"), distinct_concat("category").alias("installed_categories")
     )
-    for side in (read_staff_grades(spark, data_dir), features, installed):
-        profile = profile.join(side, "ykiho", "left")
+    profile = feature_join(profile, [read_staff_grades(spark, data_dir), features, installed], "ykiho")
     return profile.fillna(0, ["installed_units"])
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gradewell.functions.xml_items import xml_page
 from gradewell.operators.joins import attach, fallback_join
 from gradewell.operators.profiling import ordered_levels
-from gradewell.sources.csv_files import read_text_csv, write_csv
+from gradewell.sources.csv_files import read_csv, write_csv
 from gradewell.sources.responses import DEVICES, latest_first_pages, read_responses
 from gradewell.sources.tables import read_table, require_columns
 from gradewell.workspace import checkpoint, materialize, output_folder
@@ -54,7 +54,7 @@ def device_barcode_enrich(
     The barcodes are those of the installed equipment, or the ``barcode`` column of ``barcodes_csv``.
     The found ones are saved as ``udi_collection_result``.
     """
-    listed = read_text_csv(spark, barcodes_csv) if barcodes_csv else read_table(spark, data_dir, "client_equipment")
+    listed = read_csv(spark, barcodes_csv) if barcodes_csv else read_table(spark, data_dir, "client_equipment")
     require_columns(listed, ["barcode"], "the barcode list")
     barcodes = listed.select("barcode").where("barcode <> ''").distinct()
     counts = {result: F.expr(f"count_if(lookup_result = '{result}')") for result in LOOKUP_RESULTS[:-1]}

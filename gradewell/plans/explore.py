@@ -1,6 +1,6 @@
 """Looking into any table: what it holds, and tests on two of its columns.
 
-``table`` names an input table in ``data_dir``, or a table of the bundle that ``data_dir`` points to.
+``table`` names an input table or a ``.csv`` in ``data_dir``, or a table of the bundle that it points to.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gradewell.operators import inference, profiling, quantiles, regression
 from gradewell.operators.columns import CATEGORICAL, NUMERIC, append_batches, require_kind, usable_values
 from gradewell.sources import bundle, files
+from gradewell.sources.csv_files import read_csv
 from gradewell.sources.tables import open_table, table_path
 from gradewell.workspace import output_folder
 
@@ -18,6 +19,8 @@ PROFILED_TABLES = ("sales_transactions", "client_accounts", "hospital_department
 
 
 def _any_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    if table.endswith(".csv"):
+        return read_csv(spark, f"{data_dir}/{table}", infer_types=True)
     is_input = files.exists(spark, table_path(data_dir, table))
     return open_table(spark, data_dir, table) if is_input else bundle.load_table(spark, data_dir, table)
 

@@ -16,7 +16,7 @@ from gradewell.operators.quantiles import box_summary
 from gradewell.operators.regression import bootstrap_band, linear_fit
 from gradewell.plans.entities import read_hospitals, read_staff_grades
 from gradewell.plans.features import MEASURES, TRAITS, hospital_feature_master, read_dialysis_flags
-from gradewell.plans.rfm import METRICS, VIP, read_metrics, read_sales, read_segments
+from gradewell.plans.rfm import METRICS, VIP, read_metrics, read_segments
 from gradewell.sources.files import save_table
 from gradewell.sources.tables import read_table
 from gradewell.workspace import checkpoint, concurrently, materialize, output_folder
@@ -126,7 +126,7 @@ def product_demand_anova(spark: SparkSession, data_dir: str) -> DataFrame:
 
     With so many tests, significance is judged by the false discovery rate.
     """
-    lines = read_table(spark, data_dir, "sales_transactions", "line_id", "sku", "ykiho", "quantity")
+    lines = read_table(spark, data_dir, "sales_transactions", "sku", "ykiho", "quantity")
     lines = lines.where("quantity > 0").dropna()
     classed = attach(lines, read_hospitals(spark, data_dir).select("ykiho", "class_name"), ["ykiho"], "inner")
     tests = inference.anova_tests(classed, ["sku"], "class_name", "quantity", NEGLIGIBLE_F)
@@ -135,10 +135,8 @@ def product_demand_anova(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the box plot figures of sales line amounts for each client segment."""
-    amounts = read_sales(spark, data_dir).groupBy("ykiho", "amount").agg(F.expr("count(1) AS lines"))
-    return box_summary(
-        attach(amounts, read_segments(spark, data_dir), ["ykiho"], "inner"), "segment", "amount", weight="lines"
-    )
+    lines = read_table(spark, data_dir, "sales_transactions", "ykiho", "amount")
+    return box_summary(attach(lines, read_segments(spark, data_dir), ["ykiho"], "inner"), "segment", "amount")
 
 
 def frequency_monetary_fit(spark: SparkSession, data_dir: str) -> DataFrame:

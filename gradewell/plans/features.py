@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gradewell.functions.aggregates import any_match_flag, conditional_sums, ordered_concat
 from gradewell.functions.text import contains_term, count_label, parse_count
+from gradewell.operators.joins import feature_join
 from gradewell.plans.entities import read_hospitals
 from gradewell.sources.responses import (
     DEPARTMENTS,
@@ -38,9 +39,8 @@ def specialist_counts(specialists: str = "specialists") -> list[Column]:
 
 def read_dialysis_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """``has_dialysis_machine`` for each hospital that reports equipment."""
-    return (
-        read_table(spark, data_dir, "hospital_equipment", "ykiho", "equip_name").groupBy("ykiho").agg(dialysis_flag())
-    )
+    equipment = read_table(spark, data_dir, "hospital_equipment", "ykiho", "equip_name")
+    return equipment.groupBy("ykiho").agg(dialysis_flag())
 
 
 def feature_master(
@@ -50,9 +50,7 @@ def feature_master(
     staff = departments.distinct().groupBy("ykiho").agg(F.sum("doctors").alias("total_doctors"), *specialist_counts())
     machines = equipment.distinct().groupBy("ykiho").agg(F.sum("units").alias("total_equip_count"), dialysis_flag())
     beds = facilities.groupBy("ykiho").agg(*(F.max(name).alias(name) for name in ("vip_beds", "operating_rooms")))
-    for summary in (staff, machines, beds):
-        hospitals = hospitals.join(summary, "ykiho", "left")
-    return hospitals.select("ykiho", "hospital_name", *TRAITS)
+    return feature_join(hospitals, [staff, machines, beds], "ykiho").select("ykiho", "hospital_name", *TRAITS)
 
 
 def hospital_feature_master(spark: SparkSession, data_dir: str) -> DataFrame:

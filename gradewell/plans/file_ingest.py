@@ -1,7 +1,7 @@
 """Loading the CSV exports and record batches that other tools hand over."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -13,7 +13,7 @@ from gradewell.functions.text import column
 from gradewell.operators.columns import append_batches, rename_columns
 from gradewell.plans.details import DETAIL_FILE_PREFIX
 from gradewell.sources import bundle, files
-from gradewell.sources.csv_files import check_csv, find_csv_family, read_text_csv, split_checked
+from gradewell.sources.csv_files import check_csv, find_csv_family, read_csv, split_checked
 from gradewell.sources.tables import declared_schema
 from gradewell.workspace import concurrently, materialize, output_folder
 
@@ -68,15 +68,19 @@ def _cell_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFr
     return append_batches([nothing, *cells]).groupBy(*nothing.columns).agg(F.expr("count(1) AS row_count"))
 
 
-def detail_files_bundle(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def detail_files_bundle(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, more_headers: Sequence[str] = ()
+) -> DataFrame:
     """Save every ``hospital_detail_*.csv`` of a folder in one bundle, as text under standard headers.
 
-    An unreadable file is reported and left out. Returns the value counts of the saved bundle.
+    ``more_headers`` adds renamings of the form ``tag=header``. An unreadable file is reported and
+    left out. Returns the value counts of the saved bundle.
     """
+    headers = STANDARD_HEADERS | dict(renaming.split("=", 1) for renaming in more_headers)
 
     def standardized(path: str) -> DataFrame | None:
         try:
-            return rename_columns(read_text_csv(spark, path), STANDARD_HEADERS)
+            return rename_columns(read_csv(spark, path), headers)
         except (ValueError, Py4JJavaError, PySparkException) as error:
             log.warning("%s is unreadable and was left out: %s", path, str(error).splitlines()[0])
             return None

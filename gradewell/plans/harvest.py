@@ -14,6 +14,7 @@ from gradewell.sources import files
 from gradewell.sources.responses import (
     DEVICES,
     FAILURES,
+    HARVESTED,
     REGISTRY,
     REQUEST,
     classify_responses,
@@ -80,7 +81,7 @@ def harvest(
     What is open follows from the stored and the harvested responses alone, so a restart simply goes
     on. Returns each request with its ``attempts``, its ``outcome`` and whether it was ``harvested``.
     """
-    table = SavedTable(planned.sparkSession, f"{output_dir}/harvested_responses")
+    table = SavedTable(planned.sparkSession, f"{output_dir}/{HARVESTED}")
     last_stored = stored.agg(F.max("response_id")).first()[0] or 0
     known = stored.unionByName(table.read()) if table.exists else stored
     planned, states = checkpoint(planned), write_scratch(_states(known)).frame
@@ -111,7 +112,8 @@ def service_harvest(
     """Fetch the missing registry pages, hospital details and device records from the public services.
 
     ``endpoints_json`` is a file that maps each operation to its URL. The service key is taken from
-    the environment variable ``GRADEWELL_SERVICE_KEY``.
+    the environment variable ``GRADEWELL_SERVICE_KEY``. With ``data_dir`` as ``output_dir``, the other
+    batch jobs see the new responses.
     """
     if not (service_key := os.environ.get(SERVICE_KEY_VARIABLE)):
         raise ValueError(f"set {SERVICE_KEY_VARIABLE} to the key of the public services")

@@ -10,7 +10,7 @@ from gradewell.operators.columns import clean_column_names, widen_map
 from gradewell.operators.joins import attach
 from gradewell.plans.devices import device_lookups
 from gradewell.plans.rfm import ANALYSIS_DATE
-from gradewell.sources.csv_files import read_text_csv, write_csv
+from gradewell.sources.csv_files import read_csv, write_csv
 from gradewell.sources.responses import read_responses
 from gradewell.sources.tables import open_table, read_table
 from gradewell.workspace import checkpoint, output_folder, spread
@@ -40,7 +40,7 @@ def inventory_clean(
     ``inventory_cleaned`` is saved with a column for every attribute. The result has the three usual
     ones and the names of all. An export without attributes only gets its headers cleaned.
     """
-    export = read_text_csv(spark, export_csv) if export_csv else open_table(spark, data_dir, "inventory_export")
+    export = read_csv(spark, export_csv) if export_csv else open_table(spark, data_dir, "inventory_export")
     export = clean_column_names(export)
     path = f"{output_folder(spark, output_dir)}/inventory_cleaned.csv"
     if ATTRIBUTES not in export.columns:

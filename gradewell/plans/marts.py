@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gradewell.functions.aggregates import distinct_concat, exact_mean, ordered_concat
 from gradewell.functions.text import count_label
-from gradewell.operators.joins import attach, repeat_rows
+from gradewell.operators.joins import attach, attach_group_summary, feature_join, repeat_rows
 from gradewell.operators.picks import count_copies
 from gradewell.operators.profiling import link_audit, table_catalog
 from gradewell.plans.entities import read_current_accounts
@@ -63,9 +63,7 @@ def hospital_features(
         count_copies(facilities),
         names.select("ykiho", "doctors_by_subject"),
     )
-    mart = names.selectExpr("ykiho", "display_name AS hospital_name")
-    for side in sides:
-        mart = mart.join(side, "ykiho", "left")
+    mart = feature_join(names.selectExpr("ykiho", "display_name AS hospital_name"), sides, "ykiho")
     return repeat_rows(mart, F.expr("coalesce(accounts, 1) * coalesce(copies, 1)")).select(
         "ykiho",
         "hospital_name",
@@ -98,13 +96,9 @@ def sales_mart(sales: DataFrame, mapping: DataFrame) -> DataFrame:
 def equipment_status(catalogue: DataFrame, mapping: DataFrame, keep: Column) -> DataFrame:
     """The distinct catalogue rows per category that pass ``keep``, with each consumable's lists."""
     pairs = attach(catalogue.distinct(), mapping.select("sku", "category").distinct(), ["sku"], "inner")
-    pairs = checkpoint(pairs.where(keep))
-    lists = pairs.groupBy("sku").agg(
-        distinct_concat("model_name").alias("model_list"), distinct_concat("category").alias("category_list")
-    )
-    return attach(pairs, lists, ["sku"], "inner").select(
-        "category", "equipment_sku", "model_name", "sku", "product_name", "model_list", "category_list"
-    )
+    kept = pairs.where(keep).select("category", "equipment_sku", "model_name", "sku", "product_name")
+    lists = distinct_concat("model_name").alias("model_list"), distinct_concat("category").alias("category_list")
+    return attach_group_summary(kept, "sku", *lists)
 
 
 def _hospital_features(spark: SparkSession, data_dir: str) -> DataFrame:

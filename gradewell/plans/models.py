@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gradewell.functions.similarity import similarity
 from gradewell.functions.text import words
-from gradewell.operators.joins import attach
+from gradewell.operators.joins import attach_group_summary
 from gradewell.operators.learning import (
     LinearModel,
     classifier_quality,
@@ -67,8 +67,8 @@ def _with_inputs(frame: DataFrame, inputs: dict[str, str]) -> DataFrame:
 def _first_years(sales: DataFrame) -> DataFrame:
     """Each client's ``start`` and its ``revenue`` in the year from then."""
     dated = sales.select("ykiho", "sales_date", "amount").dropna(subset=["ykiho", "sales_date"])
-    moments = checkpoint(dated.groupBy("ykiho", "sales_date").agg(F.expr("sum(amount) AS amount")))
-    started = attach(moments, moments.groupBy("ykiho").agg(F.expr("min(sales_date) AS start")), ["ykiho"], "inner")
+    moments = dated.groupBy("ykiho", "sales_date").agg(F.expr("sum(amount) AS amount"))
+    started = attach_group_summary(moments, "ykiho", F.expr("min(sales_date) AS start"))
     first_year = started.where(f"sales_date < start + INTERVAL {FIRST_YEAR_DAYS} DAYS")
     return first_year.groupBy("ykiho", "start").agg(F.expr("sum(amount) AS revenue"))
 

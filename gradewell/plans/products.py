@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gradewell.functions.aggregates import distinct_concat, exact_mean, money_sum
 from gradewell.functions.dates import moment, month_of
 from gradewell.operators.components import connected_components
-from gradewell.operators.joins import attach
+from gradewell.operators.joins import attach, attach_group_summary
 from gradewell.operators.picks import top_per_key
 from gradewell.plans.entities import read_distinct_lines
 from gradewell.plans.rfm import ANALYSIS_DATE, read_segments
@@ -38,16 +38,12 @@ def segment_top_products(spark: SparkSession, data_dir: str, per_segment: int =
 
 def equipment_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute monthly revenue to analyser categories, both in full and shared between a product's categories."""
-    lines = read_distinct_lines(spark, data_dir, "sku", "ykiho", "sales_date", "amount").dropna(
-        subset=["sales_date", "amount"]
-    )
-    bought = lines.groupBy("sku", month_of("sales_date").alias("sales_month"), "ykiho").agg(
-        F.expr("sum(amount) AS amount")
-    )
-    shares = attach(bought, _product_categories(spark, data_dir), ["sku"]).selectExpr(
+    lines = read_distinct_lines(spark, data_dir, "sku", "ykiho", "sales_date", "amount")
+    lines = lines.where("sales_date IS NOT NULL AND amount IS NOT NULL")
+    shares = attach(lines, _product_categories(spark, data_dir), ["sku"]).selectExpr(
         "*", "amount / greatest(size(categories), 1) AS share", "explode_outer(categories) AS category"
     )
-    return shares.groupBy("sales_month", "category").agg(
+    return shares.groupBy(month_of("sales_date").alias("sales_month"), "category").agg(
         money_sum("amount").alias("full_revenue"),
         F.expr("double(sum(share)) AS shared_revenue"),
         F.expr("count(DISTINCT ykiho) AS buyers"),
@@ -159,20 +155,13 @@ def consumable_cross_sell_gaps(spark: SparkSession, data_dir: str, as_of: str =
 
 def equipment_compatibility_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the families of analysers that are tied together by chains of shared consumables."""
-    mapping = (
-        read_table(spark, data_dir, "sku_equipment_matching", "equipment_sku", "sku").where("equipment_sku IS NOT NULL")
-    )
+    mapping = read_table(spark, data_dir, "sku_equipment_matching", "equipment_sku", "sku")
+    mapping = mapping.where("equipment_sku IS NOT NULL")
     # Each consumable ties its analysers to the lowest of them, and is counted there.
     hubs = mapping.dropna().groupBy("sku").agg(F.expr("min(equipment_sku) AS other"))
     ties = checkpoint(attach(mapping.distinct(), hubs, ["sku"]).selectExpr("equipment_sku AS node", "other"))
     models = ties.groupBy("node").agg(F.expr("count_if(node = other) AS products"))
     models = models.join(connected_components(ties), "node", "left")
-    models = checkpoint(
-        models.selectExpr("node AS equipment_sku", "coalesce(component, node) AS family_id", "products")
-    )
-    families = models.groupBy("family_id").agg(
-        F.expr("count(1) AS family_models"), F.expr("sum(products) AS family_products")
-    )
-    return attach(models, families, ["family_id"]).select(
-        "equipment_sku", "family_id", "family_models", "family_products"
-    )
+    models = models.selectExpr("node AS equipment_sku", "coalesce(component, node) AS family_id", "products")
+    sizes = F.expr("count(1) AS family_models"), F.expr("sum(products) AS family_products")
+    return attach_group_summary(models, "family_id", *sizes).drop("products")

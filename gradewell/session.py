@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Reports have a few hundred groups of sketches; by default Spark starts sorting its input beyond 128.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # The streams keep every key, so their state must not have to fit in memory.
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, StringType, StructField, StructType, TimestampNTZType
 
@@ -39,7 +39,9 @@ def write_csv(frame: DataFrame, path: str, *, byte_order_mark: bool = True) -> i
     return rows
 
 
-def _reader(spark: SparkSession, multiline: bool):
+def _reader(spark: SparkSession, path: str, multiline: bool) -> DataFrameReader:
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"no CSV input at {path}")
     return spark.read.options(header=True, enforceSchema=False, multiLine=multiline, **DIALECT)
 
 
@@ -47,15 +49,13 @@ def _plain_header(frame: DataFrame) -> list[str]:
     return [name.removeprefix(BYTE_ORDER_MARK) for name in frame.columns]
 
 
-def read_text_csv(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
-    """Read every column as text, so that codes keep their leading zeros; empty cells are null.
+def read_csv(spark: SparkSession, path: str, *, infer_types: bool = False, multiline: bool = True) -> DataFrame:
+    """Read a CSV, by default all as text, so that codes keep their leading zeros; empty cells are null.
 
     A row with too few or too many cells fails the read. Turn ``multiline`` off where no cell holds
     a line break: only then can one large file be split between tasks.
     """
-    if not files.exists(spark, path):
-        raise FileNotFoundError(f"no CSV input at {path}")
-    cells = _reader(spark, multiline).csv(path, mode="FAILFAST")
+    cells = _reader(spark, path, multiline).csv(path, mode="FAILFAST", inferSchema=infer_types)
     if not cells.columns:
         raise ValueError(f"{path} has no header")
     return cells.toDF(*_plain_header(cells))
@@ -79,13 +79,11 @@ def check_csv(
     The header must name the schema's columns in order. Empty cells are null, and so are
     ``null_tokens`` outside text columns.
     """
-    if not files.exists(spark, path):
-        raise FileNotFoundError(f"no CSV input at {path}")
-    headed = _reader(spark, multiline).csv(path)
+    headed = _reader(spark, path, multiline).csv(path)
     if _plain_header(headed) != schema.names:
         raise ValueError(f"the header of {path} is {_plain_header(headed)}, not {schema.names}")
     as_text = StructType([StructField(name, StringType()) for name in [*headed.columns, _MALFORMED]])
-    cells = _reader(spark, multiline).csv(path, as_text, columnNameOfCorruptRecord=_MALFORMED)
+    cells = _reader(spark, path, multiline).csv(path, as_text, columnNameOfCorruptRecord=_MALFORMED)
     cells = cells.toDF(*schema.names, _MALFORMED)
 
     both = cells.select(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gradewell.functions.xml_items import xml_item_count, xml_page
 from gradewell.operators.picks import first_per_key
+from gradewell.sources.saved_table import SavedTable
 from gradewell.sources.tables import read_table
 
 REQUEST = ("operation", "request_key", "page_no")
@@ -17,10 +18,13 @@ DETAIL_KINDS = (DEPARTMENTS, EQUIPMENT, NURSING, FACILITIES)
 # How many records one request of each kind asks for.
 RECORD_LIMITS = {REGISTRY: 1000, **dict.fromkeys(DETAIL_KINDS, 100), DEVICES: 1}
 FAILURES = ("network_error", "http_error", "parse_error")
+HARVESTED = "harvested_responses"
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "api_responses")
+    """The stored responses, and those that a harvest has saved into the same folder."""
+    stored, harvested = read_table(spark, data_dir, "api_responses"), SavedTable(spark, f"{data_dir}/{HARVESTED}")
+    return stored.unionByName(harvested.read()) if harvested.exists else stored
 
 
 def latest_responses(responses: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gradewell.operators.joins import attach
 from gradewell.operators.picks import first_per_key
 from gradewell.sources import files
 from gradewell.workspace import Stored
@@ -66,10 +67,8 @@ class SavedTable:
         """New subtotals together with the saved rows of their keys, ready to be merged and upserted."""
         if not self.exists:
             return arrivals.frame
-        touched = arrivals.join_side(arrivals.frame.select(F.struct(*self.keys).alias("_touched")))
-        return arrivals.frame.unionByName(
-            self.read().join(touched, F.struct(*self.keys) == F.col("_touched"), "left_semi")
-        )
+        touched = arrivals.narrowed(arrivals.frame.select(*self.keys))
+        return arrivals.frame.unionByName(attach(self.read(), touched, self.keys, "left_semi", null_safe=True))
 
     def replace(self, rows: DataFrame, **progress: Any) -> None:
         folder, count = self._write(rows)

@@ -1,11 +1,13 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 from typing import Any
 
@@ -23,8 +25,10 @@ _checkpoint_setup = threading.Lock()
 
 
 @cache
-def _local_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="gradewell-", ignore_cleanup_errors=True)
+def _local_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="gradewell-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,7 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if spark.sparkContext.master.split("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    return _local_folder().name
+    return _local_folder()
 
 
 def output_folder(spark: SparkSession, requested: str | None = None) -> str:
@@ -51,10 +55,13 @@ class Stored:
     is_small: bool
     metrics: dict[str, Any]
 
-    def join_side(self, part: DataFrame | None = None) -> DataFrame:
-        """The table, or a ``part`` no larger than it, broadcast only if its measured size allows."""
-        frame = self.frame if part is None else part
-        return frame.hint("broadcast" if self.is_small else "merge")
+    def join_side(self) -> DataFrame:
+        """The table, to be broadcast only if its measured size allows."""
+        return self.frame.hint("broadcast" if self.is_small else "merge")
+
+    def narrowed(self, part: DataFrame) -> "Stored":
+        """A selection or summary of the table, which needs measuring only if the table itself is not small."""
+        return replace(self, frame=part) if self.is_small else materialize(part)
 
 
 def _row_bytes(schema: StructType) -> str:
@@ -104,15 +111,15 @@ def write_scratch(frame: DataFrame, **metrics: Column) -> Stored:
     return _store(frame, save, metrics)
 
 
-def task_count(spark: SparkSession) -> int:
-    """Tasks for a step that does much work per row, which adaptive execution would judge by bytes alone."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def task_count(scan: DataFrame) -> int:
+    """Tasks for much work per row of a scanned or stored table, which Spark would judge by its bytes alone."""
+    return max(scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions())
 
 
 def spread(scan: DataFrame) -> DataFrame:
     """A scanned or stored table in at least one partition per core; a large one is left as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    tasks = task_count(scan)
+    return scan if scan.rdd.getNumPartitions() == tasks else scan.repartition(tasks)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

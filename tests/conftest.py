@@ -13,7 +13,7 @@ from tests.support.odd_tables import odd_rows, write_tables
 # With these limits, small tables take the paths that are meant for very large ones.
 SMALL_LIMITS = (
     (workspace, "BROADCAST_BYTES", 0),
-    (joins, "ROWS_PER_SALT", 20),
+    (joins, "ROWS_PER_SALT", 10),
     (joins, "COPIES_PER_CHUNK", 2),
     (quantiles, "SORTED_ROWS", 3),
     (components, "EDGES_PER_TASK", 8),

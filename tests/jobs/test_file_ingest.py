@@ -48,8 +48,11 @@ def test_unreadable_detail_files_are_reported_and_left_out(spark, tmp_path, capl
     (tmp_path / "hospital_detail_ragged.csv").write_text("a,b\n1,2\n1,2,3\n")
     (tmp_path / "hospital_detail_blank.csv").write_text("")
     (tmp_path / "other.csv").write_text("a\n1\n")
-    cells = [("암호화된 요양기호", "007", 2), ("의사수", " 03", 1), ("의사수", "1", 1), ("etc", None, 1), ("etc", "x", 1)]
-    assert_rows(file_ingest.detail_files_bundle(spark, str(tmp_path)), [("staff", *cell) for cell in cells])
+    cells = [("암호화된 요양기호", "007", 2), ("의사수", " 03", 1), ("의사수", "1", 1), ("기타", None, 1), ("기타", "x", 1)]
+    assert_rows(
+        file_ingest.detail_files_bundle(spark, str(tmp_path), more_headers=["etc=기타"]),
+        [("staff", *cell) for cell in cells],
+    )
     assert "ragged is unreadable" in caplog.text and "blank.csv is unreadable" in caplog.text
     assert "{'staff': 2}" in caplog.text
 

@@ -8,10 +8,12 @@ import pytest
 
 from gradewell.plans import harvest
 from gradewell.sources import services
+from gradewell.sources.responses import read_responses
 from gradewell.sources.saved_table import SavedTable
 from gradewell.sources.services import Caller, HttpTransport
 from gradewell.sources.tables import declared_schema
 from tests.support.checks import assert_rows
+from tests.support.odd_tables import write_tables
 
 ENDPOINTS = {"registry": "https://service.example/list", "udi": "https://service.example/udi"}
 REQUEST = {"operation": "udi", "request_key": "0088", "page_no": 1, "attempts": 0}
@@ -82,3 +84,4 @@ def test_a_harvest_pages_retries_and_goes_on_after_a_stop(spark, tmp_path):
     assert_rows(harvest.harvest(planned, stored, fetch, str(tmp_path)), expected)
     ids = [row.response_id for row in SavedTable(spark, str(tmp_path / "harvested_responses")).read().collect()]
     assert len(set(ids)) == len(ids) == 10 and min(ids) > 2
+    assert read_responses(spark, write_tables(tmp_path, api_responses=earlier)).count() == 12

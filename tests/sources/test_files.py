@@ -5,7 +5,7 @@ import pytest
 
 from gradewell import workspace
 from gradewell.sources import bundle, files, saved_table
-from gradewell.sources.csv_files import read_text_csv, write_csv
+from gradewell.sources.csv_files import read_csv, write_csv
 from gradewell.sources.saved_table import SavedTable
 from gradewell.sources.tables import conform, declared_schema, read_table
 from tests.support.checks import assert_rows, read_saved_csv
@@ -22,7 +22,7 @@ def test_text_survives_a_csv(spark, tmp_path):
     assert write_csv(
         spark.createDataFrame(rows, "`품목 이름` string, other string").coalesce(2), str(tmp_path / "t.csv")
     ) == len(rows)
-    again = read_text_csv(spark, str(tmp_path / "t.csv"))
+    again = read_csv(spark, str(tmp_path / "t.csv"))
     assert again.columns == ["품목 이름", "other"]
     assert_rows(again, [(first or None, second or None) for first, second in rows])
 
@@ -32,7 +32,7 @@ def test_files_may_differ_in_byte_order_mark_and_line_ends(spark, tmp_path, mult
     (tmp_path / "a.csv").write_bytes(b"\xef\xbb\xbfcode,n\r\n007,NA\r\n")
     (tmp_path / "b.csv").write_bytes(b'code,n\n"0,8",2\n')
     assert_rows(
-        read_text_csv(spark, str(tmp_path), multiline=multiline).select("code", "n"), [("007", "NA"), ("0,8", "2")]
+        read_csv(spark, str(tmp_path), multiline=multiline).select("code", "n"), [("007", "NA"), ("0,8", "2")]
     )
 
 

@@ -52,3 +52,14 @@ def test_columns_of_the_wrong_kind_are_refused(spark, sample, capsys, arguments,
     with pytest.raises(SystemExit, match="1"):
         cli.main([job, sample.folder, "sales_transactions", *columns])
     assert message in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    "arguments, expected",
+    [("level_counts kind", [("a", 3), ("b", 1)]), ("box_plot kind size", [("a", 3, 1.5, 2, 2.5, 1, 3, 0)])],
+)
+def test_a_csv_can_be_explored(spark, tmp_path, arguments, expected):
+    (tmp_path / "sizes.csv").write_text("kind,size\na,1\na,2\na,3\nb,\n,4\n", encoding="utf-8-sig")
+    job, *columns = arguments.split()
+    cli.main([job, str(tmp_path), "sizes.csv", *columns, "--save", str(tmp_path)])
+    assert_rows(spark.read.parquet(str(tmp_path / f"{job}.parquet")), expected)
