@@ -23,7 +23,7 @@ from gradewell.functions.text import column
 from gradewell.operators.columns import CATEGORICAL, NUMERIC, distinct_headers, require_kind, usable_values
 from gradewell.operators.joins import attach
 from gradewell.operators.running import MIN, SLICE, SUM, OrderedRows
-from gradewell.workspace import Stored, materialize
+from gradewell.workspace import Stored, checkpoint, materialize
 
 log = logging.getLogger(__name__)
 
@@ -209,7 +209,8 @@ def pairwise_anova(frame: DataFrame, group: str, value: str) -> DataFrame:
 
 def with_q_values(tests: DataFrame, key: str) -> DataFrame:
     """Add ``q_value``, the Benjamini-Hochberg adjustment of ``p_value`` over the tests that have one."""
-    ordered = OrderedRows(tests, [], ["p_value", key], tested=F.count("p_value"))
+    # Stored first: a p-value computed again may differ in its last digit, and so fall into another slice.
+    ordered = OrderedRows(checkpoint(tests), [], ["p_value", key], tested=F.count("p_value"))
     ranked = ordered.running(ordered.frame, "_rank", SUM, F.expr("if(p_value IS NULL, NULL, 1)"))
     scaled = F.col("p_value") * ordered.metrics["tested"] / F.col("_rank")
     adjusted = ordered.running(ranked, "q_value", MIN, scaled, reverse=True)

@@ -7,7 +7,6 @@ a saved model is one small JSON file that a person can read.
 import json
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gradewell.operators.profiling import value_counts
 from gradewell.sources import files
-from gradewell.workspace import Stored, concurrently, materialize
+from gradewell.workspace import Stored, materialize
 
 # Levels of a category beyond the commonest ones share the intercept.
 LEVELS_PER_CATEGORY = 64
@@ -162,6 +161,14 @@ def classifier_quality(frame: DataFrame, outcome: str, probability: str) -> dict
     }
 
 
+def standardized(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each column less its mean, in population standard deviations; a constant column becomes 0."""
+    scales = (f"struct(avg({name}), if(min({name}) < max({name}), stddev_pop({name}), 0D))" for name in columns)
+    for name, (mean, deviation) in zip(columns, frame.selectExpr(*scales).first()):
+        frame = frame.withColumn(name, (F.col(name) - mean) / deviation if deviation else F.lit(0.0))
+    return frame
+
+
 def nearest_centre(axes: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
     """A struct of the squared ``distance`` to the nearest centre and that centre's ``number``, from 1."""
     distances = (
@@ -171,18 +178,16 @@ def nearest_centre(axes: Sequence[str], centres: Sequence[Sequence[float]]) -> C
     return F.expr(f"array_min(array({', '.join(choices)}))")
 
 
-def cluster_centres(
-    frame: DataFrame, axes: Sequence[str], k: int, *, starts: int = 3, seed: int = 0
-) -> list[list[float]]:
-    """The k-means centres of the best of several starts; given ``k`` distinct points, each centre has one."""
+def cluster_centres(frame: DataFrame, axes: Sequence[str], k: int, seed: int = 0) -> list[list[float]]:
+    """The k-means centres of the rows; given ``k`` distinct points, each centre is the nearest for one."""
     points = materialize(frame.groupBy(*axes).agg(F.expr("double(count(1)) AS weight")))
     if points.rows <= k:
         return [list(point) for point in points.frame.select(*axes).collect()] or [[0.0] * len(axes)]
-    vectors = VectorAssembler(inputCols=list(axes), outputCol="features").transform(_for_training(points))
-    runs = (KMeans(k=k, weightCol="weight", seed=seed + start, maxIter=200, tol=1e-4) for start in range(starts))
-    models = concurrently(frame.sparkSession, *(partial(run.fit, vectors) for run in runs))
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return fill_empty_clusters(points.frame, axes, [centre.tolist() for centre in best.clusterCenters()], k)
+    # Sorted, so that the seeded starts don't depend on the order in which rows left the shuffle.
+    ordered = _for_training(points).sortWithinPartitions(*axes)
+    vectors = VectorAssembler(inputCols=list(axes), outputCol="features").transform(ordered)
+    model = KMeans(k=k, weightCol="weight", seed=seed, maxIter=200, tol=1e-3).fit(vectors)
+    return fill_empty_clusters(points.frame, axes, [centre.tolist() for centre in model.clusterCenters()], k)
 
 
 def fill_empty_clusters(

@@ -15,6 +15,7 @@ from gradewell.operators.learning import (
     cluster_centres,
     fit_linear_model,
     nearest_centre,
+    standardized,
 )
 from gradewell.plans.entities import read_current_accounts, read_hospitals
 from gradewell.plans.features import MEASURES, hospital_feature_master
@@ -224,28 +225,14 @@ def rfm_clusters(spark: SparkSession, data_dir: str, clusters: int = 4, seed: in
     axes = ("r_z", "f_z", "m_z")
     logs = (f"log1p(greatest({metric}, 0)) AS {axis}" for metric, axis in zip(METRICS, axes))
     clients = read_graded_clients(spark, data_dir).where("recency IS NOT NULL").selectExpr("ykiho", "segment", *logs)
-    scales = (
-        clients.selectExpr(*(f"struct(avg({x}), if(min({x}) < max({x}), stddev_pop({x}), 0D))" for x in axes)).first()
-    )
-    clients = clients.withColumns(
-        {axis: (F.col(axis) - mean) / spread if spread else F.lit(0.0) for axis, (mean, spread) in zip(axes, scales)}
-    )
+    clients = standardized(clients, axes)
+    centres = cluster_centres(clients, axes, clusters, seed=seed)
+    assigned = clients.withColumn("centre", nearest_centre(axes, centres)["number"])
 
-    assigned = clients.withColumn(
-        "centre", nearest_centre(axes, cluster_centres(clients, axes, clusters, seed=seed))["number"]
-    )
-    found = (
-        assigned.groupBy("centre")
-        .agg(F.expr("count(1) AS clients"), *(F.avg(axis).alias(axis) for axis in axes))
-        .collect()
-    )
-    found.sort(key=lambda cluster: (-cluster.m_z, cluster.centre))
+    summary = assigned.groupBy("centre").agg(F.expr("count(1) AS clients"), *(F.avg(axis).alias(axis) for axis in axes))
+    found = sorted(summary.collect(), key=lambda cluster: (-cluster.m_z, cluster.centre))
     for number, cluster in enumerate(found, start=1):
-        log.info(
-            "cluster %d: %d clients around %s",
-            number,
-            cluster.clients,
-            {axis: round(cluster[axis], 3) for axis in axes},
-        )
+        mean = {axis: round(cluster[axis], 3) for axis in axes}
+        log.info("cluster %d: %d clients around %s", number, cluster.clients, mean)
     by_spending = F.lit([cluster.centre for cluster in found]).cast("array<int>")
     return assigned.withColumn("cluster_no", F.array_position(by_spending, F.col("centre")).cast("int")).drop("centre")

@@ -19,8 +19,8 @@ from gradewell.operators.picks import first_per_key
 from gradewell.sources import files
 from gradewell.workspace import Stored
 
-# An upsert writes only the changed rows; after this many, they are merged into the table.
-UPSERTS_BEFORE_MERGE = 16
+# Upserts and appends write only their own rows. After this many, their small folders are merged.
+WRITES_BEFORE_MERGE = 16
 
 
 class SavedTable:
@@ -31,7 +31,7 @@ class SavedTable:
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
         self.spark, self.path = spark, path
-        self._manifest = dict(version=0, keys=list(keys), folders=[], upserts=[], progress={}, rows_written=0)
+        self._manifest = dict(version=0, keys=list(keys), progress={}, rows_written=0)
         if manifests := files.list_names(spark, f"{path}/manifests"):
             self._manifest = json.loads(files.read_text(spark, f"{path}/manifests/{manifests[-1]}"))
         self.keys = self._manifest["keys"]
@@ -54,11 +54,10 @@ class SavedTable:
         """The rows as of now; later writes don't change the returned frame."""
         if not self.exists:
             raise FileNotFoundError(f"no finished table at {self.path}")
-        schema = StructType.fromJson(self._manifest["schema"])
-        settled = self._scan(self._manifest["folders"], schema)
+        settled = self._scan(self._manifest["folders"] + self._manifest["appends"], self._schema())
         if not self._manifest["upserts"]:
             return settled
-        upserts = self._scan(self._manifest["upserts"], StructType(list(schema)).add("_version", "integer"))
+        upserts = self._scan(self._manifest["upserts"], self._schema().add("_version", "integer"))
         newest = first_per_key(upserts, self.keys, [F.desc("_version")]).drop("_version")
         changed = upserts.select(F.struct(*self.keys).alias("_key"))
         return settled.join(changed, F.struct(*self.keys) == F.col("_key"), "left_anti").unionByName(newest)
@@ -72,13 +71,17 @@ class SavedTable:
 
     def replace(self, rows: DataFrame, **progress: Any) -> None:
         folder, count = self._write(rows)
-        self._commit(count, progress, schema=rows.schema.jsonValue(), folders=[folder], upserts=[])
+        self._commit(count, progress, schema=rows.schema.jsonValue(), folders=[folder], appends=[], upserts=[])
 
     def append(self, rows: DataFrame, **progress: Any) -> None:
         if not self.exists:
             return self.replace(rows, **progress)
+        folders, appends = self._manifest["folders"], self._manifest["appends"]
+        if len(appends) >= WRITES_BEFORE_MERGE:
+            merged, _ = self._write(self._scan(appends, self._schema()))
+            folders, appends = [*folders, merged], []
         folder, count = self._write(self._checked(rows))
-        self._commit(count, progress, folders=[*self._manifest["folders"], folder])
+        self._commit(count, progress, folders=folders, appends=[*appends, folder])
 
     def upsert(self, rows: DataFrame, **progress: Any) -> None:
         """Insert or replace by key; ``rows`` holds each key once."""
@@ -86,13 +89,16 @@ class SavedTable:
             raise ValueError(f"{self.path} needs keys for an upsert")
         if not self.exists:
             return self.replace(rows, **progress)
-        if len(self._manifest["upserts"]) >= UPSERTS_BEFORE_MERGE:
+        if len(self._manifest["upserts"]) >= WRITES_BEFORE_MERGE:
             self.replace(self.read())
         folder, count = self._write(self._checked(rows).withColumn("_version", F.lit(self._manifest["version"] + 1)))
         self._commit(count, progress, upserts=[*self._manifest["upserts"], folder])
 
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self._manifest["schema"])
+
     def _checked(self, rows: DataFrame) -> DataFrame:
-        saved = StructType.fromJson(self._manifest["schema"])
+        saved = self._schema()
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in saved}:
             raise ValueError(f"{self.path} holds {saved.simpleString()}, not {rows.schema.simpleString()}")
         return rows

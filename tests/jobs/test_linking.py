@@ -1,17 +1,19 @@
 """Name links, against scoring every pair."""
 
 from collections import Counter
+from datetime import datetime
 from itertools import combinations, pairwise
 
 import pytest
 
-from gradewell.plans import end_to_end, linking
+from gradewell.plans import end_to_end, link_upkeep, linking
 from gradewell.plans.entities_sql import CURRENT_ACCOUNTS
 from gradewell.plans.rfm_sql import RFM_SEGMENTS
 from gradewell.sources.saved_table import SavedTable
 from gradewell.streaming.linking import stream_client_link
 from tests.support import brute_force as plain
-from tests.support.checks import assert_rows, read_saved_csv
+from tests.support.checks import Tables, assert_rows, read_saved_csv
+from tests.support.odd_tables import odd_rows, write_tables
 
 
 def test_registry_client_link(spark, tables, tmp_path):
@@ -83,21 +85,32 @@ def test_client_duplicate_groups(spark, tables):
     assert_rows(linking.client_duplicate_groups(spark, tables.folder), expected)
 
 
-def test_client_link_refresh(spark, tables, tmp_path):
-    hospitals = [
-        plain.Listed(None, None, None, ykiho, *fields)
-        for ykiho, fields in sorted(plain.merged_registry(tables).items())
-    ]
-    expected = []
-    for client, old_score, (old, *_) in plain.best_matches(tables):
+def refreshed_links(tables, links):
+    """``links`` holds client, linked hospital and score."""
+    merged = sorted(plain.merged_registry(tables).items())
+    hospitals = [plain.Listed(None, None, None, ykiho, *fields) for ykiho, fields in merged]
+    for client, old_ykiho, old_score in links:
         score, rows = plain.best_rows(client.client_name, hospitals)
         best = [row.ykiho for row in rows] or [None]
-        ykiho = old.ykiho if old.ykiho in best else best[0]
-        expected.append((client.client_id, old.ykiho, old_score, ykiho, score, ykiho != old.ykiho))
-    assert_rows(linking.client_link_refresh(spark, tables.folder, str(tmp_path)), expected)
+        ykiho = old_ykiho if old_ykiho in best else best[0]
+        yield client.client_id, old_ykiho, old_score, ykiho, score, ykiho != old_ykiho
+
+
+def test_client_link_refresh_and_a_later_one_over_changed_tables(spark, tables, tmp_path):
+    links = [(client, rows[0].ykiho, score) for client, score, rows in plain.best_matches(tables)]
+    expected = list(refreshed_links(tables, links))
+    assert_rows(link_upkeep.client_link_refresh(spark, tables.folder, str(tmp_path)), expected)
     saved = SavedTable(spark, str(tmp_path / "client_links")).read()
     assert_rows(saved.select("client_id", "ykiho", "score"), [(row[0], *row[3:5]) for row in expected])
 
+    other = odd_rows(seed=99)
+    edits = [(10**9 + row[0], *row[1:-1], datetime(2026, 1, 1)) for row in other["client_accounts"][:30]]
+    later = Tables(write_tables(tmp_path / "later", **other | {"client_accounts": tables["client_accounts"] + edits}))
+    known = {(row.client_id, row.name_key): (row.ykiho, row.score) for row in saved.collect()}
+    clients = [row for row in later.sql(CURRENT_ACCOUNTS) if row.client_name is not None]
+    links = [(row, *known.get((row.client_id, plain.sorted_words(row.client_name)), (None, None))) for row in clients]
+    assert_rows(link_upkeep.client_link_refresh(spark, later.folder, str(tmp_path)), refreshed_links(later, links))
+
 
 def test_stream_client_link(spark, tables, tmp_path):
     expected = []

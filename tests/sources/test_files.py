@@ -60,7 +60,7 @@ def test_bundles(spark, tmp_path):
 
 
 def test_upserts_replace_by_key_across_merges(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(saved_table, "UPSERTS_BEFORE_MERGE", 2)
+    monkeypatch.setattr(saved_table, "WRITES_BEFORE_MERGE", 2)
     table, expected = SavedTable(spark, str(tmp_path), ["key"]), {}
     for version, keys in enumerate([["a", "b", None], ["a"], [None, "c"], [], ["a"]]):
         table.upsert(spark.createDataFrame([(key, version) for key in keys], "key string, version int"), last=version)
@@ -70,6 +70,13 @@ def test_upserts_replace_by_key_across_merges(spark, tmp_path, monkeypatch):
         table.upsert(spark.sql("SELECT 'a' AS key, 'text' AS version"))
 
 
+def test_appended_rows_survive_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(saved_table, "WRITES_BEFORE_MERGE", 2)
+    for size in range(6):
+        SavedTable(spark, str(tmp_path)).append(spark.range(size))
+    assert_rows(SavedTable(spark, str(tmp_path)).read(), [(n,) for size in range(6) for n in range(size)])
+
+
 def test_a_failed_write_leaves_rows_and_progress_as_they_were(spark, tmp_path):
     SavedTable(spark, str(tmp_path)).append(spark.range(2), batch=1)
     with pytest.raises(Exception, match="made-up failure"):
