@@ -105,6 +105,7 @@ def service_harvest(
     endpoints_json: str,
     output_dir: str | None = None,
     listings: Sequence[str] = (),
+    zone_parameter: str = HttpTransport.zone_parameter,
     connections: int = 4,
     pause_seconds: float = 0.1,
     max_attempts: int = MAX_ATTEMPTS,
@@ -117,7 +118,8 @@ def service_harvest(
     """
     if not (service_key := os.environ.get(SERVICE_KEY_VARIABLE)):
         raise ValueError(f"set {SERVICE_KEY_VARIABLE} to the key of the public services")
-    transport = HttpTransport(json.loads(files.read_text(spark, endpoints_json)), service_key)
+    endpoints = json.loads(files.read_text(spark, endpoints_json))
+    transport = HttpTransport(endpoints, service_key, zone_parameter=zone_parameter)
     caller = Caller(transport, connections, pause_seconds, max_attempts)
     registry = read_table(spark, data_dir, "hospital_registry", "ykiho")
     planned = planned_requests(registry, read_table(spark, data_dir, "client_equipment", "barcode"), listings)

@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from gradewell.functions.text import quoted
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-BROADCAST_SETTING, BROADCAST_BYTES = "spark.gradewell.broadcastBytes", 32 * 1024 * 1024
+BROADCAST_SETTING, BROADCAST_BYTES = "spark.gradewell.broadcastBytes", 64 * 1024 * 1024
 
 _checkpoint_setup = threading.Lock()
 

@@ -24,6 +24,7 @@ WHOLE_CELLS = (
     (st.lists(ATTRIBUTES, max_size=4) | st.lists(ATTRIBUTES | NEAR_ATTRIBUTES | JSON_VALUES, max_size=3))
     .map(json.dumps)
 )
+# Cut and garbled cells, made up for the test.
 DAMAGED_CELLS = st.builds(
     lambda cell, cut, extra: cell[: len(cell) - cut] + extra,
     WHOLE_CELLS,
