@@ -63,7 +63,10 @@ def hospital_features(
         count_copies(facilities),
         names.select("ykiho", "doctors_by_subject"),
     )
-    mart = feature_join(names.selectExpr("ykiho", "display_name AS hospital_name"), sides, "ykiho")
+    # Names without a code match nothing, and would all meet in one task of the joins.
+    spine = names.selectExpr("ykiho", "display_name AS hospital_name")
+    mart = feature_join(spine.where("ykiho IS NOT NULL"), sides, "ykiho")
+    mart = mart.unionByName(spine.where("ykiho IS NULL"), allowMissingColumns=True)
     return repeat_rows(mart, F.expr("coalesce(accounts, 1) * coalesce(copies, 1)")).select(
         "ykiho",
         "hospital_name",

@@ -11,7 +11,7 @@ from gradewell.operators.picks import top_per_key
 from gradewell.plans.entities import read_distinct_lines
 from gradewell.plans.rfm import ANALYSIS_DATE, read_segments
 from gradewell.sources.tables import read_table
-from gradewell.workspace import checkpoint, concurrently, materialize
+from gradewell.workspace import Stored, checkpoint, concurrently, materialize
 
 # Sketches of 2^14 registers count distinct values with a standard error under 1%.
 SKETCH_BITS = 14
@@ -100,7 +100,7 @@ def product_amount_quartiles_approx(spark: SparkSession, data_dir: str, accuracy
     )
 
 
-def _supplied(installations: DataFrame, fits: DataFrame, purchases: DataFrame) -> DataFrame:
+def _supplied(installations: DataFrame, fits: Stored, purchases: Stored) -> DataFrame:
     """The installations whose owner bought a fitting product.
 
     Each installation goes through the shorter of two lists, the products that fit its analyser or
@@ -109,10 +109,10 @@ def _supplied(installations: DataFrame, fits: DataFrame, purchases: DataFrame) -
     """
     installation = ["ykiho", "equipment_sku"]
     few_fit = F.col("fitting_products") <= F.col("bought_products")
-    by_fit = installations.where(few_fit).select(*installation).join(fits, "equipment_sku")
-    by_purchase = installations.where(~few_fit).select(*installation).join(purchases, "ykiho")
-    by_fit = by_fit.join(purchases, ["ykiho", "sku"], "left_semi")
-    by_purchase = by_purchase.join(fits, ["equipment_sku", "sku"], "left_semi")
+    by_fit = attach(installations.where(few_fit).select(*installation), fits, ["equipment_sku"], "inner")
+    by_fit = attach(by_fit, purchases, ["ykiho", "sku"], "left_semi")
+    by_purchase = attach(installations.where(~few_fit).select(*installation), purchases, ["ykiho"], "inner")
+    by_purchase = attach(by_purchase, fits, ["equipment_sku", "sku"], "left_semi")
     return by_fit.unionByName(by_purchase).select(*installation).distinct()
 
 
@@ -142,7 +142,7 @@ def consumable_cross_sell_gaps(spark: SparkSession, data_dir: str, as_of: str =
     installations = attach(attach(installations, models, ["equipment_sku"], "inner"), owners, ["ykiho"])
     installations = checkpoint(installations)
 
-    supplied = _supplied(installations, fits.join_side(), purchases.join_side())
+    supplied = _supplied(installations, fits, purchases)
     return installations.join(supplied, ["ykiho", "equipment_sku"], "left_anti").selectExpr(
         "ykiho",
         "equipment_sku",

@@ -14,6 +14,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let a table of a few megabytes be read by several cores; large ones are split by size anyway.
+    "spark.sql.files.openCostInBytes": "512k",
+    # One name search compiles more than the default 100 classes, which each micro-batch would compile again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Reports have a few hundred groups of sketches; by default Spark starts sorting its input beyond 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # The streams keep every key, so their state must not have to fit in memory.

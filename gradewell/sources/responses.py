@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradewell.functions.text import parse_count
 from gradewell.functions.xml_items import xml_item_count, xml_page
 from gradewell.operators.picks import first_per_key
 from gradewell.sources.saved_table import SavedTable
@@ -15,6 +16,21 @@ REGISTRY, DEVICES = "registry", "udi"
 DEPARTMENTS, EQUIPMENT, NURSING, FACILITIES = "dgsbjt_info", "equip_info", "nursing_info", "facility_info"
 DETAIL_KINDS = (DEPARTMENTS, EQUIPMENT, NURSING, FACILITIES)
 
+# For each kind of detail: its warehouse table, that table's columns with their tags, and the tags that hold counts.
+DETAIL_TABLES = {
+    DEPARTMENTS: "hospital_departments",
+    EQUIPMENT: "hospital_equipment",
+    NURSING: "hospital_nursing",
+    FACILITIES: "hospital_facilities",
+}
+DETAIL_TAGS = {
+    DEPARTMENTS: {"dept_code": "dgsbjtCd", "dept_name": "dgsbjtCdNm", "doctors": "ddt", "specialists": "mdeptSdrCnt"},
+    EQUIPMENT: {"equip_code": "eqpCd", "equip_name": "eqpNm", "units": "eqpCnt"},
+    NURSING: {"ward_code": "gradeCd", "ward_name": "gradeNm", "nursing_grade": "grade"},
+    FACILITIES: {"vip_beds": "prmBedCnt", "operating_rooms": "oprBedCnt"},
+}
+COUNT_TAGS = ("ddt", "mdeptSdrCnt", "eqpCnt", "prmBedCnt", "oprBedCnt")
+
 # How many records one request of each kind asks for.
 RECORD_LIMITS = {REGISTRY: 1000, **dict.fromkeys(DETAIL_KINDS, 100), DEVICES: 1}
 FAILURES = ("network_error", "http_error", "parse_error")
@@ -70,6 +86,14 @@ def item_rows(parsed: DataFrame) -> DataFrame:
     return rows.withColumn("item_no", F.expr("item_no + 1"))
 
 
+def detail_columns(kind: str) -> list[Column]:
+    """The typed warehouse columns of a detail ``item``."""
+    return [
+        (parse_count(f"item.{tag}") if tag in COUNT_TAGS else F.col(f"item.{tag}")).alias(name)
+        for name, tag in DETAIL_TAGS[kind].items()
+    ]
+
+
 def first_missing_page(good_pages: DataFrame) -> DataFrame:
     """``stop_page`` per ``request_key``: the first page from 1 that isn't marked ``is_good``.
 

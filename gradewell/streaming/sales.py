@@ -12,7 +12,16 @@ from gradewell.plans.marts import product_equipment
 from gradewell.plans.rfm import ANALYSIS_DATE, client_totals
 from gradewell.sources.saved_table import SavedTable
 from gradewell.sources.tables import read_table
-from gradewell.streaming.runner import CATCH_UP, Trigger, caught_up, is_applied, keep_current, read_stream, start
+from gradewell.streaming.runner import (
+    CATCH_UP,
+    Trigger,
+    caught_up,
+    each_once,
+    is_applied,
+    keep_current,
+    read_stream,
+    start,
+)
 from gradewell.workspace import materialize, output_folder
 
 LATE_AFTER_HOURS = 168
@@ -73,7 +82,7 @@ def track_days(
         if not is_applied(table, batch_id):
             table.upsert(_daily_totals(table.with_saved_rows(days)), batch_id=batch_id)
 
-    return start(sales.dropDuplicates(["line_id"]), "append", f"{table.path}/checkpoint", add_lines, trigger)
+    return start(each_once(sales, "line_id"), "append", f"{table.path}/checkpoint", add_lines, trigger)
 
 
 def _daily_totals(subtotals: DataFrame) -> DataFrame:

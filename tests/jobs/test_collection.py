@@ -4,8 +4,9 @@ import re
 from collections import Counter
 from datetime import timedelta
 
-from gradewell.plans import collection_audit, details, devices, features, registry
+from gradewell.plans import collection_audit, details, devices, features, registry, warehouse_load
 from gradewell.sources.saved_table import SavedTable
+from gradewell.sources.tables import read_table
 from gradewell.streaming import responses as streams
 from tests.support import brute_force as plain
 from tests.support.checks import as_cells, assert_rows, read_saved_csv
@@ -125,6 +126,31 @@ def test_hospital_features_from_responses(spark, tables):
     assert_rows(features.hospital_features_from_responses(spark, tables.folder), expected)
 
 
+def test_warehouse_tables_load(spark, tables, tmp_path):
+    listed = plain.collected_registry(tables)
+    names = {ykiho: fields[0] for ykiho, fields in plain.first_hospital_rows(listed).items()}
+
+    def rows(kind, texts, counts):
+        return [
+            (ykiho, *map(record.get, texts), *(plain.as_count(record.get(tag)) for tag in counts))
+            for ykiho in {row.ykiho for row in listed}
+            for record in plain.detail_records(tables, kind, ykiho)
+        ]
+
+    departments = rows("dgsbjt_info", ["dgsbjtCd", "dgsbjtCdNm"], ["ddt", "mdeptSdrCnt"])
+    expected = {
+        "hospital_registry": [(row_no, *row[3:]) for row_no, row in enumerate(listed, start=1)],
+        "hospital_departments": [(ykiho, names.get(ykiho), *fields) for ykiho, *fields in departments],
+        "hospital_equipment": rows("equip_info", ["eqpCd", "eqpNm"], ["eqpCnt"]),
+        "hospital_nursing": rows("nursing_info", ["gradeCd", "gradeNm", "grade"], []),
+        "hospital_facilities": rows("facility_info", [], ["prmBedCnt", "oprBedCnt"]),
+    }
+    catalog = warehouse_load.warehouse_tables_load(spark, tables.folder, str(tmp_path))
+    assert_rows(catalog.select("table_name", "row_count"), [(name, len(table)) for name, table in expected.items()])
+    for name, table in expected.items():
+        assert_rows(read_table(spark, str(tmp_path), name), table)
+
+
 def test_response_outcomes(spark, tables):
     latest = {row.response_id for row in plain.latest_responses(tables).values()}
     expected = [
