@@ -34,8 +34,9 @@ def greedy_matching(pairs: Stored, left: str, right: str, block: str, order: Seq
     """The pairs accepted when going through all in ``order`` and taking each whose two ends are free.
 
     ``order`` has no ties, and every ``left`` and ``right`` belongs to one ``block``. A small block
-    is walked by one task. A large one is thinned out first: a pair that comes first for both its
-    ends is accepted whatever else happens, which removes all other pairs of those ends.
+    is walked by one task. A large one is thinned out first, by accepting pairs whose fate is
+    certain: those that come first for both their ends, and those that win among the earliest
+    pairs. The latter keep a long chain of dependent pairs from taking one pass per link.
     """
     accepted, undecided = [], pairs
     while undecided.rows > PAIRS_PER_TASK:
@@ -43,10 +44,12 @@ def greedy_matching(pairs: Stored, left: str, right: str, block: str, order: Seq
         accepted.append(_one_by_one(attach(undecided.frame, large, [block], "left_anti"), left, right, block, order))
         contested = attach(undecided.frame, large, [block], "left_semi")
         favourites = [first_per_key(contested, [end], order) for end in (left, right)]
-        mutual = write_scratch(favourites[0].join(favourites[1], [left, right], "left_semi"))
-        accepted.append(mutual.frame)
+        mutual = favourites[0].join(favourites[1], [left, right], "left_semi")
+        earliest = _one_by_one(contested.orderBy(*order).limit(PAIRS_PER_TASK), left, right, block, order)
+        certain = write_scratch(mutual.unionByName(earliest).distinct())
+        accepted.append(certain.frame)
         for end in (left, right):
-            contested = attach(contested, mutual, [end], "left_anti")
+            contested = attach(contested, certain, [end], "left_anti")
         undecided = write_scratch(contested)
     accepted.append(_one_by_one(undecided.frame, left, right, block, order))
     return reduce(DataFrame.unionByName, accepted).select(*pairs.frame.columns)

@@ -21,7 +21,8 @@ SMALL_LIMITS = (
     (inference, "LEVELS_PER_TILE", 2),
     (neighbours, "SITES_PER_CELL", 4),
     (name_index, "RAISE_FLOORS_ABOVE", 0),
-    (name_index, "ROWS_PER_SPLIT", 1),
+    (name_index, "ROWS_PER_SPLIT", 2),
+    (name_index, "SPLIT_COST_SHARE", 10),
     (name_index, "COMPARISONS_PER_ROW", 1),
     (name_index, "MEMBERS_PER_TILE", 3),
     (name_index, "PROBES_PER_TILE", 5),
