@@ -9,11 +9,6 @@ def money_sum(amount: Column | str, digits: int = 28) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast(f"decimal({digits},2)")
 
 
-def sum_or_zero(value: Column | str) -> Column:
-    """A total, 0 if there is nothing to add."""
-    return F.coalesce(F.sum(value), F.lit(0))
-
-
 def exact_mean(amount: Column | str) -> Column:
     """A mean from the exact sum. ``avg`` would cut a mean of decimals off after six places."""
     return F.try_divide(F.sum(amount).cast("double"), F.count(amount))
