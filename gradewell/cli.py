@@ -6,8 +6,8 @@ import inspect
 import logging
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
-from types import UnionType
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType, UnionType
 
 from pyspark.sql import DataFrame
 
@@ -15,16 +15,26 @@ from gradewell import plans, streaming
 from gradewell.session import build_session
 from gradewell.sources.files import save_table
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions that take a session first, except for the ``read_*`` helpers."""
+
+def module_jobs(module: ModuleType) -> Jobs:
+    """A module's public functions that take a session first, except for the ``read_*`` helpers."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and list(inspect.signature(function).parameters)[:1] == ["spark"]
+        and not name.startswith(("_", "read_"))
+    }
+
+
+def find_jobs() -> Jobs:
+    """All batch and streaming jobs."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                takes_session = list(inspect.signature(function).parameters)[:1] == ["spark"]
-                if takes_session and function.__module__ == found.name and not name.startswith(("_", "read_")):
-                    jobs[name] = function
+            jobs.update(module_jobs(importlib.import_module(found.name)))
     return jobs
 
 
@@ -42,10 +52,14 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
         parser.add_argument(flag, default=parameter.default, help="default: %(default)s", **settings)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="gradewell", description="Grade clients against a public hospital registry.")
+def build_parser(
+    jobs: Jobs | None = None,
+    program: str = "gradewell",
+    purpose: str = "Grade clients against a public hospital registry.",
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     commands = parser.add_subparsers(title="jobs", metavar="job", required=True)
-    for name, job in find_jobs().items():
+    for name, job in (jobs or find_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0].replace("%", "%%"), description=description
@@ -58,8 +72,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    parser = parser or build_parser()
     options = vars(parser.parse_args(arguments))
     job, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(levelname)s %(message)s")

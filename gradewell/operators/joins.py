@@ -29,13 +29,27 @@ def attach(
     if null_safe:
         facts = facts.withColumn("_key", F.struct(*keys))
         right, on = right.withColumn("_key", F.struct(*keys)).drop(*keys), ["_key"]
-    joined = facts.join(F.broadcast(right), on, how) if stored.is_small else _salted_join(facts, right, on, how)
+    joined = facts.join(F.broadcast(right), on, how) if stored.is_small else salted_join(facts, right, on, how)
     return joined.drop("_key") if null_safe else joined
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    sizes = facts.groupBy(*keys).count().where(F.col("count") > ROWS_PER_SALT)
-    salts = sizes.select(F.struct(*keys).alias("_hot"), F.ceil(F.col("count") / ROWS_PER_SALT).alias("_salts"))
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    *,
+    counts: DataFrame | None = None,
+    row_weight: int = 1,
+) -> DataFrame:
+    """A shuffle join in which the rows of each hot key are spread over several tasks.
+
+    ``counts`` has the ``count`` of facts per key, where the caller knows it already. A fact that
+    costs as much as many ordinary rows says so by its ``row_weight``.
+    """
+    share = max(1, ROWS_PER_SALT // row_weight)
+    sizes = (facts.groupBy(*keys).count() if counts is None else counts).where(F.col("count") > share)
+    salts = sizes.select(F.struct(*keys).alias("_hot"), F.ceil(F.col("count") / share).alias("_salts"))
     hot = materialize(salts.orderBy(F.desc("_salts"), "_hot").limit(MAX_SALTED_KEYS))
     if not hot.rows:
         return facts.join(lookup.hint("merge"), keys, how)

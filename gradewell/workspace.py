@@ -14,7 +14,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
 from gradewell.functions.text import quoted
 
@@ -64,10 +64,17 @@ class Stored:
         return replace(self, frame=part) if self.is_small else materialize(part)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be sent to every executor at once."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+
+
 def _row_bytes(schema: StructType) -> str:
     sizes = [f"{8 * (len(schema) + 1)}L"]
     for field in schema:
-        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
+        if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+            sizes.append(f"coalesce(16 + 9L * array_size({quoted(field.name)}), 0)")
+        elif isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
             sizes.append(f"coalesce(octet_length(cast({quoted(field.name)} AS string)), 0)")
     return " + ".join(sizes)
 
@@ -77,8 +84,7 @@ def _store(frame: DataFrame, save: Callable[[DataFrame], DataFrame], metrics: di
     sizes = F.expr("count(1) AS _rows"), F.expr(f"sum({_row_bytes(frame.schema)}) AS _bytes")
     saved = save(frame.observe(observation, *sizes, *(value.alias(name) for name, value in metrics.items())))
     seen = dict(observation.get)
-    limit = int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-    return Stored(saved, seen.pop("_rows"), (seen.pop("_bytes") or 0) <= limit, seen)
+    return Stored(saved, seen.pop("_rows"), (seen.pop("_bytes") or 0) <= broadcast_limit(frame.sparkSession), seen)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -105,7 +111,7 @@ def write_scratch(frame: DataFrame, **metrics: Column) -> Stored:
     path = output_folder(spark)
 
     def save(observed: DataFrame) -> DataFrame:
-        observed.write.parquet(path)
+        observed.write.parquet(path, compression="zstd")
         return spark.read.schema(frame.schema).parquet(path)
 
     return _store(frame, save, metrics)

@@ -16,9 +16,9 @@ from gradewell.sources.tables import SCHEMAS, table_path
 class Tables:
     """The input tables of one folder, as DuckDB views and as lists of rows."""
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, names: Iterable[str] = SCHEMAS):
         self.folder, self._database = folder, duckdb.connect()
-        for name in SCHEMAS:
+        for name in names:
             self._database.read_parquet(table_path(folder, name)).create_view(name)
 
     @cache
