@@ -1,0 +1,16 @@
+"""Reading the files of public tokenizers."""
+
+import os
+from pathlib import Path
+
+FOLDER_VARIABLE = "TOKENIZER_DIR"
+
+
+def read_vocabulary(name: str, folder: str | None = None) -> str:
+    """The file ``name`` in ``folder``, by default the one in ``TOKENIZER_DIR``.
+
+    Only the submitting machine needs the file: its content travels to the executors with the tasks.
+    """
+    if not (folder := folder or os.environ.get(FOLDER_VARIABLE)):
+        raise ValueError(f"name the folder that holds {name}, or set {FOLDER_VARIABLE}")
+    return Path(folder, name).read_text(encoding="utf-8")
