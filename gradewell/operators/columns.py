@@ -1,6 +1,5 @@
 """Operators on the shape of a table: headers, kinds of columns, widening and appending."""
 
-import logging
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -10,10 +9,9 @@ from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, Stri
 
 from gradewell.functions.text import column
 
-log = logging.getLogger(__name__)
-
 CATEGORICAL, NUMERIC, OTHER = "categorical", "numeric", "other"
-MAX_DISCOVERED_COLUMNS = 4096
+# Spark cannot read a CSV with many more columns back, so a map with more keys is refused.
+MAX_COLUMNS = 20_000
 
 
 def column_kind(data_type: DataType) -> str:
@@ -67,28 +65,39 @@ def rename_columns(frame: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return frame.toDF(*distinct_headers(mapping.get(name, name) for name in frame.columns))
 
 
-def append_batches(batches: Iterable[DataFrame]) -> DataFrame:
-    """Append by column name, keeping repeats; a column that a batch lacks is null in its rows."""
-    return reduce(lambda table, batch: table.unionByName(batch, allowMissingColumns=True), batches)
+def headers_by_name(names: Iterable[str], taken: Iterable[str] = ()) -> dict[str, str]:
+    """A distinct header for each exact name, whatever their order.
+
+    Of names that differ only in case, the one nearest to lower case stays as it is and the others are numbered.
+    """
+    ordered = sorted(set(names), reverse=True)
+    plainest = {name.casefold(): name for name in reversed(ordered)}
+    ordered.sort(key=lambda name: plainest[name.casefold()] != name)
+    return dict(zip(ordered, distinct_headers(ordered, taken)))
 
 
-def widen_map(frame: DataFrame, source: str, keys: Sequence[str] | None = None) -> DataFrame:
-    """Replace a map column with one column per key, null where a row lacks the key.
+def append_batches(batches: Iterable[DataFrame]) -> DataFrame:
+    """Append by exact column name, keeping repeats; a column that a batch lacks is null in its rows.
 
-    Without ``keys``, one job finds them. Should there be more than a table can sensibly have, the
-    commonest get columns and the others stay together as JSON in ``other_<source>``.
+    Names that differ only in case stay apart, under their ``headers_by_name``.
     """
-    entries, overflows = column(source), False
-    if keys is None:
-        uses = frame.select(F.explode(F.map_keys(entries)).alias("key")).groupBy("key").count()
-        found = uses.orderBy(F.desc("count"), "key").take(MAX_DISCOVERED_COLUMNS + 1)
-        keys = sorted(row["key"] for row in found[:MAX_DISCOVERED_COLUMNS])
-        overflows = len(found) > len(keys)
-    kept = [name for name in frame.columns if name != source]
-    names, values = list(keys), [entries[key] for key in keys]
-    if overflows:
-        log.warning("%s has over %d keys; the rarest stay together as JSON", source, len(keys))
-        names.append(f"other_{source}")
-        values.append(F.to_json(F.map_filter(entries, lambda key, _: ~key.isin(keys))))
-    headers = distinct_headers(names, kept)
-    return frame.select(*map(column, kept), *(value.alias(header) for value, header in zip(values, headers)))
+    batches = list(batches)
+    headers = headers_by_name(name for batch in batches for name in batch.columns)
+    renamed = (batch.toDF(*map(headers.get, batch.columns)) for batch in batches)
+    return reduce(lambda table, batch: table.unionByName(batch, allowMissingColumns=True), renamed)
+
+
+def map_keys(frame: DataFrame, source: str) -> list[str]:
+    """Every key that occurs in a map column, in code point order."""
+    keys = frame.select(F.explode(F.map_keys(column(source))).alias("key")).distinct()
+    found = keys.orderBy("key").take(MAX_COLUMNS + 1)
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"{source} has over {MAX_COLUMNS} different keys, too many for a column each")
+    return [row.key for row in found]
+
+
+def widen_map(frame: DataFrame, source: str, keys: Sequence[str] | None = None) -> DataFrame:
+    """Replace a map column with one column per key, null where a row lacks it; without ``keys``, one job finds all."""
+    keys = map_keys(frame, source) if keys is None else keys
+    entries, kept = column(source), [name for name in frame.columns if name != source]
+    return frame.select(*map(column, kept), *(entries[key] for key in keys)).toDF(*kept, *distinct_headers(keys, kept))

@@ -5,23 +5,25 @@ a saved model is one small JSON file that a person can read.
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradewell.operators.profiling import value_counts
+from gradewell.operators.running import SUM, OrderedRows
 from gradewell.sources import files
 from gradewell.workspace import Stored, materialize
 
-# Levels of a category beyond the commonest ones share the intercept.
-LEVELS_PER_CATEGORY = 64
-PROBABILITY_STEPS = 10_000
+# A model holds an effect for every level. A column with more of them is an identifier, and is refused.
+MAX_LEVELS = 50_000
 ROWS_PER_TRAINING_TASK = 100_000
 _MAX_LOG_ODDS = 30.0
 _MAX_PASSES = 100
@@ -49,9 +51,16 @@ class LinearModel:
     training_mean: float
 
     def predict(self) -> Column:
-        total = sum(
-            (term.value() * weight for term, weight in zip(self.terms, self.coefficients)), F.lit(self.intercept)
-        )
+        """The fitted value or probability; a null or unknown level has no effect."""
+        total, effects = F.lit(self.intercept), defaultdict(dict)
+        for term, weight in zip(self.terms, self.coefficients):
+            if term.level is None:
+                total += term.value() * weight
+            else:
+                effects[term.column][term.level] = weight
+        for name, by_level in effects.items():
+            table = F.from_json(F.lit(json.dumps(by_level)), "map<string,double>")
+            total += F.coalesce(table[F.col(name)], F.lit(0.0))
         return 1 / (1 + F.exp(-total)) if self.logistic else total
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -69,45 +78,72 @@ def _for_training(rows: Stored) -> DataFrame:
     return rows.frame.coalesce(rows.rows // ROWS_PER_TRAINING_TASK + 1)
 
 
-def _loss_and_slopes(examples: DataFrame, weights: np.ndarray, logistic: bool) -> tuple[float, np.ndarray, np.ndarray]:
-    """One pass over rows of a label and its inputs: the summed loss, its gradient and its Hessian."""
+def _loss_and_slopes(
+    examples: DataFrame, levels: pa.Array, weights: np.ndarray, logistic: bool
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """One pass over rows of a label, a level and dense inputs that start with a constant 1.
+
+    ``weights`` has the inputs' coefficients and then an effect for each of ``levels``. Returns the
+    summed loss, its gradient, and the inputs' columns of its Hessian.
+    """
+    dense = len(weights) - len(levels)
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(1 + len(weights) * (1 + dense))
         for batch in batches:
-            label, *inputs = (values.to_numpy() for values in batch.columns)
-            inputs = np.column_stack(inputs)
-            linear = inputs @ weights
+            label, inputs = batch["label"].to_numpy(), np.column_stack(batch.columns[2:])
+            level = pc.index_in(batch["level"], levels).fill_null(len(levels)).to_numpy()
+            linear = inputs @ weights[:dense] + np.r_[weights[dense:], 0.0][level]
             if logistic:
                 fitted = np.exp(-np.logaddexp(0, -linear))
                 losses, curvature = np.logaddexp(0, linear) - label * linear, fitted * (1 - fitted)
             else:
                 fitted, losses, curvature = linear, (linear - label) ** 2 / 2, 1.0
-            sums = np.r_[losses.sum(), inputs.T @ (fitted - label), (inputs.T * curvature @ inputs).ravel()]
-            yield pa.record_batch([np.arange(len(sums)), sums], names=["place", "value"])
+            slopes = np.vstack([fitted - label, inputs.T * curvature])
+            by_level = [np.bincount(level, slope, len(levels) + 1)[:-1] for slope in slopes]
+            sums += np.r_[losses.sum(), np.hstack([slopes @ inputs, by_level]).ravel()]
+        yield pa.record_batch([np.arange(len(sums)), sums], names=["place", "value"])
 
     totals = examples.mapInArrow(partial_sums, "place long, value double").groupBy("place").sum("value")
-    sums, size = np.array([value for _, value in sorted(totals.collect())]), len(weights)
-    return sums[0], sums[1 : size + 1], sums[size + 1 :].reshape(size, size)
+    sums = np.array([value for _, value in sorted(totals.collect())])
+    slopes = sums[1:].reshape(1 + dense, len(weights))
+    return sums[0], slopes[0], slopes[1:].T
+
+
+def _newton_step(gradient: np.ndarray, hessian: np.ndarray, ridge: np.ndarray) -> np.ndarray:
+    """No row has two levels, so their part of the Hessian is diagonal and is eliminated without being formed."""
+    dense = hessian.shape[1]
+    coupling, diagonal = hessian[dense:], hessian[dense:, 0] + ridge[dense:]
+    reduced = hessian[:dense] + np.diag(ridge[:dense]) - coupling.T / diagonal @ coupling
+    step = np.linalg.solve(reduced, gradient[:dense] - coupling.T / diagonal @ gradient[dense:])
+    return np.r_[step, (gradient[dense:] - coupling @ step) / diagonal]
 
 
-def _newton(examples: DataFrame, logistic: bool, penalty: float) -> list[float]:
+def _newton(examples: DataFrame, levels: list[str], logistic: bool, penalty: float) -> list[float]:
     """Newton's method, which reaches the optimum in about ten passes where L-BFGS takes hundreds to get near."""
-    ridge = np.r_[0.0, np.full(len(examples.columns) - 2, penalty)]
+    ridge = np.r_[0.0, np.full(len(examples.columns) - 3 + len(levels), penalty)]
     weights, step, lowest = np.zeros_like(ridge), np.zeros_like(ridge), np.inf
     for _ in range(_MAX_PASSES):
         trial = weights - step
-        loss, gradient, hessian = _loss_and_slopes(examples, trial, logistic)
+        loss, gradient, hessian = _loss_and_slopes(examples, pa.array(levels, pa.string()), trial, logistic)
         loss += ridge @ trial**2 / 2
         if loss > lowest * (1 + 1e-12):
             step /= 2
             continue
         weights, lowest = trial, loss
-        step = np.linalg.solve(hessian + np.diag(ridge), gradient + ridge * trial)
+        step = _newton_step(gradient + ridge * trial, hessian, ridge)
         if not logistic or np.abs(step).max() < 1e-6:
             return (weights - step).tolist()
     raise RuntimeError(f"the model did not converge in {_MAX_PASSES} passes")
 
 
+def _levels(frame: DataFrame, name: str) -> list[Term]:
+    found = value_counts(frame, name).take(MAX_LEVELS + 1)
+    if len(found) > MAX_LEVELS:
+        raise ValueError(f"{name} has over {MAX_LEVELS} levels, too many for an effect each")
+    return [Term(name, row[name]) for row in found]
+
+
 def fit_linear_model(
     frame: DataFrame,
     label: str,
@@ -130,29 +166,28 @@ def fit_linear_model(
     if not rows.metrics["varies"]:
         return LinearModel([], [], (2 * mean - 1) * _MAX_LOG_ODDS if logistic else mean, logistic, rows.rows, mean)
 
-    terms = [Term(name) for name in numeric]
-    for name in categorical:
-        terms += [Term(name, row[name]) for row in value_counts(rows.frame, name).take(LEVELS_PER_CATEGORY)]
+    *smaller, largest = sorted((_levels(rows.frame, name) for name in categorical), key=len) or [[]]
+    terms = [*map(Term, numeric), *(term for category in smaller for term in category)]
     inputs = (term.value().alias(f"input_{place}") for place, term in enumerate(terms))
-    examples = _for_training(rows).select("label", F.lit(1.0).alias("constant"), *inputs)
-    intercept, *coefficients = _newton(examples, logistic, penalty)
-    return LinearModel(terms, coefficients, intercept, logistic, rows.rows, mean)
+    level = (F.col(largest[0].column) if largest else F.lit("")).alias("level")
+    examples = _for_training(rows).select("label", level, F.lit(1.0).alias("constant"), *inputs)
+    intercept, *coefficients = _newton(examples, [term.level for term in largest], logistic, penalty)
+    return LinearModel(terms + largest, coefficients, intercept, logistic, rows.rows, mean)
 
 
 def classifier_quality(frame: DataFrame, outcome: str, probability: str) -> dict[str, float | None]:
-    """The area under the ROC curve, and the mean squared error beside that of the best constant.
-
-    Probabilities are counted in fine steps, so what is collected doesn't grow with the data.
-    """
-    steps = frame.groupBy(F.expr(f"floor({probability} * {PROBABILITY_STEPS}) AS step")).agg(
-        F.expr(f"count_if({outcome}) AS positives"),
-        F.expr(f"count_if(NOT {outcome}) AS negatives"),
-        F.expr(f"sum(pow(double({outcome}) - {probability}, 2)) AS squares"),
+    """The exact area under the ROC curve, and the mean squared error beside that of the best constant."""
+    steps = frame.groupBy(F.col(probability).alias("step")).agg(
+        F.expr(f"count_if({outcome}) AS positives"), F.expr(f"count_if(NOT {outcome}) AS negatives")
+    )
+    ordered = OrderedRows(steps, [], ["step"])
+    totals = ordered.running(ordered.frame, "negatives_so_far", SUM, F.col("negatives")).selectExpr(
+        "sum(positives)",
+        "sum(negatives)",
+        "sum(positives * (negatives_so_far - negatives / 2))",
+        "sum(positives * pow(1 - step, 2) + negatives * pow(step, 2))",
     )
-    positives = negatives = ordered_pairs = squares = 0
-    for step in sorted(steps.collect()):
-        ordered_pairs += step.positives * (negatives + step.negatives / 2)
-        positives, negatives, squares = positives + step.positives, negatives + step.negatives, squares + step.squares
+    positives, negatives, ordered_pairs, squares = (total or 0 for total in totals.first())
     n = positives + negatives
     return {
         "area_under_roc": ordered_pairs / (positives * negatives) if positives and negatives else None,
