@@ -6,16 +6,17 @@ from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gradewell.functions.text import column
 from gradewell.operators.columns import append_batches, rename_columns
 from gradewell.plans.details import DETAIL_FILE_PREFIX
 from gradewell.sources import bundle, files
-from gradewell.sources.csv_files import check_csv, find_csv_family, read_csv, split_checked
-from gradewell.sources.tables import declared_schema
-from gradewell.workspace import concurrently, materialize, output_folder
+from gradewell.sources.csv_files import check_csv, find_csv_family, read_csv
+from gradewell.sources.responses import DETAIL_TABLES, DETAIL_TAGS
+from gradewell.sources.tables import conform, declared_schema, require_columns
+from gradewell.workspace import concurrently, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -36,23 +37,23 @@ STANDARD_HEADERS = {
 
 
 def sales_csv_load(
-    spark: SparkSession, csv_path: str, output_dir: str | None = None, multiline: bool = True
+    spark: SparkSession, csv_path: str, output_dir: str | None = None, multiline: bool | None = None
 ) -> DataFrame:
     """Load a sales CSV export into the typed table ``sales_transactions``.
 
     Rows that don't fit the declared schema go to ``sales_rejected`` with their text and the reason.
+    Each row is written once; the export is read again only if it has such rows.
     """
-    folder = output_folder(spark, output_dir)
+    folder, counts = output_folder(spark, output_dir), Observation()
     checked = check_csv(spark, csv_path, declared_schema("sales_transactions"), multiline=multiline)
-    checked = materialize(checked, rejected=F.count("reject_reason"))
-    accepted, rejected = split_checked(checked.frame)
-    saved, _ = concurrently(
-        spark,
-        lambda: files.save_table(accepted, f"{folder}/sales_transactions.parquet"),
-        lambda: files.save_table(rejected, f"{folder}/sales_rejected"),
-    )
-    refused = checked.metrics["rejected"]
-    log.info("read %d sales rows: %d accepted, %d rejected", checked.rows, checked.rows - refused, refused)
+    counted = checked.observe(counts, F.expr("count(1) AS rows"), F.expr("count(reject_reason) AS refused"))
+    accepted = counted.where("reject_reason IS NULL").drop("reject_reason", "raw_text")
+    saved = files.save_table(accepted, f"{folder}/sales_transactions.parquet")
+    rows, refused = counts.get["rows"], counts.get["refused"]
+    # Unlike a filter, this is not pushed below the casts, where it would repeat them.
+    quarantine = "inline(if(reject_reason IS NULL, NULL, array(struct(reject_reason, raw_text))))"
+    files.save_table((checked if refused else checked.limit(0)).selectExpr(quarantine), f"{folder}/sales_rejected")
+    log.info("read %d sales rows: %d accepted, %d rejected", rows, rows - refused, refused)
     return saved
 
 
@@ -95,10 +96,28 @@ def detail_files_bundle(
     return _cell_counts(spark, bundle.load_bundle(spark, folder) if saved else {})
 
 
+def read_standardized_details(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """One kind of detail from the bundle that ``detail_files_bundle`` saves, as its warehouse table.
+
+    A collection has no table for a kind without records and no column for a tag that never came, so
+    the first gives no rows and the second nulls.
+    """
+    schema = declared_schema(DETAIL_TABLES[kind])
+    if kind not in bundle.table_names(spark, folder):
+        log.warning("the bundle %s has no table %s", folder, kind)
+        return spark.createDataFrame([], schema)
+    tags = {"ykiho": "ykiho", "display_name": "yadmNm"} | DETAIL_TAGS[kind]
+    names = {STANDARD_HEADERS.get(tag, tag): name for name, tag in tags.items()}
+    table = rename_columns(bundle.load_table(spark, folder, kind), names)
+    require_columns(table, ["ykiho"], kind)
+    absent = {name: F.lit(None).cast("string") for name in schema.names if name not in table.columns}
+    return conform(table.withColumns(absent), schema, kind)
+
+
 def record_batches_append(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the Parquet batches in a folder by column name, and save them as ``appended_records``.
 
     The services add tags over time, so batches differ in the number and order of their columns.
     """
-    batches = bundle.load_bundle(spark, input_dir)
-    return files.save_table(append_batches(batches.values()), f"{output_folder(spark, output_dir)}/appended_records")
+    records = append_batches(bundle.load_by_schema(spark, input_dir))
+    return files.save_table(records, f"{output_folder(spark, output_dir)}/appended_records")

@@ -63,4 +63,13 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def load_bundle(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return {name: spark.read.parquet(f"{folder}/{name}") for name in table_names(spark, folder)}
+    names = table_names(spark, folder)
+    return dict(zip(names, concurrently(spark, *(partial(spark.read.parquet, f"{folder}/{name}") for name in names))))
+
+
+def load_by_schema(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """The rows of all tables in a folder, as one scan for each set of columns that occurs."""
+    alike = {}
+    for name, table in load_bundle(spark, folder).items():
+        alike.setdefault(frozenset(table.dtypes), (table.schema, []))[1].append(f"{folder}/{name}")
+    return [spark.read.schema(schema).parquet(*paths) for schema, paths in alike.values()]

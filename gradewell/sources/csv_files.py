@@ -2,9 +2,8 @@
 
 import logging
 from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, StringType, StructField, StructType, TimestampNTZType
 
@@ -16,49 +15,77 @@ log = logging.getLogger(__name__)
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _MALFORMED = "_malformed_line"
+_CELL = r'(?:(?:"[^"]*+")++|[^",][^,]*+)?+'
+_WHOLE_RECORD, _ONLY_BLANKS = rf"\A{_CELL}(?:,{_CELL})*+\z", r"\A[\x00-\x20]+\z"
 
 
-class CheckedRows(NamedTuple):
-    accepted: DataFrame
-    rejected: DataFrame
-
-
-def write_csv(frame: DataFrame, path: str, *, byte_order_mark: bool = True) -> int:
+def write_csv(frame: DataFrame, path: str, *, byte_order_mark: bool = True, unless_empty: bool = False) -> int:
     """Replace ``path`` with a folder of CSV parts and return the number of rows.
 
     Every part has the header and, by default, the byte-order mark that spreadsheets need to
-    recognise Korean text.
+    recognise Korean text. With ``unless_empty``, a table without rows leaves ``path`` as it is.
     """
     first, *others = frame.columns
     marked = frame.toDF(BYTE_ORDER_MARK + first, *others) if byte_order_mark else frame
-    with files.replacing(frame.sparkSession, path) as staging:
-        rows = files.write_counted(
-            marked, staging, "csv", header=True, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", **DIALECT
-        )
-    log.info("saved %d rows to %s", rows, path)
+    staging, times = files.staging_path(path), "yyyy-MM-dd HH:mm:ss.SSSSSS"
+    rows = files.write_counted(marked, staging, "csv", header=True, timestampNTZFormat=times, **DIALECT)
+    if rows or not unless_empty:
+        files.publish(frame.sparkSession, staging, path)
+        log.info("saved %d rows to %s", rows, path)
     return rows
 
 
-def _reader(spark: SparkSession, path: str, multiline: bool) -> DataFrameReader:
-    if not files.exists(spark, path):
-        raise FileNotFoundError(f"no CSV input at {path}")
-    return spark.read.options(header=True, enforceSchema=False, multiLine=multiline, **DIALECT)
+class _CsvInput:
+    """A CSV file or a folder of them.
+
+    Spark can split a file between tasks only if each line is a record. One pass over the lines, itself
+    split, finds the files where that isn't so, and only those are read by one task each.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, multiline: bool | None):
+        if not files.exists(spark, path):
+            raise FileNotFoundError(f"no CSV input at {path}")
+        self._spark, self._path, self._unsplit = spark, path, []
+        if multiline is None:
+            line = F.col("value")
+            # Read by lines, a record of nothing but blanks would be skipped.
+            odd = line.contains('"') & ~line.rlike(_WHOLE_RECORD) | line.rlike(_ONLY_BLANKS)
+            found = spark.read.text(path).where(odd).select("_metadata.file_path").distinct()
+            self._unsplit = [row.file_path for row in found.collect()]
+        self._multiline = bool(multiline or self._unsplit)
+
+    def _scan(self, multiline: bool, schema: StructType | None, **options) -> DataFrame:
+        return self._spark.read.options(header=True, enforceSchema=False, **DIALECT).csv(
+            self._path, schema, multiLine=multiline, **options
+        )
+
+    def headed(self, infer_types: bool = False) -> DataFrame:
+        """A frame with the files' columns."""
+        return self._scan(self._multiline, None, inferSchema=infer_types)
+
+    def read(self, schema: StructType, **options) -> DataFrame:
+        if not self._unsplit:
+            return self._scan(self._multiline, schema, **options)
+        is_unsplit = F.col("_metadata.file_path").isin(self._unsplit)
+        by_lines = self._scan(False, schema, **options).where(~is_unsplit)
+        return self._scan(True, schema, **options).where(is_unsplit).union(by_lines)
 
 
 def _plain_header(frame: DataFrame) -> list[str]:
     return [name.removeprefix(BYTE_ORDER_MARK) for name in frame.columns]
 
 
-def read_csv(spark: SparkSession, path: str, *, infer_types: bool = False, multiline: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, *, infer_types: bool = False, multiline: bool | None = None) -> DataFrame:
     """Read a CSV, by default all as text, so that codes keep their leading zeros; empty cells are null.
 
-    A row with too few or too many cells fails the read. Turn ``multiline`` off where no cell holds
-    a line break: only then can one large file be split between tasks.
+    A row with too few or too many cells fails the read. ``multiline`` says whether cells may hold line
+    breaks; by default that is found out for each file, so that large plain files are read by many tasks.
     """
-    cells = _reader(spark, path, multiline).csv(path, mode="FAILFAST", inferSchema=infer_types)
-    if not cells.columns:
+    source = _CsvInput(spark, path, multiline)
+    headed = source.headed(infer_types)
+    if not headed.columns:
         raise ValueError(f"{path} has no header")
-    return cells.toDF(*_plain_header(cells))
+    return source.read(headed.schema, mode="FAILFAST").toDF(*_plain_header(headed))
 
 
 def _typed(text: Column, field: StructField) -> Column:
@@ -72,19 +99,24 @@ def _typed(text: Column, field: StructField) -> Column:
 
 
 def check_csv(
-    spark: SparkSession, path: str, schema: StructType, *, null_tokens: Sequence[str] = ("N/A",), multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    *,
+    null_tokens: Sequence[str] = ("N/A",),
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Every row of a CSV in the declared types, with ``reject_reason`` and ``raw_text`` where it doesn't fit.
 
     The header must name the schema's columns in order. Empty cells are null, and so are
     ``null_tokens`` outside text columns.
     """
-    headed = _reader(spark, path, multiline).csv(path)
+    source = _CsvInput(spark, path, multiline)
+    headed = source.headed()
     if _plain_header(headed) != schema.names:
         raise ValueError(f"the header of {path} is {_plain_header(headed)}, not {schema.names}")
     as_text = StructType([StructField(name, StringType()) for name in [*headed.columns, _MALFORMED]])
-    cells = _reader(spark, path, multiline).csv(path, as_text, columnNameOfCorruptRecord=_MALFORMED)
-    cells = cells.toDF(*schema.names, _MALFORMED)
+    cells = source.read(as_text, columnNameOfCorruptRecord=_MALFORMED).toDF(*schema.names, _MALFORMED)
 
     both = cells.select(
         F.struct(*map(column, schema.names)).alias("_cells"),
@@ -101,14 +133,6 @@ def check_csv(
     return judged.withColumn("raw_text", raw_text).drop("_cells", _MALFORMED)
 
 
-def split_checked(checked: DataFrame) -> CheckedRows:
-    """Separate the result of ``check_csv`` into the typed rows and the quarantine."""
-    fits = F.col("reject_reason").isNull()
-    return CheckedRows(
-        checked.where(fits).drop("reject_reason", "raw_text"), checked.where(~fits).select("reject_reason", "raw_text")
-    )
-
-
 def find_csv_family(spark: SparkSession, folder: str, prefix: str) -> dict[str, str]:
     """The paths of ``<prefix>*.csv`` in a folder, keyed by the part of the name in between."""
     names = (name for name in files.list_names(spark, folder) if name.startswith(prefix) and name.endswith(".csv"))

@@ -3,11 +3,15 @@
 from datetime import datetime
 from decimal import Decimal
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from gradewell.operators.columns import append_batches
 from gradewell.plans import devices, file_ingest, linking
+from gradewell.sources import bundle
 from gradewell.sources.tables import SCHEMAS
-from tests.support.checks import assert_rows
+from tests.support.checks import assert_rows, final_plan
 from tests.support.odd_tables import write_tables
 
 SALES_HEADER = ",".join(SCHEMAS["sales_transactions"])
@@ -70,6 +74,17 @@ def test_record_batches_are_appended_by_column_name(spark, tmp_path):
     )
 
 
+def test_batches_of_three_schemas_are_read_by_three_scans(spark, tmp_path):
+    for number in range(60):
+        (tmp_path / f"week {number}").mkdir()
+        pq.write_table(
+            pa.table({"n": [number], ("rmk", "RMK", "x")[number % 3]: ["v"]}), tmp_path / f"week {number}/0.parquet"
+        )
+    records = append_batches(bundle.load_by_schema(spark, str(tmp_path)))
+    assert final_plan(records).count("FileScan") == 3
+    assert_rows(records.where("rmk = 'v'").select("n"), zip(range(0, 60, 3)))
+
+
 def test_barcodes_from_a_csv_keep_their_zeros(spark, tmp_path):
     (tmp_path / "codes.csv").write_text("barcode\n0088\n88\n0088\n")
     folder = one_response(tmp_path, "udi", "0088", "<mnfcoNm>다솔</mnfcoNm><mdlNm/>")
