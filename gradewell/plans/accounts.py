@@ -1,6 +1,7 @@
 """Client accounts: their current state, their history, and the staff's grades against the data."""
 
 import logging
+import uuid
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,29 +43,35 @@ def _master_rows(rows: DataFrame) -> DataFrame:
     return folded.select("client_id", "newest.*", "created_at", "versions")
 
 
-def _with_span(spans: list[list[int]], first: int, last: int) -> list[list[int]]:
-    touching = [span for span in spans if span[0] <= last + 1 and first <= span[1] + 1]
-    ends = [first, last, *(end for span in touching for end in span)]
-    return sorted([[min(ends), max(ends)], *(span for span in spans if span not in touching)])
+def _applied_ids(master: SavedTable) -> DataFrame:
+    """Every ``record_id`` that the master reflects.
+
+    Each write to the master names the ids that it added. They enter the ledger only afterwards, so the
+    ledger never holds an id whose write did not finish.
+    """
+    ledger, latest = SavedTable(master.spark, f"{master.path}/ledger"), master.progress["added_ids"]
+    if ledger.progress.get("added_ids") != latest:
+        ledger.append(master.spark.read.schema("record_id long").parquet(f"{master.path}/{latest}"), added_ids=latest)
+    return ledger.read()
 
 
 def apply_account_batch(batch: DataFrame, master: SavedTable) -> None:
-    """Upsert a stretch of the account log into the master, touching only the accounts in it.
+    """Upsert records of the account log into the master, touching only the accounts among them.
 
-    The master notes which stretches of ``record_id`` it holds, so batches may repeat, overlap or
-    come out of order.
+    The master knows which records it holds, so batches may repeat, overlap, leave gaps or come out of order.
     """
-    first, last = batch.agg(F.min("record_id"), F.max("record_id")).first()
-    applied = master.progress.get("record_ids", [])
-    covered = applied if first is None else _with_span(applied, first, last)
-    if master.exists and covered == applied:
-        log.info("the batch of records %s to %s holds nothing new", first, last)
+    if master.exists:
+        first, last = batch.agg(F.min("record_id"), F.max("record_id")).first()
+        applied = _applied_ids(master).where(F.col("record_id").between(first, last))
+        batch = batch.join(applied, "record_id", "left_anti")
+    new = materialize(batch)
+    if master.exists and not new.rows:
+        log.info("a batch of account records held nothing new")
         return
-    for low, high in applied:
-        if low <= last and first <= high:
-            batch = batch.where(~F.col("record_id").between(low, high))
-    arrivals = materialize(_master_rows(batch.selectExpr("*", "updated_at AS created_at", "1L AS versions")))
-    master.upsert(_master_rows(master.with_saved_rows(arrivals)), record_ids=covered)
+    added_ids = f"added_ids/{uuid.uuid4().hex}"
+    new.frame.select("record_id").write.parquet(f"{master.path}/{added_ids}")
+    arrivals = new.narrowed(_master_rows(new.frame.selectExpr("*", "updated_at AS created_at", "1L AS versions")))
+    master.upsert(_master_rows(master.with_saved_rows(arrivals)), added_ids=added_ids)
 
 
 def client_master_upsert(

@@ -2,8 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import date
-from itertools import pairwise
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -85,27 +84,34 @@ def segment_migration(
     return counts.withColumn("from_share", F.col("client_count") / origin_size)
 
 
-def apply_sales_batch(batch: DataFrame, name: str, output_dir: str, as_of: str = ANALYSIS_DATE) -> DataFrame:
+def _regrade(totals: SavedTable, grades: SavedTable, as_of: str) -> None:
+    """Bring the grades in line with the totals. ``previous_segment`` is the one before the current period."""
+    wanted = totals.progress | {"as_of": as_of}
+    if not totals.exists or grades.progress == wanted:
+        return
+    current = grade(materialize(rfm_metrics(totals.read(), as_of))).clients.select(*GRADE_COLUMNS)
+    before = grades.read() if grades.exists else current.limit(0)
+    previous = "previous_segment" if grades.progress.get("period") == wanted["period"] else "segment"
+    current = current.join(before.selectExpr("ykiho", f"{previous} AS previous_segment"), "ykiho", "left")
+    grades.replace(current, **wanted)
+
+
+def apply_sales_batch(batch: DataFrame, name: str, output_dir: str, as_of: str = ANALYSIS_DATE, **notes) -> DataFrame:
     """Add a named batch of sales to ``client_totals``, then regrade all clients into ``client_grades``.
 
-    Each table notes the batches that it reflects, so a batch delivered twice, or a run that stopped
-    between the two writes, counts nothing twice. Returns the current grades.
+    Each table notes the batches that it reflects, along with ``notes``, so a batch delivered twice, or
+    a run that stopped between the two writes, counts nothing twice. Returns the current grades.
     """
-    spark = batch.sparkSession
-    totals = SavedTable(spark, f"{output_dir}/client_totals", ["ykiho"])
-    grades = SavedTable(spark, f"{output_dir}/client_grades")
+    totals = SavedTable(batch.sparkSession, f"{output_dir}/client_totals", ["ykiho"])
+    grades = SavedTable(batch.sparkSession, f"{output_dir}/client_grades")
+    _regrade(totals, grades, as_of)
     applied = totals.progress.get("batches", [])
     if name in applied:
         log.info("the sales batch %s was applied before", name)
     else:
         changed = totals.with_saved_rows(materialize(client_totals(batch))).groupBy("ykiho").agg(*combined_totals())
-        totals.upsert(changed, batches=[*applied, name])
-
-    if grades.progress != totals.progress:
-        current = grade(materialize(rfm_metrics(totals.read(), as_of))).clients.select(*GRADE_COLUMNS)
-        before = grades.read() if grades.exists else current.limit(0)
-        current = current.join(before.selectExpr("ykiho", "segment AS previous_segment"), "ykiho", "left")
-        grades.replace(current, **totals.progress)
+        totals.upsert(changed, batches=[*applied, name], **{"period": name} | notes)
+        _regrade(totals, grades, as_of)
     return grades.read()
 
 
@@ -116,21 +122,33 @@ def rfm_incremental_refresh(
     cuts: Sequence[str] = BOOKING_CUTS,
     as_of: str = ANALYSIS_DATE,
 ) -> DataFrame:
-    """Keep client grades current through the booking periods between ``cuts``, never rereading one.
+    """Keep client grades current through the booking periods between ``cuts``, never applying a sale twice.
 
-    Each period counts once, as it was when first applied; hand later exports to ``rfm_add_batch``.
+    A later run goes on behind the last booking that was applied. Of the earlier sales it reads only the
+    booking times, and it refuses to go on if rows were added or removed among them.
     """
     sales, folder = read_table(spark, data_dir, "sales_transactions"), output_folder(spark, output_dir)
-    periods = {
-        f"booked {start or ''}..{end or ''}": (start, end) for start, end in pairwise([None, *sorted(cuts), None])
-    }
-    applied = SavedTable(spark, f"{folder}/client_totals").progress.get("batches", [])
-    if others := [name for name in applied if name.startswith("booked ") and name not in periods]:
-        raise ValueError(f"{folder} holds other periods, whose sales would count twice: {others}")
-    for name, (start, end) in periods.items():
-        batch = sales.where(F.col("booked_at") >= moment(start)) if start else sales
-        batch = batch.where(F.col("booked_at") < moment(end)) if end else batch
-        grades = apply_sales_batch(batch, name, folder, as_of)
+    totals, cuts = SavedTable(spark, f"{folder}/client_totals"), sorted(map(datetime.fromisoformat, cuts))
+    saved = {"cuts": list(map(str, cuts)), "booked_before": str(datetime.min), "booked_rows": 0} | totals.progress
+    if saved["cuts"] != list(map(str, cuts)):
+        raise ValueError(f"{folder} holds other periods, cut at {saved['cuts']}")
+
+    booked, done = F.col("booked_at"), datetime.fromisoformat(saved["booked_before"])
+    earlier = (F.count_if(booked < moment(str(end))) for end in (done, *cuts))
+    latest, rows_done, *rows_before = sales.agg(F.max(booked), *earlier, F.count(booked)).first()
+    if rows_done != saved["booked_rows"]:
+        raise ValueError(
+            f"{folder} reflects {saved['booked_rows']} sales booked before {done}, but now there are {rows_done}; "
+            "start again in a new folder"
+        )
+
+    horizon = latest + timedelta(microseconds=1) if latest else done
+    for period, (end, rows) in enumerate(zip([*cuts, datetime.max], rows_before), start=1):
+        if end > done:
+            start, done = done, min(end, horizon)
+            batch = sales.where((booked >= moment(str(start))) & (booked < moment(str(done))))
+            notes = dict(period=period, cuts=saved["cuts"], booked_before=str(done), booked_rows=rows)
+            grades = apply_sales_batch(batch, f"period {period} before {done}", folder, as_of, **notes)
     return grades
 
 

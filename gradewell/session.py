@@ -4,7 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -21,7 +22,7 @@ SETTINGS = {
     # Reports have a few hundred groups of sketches; by default Spark starts sorting its input beyond 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # The streams keep every key, so their state must not have to fit in memory.
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
+    STATE_STORE_SETTING: ROCKSDB_STATE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

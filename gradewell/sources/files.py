@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,25 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+class Version(NamedTuple):
+    """What tells one state of a file or folder from another."""
+
+    size: int
+    stamp: str
+
+
+def version(spark: SparkSession, path: str) -> Version:
+    """The bytes at ``path``, and a stamp that changes when a file is added, removed or rewritten."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(f"nothing at {path}")
+    if not (status := system.getFileStatus(location)).isDirectory():
+        return Version(status.getLen(), f"{status.getLen()}-{status.getModificationTime()}")
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    size, stamp = listing.selectExpr("sum(length)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+    return Version(size or 0, f"{size}-{stamp}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)

@@ -57,9 +57,7 @@ class SavedTable:
         settled = self._scan(self._manifest["folders"] + self._manifest["appends"], self._schema())
         if not self._manifest["upserts"]:
             return settled
-        upserts = self._scan(self._manifest["upserts"], self._schema().add("_version", "integer"))
-        newest = first_per_key(upserts, self.keys, [F.desc("_version")]).drop("_version")
-        changed = upserts.select(F.struct(*self.keys).alias("_key"))
+        changed, newest = self._upserts().select(F.struct(*self.keys).alias("_key")), self._newest().drop("_version")
         return settled.join(changed, F.struct(*self.keys) == F.col("_key"), "left_anti").unionByName(newest)
 
     def with_saved_rows(self, arrivals: Stored) -> DataFrame:
@@ -90,10 +88,23 @@ class SavedTable:
         if not self.exists:
             return self.replace(rows, **progress)
         if len(self._manifest["upserts"]) >= WRITES_BEFORE_MERGE:
-            self.replace(self.read())
+            self._merge_upserts()
         folder, count = self._write(self._checked(rows).withColumn("_version", F.lit(self._manifest["version"] + 1)))
         self._commit(count, progress, upserts=[*self._manifest["upserts"], folder])
 
+    def _upserts(self) -> DataFrame:
+        return self._scan(self._manifest["upserts"], self._schema().add("_version", "integer"))
+
+    def _newest(self) -> DataFrame:
+        return first_per_key(self._upserts(), self.keys, [F.desc("_version")])
+
+    def _merge_upserts(self) -> None:
+        """Rewrite the whole table only once the upserts are a good part of it."""
+        if 4 * self._upserts().count() >= self._scan(self._manifest["folders"], self._schema()).count():
+            return self.replace(self.read())
+        folder, count = self._write(self._newest())
+        self._commit(count, {}, upserts=[folder])
+
     def _schema(self) -> StructType:
         return StructType.fromJson(self._manifest["schema"])
 

@@ -1,11 +1,12 @@
 """Jobs that are stopped, repeated or given more input later."""
 
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from gradewell.plans import accounts, rfm_history
+from gradewell.plans import accounts, end_to_end, rfm_history
 from gradewell.plans.accounts_sql import CLIENT_MASTER
 from gradewell.plans.rfm_history_sql import RFM_INCREMENTAL_REFRESH, RFM_MONTHLY_SNAPSHOTS
 from gradewell.sources.saved_table import SavedTable
@@ -13,7 +14,7 @@ from gradewell.sources.tables import read_table
 from gradewell.streaming import responses, sales
 from gradewell.streaming.sales_sql import DAILY_SALES, RFM_METRICS
 from tests.support.checks import assert_rows
-from tests.support.odd_tables import write_table
+from tests.support.odd_tables import write_table, write_tables
 
 
 @pytest.fixture
@@ -85,11 +86,48 @@ def test_a_stopped_refresh_counts_no_batch_twice(spark, tables, tmp_path, stop_o
         rfm_history.rfm_incremental_refresh(spark, tables.folder, str(tmp_path), cuts=["2024-01-01"])
 
 
-def test_account_batches_may_repeat_overlap_and_come_out_of_order(spark, tables, tmp_path):
+@pytest.mark.parametrize(
+    "job, expected, refusal",
+    [
+        (rfm_history.rfm_incremental_refresh, RFM_INCREMENTAL_REFRESH, "start again in a new folder"),
+        (sales.stream_rfm_metrics, RFM_METRICS, "changed or removed"),
+    ],
+    ids=["refresh", "stream"],
+)
+def test_a_rerun_takes_added_sales_and_refuses_removed_ones(spark, sample, tmp_path, job, expected, refusal):
+    def run(rows):
+        write_table(tmp_path / "sales_transactions.parquet", "sales_transactions", rows)
+        return job(spark, str(tmp_path), str(tmp_path / "out"))
+
+    lines = sample["sales_transactions"]
+    run([line for line in lines if line.booked_at < datetime(2025, 5, 15)])
+    sample.assert_matches(run(lines), expected)
+    with pytest.raises(ValueError, match=refusal):
+        run(lines[1:])
+
+
+def test_the_whole_job_rebuilds_the_stages_whose_inputs_changed(spark, tmp_path, caplog):
+    def scores():
+        return end_to_end.client_grading_end_to_end(spark, str(tmp_path), str(tmp_path / "out")).select("rfm_score")
+
+    day, page = datetime(2025, 6, 1), "<r><item><ykiho>H1</ykiho><yadmNm>푸른내과의원</yadmNm></item></r>"
+    write_tables(
+        tmp_path,
+        api_responses=[(1, "registry", "01", 1, 1, day, 200, page, None)],
+        client_accounts=[(1, 1, "푸른내과", None, None, None, day)],
+    )
+    assert_rows(scores(), [(None,)])
+    sale = (1, 1, "H1", day, "P1", "swab", 1, Decimal(5), Decimal(4), day)
+    write_table(tmp_path / "sales_transactions.parquet", "sales_transactions", [sale])
+    assert_rows(scores(), [(7,)])
+    assert sum(message.endswith("finished earlier") for message in caplog.messages) == 4
+
+
+def test_account_batches_may_repeat_overlap_leave_gaps_and_come_out_of_order(spark, tables, tmp_path):
     records, master = (
         read_table(spark, tables.folder, "client_accounts"), SavedTable(spark, str(tmp_path), ["client_id"])
     )
-    for stretch in ("> 400", "< 200", "< 200", "BETWEEN 100 AND 500"):
+    for stretch in ("% 2 = 0", "> 400", "< 200", "< 200", "BETWEEN 100 AND 500"):
         accounts.apply_account_batch(records.where(f"record_id {stretch}"), master)
     tables.assert_matches(master.read(), CLIENT_MASTER)
 

@@ -127,3 +127,24 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="every executor can reach"):
         workspace.shared_folder(spark)
+
+
+def test_only_files_with_line_breaks_in_cells_are_read_by_one_task(spark, tmp_path):
+    plain = [(str(number), 'a, "b"') for number in range(3000)]
+    (tmp_path / "plain rows.csv").write_text("n,text\n" + "".join(f'{number},"a, ""b"""\n' for number, _ in plain))
+    (tmp_path / "broken rows.csv").write_text("n,text\n" + '5" pipe,"one\ntwo"\n' * 1000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    rows = read_csv(session, str(tmp_path)).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert_rows([row[:2] for row in rows], plain + [('5" pipe', "one\ntwo")] * 1000)
+    assert len({row.task for row in rows if row.n.isdigit()}) > 5
+
+
+def test_small_upserts_are_merged_without_rewriting_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(saved_table, "WRITES_BEFORE_MERGE", 2)
+    table = SavedTable(spark, str(tmp_path), ["id"])
+    table.replace(spark.range(100).selectExpr("id", "0 AS version"))
+    monkeypatch.setattr(table, "replace", lambda rows: pytest.fail("the table was rewritten"))
+    for version in range(1, 5):
+        table.upsert(spark.range(version, version + 2).selectExpr("id", f"{version} AS version"))
+    assert_rows(table.read().where("id < 7"), enumerate([0, 1, 2, 3, 4, 4, 0]))
