@@ -8,18 +8,20 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradewell.functions.xml_items import xml_item_count
 from gradewell.operators.columns import append_batches
 from gradewell.plans.collection_audit import MAX_ATTEMPTS, detail_request_plan
 from gradewell.sources import files
 from gradewell.sources.responses import (
+    ANY_STATUS,
     DEVICES,
     FAILURES,
     HARVESTED,
     REGISTRY,
     REQUEST,
-    classify_responses,
     first_missing_page,
     latest_responses,
+    outcome_of,
     read_responses,
 )
 from gradewell.sources.saved_table import SavedTable
@@ -46,7 +48,11 @@ def planned_requests(registry: DataFrame, equipment: DataFrame, listings: Sequen
 
 
 def _states(responses: DataFrame) -> DataFrame:
-    return classify_responses(latest_responses(responses)).select(*REQUEST, "attempt", "response_id", "outcome")
+    """The latest outcome of each request; it is a failure exactly where ``is_usable`` says no."""
+    may_hold_records = (F.col("status") == 200) | F.col("status").isNotNull() & F.col("operation").isin(*ANY_STATUS)
+    counted = latest_responses(responses).withColumn("items", xml_item_count(F.when(may_hold_records, F.col("body"))))
+    outcome = F.when(F.col("items") > 0, "ok").otherwise(outcome_of(F.col("items")))
+    return counted.select(*REQUEST, "attempt", "response_id", outcome.alias("outcome"))
 
 
 def open_requests(planned: DataFrame, states: DataFrame, max_attempts: int) -> DataFrame:

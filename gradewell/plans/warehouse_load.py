@@ -1,38 +1,96 @@
 """From stored responses to the registry and detail tables that the marts read."""
 
+import logging
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from gradewell.operators.joins import attach
 from gradewell.operators.profiling import table_catalog
 from gradewell.operators.running import SUM, OrderedRows
-from gradewell.plans.details import detail_records
-from gradewell.plans.registry import LISTING_ORDER, collect_registry, one_row_per_hospital
-from gradewell.sources.files import save_table
-from gradewell.sources.responses import DETAIL_TABLES, detail_columns, read_responses
-from gradewell.sources.tables import SCHEMAS, table_path
+from gradewell.plans.entities import registered_hospitals
+from gradewell.plans.registry import LISTING_ORDER, collect_registry
+from gradewell.sources import files
+from gradewell.sources.csv_files import write_csv
+from gradewell.sources.responses import (
+    DETAIL_TABLES,
+    detail_columns,
+    item_rows,
+    latest_first_pages,
+    read_responses,
+    with_items,
+)
+from gradewell.sources.tables import SCHEMAS, declared_schema, read_table, table_path
 from gradewell.workspace import checkpoint, concurrently, output_folder
 
+log = logging.getLogger(__name__)
 
-def warehouse_tables(responses: DataFrame) -> dict[str, DataFrame]:
-    """The collected registry, numbered in listing order, and its hospitals' typed detail rows."""
-    listed = OrderedRows(collect_registry(responses).hospitals, [], LISTING_ORDER)
-    tables = {"hospital_registry": listed.running(listed.frame, "row_no", SUM, F.lit(1))}
-    records = checkpoint(detail_records(responses, listed.frame))
+WAREHOUSE_TABLES = ("hospital_registry", *DETAIL_TABLES.values())
+
+
+def _with_retained(fresh: DataFrame, saved: DataFrame, answered: DataFrame) -> DataFrame:
+    """The fresh rows, and as ``retained`` the saved rows of hospitals that are not ``answered``."""
+    kept = attach(saved.where("ykiho IS NOT NULL"), answered.select("ykiho").distinct(), ["ykiho"], "left_anti")
+    both = fresh.unionByName(kept.withColumn("retained", F.lit(True)), allowMissingColumns=True)
+    return both.fillna(False, ["retained"])
+
+
+def warehouse_tables(listed: DataFrame, responses: DataFrame, saved: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The ``listed`` hospitals, numbered in listing order, and their typed detail rows.
+
+    A failed call proves nothing, so ``saved`` rows without a usable answer stay, marked as ``retained``.
+    """
+    hospitals = _with_retained(listed, saved["hospital_registry"], listed).withColumnRenamed("row_no", "saved_no")
+    ordered = OrderedRows(hospitals, [], ["retained", *LISTING_ORDER, "saved_no"])
+    registry = checkpoint(ordered.running(ordered.frame, "row_no", SUM, F.lit(1)))
+
+    latest = latest_first_pages(responses, *DETAIL_TABLES, keys=registry.selectExpr("ykiho AS request_key"))
+    answers = with_items(latest).selectExpr("operation", "request_key AS ykiho", "items")
+    answers, tables = checkpoint(answers.where("items IS NOT NULL")), {"hospital_registry": registry}
+    names = registered_hospitals(registry.where("ykiho <> ''")).selectExpr("ykiho", "hospital_name AS display_name")
     for kind, table in DETAIL_TABLES.items():
-        tables[table] = records.where(F.col("kind") == kind).select("ykiho", *detail_columns(kind))
+        answered = answers.where(F.col("operation") == kind)
+        fresh = item_rows(answered).select("ykiho", *detail_columns(kind))
+        if "display_name" in SCHEMAS[table]:
+            fresh = fresh.join(names, "ykiho", "left")
+        tables[table] = _with_retained(fresh, saved[table], answered)
+    return {name: rows.select(*SCHEMAS[name], "retained") for name, rows in tables.items()}
+
 
-    names = one_row_per_hospital(listed.frame, LISTING_ORDER).selectExpr("ykiho", "hospital_name AS display_name")
-    tables["hospital_departments"] = tables["hospital_departments"].join(names, "ykiho", "left")
-    return {name: rows.select(*SCHEMAS[name]) for name, rows in tables.items()}
+def _read_saved(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    if files.exists(spark, table_path(data_dir, table)):
+        return read_table(spark, data_dir, table)
+    return spark.createDataFrame([], declared_schema(table))
 
 
 def warehouse_tables_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the five hospital input tables from the stored responses, and list what was saved.
 
-    With ``data_dir`` as ``output_dir``, the marts and all other jobs then work on the new collection.
+    A hospital that the collection missed, or whose detail call failed, keeps its saved rows;
+    ``retained_rows`` counts them. ``hospitals_not_listed`` names the missed ones, and ``listing_stops``
+    the page where each listing ended. No table is replaced until all five are written. With
+    ``data_dir`` as ``output_dir``, the marts and all other jobs then work on the new collection.
     """
-    folder, tables = output_folder(spark, output_dir), warehouse_tables(read_responses(spark, data_dir))
-    saved = concurrently(spark, *(partial(save_table, rows, table_path(folder, name)) for name, rows in tables.items()))
-    return table_catalog(dict(zip(tables, saved)))
+    folder, responses = output_folder(spark, output_dir), read_responses(spark, data_dir)
+    saved = {name: _read_saved(spark, data_dir, name) for name in WAREHOUSE_TABLES}
+    listed, stops = collect_registry(responses)
+    tables = warehouse_tables(listed, responses, saved)
+    staging = {name: files.staging_path(table_path(folder, name)) for name in tables}
+
+    def write(name: str) -> int:
+        counts = Observation()
+        tables[name].observe(counts, F.expr("count_if(retained) AS rows")).drop("retained").write.parquet(staging[name])
+        return counts.get["rows"]
+
+    retained = concurrently(spark, *(partial(write, name) for name in tables))
+    write_csv(tables["hospital_registry"].where("retained").drop("retained"), f"{folder}/hospitals_not_listed.csv")
+    write_csv(stops, f"{folder}/listing_stops.csv")
+    for name in tables:
+        files.publish(spark, staging[name], table_path(folder, name))
+    if any(retained):
+        log.warning("saved rows were kept for lack of a usable answer: %s", dict(zip(tables, retained)))
+    catalog = table_catalog({name: read_table(spark, folder, name) for name in tables})
+    by_table = F.map_from_arrays(F.lit(list(tables)), F.lit(retained))
+    return catalog.withColumn("retained_rows", by_table[F.col("table_name")].cast("long"))

@@ -34,6 +34,8 @@ COUNT_TAGS = ("ddt", "mdeptSdrCnt", "eqpCnt", "prmBedCnt", "oprBedCnt")
 # How many records one request of each kind asks for.
 RECORD_LIMITS = {REGISTRY: 1000, **dict.fromkeys(DETAIL_KINDS, 100), DEVICES: 1}
 FAILURES = ("network_error", "http_error", "parse_error")
+# These services send good records under any HTTP status.
+ANY_STATUS = (DEVICES,)
 HARVESTED = "harvested_responses"
 
 
@@ -48,9 +50,18 @@ def latest_responses(responses: DataFrame) -> DataFrame:
     return first_per_key(responses, REQUEST, [F.desc("attempt"), F.desc("response_id")])
 
 
-def latest_first_pages(responses: DataFrame, *operations: str) -> DataFrame:
-    """The latest response per key of operations that are not paged."""
-    return latest_responses(responses.where(F.col("operation").isin(*operations)).where("page_no = 1"))
+def latest_first_pages(responses: DataFrame, *operations: str, keys: DataFrame | None = None) -> DataFrame:
+    """The latest response per key of operations that are not paged.
+
+    With ``keys``, only those for its values of ``request_key``. They are chosen without their bodies,
+    which then cross one shuffle at most.
+    """
+    pages = responses.where(F.col("operation").isin(*operations)).where("page_no = 1")
+    if keys is None:
+        return latest_responses(pages)
+    wanted = keys.select("request_key").distinct()
+    chosen = latest_responses(pages.drop("body")).join(wanted, "request_key", "left_semi")
+    return pages.join(chosen.select("response_id"), "response_id", "left_semi")
 
 
 def accepted_body() -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from gradewell.functions.xml_items import parse_xml
-from gradewell.sources.responses import DEVICES, RECORD_LIMITS, REGISTRY, REQUEST
+from gradewell.sources.responses import ANY_STATUS, DEVICES, RECORD_LIMITS, REGISTRY, REQUEST
 from gradewell.sources.tables import declared_schema
 
 _REQUESTS_PER_BATCH = 256
@@ -24,6 +24,13 @@ _REQUESTS_PER_BATCH = 256
 Transport = Callable[[Mapping[str, Any]], tuple[int, str | None]]
 
 
+def is_usable(operation: str, status: int | None, body: str | None) -> bool:
+    """Whether an answer settles its request. A retry would take its place, even one that fails."""
+    if status is None or (root := parse_xml(body)) is None:
+        return False
+    return status == 200 or operation in ANY_STATUS and root.find(".//item") is not None
+
+
 @dataclass(frozen=True)
 class HttpTransport:
     """GET requests to the URL that ``endpoints`` names for each operation."""
@@ -76,7 +83,7 @@ class Caller:
                 status=status, body=body, error_text=error_text, fetched_at=datetime.now(UTC).replace(tzinfo=None)
             )
             yield {name: request[name] for name in REQUEST} | answer | {"attempt": attempt}
-            if status == 200 and parse_xml(body) is not None:
+            if is_usable(request["operation"], status, body):
                 return
 
     def fetch(self, requests: DataFrame) -> DataFrame:

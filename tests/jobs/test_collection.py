@@ -127,26 +127,38 @@ def test_hospital_features_from_responses(spark, tables):
 
 
 def test_warehouse_tables_load(spark, tables, tmp_path):
-    listed = plain.collected_registry(tables)
-    names = {ykiho: fields[0] for ykiho, fields in plain.first_hospital_rows(listed).items()}
-
-    def rows(kind, texts, counts):
-        return [
-            (ykiho, *map(record.get, texts), *(plain.as_count(record.get(tag)) for tag in counts))
-            for ykiho in {row.ykiho for row in listed}
-            for record in plain.detail_records(tables, kind, ykiho)
+    listed, latest = [row[3:] for row in plain.collected_registry(tables)], plain.latest_responses(tables)
+    known = {None, *(row[0] for row in listed)}
+    missed = [row[1:] for row in sorted(tables["hospital_registry"]) if row.ykiho not in known]
+    names = {ykiho: name if ykiho else None for ykiho, name, *_ in reversed(listed + missed)}
+    expected = {"hospital_registry": [(row_no, *row) for row_no, row in enumerate(listed + missed, start=1)]}
+    retained = {"hospital_registry": len(missed)}
+    for table, kind, texts, counts in (
+        ("hospital_departments", "dgsbjt_info", ["name", "dgsbjtCd", "dgsbjtCdNm"], ["ddt", "mdeptSdrCnt"]),
+        ("hospital_equipment", "equip_info", ["eqpCd", "eqpNm"], ["eqpCnt"]),
+        ("hospital_nursing", "nursing_info", ["gradeCd", "gradeNm", "grade"], []),
+        ("hospital_facilities", "facility_info", [], ["prmBedCnt", "oprBedCnt"]),
+    ):
+        answered = {
+            code for code in names if (kind, code, 1) in latest and plain.outcome(latest[kind, code, 1]) in USABLE
+        }
+        kept = [row for row in tables[table] if row.ykiho is not None and row.ykiho not in answered]
+        retained[table], expected[table] = len(kept), kept + [
+            (
+                code,
+                *map((record | {"name": names[code]}).get, texts),
+                *(plain.as_count(record.get(tag)) for tag in counts),
+            )
+            for code in answered
+            for record in plain.detail_records(tables, kind, code)
         ]
 
-    departments = rows("dgsbjt_info", ["dgsbjtCd", "dgsbjtCdNm"], ["ddt", "mdeptSdrCnt"])
-    expected = {
-        "hospital_registry": [(row_no, *row[3:]) for row_no, row in enumerate(listed, start=1)],
-        "hospital_departments": [(ykiho, names.get(ykiho), *fields) for ykiho, *fields in departments],
-        "hospital_equipment": rows("equip_info", ["eqpCd", "eqpNm"], ["eqpCnt"]),
-        "hospital_nursing": rows("nursing_info", ["gradeCd", "gradeNm", "grade"], []),
-        "hospital_facilities": rows("facility_info", [], ["prmBedCnt", "oprBedCnt"]),
-    }
     catalog = warehouse_load.warehouse_tables_load(spark, tables.folder, str(tmp_path))
-    assert_rows(catalog.select("table_name", "row_count"), [(name, len(table)) for name, table in expected.items()])
+    assert_rows(
+        catalog.select("table_name", "row_count", "retained_rows"),
+        [(name, len(table), retained[name]) for name, table in expected.items()],
+    )
+    assert_rows([row[1:] for row in read_saved_csv(tmp_path / "hospitals_not_listed.csv")[1]], as_cells(missed))
     for name, table in expected.items():
         assert_rows(read_table(spark, str(tmp_path), name), table)
 

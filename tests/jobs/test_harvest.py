@@ -7,6 +7,7 @@ from urllib.error import HTTPError, URLError
 import pytest
 
 from gradewell.plans import harvest
+from gradewell.plans.devices import device_lookups
 from gradewell.sources import services
 from gradewell.sources.responses import read_responses
 from gradewell.sources.saved_table import SavedTable
@@ -85,3 +86,22 @@ def test_a_harvest_pages_retries_and_goes_on_after_a_stop(spark, tmp_path):
     ids = [row.response_id for row in SavedTable(spark, str(tmp_path / "harvested_responses")).read().collect()]
     assert len(set(ids)) == len(ids) == 10 and min(ids) > 2
     assert read_responses(spark, write_tables(tmp_path, api_responses=earlier)).count() == 12
+
+
+def test_a_device_record_under_an_error_status_is_not_asked_for_again(spark, tmp_path):
+    record = "<r><item><mnfcoNm>다솔</mnfcoNm></item></r>"
+
+    def service(request):
+        if request["attempt"] > 1:
+            raise TimeoutError
+        return 500, record if request["request_key"] == "new" else "<r>busy</r>"
+
+    earlier = [(1, "udi", "stored", 1, 1, datetime(2025, 6, 1), 500, record, None)]
+    planned = spark.sql(
+        "SELECT 'udi' AS operation, explode(array('stored', 'new', 'busy')) AS request_key, 1 AS page_no"
+    )
+    stored = read_responses(spark, write_tables(tmp_path, api_responses=earlier))
+    states = harvest.harvest(planned, stored, Caller(service, pause_seconds=0).fetch, str(tmp_path))
+    assert_rows(states.select("request_key", "attempts"), [("stored", 1), ("new", 1), ("busy", 3)])
+    lookups = device_lookups(read_responses(spark, str(tmp_path))).select("barcode", "lookup_result")
+    assert_rows(lookups, [("stored", "found"), ("new", "found"), ("busy", "network_error")])
