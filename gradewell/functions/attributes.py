@@ -5,6 +5,11 @@ fractions and emoji. The cells therefore go through the standard library's parse
 """
 
 import json
+import math
+import re
+import uuid
+from dataclasses import dataclass
+from decimal import Decimal, InvalidOperation
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -15,9 +20,34 @@ def _refuse(constant: str):
     raise ValueError(f"{constant} is not JSON")
 
 
+@dataclass(frozen=True)
+class _AsWritten:
+    """A number that Python would round, overflow or refuse."""
+
+    text: str
+
+
+def _fraction(text: str) -> float | _AsWritten:
+    try:
+        is_exact = math.isfinite(number := float(text)) and Decimal(repr(number)) == Decimal(text)
+    except InvalidOperation:
+        is_exact = False
+    return number if is_exact else _AsWritten(text)
+
+
+def _integer(text: str) -> int | _AsWritten:
+    return int(text) if len(text) < 20 else _AsWritten(text)
+
+
 def _parse_attributes(cells: pa.Array) -> pa.Array:
-    decode = json.JSONDecoder(parse_constant=_refuse).decode
-    compact = json.JSONEncoder(ensure_ascii=False, separators=(",", ":")).encode
+    decode = json.JSONDecoder(parse_constant=_refuse, parse_float=_fraction, parse_int=_integer).decode
+    # The encoder cannot write a number as given, so it writes a marked string, whose quotes are then removed.
+    mark = uuid.uuid4().hex
+    encoder = json.JSONEncoder(ensure_ascii=False, separators=(",", ":"), default=lambda number: mark + number.text)
+
+    def compact(value) -> str:
+        text = encoder.encode(value)
+        return re.sub(f'"{mark}(.*?)"', r"\1", text) if mark in text else text
 
     def as_text(value) -> bytes | None:
         # An escape may name half a surrogate pair, which UTF-8 cannot hold.
@@ -44,7 +74,8 @@ def attribute_map(text: Column | str) -> Column:
 
     Anything but a strict JSON list gives an empty map, and so does a list with a number, boolean or
     null element. Elements without a text ``name`` and a ``value`` key are skipped. The last of equal
-    names wins, even with a null value. Values that are not text become compact JSON.
+    names wins, even with a null value. Values that are not text become compact JSON, in which a
+    number that a double cannot hold stays as it was written.
     """
     # Without the flag the optimizer copies the call into each filter on its result.
     return F.arrow_udf(_parse_attributes, "map<string,string>").asNondeterministic()(text)

@@ -12,7 +12,7 @@ from gradewell.plans.devices import device_lookups
 from gradewell.plans.rfm import ANALYSIS_DATE
 from gradewell.sources.csv_files import read_csv, write_csv
 from gradewell.sources.responses import read_responses
-from gradewell.sources.tables import open_table, read_table
+from gradewell.sources.tables import SCHEMAS, TEXT, open_table, read_table
 from gradewell.workspace import checkpoint, output_folder, spread
 
 ATTRIBUTES = "attributes"
@@ -32,6 +32,12 @@ def _read_lots(spark: SparkSession, data_dir: str, condition: str = "true") -> D
     return parse_attributes(spread(read_table(spark, data_dir, "inventory_export").where(condition)))
 
 
+def _with_declared_types(export: DataFrame) -> DataFrame:
+    """Type the declared numbers that an export has; text that is no such number becomes null."""
+    numbers = {name: kind for name, kind in SCHEMAS["inventory_export"].items() if kind != TEXT}
+    return export.withColumns({name: F.col(name).try_cast(numbers[name]) for name in export.columns if name in numbers})
+
+
 def inventory_clean(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, export_csv: str | None = None
 ) -> DataFrame:
@@ -45,11 +51,11 @@ def inventory_clean(
     path = f"{output_folder(spark, output_dir)}/inventory_cleaned.csv"
     if ATTRIBUTES not in export.columns:
         write_csv(export, path)
-        return export
+        return _with_declared_types(export)
     lots = checkpoint(parse_attributes(spread(export)))
     write_csv(widen_map(lots, ATTRIBUTES), path)
     names = "array_join(sort_array(map_keys(attributes)), ', ') AS attribute_names"
-    return lots.selectExpr("* EXCEPT (attributes)", *_USUAL_ATTRIBUTES, names)
+    return _with_declared_types(lots).selectExpr("* EXCEPT (attributes)", *_USUAL_ATTRIBUTES, names)
 
 
 def inventory_attribute_profile(spark: SparkSession, data_dir: str) -> DataFrame:

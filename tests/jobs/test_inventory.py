@@ -44,6 +44,17 @@ def test_a_csv_export_gets_clean_and_distinct_headers(spark, tmp_path):
     )
 
 
+def test_a_csv_export_is_typed_and_its_numbers_keep_their_digits(spark, tmp_path):
+    values = {
+        "Manufacturer": "1e400", "Expiry": "12345678901234567.89", "Storage": f'[2.5, {{"a": 1e-400}}, {"9" * 5000}]'
+    }
+    cell = "[" + ", ".join(f'{{"name": "{name}", "value": {value}}}' for name, value in values.items()) + "]"
+    with open(tmp_path / "export.csv", "w", newline="") as export:
+        csv.writer(export).writerows([["row_no", "product_name", "quantity", "attributes"], [1, "007", -3, cell]])
+    cleaned = inventory.inventory_clean(spark, "unused", export_csv=str(tmp_path / "export.csv"))
+    assert cleaned.first()[:6] == (1, "007", -3, "1e400", "12345678901234567.89", f'[2.5,{{"a":1e-400}},{"9" * 5000}]')
+
+
 def test_rows_pass_through_without_an_attributes_column(spark, tmp_path):
     (tmp_path / "export.csv").write_text("*name,Unit price* \nswab,010\n")
     inventory.inventory_clean(spark, "unused", str(tmp_path), export_csv=str(tmp_path / "export.csv"))
