@@ -1,14 +1,13 @@
 """Hospital features in DuckDB SQL."""
 
 from gradewell.plans.entities_sql import REGISTERED_HOSPITALS
-from gradewell.plans.features import DIALYSIS_MACHINE, SPECIALTIES
 
-DIALYSIS_FLAG = f"if(count(*) FILTER (equip_name LIKE '%{DIALYSIS_MACHINE}%') > 0, 'Y', 'N') AS has_dialysis_machine"
+DIALYSIS_FLAG = "if(count(*) FILTER (equip_name LIKE '%인공신장기%') > 0, 'Y', 'N') AS has_dialysis_machine"
 
 SPECIALIST_COUNTS = ", ".join(
     f"if(count(specialists) > 0, coalesce(sum(specialists) FILTER (dept_name = '{department}'), 0), NULL)"
     f"::BIGINT AS {name}"
-    for name, department in SPECIALTIES.items()
+    for name, department in (("cnt_family_med", "가정의학과"), ("cnt_internal_med", "내과"), ("cnt_urology", "비뇨의학과"))
 )
 
 HOSPITAL_FEATURE_MASTER = f"""

@@ -53,15 +53,29 @@ def churn_risk_clients(spark: SparkSession, data_dir: str, as_of: str = ANALYSIS
 
 
 def client_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the clients won in each month: how many still buy in every later month, and for how much."""
+    """Follow the clients won in each month: how many still buy in every later month, and for how much.
+
+    Every cohort has a row for each month up to the last one with any sale, with zeros where nobody bought.
+    """
     months = client_totals(
         read_sales(spark, data_dir).where("sales_date IS NOT NULL"), month_of("sales_date").alias("month")
     )
-    # Both windows hold one row per calendar month at most.
+    # The window and the map hold one entry per calendar month at most.
     months = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("ykiho")))
-    cohorts = months.groupBy("cohort_month", F.expr("int(months_between(month, cohort_month)) AS months_since"))
-    cohorts = cohorts.agg(F.expr("count(1) AS buyers"), money_sum("monetary", 38).alias("revenue"))
-    return cohorts.withColumn("retention", F.col("buyers") / F.max("buyers").over(Window.partitionBy("cohort_month")))
+    cells = months.groupBy("cohort_month", "month").agg(
+        F.expr("count(1) AS buyers"), money_sum("monetary", 38).alias("revenue")
+    )
+    by_month = F.expr("map_from_entries(collect_list(struct(month, struct(buyers, revenue)))) AS by_month")
+    cohorts = materialize(cells.groupBy("cohort_month").agg(by_month, F.max("month").alias("last")), last=F.max("last"))
+    age = F.months_between(F.lit(cohorts.metrics["last"]).cast("date"), "cohort_month").cast("int")
+    cell = "by_month[add_months(cohort_month, months_since)]"
+    return cohorts.frame.withColumn("months_since", F.explode(F.sequence(F.lit(0), age))).selectExpr(
+        "cohort_month",
+        "months_since",
+        f"coalesce({cell}.buyers, 0) AS buyers",
+        f"coalesce({cell}.revenue, cast(0 AS decimal(38,2))) AS revenue",
+        f"coalesce({cell}.buyers, 0) / by_month[cohort_month].buyers AS retention",
+    )
 
 
 def _peer_medians(hospitals: Stored, peers: Sequence[str]) -> DataFrame:

@@ -1,13 +1,13 @@
 """Sales targets in DuckDB SQL."""
 
 from gradewell.plans.entities_sql import REGISTERED_HOSPITALS
-from gradewell.plans.features import MEASURES
 from gradewell.plans.features_sql import HOSPITAL_FEATURE_MASTER
 from gradewell.plans.rfm_sql import CLIENT_METRICS, RFM_SEGMENTS
 
 _MEDIAN_SPEND = "median(monetary::DECIMAL(30, 3))"
 _MARKET = f"SELECT h.*, monetary FROM ({HOSPITAL_FEATURE_MASTER}) h LEFT JOIN ({CLIENT_METRICS}) USING (ykiho)"
-_DISTANCE = " + ".join(f"abs(coalesce(prospect.{name}, 0) - coalesce(buyer.{name}, 0))" for name in MEASURES)
+_MEASURES = "total_doctors total_equip_count cnt_family_med cnt_internal_med cnt_urology vip_beds operating_rooms"
+_DISTANCE = " + ".join(f"abs(coalesce(prospect.{name}, 0) - coalesce(buyer.{name}, 0))" for name in _MEASURES.split())
 
 CHURN_RISK_CLIENTS = f"""
 WITH gaps AS (
@@ -30,11 +30,19 @@ WITH clients AS (
     SELECT *, count(*) OVER (PARTITION BY cohort_month) AS cohort_size
     FROM (SELECT ykiho, date_trunc('month', min(sales_date))::DATE AS cohort_month FROM sales_transactions GROUP BY ALL)
     WHERE ykiho IS NOT NULL
+), bought AS (
+    SELECT cohort_month, date_diff('month', cohort_month, sales_date) AS months_since,
+           count(DISTINCT ykiho) AS buyers, sum(amount) AS revenue
+    FROM sales_transactions JOIN clients USING (ykiho) WHERE sales_date IS NOT NULL
+    GROUP BY 1, 2
+), calendar AS (
+    SELECT cohort_month, cohort_size, unnest(generate_series(0, date_diff('month', cohort_month, last))) AS months_since
+    FROM (SELECT DISTINCT cohort_month, cohort_size FROM clients),
+         (SELECT max(sales_date) AS last FROM sales_transactions WHERE ykiho IS NOT NULL)
 )
-SELECT cohort_month, date_diff('month', cohort_month, sales_date)::INT AS months_since, count(DISTINCT ykiho) AS buyers,
-       coalesce(sum(amount), 0)::DECIMAL(38, 2) AS revenue, buyers / max(cohort_size) AS retention
-FROM sales_transactions JOIN clients USING (ykiho) WHERE sales_date IS NOT NULL
-GROUP BY 1, 2
+SELECT cohort_month, months_since::INT AS months_since, coalesce(buyers, 0) AS buyers,
+       coalesce(revenue, 0)::DECIMAL(38, 2) AS revenue, coalesce(buyers, 0) / cohort_size AS retention
+FROM calendar LEFT JOIN bought USING (cohort_month, months_since)
 """
 
 GROWTH_POTENTIAL_CLIENTS = f"""
