@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradewell.operators.columns import NUMERIC, require_kind, usable_values
+from gradewell.operators.picks import count_copies
 from gradewell.workspace import materialize, task_count
 
 POINTS_PER_BLOCK, MIN_BLOCKS, BLOCKS_PER_TASK = 2048, 8, 256
@@ -13,10 +14,10 @@ _RESAMPLES_PER_DRAW = 250
 _MOMENTS = ("w", "wx", "wy", "wxx", "wxy")
 
 
-def _points(frame: DataFrame, x: str, y: str, *others: str) -> DataFrame:
+def _points(frame: DataFrame, x: str, y: str) -> DataFrame:
     require_kind(frame, NUMERIC, x, y)
     coordinates = (usable_values(frame, name).cast("double").alias(axis) for axis, name in (("x", x), ("y", y)))
-    return frame.select(*coordinates, *others).dropna(subset=["x", "y"])
+    return frame.select(*coordinates).dropna()
 
 
 def linear_fit(frame: DataFrame, x: str, y: str) -> DataFrame:
@@ -44,12 +45,12 @@ def _resampler(resamples: int, seed: int):
     def resample(block: pa.Table) -> pa.Table:
         """The weighted moments of one block of points in every resample."""
         block = block.sort_by([("x", "ascending"), ("y", "ascending")])
-        x, y = block["x"].to_numpy(), block["y"].to_numpy()
+        x, y, copies = (block[name].to_numpy() for name in ("x", "y", "copies"))
         terms = np.column_stack([np.ones_like(x), x, y, x * x, x * y])
         random = np.random.default_rng([seed, block["block"][0].as_py()])
         sums, lows, highs = [], [], []
         for start in range(0, resamples, _RESAMPLES_PER_DRAW):
-            weights = random.poisson(1.0, (min(_RESAMPLES_PER_DRAW, resamples - start), len(x)))
+            weights = random.poisson(copies, (min(_RESAMPLES_PER_DRAW, resamples - start), len(x)))
             sums.append(np.einsum("rp,pm->rm", weights.astype(float), terms))
             lows.append(np.where(weights > 0, x, np.inf).min(axis=1))
             highs.append(np.where(weights > 0, x, -np.inf).max(axis=1))
@@ -68,21 +69,22 @@ def _lines(moments: DataFrame, *by: str) -> DataFrame:
 
 
 def bootstrap_band(
-    frame: DataFrame, key: str, x: str, y: str, *, resamples: int = 2000, steps: int = 100, seed: int = 0
+    frame: DataFrame, x: str, y: str, *, resamples: int = 2000, steps: int = 100, seed: int = 0
 ) -> DataFrame:
     """The line and its 95% bootstrap band at ``steps`` evenly spaced values of x; no rows without a line.
 
     Each resample takes each point a Poisson-distributed number of times, so blocks of points are
-    resampled independently and only their moments are shuffled. A point's block follows from its
-    unique ``key``, which makes the result the same for any partitioning.
+    resampled independently and only their moments are shuffled. Equal points are drawn together, and
+    a point's block follows from its place, which makes the result the same for any partitioning.
     """
     extremes = {f"{bound}_{axis}": F.expr(f"{bound}({axis})") for axis in "xy" for bound in ("min", "max")}
-    points = materialize(_points(frame, x, y, key), **extremes)
+    points = materialize(count_copies(_points(frame, x, y)), **extremes)
     min_x, max_x, min_y, max_y = (points.metrics[name] or 0.0 for name in extremes)
     span_x, span_y = max_x - min_x or 1.0, max_y - min_y or 1.0
     blocks = max(points.rows // POINTS_PER_BLOCK, MIN_BLOCKS)
     scaled = points.frame.select(
-        F.pmod(F.xxhash64(key), F.lit(blocks)).alias("block"),
+        F.pmod(F.xxhash64("x", "y"), F.lit(blocks)).alias("block"),
+        "copies",
         ((F.col("x") - min_x) / span_x).alias("x"),
         ((F.col("y") - min_y) / span_y).alias("y"),
     )
@@ -90,7 +92,7 @@ def bootstrap_band(
     schema = "resample long, " + ", ".join(f"{name} double" for name in ("low", "high", *_MOMENTS))
     tasks = max(task_count(points.frame), blocks // BLOCKS_PER_TASK)
     drawn = scaled.repartition(tasks, "block").groupBy("block").applyInArrow(_resampler(resamples, seed), schema)
-    original = scaled.selectExpr("-1L", "x", "x", "1D", "x", "y", "x * x", "x * y")
+    original = scaled.selectExpr("-1L", "x", "x", *(f"copies * {term}" for term in ("1D", "x", "y", "x * x", "x * y")))
     lines = _lines(drawn.union(original), "resample")
 
     grid = lines.selectExpr("*", f"explode(sequence(1, {steps})) AS grid_no")

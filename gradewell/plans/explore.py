@@ -73,6 +73,6 @@ def correlation(spark: SparkSession, data_dir: str, table: str, x: str, y: str)
     return inference.pearson_tests(_any_table(spark, data_dir, table), [(x, y)])
 
 
-def line_fit(spark: SparkSession, data_dir: str, table: str, x: str, y: str) -> DataFrame:
-    """Fit the least-squares line through any two numeric columns."""
-    return regression.linear_fit(_any_table(spark, data_dir, table), x, y)
+def line_fit(spark: SparkSession, data_dir: str, table: str, x: str, y: str, band: bool = False) -> DataFrame:
+    """Fit the least-squares line through any two numeric columns; ``band`` gives its 95% confidence band instead."""
+    return (regression.bootstrap_band if band else regression.linear_fit)(_any_table(spark, data_dir, table), x, y)

@@ -146,6 +146,4 @@ def frequency_monetary_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_bootstrap_band(spark: SparkSession, data_dir: str, resamples: int = 2000, seed: int = 0) -> DataFrame:
     """Give the 95% confidence band around the line from frequency to money spent."""
-    return bootstrap_band(
-        read_metrics(spark, data_dir), "ykiho", "frequency", "monetary", resamples=resamples, seed=seed
-    )
+    return bootstrap_band(read_metrics(spark, data_dir), "frequency", "monetary", resamples=resamples, seed=seed)
