@@ -33,7 +33,7 @@ def _with_best_rival(links: DataFrame, checked_names: DataFrame, hospitals: Data
     names = materialize(names.selectExpr(scopes, "name_key", "rival_ykiho"))
 
     queries = links.selectExpr("scope", "name_key", "if(scope = 'new', score, 0) AS floor")
-    best = NameIndex(names.frame, ["scope"], precedence="rival_ykiho").best(queries)
+    best = checkpoint(NameIndex(names.frame, ["scope"], precedence="rival_ykiho").best(queries))
     rivals = with_matched_columns(best, names, ["scope"]).withColumnRenamed("score", "rival_score")
     return attach(links, rivals.drop("tied_weight"), ["scope", "name_key"]).fillna(0.0, ["rival_score"])
 
