@@ -6,13 +6,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradewell.workspace import Stored, checkpoint, materialize
+from gradewell.workspace import Stored, checkpoint, materialize, task_count
 
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_SALT = 1_000_000
 # This bounds the broadcast list of hot keys. Any other key joins unsalted, with a tiny share of the rows.
 MAX_SALTED_KEYS = 100_000
 COPIES_PER_CHUNK = 10_000
+# A tile pairs this many rows of one side with as many of the other, and a task makes about this many pairs.
+ROWS_PER_TILE, PAIRS_PER_TASK = 64, 1_000_000
 
 
 def attach(
@@ -33,22 +35,29 @@ def attach(
     return joined.drop("_key") if null_safe else joined
 
 
+def key_counts(counted: DataFrame, **metrics: Column) -> Stored:
+    """Store a summary that has a ``count`` of rows per key, noting the largest."""
+    return materialize(counted, largest=F.expr("coalesce(max(count), 0)"), **metrics)
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
     keys: list[str],
     how: str = "inner",
     *,
-    counts: DataFrame | None = None,
+    counts: Stored | None = None,
     row_weight: int = 1,
 ) -> DataFrame:
     """A shuffle join in which the rows of each hot key are spread over several tasks.
 
-    ``counts`` has the ``count`` of facts per key, where the caller knows it already. A fact that
+    ``counts`` are the facts' ``key_counts``, where the caller has them already. A fact that
     costs as much as many ordinary rows says so by its ``row_weight``.
     """
     share = max(1, ROWS_PER_SALT // row_weight)
-    sizes = (facts.groupBy(*keys).count() if counts is None else counts).where(F.col("count") > share)
+    if counts and counts.metrics["largest"] <= share:
+        return facts.join(lookup.hint("merge"), keys, how)
+    sizes = (counts.frame if counts else facts.groupBy(*keys).count()).where(F.col("count") > share)
     salts = sizes.select(F.struct(*keys).alias("_hot"), F.ceil(F.col("count") / share).alias("_salts"))
     hot = materialize(salts.orderBy(F.desc("_salts"), "_hot").limit(MAX_SALTED_KEYS))
     if not hot.rows:
@@ -78,6 +87,32 @@ def feature_join(spine: DataFrame, features: Iterable[DataFrame], key: str) -> D
     return reduce(lambda joined, feature: joined.join(feature, key, "left"), features, spine)
 
 
+def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A left join on non-null keys with many rows on both sides, whose pairs are made by many tasks.
+
+    Adaptive execution cannot see this kind of skew, because only the output is large.
+    """
+    left, right = (checkpoint(side.withColumn("_row", F.monotonically_increasing_id())) for side in (left, right))
+    sizes = left.groupBy(key).count().join(right.groupBy(key).agg(F.expr("count(1) AS partners")), key, "left")
+    tiles = materialize(
+        sizes.selectExpr(
+            key, f"ceil(count / {ROWS_PER_TILE}) AS _lefts", f"ceil(coalesce(partners, 1) / {ROWS_PER_TILE}) AS _rights"
+        ),
+        total=F.expr("coalesce(sum(_lefts * _rights), 0)"),
+    )
+    tasks = max(task_count(left), tiles.metrics["total"] * ROWS_PER_TILE**2 // PAIRS_PER_TASK)
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        places = f"pmod(xxhash64(_row), {own}s) AS {own}", f"explode(sequence(0L, {other}s - 1)) AS {other}"
+        placed = attach(side, tiles, [key], "inner").selectExpr(f"* EXCEPT (_row, {own}s)", *places)
+        return placed.repartition(tasks, key, "_left", "_right")
+
+    partners = dealt(right, "_right", "_left").withColumn("_is_matched", F.lit(True)).hint("merge")
+    pairs = dealt(left, "_left", "_right").join(partners, [key, "_left", "_right"], "left")
+    # Where the partners fill several tiles, one that chance has left empty does not make a row unmatched.
+    return pairs.where("_is_matched OR _rights = 1").drop("_left", "_right", "_lefts", "_rights", "_is_matched")
+
+
 def fallback_join(
     facts: DataFrame, by_key: DataFrame, by_fallback: DataFrame, key: str, fallback_key: str
 ) -> DataFrame:
@@ -99,6 +134,7 @@ def repeat_rows(frame: DataFrame, copies: Column) -> DataFrame:
     chunks = frame.withColumn("_copies", copies).withColumn(
         "_start", F.expr(f"explode(sequence(0L, _copies - 1, {COPIES_PER_CHUNK}L))")
     )
-    spread = chunks.repartition(*chunks.columns)
+    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = chunks.repartition(tasks, *chunks.columns)
     each = F.expr(f"explode(sequence(1L, least(_copies - _start, {COPIES_PER_CHUNK}L)))")
     return spread.withColumn("_copy", each).drop("_copies", "_start", "_copy")

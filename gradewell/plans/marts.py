@@ -1,23 +1,28 @@
 """The three warehouse marts, and the analysis bundle that publishes them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradewell.functions.aggregates import distinct_concat, exact_mean, ordered_concat
 from gradewell.functions.text import count_label
-from gradewell.operators.joins import attach, attach_group_summary, feature_join, repeat_rows
+from gradewell.operators.joins import attach, attach_group_summary, feature_join, repeat_rows, tiled_join
 from gradewell.operators.picks import count_copies
 from gradewell.operators.profiling import link_audit, table_catalog
 from gradewell.plans.entities import read_current_accounts
 from gradewell.plans.features import SPECIALTIES, dialysis_flag, specialist_counts
-from gradewell.plans.rfm import read_sales
+from gradewell.plans.file_ingest import read_standardized_details
+from gradewell.plans.rfm import SALES_DATA, read_sales
 from gradewell.sources import bundle
+from gradewell.sources.responses import DETAIL_TABLES
 from gradewell.sources.tables import read_table
-from gradewell.workspace import checkpoint, concurrently, output_folder
+from gradewell.workspace import checkpoint, concurrently, materialize, output_folder
 
 BUNDLE = "analysis_bundle"
-SALES_DATA, HOSPITAL_FEATURES = "Sales_Data", "Hospital_Features"
-SALES_MART, EQUIPMENT_STATUS = "Sales_Mart", "Equipment_Status"
+HOSPITAL_FEATURES, SALES_MART, EQUIPMENT_STATUS = "Hospital_Features", "Sales_Mart", "Equipment_Status"
+# A hospital with more rows in the feature mart is built by several tasks.
+ROWS_PER_HOSPITAL = 10_000
 
 # The analyser model that was retired, and the category it was retired from.
 RETIRED_MODEL, RETIRED_CATEGORY = "Legacy_Model_A", "Urinalysis"
@@ -34,22 +39,50 @@ MART_LINKS = (
 )
 
 
+def _multiplied(spine: DataFrame, summaries: Sequence[DataFrame], beds: DataFrame, staff: DataFrame) -> DataFrame:
+    """Each spine row with its hospital's summaries, once per row of ``staff`` and per copy of a row of ``beds``."""
+    factors = staff.selectExpr("ykiho", "1D AS names", "0D AS copies").union(beds.selectExpr("ykiho", "0D", "copies"))
+    sizes = factors.groupBy("ykiho").agg(F.expr("pow(sum(names), 2) * greatest(sum(copies), 1) AS rows"))
+    large = materialize(sizes.where(f"rows > {ROWS_PER_HOSPITAL} AND ykiho IS NOT NULL").select("ykiho"))
+
+    def part(rows: DataFrame, how: str) -> DataFrame:
+        return attach(rows, large, ["ykiho"], how) if large.rows else rows
+
+    sides = *summaries, part(beds, "left_anti"), part(staff, "left_anti")
+    each_copy = F.expr("explode(sequence(1L, coalesce(copies, 1)))")
+    ordinary = feature_join(part(spine, "left_anti"), sides, "ykiho").withColumn("copies", each_copy)
+    if not large.rows:
+        return ordinary
+    rows = part(spine, "left_semi")
+    for summary in summaries:
+        rows = attach(rows, part(summary, "left_semi"), ["ykiho"])
+    rows = repeat_rows(tiled_join(rows, part(beds, "left_semi"), "ykiho"), F.expr("coalesce(copies, 1)"))
+    return ordinary.unionByName(tiled_join(rows, part(staff, "left_semi"), "ykiho"))
+
+
 def hospital_features(
     departments: DataFrame, equipment: DataFrame, nursing: DataFrame, facilities: DataFrame, clients: DataFrame
 ) -> DataFrame:
     """The warehouse's table of staff, equipment, nursing grades and beds.
 
     Its grain is wide on purpose: a hospital appears once per pair of its display names, facility row
-    and client account. Each distinct row is built once and repeated at the very end. Use
+    and client account. The few hospitals that this gives very many rows are multiplied in tiles. Use
     ``feature_master`` where one row per hospital is needed.
     """
     doctors = ordered_concat(count_label("dept_name", "doctors"), "dept_code", "copies").alias("doctors_by_subject")
-    names = count_copies(departments).withColumn("specialists", F.expr("specialists * copies"))
-    names = checkpoint(names.groupBy("ykiho", "display_name").agg(doctors, *specialist_counts()))
+    staff = count_copies(departments).withColumn("specialists", F.expr("specialists * copies"))
+    accounts = clients.where("ykiho IS NOT NULL").groupBy("ykiho").agg(F.expr("count(1) AS accounts"))
+    rooms = count_copies(facilities.where("ykiho IS NOT NULL")).join(accounts, "ykiho", "full")
+    rooms = rooms.withColumn("copies", F.expr("coalesce(accounts, 1) * coalesce(copies, 1)")).drop("accounts")
+    names, beds = concurrently(
+        departments.sparkSession,
+        lambda: checkpoint(staff.groupBy("ykiho", "display_name").agg(doctors, *specialist_counts())),
+        lambda: checkpoint(rooms),
+    )
 
     machines = count_copies(equipment).groupBy("ykiho")
     wards = count_copies(nursing).groupBy("ykiho")
-    sides = (
+    summaries = (
         names.groupBy("ykiho").agg(*(F.sum(name).alias(name) for name in SPECIALTIES)),
         machines.agg(
             ordered_concat(count_label("equip_name", "units"), "equip_code", "copies").alias("equipment_list"),
@@ -59,15 +92,11 @@ def hospital_features(
         wards.agg(
             ordered_concat(count_label("ward_name", "nursing_grade"), "ward_code", "copies").alias("nursing_grade_info")
         ),
-        clients.groupBy("ykiho").agg(F.expr("count(1) AS accounts")),
-        count_copies(facilities),
-        names.select("ykiho", "doctors_by_subject"),
     )
     # Names without a code match nothing, and would all meet in one task of the joins.
     spine = names.selectExpr("ykiho", "display_name AS hospital_name")
-    mart = feature_join(spine.where("ykiho IS NOT NULL"), sides, "ykiho")
-    mart = mart.unionByName(spine.where("ykiho IS NULL"), allowMissingColumns=True)
-    return repeat_rows(mart, F.expr("coalesce(accounts, 1) * coalesce(copies, 1)")).select(
+    mart = _multiplied(spine.where("ykiho IS NOT NULL"), summaries, beds, names.select("ykiho", "doctors_by_subject"))
+    return mart.unionByName(spine.where("ykiho IS NULL"), allowMissingColumns=True).select(
         "ykiho",
         "hospital_name",
         "doctors_by_subject",
@@ -104,9 +133,11 @@ def equipment_status(catalogue: DataFrame, mapping: DataFrame, keep: Column) ->
     return attach_group_summary(kept, "sku", *lists)
 
 
-def _hospital_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    names = ("departments", "equipment", "nursing", "facilities")
-    details = (read_table(spark, data_dir, f"hospital_{name}") for name in names)
+def _hospital_features(spark: SparkSession, data_dir: str, details_bundle: str | None = None) -> DataFrame:
+    details = (
+        read_standardized_details(spark, details_bundle, kind) if details_bundle else read_table(spark, data_dir, table)
+        for kind, table in DETAIL_TABLES.items()
+    )
     return hospital_features(*details, read_current_accounts(spark, data_dir))
 
 
@@ -126,9 +157,14 @@ def _published(mart: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     return bundle.replace_table(mart, f"{output_folder(mart.sparkSession, output_dir)}/{BUNDLE}", name)
 
 
-def hospital_feature_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild ``Hospital_Features`` in the analysis bundle: staff, equipment, nursing grades and beds."""
-    return _published(_hospital_features(spark, data_dir), output_dir, HOSPITAL_FEATURES)
+def hospital_feature_mart(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, details_bundle: str | None = None
+) -> DataFrame:
+    """Rebuild ``Hospital_Features`` in the analysis bundle: staff, equipment, nursing grades and beds.
+
+    The details are the four warehouse tables, or those in the ``details_bundle`` that ``detail_files_bundle`` saved.
+    """
+    return _published(_hospital_features(spark, data_dir, details_bundle), output_dir, HOSPITAL_FEATURES)
 
 
 def product_sales_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -13,13 +13,15 @@ from gradewell.functions.dates import days_since, moment
 from gradewell.operators.joins import attach
 from gradewell.operators.quantiles import exact_quantiles, quantile_bin
 from gradewell.plans.entities import read_hospitals
+from gradewell.sources import files
 from gradewell.sources.csv_files import write_csv
-from gradewell.sources.tables import read_table
+from gradewell.sources.tables import conform, declared_schema, read_table, table_path
 from gradewell.workspace import Stored, checkpoint, materialize, output_folder
 
 log = logging.getLogger(__name__)
 
 ANALYSIS_DATE = "2025-06-30"
+SALES_DATA = "Sales_Data"
 BINS = 5
 METRICS = ("recency", "frequency", "monetary")
 SCORES = ("r_score", "f_score", "m_score")
@@ -37,8 +39,11 @@ class Grading(NamedTuple):
 
 
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four sales columns that grading needs."""
-    return read_table(spark, data_dir, "sales_transactions", "ykiho", "sales_date", "amount", "order_id")
+    """The four sales columns that grading needs, from a data folder or from a published analysis bundle."""
+    columns, published = ("ykiho", "sales_date", "amount", "order_id"), f"{data_dir}/{SALES_DATA}"
+    if files.exists(spark, published) and not files.exists(spark, table_path(data_dir, "sales_transactions")):
+        return conform(spark.read.parquet(published), declared_schema("sales_transactions", *columns), SALES_DATA)
+    return read_table(spark, data_dir, "sales_transactions", *columns)
 
 
 def client_totals(sales: DataFrame, *by: Column | str) -> DataFrame:
@@ -123,8 +128,8 @@ def rfm_segments(
 ) -> DataFrame:
     """Score every client by recency, frequency and money spent, and label it VIP, Loyal, Potential or Risk.
 
-    Saves ``client_rfm_result``. Where many clients share a value, quintile edges repeat and some
-    scores go unused; that is reported, or refused if ``strict``.
+    ``data_dir`` may also be the analysis bundle. Saves ``client_rfm_result``. Where many clients share
+    a value, quintile edges repeat and some scores go unused; that is reported, or refused if ``strict``.
     """
     clients, edges = grade(materialize(read_metrics(spark, data_dir, as_of)))
     for metric, row in edges.items():

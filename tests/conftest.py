@@ -6,6 +6,7 @@ import pytest
 
 from gradewell import workspace
 from gradewell.operators import components, inference, joins, matching, name_index, neighbours, quantiles
+from gradewell.plans import marts
 from gradewell.session import build_session
 from tests.support.checks import Tables
 from tests.support.odd_tables import odd_rows, write_tables
@@ -15,6 +16,8 @@ SMALL_LIMITS = (
     (workspace, "BROADCAST_BYTES", 0),
     (joins, "ROWS_PER_SALT", 10),
     (joins, "COPIES_PER_CHUNK", 2),
+    (joins, "ROWS_PER_TILE", 2),
+    (marts, "ROWS_PER_HOSPITAL", 3),
     (quantiles, "SORTED_ROWS", 3),
     (components, "EDGES_PER_TASK", 8),
     (matching, "PAIRS_PER_TASK", 40),

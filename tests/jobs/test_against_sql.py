@@ -64,3 +64,19 @@ STATED_JOBS = {
 @pytest.mark.parametrize("job", STATED_JOBS, ids=lambda job: job.__name__)
 def test_job_matches_its_sql(spark, tables, job):
     tables.assert_matches(job(spark, tables.folder), STATED_JOBS[job])
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        rfm.rfm_segments,
+        marts.hospital_feature_mart,
+        accounts.revenue_by_grade_at_sale,
+        targeting.growth_potential_clients,
+        products.equipment_category_revenue,
+        sales.stream_sales_mart,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_job_matches_its_sql_on_the_paths_for_large_data(spark, tables, small_limits, job):
+    tables.assert_matches(job(spark, tables.folder), STATED_JOBS[job])
