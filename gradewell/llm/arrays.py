@@ -20,16 +20,21 @@ def slices(*columns: pa.Array, size: int = SLICE_BYTES) -> Iterator[list[pa.Bina
         yield [column[start:stop].cast(pa.binary()) for column in columns]
 
 
-def map_texts(kernel: Callable[..., pa.Array], result_type: str, *texts: Column, size: int = SLICE_BYTES) -> Column:
-    """The result of ``kernel``, which takes slices of the binary columns ``texts``; these hold no nulls.
+def use_small_batches() -> None:
+    """Give a session that has not chosen a size for its Arrow batches a small one.
 
-    A session that has not chosen a size for its Arrow batches gets a small one. A task holds several
-    copies of a batch and its results, outside the heap, and the kernels gain nothing from large ones.
+    A task holds several copies of a batch and its results, outside the heap, and the kernels gain
+    nothing from large ones.
     """
     settings = SparkSession.active().conf
     if settings.get(BATCH_SETTING, None) is None:
         settings.set(BATCH_SETTING, BATCH_BYTES)
 
+
+def map_texts(kernel: Callable[..., pa.Array], result_type: str, *texts: Column, size: int = SLICE_BYTES) -> Column:
+    """The result of ``kernel``, which takes slices of the binary columns ``texts``; these hold no nulls."""
+    use_small_batches()
+
     def in_slices(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(*part) for part in slices(*columns, size=size)])
 

@@ -8,10 +8,13 @@ is switched off. Ids are stored packed, as little-endian unsigned 32-bit integer
 
 import base64
 import codecs
+import os
+import re
 import struct
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import chain
+from itertools import chain, pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +23,10 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradewell.llm.arrays import cut_bytes, each, flat_bytes, map_texts, offsets_of
+from gradewell.llm.arrays import cut_bytes, each, flat_bytes, map_texts, offsets_of, structs
 from gradewell.llm.rows import text_bytes, with_results
-from gradewell.llm.vocabularies import read_vocabulary
 
-RANKS_FILE = "byte_bpe_50k.tiktoken"
+FOLDER_VARIABLE, RANKS_FILE = "TOKENIZER_DIR", "byte_bpe_50k.tiktoken"
 # The pre-tokens of the vocabularies: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ID_TYPE = np.dtype("<u4")
@@ -71,39 +73,50 @@ def serialise_model(tokens: Sequence[bytes]) -> bytes:
     return listed + _field(2, model_type_bpe) + _field(3, identity)
 
 
-def _word_bounds(content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+def _word_bounds(content: np.ndarray, text_bounds: np.ndarray, special_spans: Sequence[tuple[int, int]]) -> np.ndarray:
     """Places where a pre-token ends whatever the context, so that the words between can be split on their own.
 
-    These are before a space that no white space follows, and between an ASCII letter and any other ASCII sign.
+    Besides the edges of texts and special tokens, these are before a space that something other than
+    white space follows, and between an ASCII letter and any other ASCII sign.
     """
-    is_letter = (content | 0x20) - np.uint8(ord("a")) < 26
     is_bound = np.zeros(len(content) + 1, bool)
-    is_bound[1:-1] = is_letter[:-1] & ~is_letter[1:] & (content[1:] < 0x80)
+    is_bound[text_bounds] = is_bound[np.array(special_spans, np.int64)] = True
     spaces = np.flatnonzero(content[:-1] == ord(" "))
-    is_bound[spaces[~_MAY_START_SPACE[content[spaces + 1]]]] = True
-    is_bound[text_bounds] = True
+    is_bound[spaces[~(_MAY_START_SPACE[content[spaces + 1]] | is_bound[spaces + 1])]] = True
+    is_letter = (content | 0x20) - np.uint8(ord("a")) < 26
+    is_bound[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (content[1:] < 0x80)
+    for start, stop in special_spans:
+        is_bound[start + 1 : stop] = False
     return np.flatnonzero(is_bound)
 
 
 class ByteBpe:
-    """A vocabulary of byte strings in order of rank, which must hold every single byte."""
+    """A vocabulary of byte strings in order of rank, which must hold every single byte.
+
+    Each of the ``special`` strings is one token wherever it occurs; their ids follow the vocabulary's ``size``.
+    """
 
-    def __init__(self, tokens: Sequence[bytes]):
+    def __init__(self, tokens: Sequence[bytes], special: Sequence[str] = ()):
         if len(set(tokens)) < len(tokens) or sum(len(token) == 1 for token in tokens) < 256 or len(tokens) > 1 << 24:
             raise ValueError("a vocabulary holds all 256 bytes, no token twice, and at most 2**24 tokens")
-        self.size, self.model = len(tokens), serialise_model(tokens)
+        self.size, self.model, self.special = len(tokens), serialise_model(tokens), list(map(str.encode, special))
 
     @classmethod
-    def load(cls, name: str = RANKS_FILE, folder: str | None = None) -> "ByteBpe":
-        """From lines that each hold a token in Base64 and its rank."""
-        lines = map(str.split, read_vocabulary(name, folder).strip().splitlines())
+    def load(cls, name: str = RANKS_FILE, folder: str | None = None, special: Sequence[str] = ()) -> "ByteBpe":
+        """From lines that each hold a token in Base64 and its rank, by default in the folder ``TOKENIZER_DIR``.
+
+        Only the submitting machine needs the file: the model travels to the executors with the tasks.
+        """
+        if not (folder := folder or os.environ.get(FOLDER_VARIABLE)):
+            raise ValueError(f"name the folder that holds {name}, or set {FOLDER_VARIABLE}")
+        lines = map(bytes.split, Path(folder, name).read_bytes().strip().splitlines())
         by_rank = {int(rank): base64.b64decode(token) for token, rank in lines}
         if sorted(by_rank) != list(range(len(by_rank))):
             raise ValueError(f"the ranks in {name} must count from 0 without gaps")
-        return cls([by_rank[rank] for rank in range(len(by_rank))])
+        return cls([by_rank[rank] for rank in range(len(by_rank))], special)
 
     def __getstate__(self) -> dict:
-        return {"size": self.size, "model": self.model}
+        return {"size": self.size, "model": self.model, "special": self.special}
 
     @cached_property
     def _processor(self) -> sentencepiece.SentencePieceProcessor:
@@ -112,11 +125,15 @@ class ByteBpe:
     @cached_property
     def _tokens(self) -> pa.BinaryArray:
         pieces = self._processor.id_to_piece(list(range(self.size)))
-        return pa.array([piece.translate(_BYTE_OF_CHARACTER).encode("latin-1") for piece in pieces])
+        return pa.array([piece.translate(_BYTE_OF_CHARACTER).encode("latin-1") for piece in pieces] + self.special)
+
+    @cached_property
+    def _token_sizes(self) -> np.ndarray:
+        return np.diff(flat_bytes(self._tokens)[1])
 
     @cached_property
     def _memo(self) -> "_Memo":
-        return _Memo()
+        return _Memo({token: struct.pack("<I", number) for number, token in enumerate(self.special, self.size)})
 
     def _encode_words(self, words: list[bytes]) -> np.ndarray:
         split, pieces, counts = regex.compile(SPLIT_PATTERN).findall, [], [0]
@@ -128,15 +145,26 @@ class ByteBpe:
         bounds = offsets_of(list(map(len, encoded)))[counts] * ID_TYPE.itemsize
         return each(cut_bytes(np.fromiter(chain.from_iterable(encoded), ID_TYPE), bounds))
 
+    def _special_spans(self, content: np.ndarray, text_bounds: np.ndarray) -> list[tuple[int, int]]:
+        if not self.special:
+            return []
+        find = re.compile(b"|".join(map(re.escape, sorted(self.special, key=len, reverse=True)))).finditer
+        return [found.span() for bounds in pairwise(text_bounds.tolist()) for found in find(content.data, *bounds)]
+
     def encode(self, texts: pa.BinaryArray) -> pa.BinaryArray:
         """The packed ids of each text. Each distinct word is split and merged once and then remembered."""
         content, text_bounds = flat_bytes(texts)
-        word_bounds = _word_bounds(content, text_bounds)
+        word_bounds = _word_bounds(content, text_bounds, self._special_spans(content, text_bounds))
         words = cut_bytes(content, word_bounds).dictionary_encode()
         of_word = pa.array(self._memo.look_up(each(words.dictionary), self._encode_words), pa.binary())
         ids, id_bounds = flat_bytes(of_word.take(words.indices))
         return cut_bytes(ids, id_bounds[np.searchsorted(word_bounds, text_bounds)])
 
+    def offsets(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The byte at which each token of one text starts, and that before which it stops."""
+        bounds = offsets_of(self._token_sizes[ids])
+        return bounds[:-1], bounds[1:]
+
     def decode(self, packed: pa.BinaryArray) -> pa.BinaryArray:
         """The bytes that each row's packed ids stand for."""
         ids, id_bounds = flat_bytes(packed)
@@ -145,14 +173,14 @@ class ByteBpe:
 
 
 class _Memo:
-    """The ids of the words that a task has met, within ``MEMO_BYTES``."""
+    """The ids of the ``fixed`` words and, within ``MEMO_BYTES``, of those that a task has met."""
 
-    def __init__(self):
-        self._known, self._bytes = {}, 0
+    def __init__(self, fixed: dict[bytes, bytes]):
+        self._fixed, self._known, self._bytes = fixed, dict(fixed), 0
 
     def look_up(self, words: np.ndarray, encode) -> list[bytes]:
         if self._bytes > MEMO_BYTES:
-            self._known, self._bytes = {}, 0
+            self._known, self._bytes = dict(self._fixed), 0
         if new := [word for word in words if word not in self._known]:
             encoded = encode(new)
             self._known.update(zip(new, encoded))

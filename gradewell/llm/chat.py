@@ -1,4 +1,4 @@
-"""Conversations as training sequences, with a loss mask aligned by character offsets.
+"""Conversations as training sequences, with a loss mask aligned by byte offsets.
 
 A conversation is rendered whole and encoded once, so its ids are those that the model will meet when
 it is served. The spans of the assistant's texts are then found among the tokens by binary search.
@@ -7,27 +7,29 @@ it is served. The spans of the assistant's texts are then found among the tokens
 import hashlib
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby
+from dataclasses import dataclass
+from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from gradewell.functions.text import column
-from gradewell.llm.arrays import each, lists
-from gradewell.llm.vocabularies import read_vocabulary
+from gradewell.llm.arrays import each, lists, use_small_batches
+from gradewell.llm.byte_bpe import ID_TYPE, RANKS_FILE, ByteBpe
 from gradewell.operators.joins import attach
 from gradewell.operators.running import SUM, OrderedRows
 from gradewell.workspace import materialize, task_count
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
 TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>"
+SPECIAL_TOKENS = "<|endoftext|>", TURN_START, TEXT_START, TURN_END
 # A conversation with more characters is divided between turns, so that no task has to hold all of it.
 PART_CHARS = 1_000_000
 
+_REST_OF_TOKEN = rf"(?=\\*(?:{'|'.join(re.escape(token[1:]) for token in SPECIAL_TOKENS)}))"
+_TO_ESCAPE, _ESCAPED = re.compile(rf"<{_REST_OF_TOKEN}"), re.compile(rf"<\\{_REST_OF_TOKEN}")
 _MARKER_CHARS = len(TURN_START + TEXT_START + TURN_END)
 _ROWS_PER_BATCH = 256
 _DIGESTS_TYPE = (
@@ -35,89 +37,87 @@ _DIGESTS_TYPE = (
     "n_tokens long, loss_tokens long"
 )
 
+Turn = tuple[str, str]
 
+
+def escape(text: str) -> str:
+    """Put a backslash after the ``<`` of each special token, and one more where it has some already."""
+    return _TO_ESCAPE.sub(r"<\\", text)
+
+
+def unescape(text: str) -> str:
+    return _ESCAPED.sub("<", text)
+
+
+def parse_turns(formatted: str) -> list[Turn]:
+    """The roles and texts from which a conversation was rendered."""
+    turns = (turn.removeprefix(TURN_START).split(TEXT_START) for turn in formatted.split(TURN_END)[:-1])
+    return [(unescape(role), unescape(text)) for role, text in turns]
+
+
+@dataclass(frozen=True)
 class ChatFormat:
-    """Turns of the form ``<turn>role<text>text</turn>`` for a byte-level tokenizer, given as JSON.
+    """Turns of the form ``<turn>role<text>text</turn>``, with roles and texts escaped.
 
-    The three markers become special tokens, so no token reaches across the edge of a text. A marker
-    or any other special token inside a role or text is escaped by one more backslash after its first
-    character: ``</turn>`` becomes ``<\\/turn>``, and that in turn gains a second backslash.
+    The markers are special tokens, so no token reaches across the edge of a text. The loss covers the
+    texts of ``learned_roles``, and with ``learn_end`` their closing marker too.
     """
 
-    def __init__(self, tokenizer_json: str, learned_roles: Sequence[str] = ("assistant",), learn_end: bool = False):
-        """The loss covers the texts of ``learned_roles``, and with ``learn_end`` their closing marker too."""
-        self.tokenizer, self.learned_roles, self.learn_end = Tokenizer.from_str(tokenizer_json), learned_roles, learn_end
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.tokenizer.post_processor = None
-        self.tokenizer.add_special_tokens([TURN_START, TEXT_START, TURN_END])
-        controls = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        openers = {"\\", *(control[0] for control in controls)}
-        if any(len(control) < 2 or control[0] == "\\" or openers & set(control[1:]) for control in controls):
-            raise ValueError(f"the special tokens {controls} could overlap, so they cannot be escaped reversibly")
-        halves = [(re.escape(control[0]), re.escape(control[1:])) for control in controls]
-        self._to_escape = re.compile("|".join(rf"{first}(?=\\*{rest})" for first, rest in halves))
-        self._escaped = re.compile("|".join(rf"{first}\\(?=\\*{rest})" for first, rest in halves))
+    tokenizer: ByteBpe
+    learned_roles: Sequence[str] = ("assistant",)
+    learn_end: bool = False
 
     @classmethod
-    def load(cls, name: str = TOKENIZER_FILE, folder: str | None = None, **options) -> "ChatFormat":
-        return cls(read_vocabulary(name, folder), **options)
-
-    def escape(self, text: str) -> str:
-        return self._to_escape.sub(lambda found: found[0] + "\\", text)
+    def load(cls, name: str = RANKS_FILE, folder: str | None = None, **options) -> "ChatFormat":
+        return cls(ByteBpe.load(name, folder, SPECIAL_TOKENS), **options)
 
-    def unescape(self, text: str) -> str:
-        return self._escaped.sub(lambda found: found[0][0], text)
-
-    def render(self, turns: Iterable[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
-        """The formatted text, and the ascending spans of its characters that are to be learned."""
-        parts, spans, length = [], [], 0
+    def render(self, turns: Iterable[Turn]) -> tuple[bytes, list[tuple[int, int]]]:
+        """The formatted text in UTF-8, and the ascending spans of its bytes that are to be learned."""
+        formatted, spans = bytearray(), []
         for role, text in turns:
-            head, body = TURN_START + self.escape(role) + TEXT_START, self.escape(text)
-            start, length = length + len(head), length + len(head) + len(body) + len(TURN_END)
-            parts += head, body, TURN_END
+            formatted += f"{TURN_START}{escape(role)}{TEXT_START}".encode()
+            start = len(formatted)
+            formatted += f"{escape(text)}{TURN_END}".encode()
             if role in self.learned_roles:
-                spans.append((start, length if self.learn_end else start + len(body)))
-        return "".join(parts), spans
-
-    def encode(self, turns: Iterable[tuple[str, str]]) -> tuple[str, np.ndarray, np.ndarray]:
-        """The formatted text, its ids, and for each whether it is learned."""
-        formatted, spans = self.render(turns)
-        encoding = self.tokenizer.encode(formatted, add_special_tokens=False)
-        token_starts, token_stops = np.array(encoding.offsets, np.int64).reshape(-1, 2).T
+                spans.append((start, len(formatted) - (0 if self.learn_end else len(TURN_END))))
+        return bytes(formatted), spans
+
+    def _mask(self, ids: np.ndarray, spans: list[tuple[int, int]]) -> np.ndarray:
+        token_starts, token_stops = self.tokenizer.offsets(ids)
         span_starts, span_stops = np.array(spans, np.int64).reshape(-1, 2).T
-        mask = np.zeros(len(token_starts), bool)
+        mask = np.zeros(len(ids), bool)
         for first, stop in zip(token_stops.searchsorted(span_starts, "right"), token_starts.searchsorted(span_stops)):
             mask[first:stop] = True
-        return formatted, np.array(encoding.ids), mask
+        return mask
 
-    def parse(self, formatted: str) -> list[tuple[str, str]]:
-        """The turns that ``render`` was given."""
-        turns = (turn.removeprefix(TURN_START).split(TEXT_START) for turn in formatted.split(TURN_END)[:-1])
-        return [(self.unescape(role), self.unescape(text)) for role, text in turns]
+    def encode(self, conversations: Iterable[Iterable[Turn]]) -> list[tuple[str, np.ndarray, np.ndarray]]:
+        """Each conversation's formatted text, its ids, and for each id whether it is learned."""
+        texts, spans = zip(*map(self.render, conversations))
+        ids = [np.frombuffer(packed, ID_TYPE) for packed in each(self.tokenizer.encode(pa.array(texts)))]
+        return list(zip(map(bytes.decode, texts), ids, map(self._mask, ids, spans)))
 
     def learned_text(self, ids: np.ndarray, mask: np.ndarray) -> str:
         """The text under the mask, decoded from the ids and unescaped."""
         runs = np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2)
-        decoded = (self.tokenizer.decode(ids[start:stop].tolist(), skip_special_tokens=False) for start, stop in runs)
-        return "".join(map(self.unescape, decoded))
+        packed = pa.array([ids[start:stop].astype(ID_TYPE).tobytes() for start, stop in runs], pa.binary())
+        return "".join(unescape(text.decode()) for text in each(self.tokenizer.decode(packed)))
 
 
-def _encoded(turns: DataFrame, chat: ChatFormat, tasks: int) -> DataFrame:
+def _encoded(turns: DataFrame, keys: list[str], chat: ChatFormat, tasks: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _ROWS_PER_BATCH):
                 rows = batch.slice(start, _ROWS_PER_BATCH)
-                texts, ids, masks = zip(*map(chat.encode, map(zip, each(rows["role"]), each(rows["text"]))))
+                texts, ids, masks = zip(*chat.encode(map(zip, each(rows["role"]), each(rows["text"]))))
                 results = {"formatted": texts, "input_ids": lists(ids, np.int32), "loss_mask": lists(masks, bool)}
-                yield pa.record_batch({"conv_id": rows["conv_id"], "part": rows["part"], **results})
+                yield pa.record_batch({key: rows[key] for key in keys} | results)
 
+    use_small_batches()
     in_order = F.sort_array(F.collect_list(F.struct("unnumbered", "turn", "role", "text"))).alias("turns")
     # Encoding takes far longer than the bytes suggest, so the number of tasks is not left to Spark.
-    grouped = turns.repartition(tasks, "conv_id", "part").groupBy("conv_id", "part").agg(in_order)
-    keys = grouped.select("conv_id", "part").schema.toDDL()
-    results = "formatted string, input_ids array<int>, loss_mask array<boolean>"
-    return grouped.select("conv_id", "part", "turns.role", "turns.text").mapInArrow(encode, f"{keys}, {results}")
+    grouped = turns.repartition(tasks, *keys).groupBy(*keys).agg(in_order)
+    schema = f"{grouped.select(*keys).schema.toDDL()}, formatted string, input_ids array<int>, loss_mask array<boolean>"
+    return grouped.select(*keys, "turns.role", "turns.text").mapInArrow(encode, schema)
 
 
 def format_chats(
@@ -128,7 +128,7 @@ def format_chats(
     role: str = "role",
     text: str = "text",
 ) -> DataFrame:
-    """One row per conversation: ``conv_id``, ``part`` (0), ``formatted``, ``input_ids``, ``loss_mask``, ``is_whole``.
+    """One row per conversation: ``conv_id``, ``formatted``, ``input_ids``, ``loss_mask``, ``part`` (0), ``is_whole``.
 
     A conversation beyond ``PART_CHARS`` gets several rows instead; in order of ``part`` they add up
     to exactly its text, ids and mask. No text is cut, however long. A null role or text is empty.
@@ -146,7 +146,7 @@ def format_chats(
     sizes = rows.groupBy("conv_id").agg(F.sum(chars).alias("chars"))
     oversized = materialize(sizes.where(F.col("chars") > PART_CHARS).select("conv_id"))
     ordinary = attach(rows, oversized, ["conv_id"], "left_anti", null_safe=True) if oversized.rows else rows
-    whole = _encoded(ordinary.withColumn("part", F.lit(0)), chat, tasks).withColumn("is_whole", F.lit(True))
+    whole = _encoded(ordinary, ["conv_id"], chat, tasks).withColumns({"part": F.lit(0), "is_whole": F.lit(True)})
     if not oversized.rows:
         return whole
 
@@ -154,13 +154,13 @@ def format_chats(
     ordered = OrderedRows(long_turns, ["conv_id"], ["unnumbered", "turn", "role", "text"])
     measured = ordered.running(ordered.frame, "so_far", SUM, chars)
     divided = measured.withColumn("part", F.floor((F.col("so_far") - chars) / PART_CHARS).cast("int"))
-    return whole.unionByName(_encoded(divided, chat, tasks).withColumn("is_whole", F.lit(False)))
+    return whole.unionByName(_encoded(divided, ["conv_id", "part"], chat, tasks).withColumn("is_whole", F.lit(False)))
 
 
 def _read_back(chat: ChatFormat, parts: Iterable[tuple]) -> tuple:
     turns_hash, loss_hash, counts = hashlib.sha256(), hashlib.sha256(), np.zeros(5, np.int64)
     for _, formatted, ids, mask in parts:
-        turns, learned = chat.parse(formatted), chat.learned_text(ids, mask)
+        turns, learned = parse_turns(formatted), chat.learned_text(ids, mask)
         turns_hash.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
         loss_hash.update(learned.encode())
         counts += len(turns), len(learned), len(formatted), len(ids), mask.sum()
@@ -178,7 +178,7 @@ def audit_chats(formatted: DataFrame, chat: ChatFormat) -> DataFrame:
     def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in zip(batch["conv_id"], *map(each, batch.columns[1:])))
         found = ((conv_id, *_read_back(chat, own)) for conv_id, own in groupby(parts, itemgetter(0)))
-        while rows := [row for _, row in zip(range(_ROWS_PER_BATCH), found)]:
+        while rows := list(islice(found, _ROWS_PER_BATCH)):
             yield pa.record_batch([pa.array(values) for values in zip(*rows)], names=names)
 
     schema = f"{formatted.select('conv_id').schema.toDDL()}, {_DIGESTS_TYPE}"

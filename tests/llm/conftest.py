@@ -1,12 +1,10 @@
-import base64
 import os
 from pathlib import Path
 
 import pytest
-import tiktoken
 
 from gradewell.llm.byte_bpe import ByteBpe
-from tests.llm.corpora import SCHEMAS
+from tests.llm.corpora import SCHEMAS, tiktoken_encoding
 from tests.support.checks import Tables
 
 
@@ -23,8 +21,4 @@ def tokenizer():
 
 @pytest.fixture(scope="session")
 def expected_ids():
-    """Another library's encoder for the same vocabulary."""
-    lines = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes().splitlines()
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-    return tiktoken.Encoding("expected", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return tiktoken_encoding("byte_bpe_50k.tiktoken").encode_ordinary

@@ -1,12 +1,16 @@
 """Made-up documents for the tests, and slow but plain statements of what the operators should find in them."""
 
+import base64
+import os
 import random
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import tiktoken
 
 # Names that the operators use for their own working columns, and some that need quoting.
 CLASHING = ("row", "key", "id", "count", "node", "fingerprint", "_page", "_salt", "_slice", "a.b `c`")
@@ -34,7 +38,9 @@ def edited(text: str, seed, changes: int) -> str:
 
 def documents(spark, rows, extra=CLASHING):
     """``doc_id`` and ``text`` in several partitions, with extra columns that each hold their own name."""
-    table = {"doc_id": pa.array([row[0] for row in rows], "int64"), "text": pa.array([row[1] for row in rows], "string")}
+    table = {
+        "doc_id": pa.array([row[0] for row in rows], "int64"), "text": pa.array([row[1] for row in rows], "string")
+    }
     table |= {name: pa.array([name] * len(rows), "string") for name in extra}
     return spark.createDataFrame(pa.table(table)).repartition(3)
 
@@ -55,6 +61,15 @@ def read_rows(folder: str, table: str, *columns: str) -> list[tuple]:
     return list(zip(*pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pydict().values()))
 
 
+def tiktoken_encoding(name: str, special=()) -> tiktoken.Encoding:
+    """Another library's encoder for the same vocabulary."""
+    lines = Path(os.environ["TOKENIZER_DIR"], name).read_bytes().splitlines()
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    numbered = {token: number for number, token in enumerate(special, len(ranks))}
+    return tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens=numbered)
+
+
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
