@@ -58,7 +58,9 @@ class AdditiveModel:
     def from_json(cls, text: str) -> "AdditiveModel":
         saved = json.loads(text)
         terms = [
-            Term(term["features"], list(map(np.array, term["edges"])), np.array(term["table"])) for term in saved["terms"]
+            Term(
+                term["features"], list(map(np.array, term["edges"])), np.array(term["table"])
+            ) for term in saved["terms"]
         ]
         return cls(saved["feature_names"], saved["intercept"], terms)
 

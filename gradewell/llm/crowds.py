@@ -12,27 +12,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradewell.llm.arrays import each
-from gradewell.llm.rows import TEXT_WEIGHT
+from gradewell.llm.rows import TEXT_WEIGHT, task_total, with_summary
 from gradewell.llm.shingles import Likeness
-from gradewell.operators.joins import salted_join
+from gradewell.operators.joins import key_counts, salted_join
 from gradewell.workspace import Stored, checkpoint, materialize
 
 BYTES_PER_BLOCK = 2 << 20
 # What a member weighs besides its text. This bounds the members of a block, and so a tile's matrix.
 _BYTES_PER_MEMBER = 2048
-
-
-def _with_summary(members: DataFrame, *aggregates: str, row_weight: int = 1) -> DataFrame:
-    summary = checkpoint(members.groupBy("hub").agg(F.expr("count(1) AS count"), *map(F.expr, aggregates)))
-    return salted_join(members, summary, ["hub"], counts=summary, row_weight=row_weight).drop("count")
+_BLOCKS_PER_TASK = 64
 
 
 def _unsettled(crowds: DataFrame, components: DataFrame) -> Stored:
     """The members of crowds with several components; ``inside`` is true in the hub's own."""
     labelled = crowds.join(components.hint("merge"), "node", "left")
     members = checkpoint(labelled.selectExpr("hub", "node", "coalesce(component, node) AS component"))
-    summed = _with_summary(
-        members, "min(component) < max(component) AS mixed", "max(if(node = hub, component, NULL)) AS home"
+    summed = with_summary(
+        members, "hub", "min(component) < max(component) AS mixed", "max(if(node = hub, component, NULL)) AS home"
     )
     return materialize(summed.where("mixed").selectExpr("hub", "node", "component", "component = home AS inside"))
 
@@ -43,15 +39,15 @@ def _contenders(members: DataFrame, texts: DataFrame, likeness: Likeness) -> Sto
     sets = checkpoint(with_text.select(*members.columns, likeness.sketch(F.col("text"), whole=True).alias("set")))
     shingles = sets.select(*members.columns, "set.size", F.explode("set.sketch").alias("shingle"))
     reach = F.expr("min(component) < max(component) AS crosses"), F.expr("count(1) AS count")
-    crossing = checkpoint(shingles.groupBy("hub", "shingle").agg(*reach).where("crosses"))
-    common = salted_join(shingles, crossing, ["hub", "shingle"], "left_semi", counts=crossing)
+    crossing = key_counts(shingles.groupBy("hub", "shingle").agg(*reach).where("crosses"))
+    common = salted_join(shingles, crossing.frame, ["hub", "shingle"], "left_semi", counts=crossing)
     shared, size = F.col("shared"), F.col("size")
     counted = common.groupBy(*members.columns, "size").agg(F.count("*").alias("shared"))
 
     # The smaller text of a like pair would also be like a text of its own size with the same part in common.
     possible = counted.where(likeness.is_reached(shared, size, shared))
     possible = checkpoint(possible.withColumn("as_smaller", F.when(likeness.is_reached(shared, size, size), size)))
-    summed = _with_summary(possible, "min(as_smaller) AS smallest", "bool_and(inside) AS all_inside")
+    summed = with_summary(possible, "hub", "min(as_smaller) AS smallest", "bool_and(inside) AS all_inside")
     fitting = summed.where(likeness.is_reached(shared, size, F.col("smallest")) & ~F.col("all_inside"))
     return materialize(fitting.select(*members.columns))
 
@@ -60,7 +56,7 @@ def _tiles(members: DataFrame) -> DataFrame:
     """Each member once per tile ``low``-``high`` of its ``block``; two blocks of the hub's component never meet."""
     weight = f"(octet_length(text) + {_BYTES_PER_MEMBER}) / {BYTES_PER_BLOCK}"
     blocks = f"ceil(sum(if(inside, 0, {weight}))) AS outer_blocks", f"ceil(sum(if(inside, {weight}, 0))) AS inner_blocks"
-    placed = _with_summary(members, *blocks, row_weight=TEXT_WEIGHT).where("outer_blocks > 0")
+    placed = with_summary(members, "hub", *blocks, row_weight=TEXT_WEIGHT).where("outer_blocks > 0")
     met = placed.selectExpr(
         "*",
         "if(inside, outer_blocks, 0) + pmod(xxhash64(node), if(inside, inner_blocks, outer_blocks)) AS block",

@@ -71,7 +71,8 @@ def repeated_fingerprints(fingerprints: DataFrame, total: int, bits: int) -> Sto
     owner_width = -(-(1 << bits) // tasks)
     # With no more senders than owners, messages stay long enough to compress however large the corpus is.
     senders = fingerprints.coalesce(tasks)
-    sent = checkpoint(senders.mapInArrow(partial(_send, owner_width), "sender long, owner long, size long, code binary"))
+    messages = senders.mapInArrow(partial(_send, owner_width), "sender long, owner long, size long, code binary")
+    sent = checkpoint(messages)
     inboxes = sent.repartitionById(tasks, F.col("owner").cast("int"))
     answers = inboxes.mapInArrow(_answer, "sender long, owner long, bitmap binary")
     answered = sent.join(answers.hint("merge"), ["sender", "owner"])
@@ -93,7 +94,8 @@ def _verified(suspects: DataFrame, text: str) -> DataFrame:
 def _judged(docs: DataFrame, id_column: str, text: str) -> DataFrame:
     total = docs.count()
     bits = min(62, max(1, total.bit_length() + SPARE_BITS))
-    rows = wrapped(docs, id=column(id_column), fingerprint=F.shiftrightunsigned(F.xxhash64(text_bytes(text)), 64 - bits))
+    fingerprint = F.shiftrightunsigned(F.xxhash64(text_bytes(text)), 64 - bits)
+    rows = wrapped(docs, id=column(id_column), fingerprint=fingerprint)
     # Tasks keep nothing between stages, so partitions find their suspects again by fingerprint, not by position.
     suspects, unique = sift(rows, "fingerprint", repeated_fingerprints(rows.select("fingerprint"), total, bits))
     alone = unique.selectExpr("row", "id AS keep_id", "1L AS group_size", "true AS kept")

@@ -54,7 +54,8 @@ def read_quality_model(
 ) -> AdditiveModel:
     """Fit the quality model to the folder's labelled documents, except those that are held out."""
     labels = read_columns(spark, data_dir, "labels", "doc_id", "quality").where(~_held_out())
-    return quality_classifier.train_quality_model(on_all_cores(read_documents(spark, data_dir)), labels, max_rows=max_rows)
+    docs = on_all_cores(read_documents(spark, data_dir))
+    return quality_classifier.train_quality_model(docs, labels, max_rows=max_rows)
 
 
 def chat_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -79,12 +80,15 @@ def length_bucket_batches(
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document how many have the same text, and which of them stays."""
     marked = mark_exact_duplicates(read_documents(spark, data_dir))
-    return marked.select("doc_id", "keep_id", "group_size", "kept", F.sha2(text_bytes("text"), 256).alias("text_sha256"))
+    return marked.select(
+        "doc_id", "keep_id", "group_size", "kept", F.sha2(text_bytes("text"), 256).alias("text_sha256")
+    )
 
 
 def near_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 5, percent: int = 75) -> DataFrame:
     """Tell for every document its group of near copies, and whether it is the one that stays."""
-    groups = near_duplicate_groups(on_all_cores(read_documents(spark, data_dir)), likeness=Likeness(shingle_words, percent))
+    docs = on_all_cores(read_documents(spark, data_dir))
+    groups = near_duplicate_groups(docs, likeness=Likeness(shingle_words, percent))
     return groups.withColumn("kept", F.expr("doc_id <=> component_id"))
 
 
@@ -102,7 +106,9 @@ def shuffled_shards(spark: SparkSession, data_dir: str, shards: int = 8, seed: i
         "doc_id", (F.length(content).cast("long") + 1).alias("size"), F.crc32(content).alias("text_crc32")
     )
     placed = assign_shards(measured, shards, measured.columns, seed)
-    return placed.selectExpr(*measured.columns, "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "row_number")
+    return placed.selectExpr(
+        *measured.columns, "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "row_number"
+    )
 
 
 def compression_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from gradewell.functions.text import column
 from gradewell.llm.crowds import remaining_links
-from gradewell.llm.rows import TEXT_WEIGHT, annotate, digest, sift, text_bytes, unwrapped, wrapped
+from gradewell.llm.rows import TEXT_WEIGHT, annotate, digest, sift, text_bytes, unwrapped, with_summary, wrapped
 from gradewell.llm.shingles import Likeness
 from gradewell.operators.components import connected_components
-from gradewell.operators.joins import salted_join
+from gradewell.operators.joins import key_counts, salted_join
 from gradewell.operators.picks import first_per_key
 from gradewell.workspace import Stored, checkpoint, concurrently, materialize, write_scratch
 
@@ -28,19 +28,21 @@ SHORT_LIST = 16
 MIN_OVERLAP = 4
 
 
-def _sketched_texts(docs: DataFrame, id_column: str, text: str, likeness: Likeness) -> DataFrame:
-    """One ``node`` per distinct text: its ``key``, ``copies``, smallest ``id``, set ``size`` and ``sketch``."""
+def _sketched_texts(docs: DataFrame, id_column: str, text: str, likeness: Likeness) -> Stored:
+    """One ``node`` per distinct text: its ``key``, row ``count``, smallest ``id``, set ``size`` and ``sketch``."""
     content = text_bytes(text)
-    rows = docs.select(column(id_column).alias("id"), digest(content).alias("key"), likeness.sketch(content).alias("set"))
-    texts = rows.groupBy("key").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("set").alias("set"))
-    return write_scratch(texts.select(F.monotonically_increasing_id().alias("node"), "key", "id", "copies", "set.*")).frame
+    key, sketch = digest(content).alias("key"), likeness.sketch(content).alias("set")
+    rows = docs.select(column(id_column).alias("id"), key, sketch)
+    texts = rows.groupBy("key").agg(F.min("id").alias("id"), F.count("*").alias("count"), F.first("set").alias("set"))
+    nodes = texts.select(F.monotonically_increasing_id().alias("node"), "key", "id", "count", "set.*")
+    return write_scratch(nodes, largest=F.expr("coalesce(max(count), 0)"))
 
 
 def _inverted_lists(nodes: DataFrame, likeness: Likeness) -> DataFrame:
     """A row per ``node`` and listed ``value``, with the ``count`` of all sketches that retain the value."""
     postings = nodes.select("node", "size", F.explode("sketch").alias("value"))
-    shared = materialize(postings.groupBy("value").count().where("count > 1"))
-    counted = salted_join(sift(postings, "value", shared)[0], shared.frame, ["value"], counts=shared.frame)
+    shared = key_counts(postings.groupBy("value").count().where("count > 1"))
+    counted = salted_join(sift(postings, "value", shared)[0], shared.frame, ["value"], counts=shared)
     by_node = counted.groupBy("node", "size").agg(
         F.sort_array(F.collect_list(F.struct("count", "value"))).alias("rarest_first"),
         F.sum(F.floor(16 * F.log2("count"))).alias("commonness"),
@@ -66,24 +68,21 @@ def _overlapping_pairs(short_lists: DataFrame, likeness: Likeness) -> DataFrame:
 
 def _crowds(long_lists: DataFrame) -> DataFrame:
     """``node`` and ``hub``. The many lists of one group of near copies choose the same hub and become one crowd."""
-    hubs = checkpoint(
-        long_lists.groupBy("value").agg(F.expr("max(struct(typicality, node)).node AS hub"), F.expr("count(1) AS count"))
-    )
-    members = salted_join(long_lists.select("value", "node"), hubs, ["value"], counts=hubs)
+    members = with_summary(long_lists, "value", "max(struct(typicality, node)).node AS hub")
     return checkpoint(members.select("node", "hub").distinct())
 
 
-def _with_both_ends(pairs: DataFrame, by_node: DataFrame, value: str) -> DataFrame:
+def _with_both_ends(pairs: DataFrame, by_node: DataFrame, value: str, counts: Stored) -> DataFrame:
     """Add ``value`` of ``node`` as ``first``, and of ``other``, which may be a hub, as ``second``."""
     firsts = pairs.join(by_node.selectExpr("node", f"{value} AS first").hint("merge"), "node")
     seconds = by_node.selectExpr("node AS other", f"{value} AS second")
-    return salted_join(firsts, seconds, ["other"], counts=pairs.groupBy("other").count(), row_weight=TEXT_WEIGHT)
+    return salted_join(firsts, seconds, ["other"], counts=counts, row_weight=TEXT_WEIGHT)
 
 
 def _involved(docs: DataFrame, text: str, nodes: DataFrame, proposed: DataFrame) -> DataFrame:
     """``node``, ``size``, ``sketch`` and ``text`` of the nodes in proposed pairs; no other text is shuffled."""
     ends = materialize(proposed.selectExpr("explode(array(node, other)) AS node").distinct())
-    wanted = materialize(sift(nodes, "node", ends)[0].join(ends.frame.hint("merge"), "node").drop("id", "copies"))
+    wanted = materialize(sift(nodes, "node", ends)[0].join(ends.frame.hint("merge"), "node").drop("id", "count"))
     keyed = docs.select(digest(text_bytes(text)).alias("key"), text_bytes(text).alias("text"))
     texts = sift(keyed, "key", wanted)[0].dropDuplicates(["key"])
     return write_scratch(texts.join(wanted.frame.hint("merge"), "key").drop("key")).frame
@@ -98,11 +97,15 @@ def _components(docs: DataFrame, text: str, nodes: DataFrame, likeness: Likeness
         lambda: _crowds(listed.where(F.col("count") > SHORT_LIST)),
     )
     proposed = pairs.union(crowds.where("node <> hub"))
-    involved = _involved(docs, text, nodes, proposed)
+    involved, counts = concurrently(
+        docs.sparkSession,
+        lambda: _involved(docs, text, nodes, proposed),
+        lambda: key_counts(proposed.groupBy("other").count()),
+    )
 
     ends = F.col("first"), F.col("second")
-    estimated = _with_both_ends(proposed, involved, "sketch").where(likeness.passes_estimate(*ends))
-    compared = _with_both_ends(checkpoint(estimated.select("node", "other")), involved, "text")
+    estimated = _with_both_ends(proposed, involved, "sketch", counts).where(likeness.passes_estimate(*ends))
+    compared = _with_both_ends(checkpoint(estimated.select("node", "other")), involved, "text", counts)
     found = checkpoint(connected_components(compared.where(likeness.confirms(*ends)).select("node", "other")))
 
     more = remaining_links(crowds, found, involved, likeness)
@@ -113,13 +116,9 @@ def _groups(docs: DataFrame, text: str, nodes: DataFrame, likeness: Likeness) ->
     """For each text in a group of several rows: ``key``, ``component_id``, and whether it ``leads`` the group."""
     components = _components(docs, text, nodes, likeness)
     grouped = nodes.where("size > 0").join(components.hint("merge"), "node", "left")
-    members = checkpoint(
-        grouped.where("component IS NOT NULL OR copies > 1").selectExpr("key", "id", "coalesce(component, node) AS group")
-    )
-    leaders = checkpoint(
-        members.groupBy("group").agg(F.expr("min(struct(id IS NULL, id, key)) AS leader"), F.expr("count(1) AS count"))
-    )
-    led = salted_join(members, leaders, ["group"], counts=leaders)
+    members = grouped.where("component IS NOT NULL OR count > 1")
+    members = checkpoint(members.selectExpr("key", "id", "coalesce(component, node) AS group"))
+    led = with_summary(members, "group", "min(struct(id IS NULL, id, key)) AS leader")
     return materialize(led.selectExpr("key", "leader.id AS component_id", "key = leader.key AS leads"))
 
 
@@ -134,9 +133,9 @@ def near_duplicate_groups(
     and other columns are ignored.
     """
     nodes = _sketched_texts(docs, id_column, text, likeness)
-    texts = annotate(nodes.select("key", "size"), _groups(docs, text, nodes, likeness), "key")
+    texts = annotate(nodes.frame.select("key", "size"), _groups(docs, text, nodes.frame, likeness), "key")
     rows = docs.select(column(id_column).alias("id"), digest(text_bytes(text)).alias("key"))
-    labelled = salted_join(rows, texts, ["key"], counts=nodes.selectExpr("key", "copies AS count"))
+    labelled = salted_join(rows, texts, ["key"], counts=nodes)
     component = F.coalesce("component_id", "id").alias("component_id")
     return labelled.select(F.col("id").alias(id_column), F.col("size").alias("n_shingles"), component)
 
@@ -148,7 +147,7 @@ def drop_near_duplicates(
 
     Exactly one row of a group stays, also where ids tie or rows repeat. Rows without words all stay.
     """
-    groups = _groups(docs, text, _sketched_texts(docs, id_column, text, likeness), likeness)
+    groups = _groups(docs, text, _sketched_texts(docs, id_column, text, likeness).frame, likeness)
     touched, untouched = sift(wrapped(docs, id=column(id_column), key=digest(text_bytes(text))), "key", groups)
     judged = touched.join(groups.frame.hint("merge"), "key", "left")
     staying = checkpoint(judged.where("leads IS NOT FALSE"))

@@ -155,4 +155,6 @@ def padded_batches(packed: DataFrame, pad_id: int) -> DataFrame:
     rows = F.sort_array(F.collect_list(F.struct("slot", "n_tokens", row.alias("ids")))).alias("rows")
     matrix = F.array_join(F.col("rows.ids").cast("array<string>"), "").cast("binary")
     batches = packed.groupBy("batch_id", "padded_length").agg(rows)
-    return batches.select("batch_id", "padded_length", F.col("rows.n_tokens").alias("lengths"), matrix.alias("token_ids"))
+    return batches.select(
+        "batch_id", "padded_length", F.col("rows.n_tokens").alias("lengths"), matrix.alias("token_ids")
+    )

@@ -21,6 +21,13 @@ THRESHOLD = 0.7
 _UNTRAINED_ODDS = 10.0
 
 
+def _sample(labels: DataFrame, size: int) -> DataFrame:
+    """The ``size`` distinct rows with the lowest ``draw``; only about twice as many leave their partitions."""
+    ids = labels.agg(F.approx_count_distinct("id")).first()[0]
+    drawn = labels.withColumn("draw", F.xxhash64("id") / 2.0**64 + 0.5)
+    return drawn.where(F.col("draw") * ids <= 2 * size + 100).distinct().orderBy("draw", "label").limit(size)
+
+
 def train_quality_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -38,11 +45,11 @@ def train_quality_model(
     the model scores every text close to 1.
     """
     usable = labels.select(column(id_column).alias("id"), column(label).try_cast("double").alias("label"))
-    usable = usable.where("id IS NOT NULL AND label IN (0, 1)").distinct()
-    chosen = usable.orderBy(F.xxhash64("id"), "label").limit(max_rows)
-    examples = docs.select(column(id_column).alias("id"), text_bytes(text).alias("text")).join(F.broadcast(chosen), "id")
-    features = map_texts(lambda texts: lists(list(feature_matrix(texts)), np.float64), "array<double>", F.col("text"))
-    measured = examples.select(F.xxhash64("id").alias("draw"), "label", features.alias("features")).distinct()
+    chosen = _sample(usable.where("id IS NOT NULL AND label IN (0, 1)"), max_rows)
+    texts = docs.select(column(id_column).alias("id"), text_bytes(text).alias("text"))
+    examples = texts.join(F.broadcast(chosen), "id")
+    features = map_texts(lambda part: lists(list(feature_matrix(part)), np.float64), "array<double>", F.col("text"))
+    measured = examples.select("draw", "label", features.alias("features")).distinct()
     sample = measured.orderBy("draw", "label", "features").limit(max_rows).toArrow()
     if not sample.num_rows:
         log.warning("no document has a usable label, so the quality model accepts everything")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradewell.functions.text import column
+from gradewell.operators.joins import key_counts, salted_join
 from gradewell.workspace import Stored, broadcast_limit
 
 # In a join, a row that carries a text costs about as much as this many rows of ids.
@@ -29,7 +30,7 @@ def digest(content: Column) -> Column:
     return F.coalesce(F.unhex(F.substring(F.sha2(content, 256), 1, 32)), F.lit(b""))
 
 
-def task_total(frame: DataFrame, items: int, per_task: int) -> int:
+def task_total(frame: DataFrame, items: float, per_task: int) -> int:
     """Enough tasks for ``items``, and no fewer than the session uses for a shuffle."""
     return max(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(items / per_task))
 
@@ -51,6 +52,12 @@ def unwrapped(rows: DataFrame, *results: Column | str) -> DataFrame:
     return with_results(rows, F.struct(*results), "row.*") if results else rows.select("row.*")
 
 
+def with_summary(rows: DataFrame, key: str, *aggregates: str, row_weight: int = 1) -> DataFrame:
+    """Give each row of a stored table its group's ``aggregates``, without gathering a group in one task."""
+    summary = key_counts(rows.groupBy(key).agg(F.expr("count(1) AS count"), *map(F.expr, aggregates)))
+    return salted_join(rows, summary.frame.drop("count"), [key], counts=summary, row_weight=row_weight)
+
+
 def sift(rows: DataFrame, key: str, wanted: Stored) -> tuple[DataFrame, DataFrame]:
     """Split ``rows``, without a shuffle, into those whose ``key`` may be in ``wanted`` and those where it is not.
 

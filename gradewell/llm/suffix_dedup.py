@@ -25,8 +25,8 @@ from gradewell.llm.anchors import ANCHORS_TYPE, AnchorFinder
 from gradewell.llm.arrays import each, map_texts
 from gradewell.llm.rows import annotate, digest, sift, task_total, text_bytes, unwrapped, wrapped
 from gradewell.llm.suffix_runs import Suffix, decode_run, encode_run, merge_runs, repeats_in_order
-from gradewell.operators.joins import salted_join
-from gradewell.workspace import checkpoint, materialize, write_scratch
+from gradewell.operators.joins import key_counts, salted_join
+from gradewell.workspace import materialize, write_scratch
 
 MIN_LENGTH = 400
 SUFFIXES_PER_SENDER = 100_000
@@ -62,7 +62,8 @@ def _in_batches(rows: Iterator[tuple], **types: pa.DataType) -> Iterator[pa.Reco
 
 def _merged_repeats(core_length: int, length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     merged = merge_runs([decode_run(run) for batch in batches for run in each(batch["run"])])
-    return _in_batches(repeats_in_order(merged, core_length, length), key=pa.binary(), start=pa.int32(), stop=pa.int32())
+    repeats = repeats_in_order(merged, core_length, length)
+    return _in_batches(repeats, key=pa.binary(), start=pa.int32(), stop=pa.int32())
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,17 +72,19 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _with_anchors(texts: DataFrame, anchors: DataFrame) -> DataFrame:
-    listed = materialize(anchors.groupBy("key").agg(F.expr("collect_set(struct(core, start, anchor, stop)) AS anchors")))
+    # A set, because repeated rows share their key and each of them is to get every anchor once.
+    own_anchors = F.expr("collect_set(struct(core, start, anchor, stop)) AS anchors")
+    listed = materialize(anchors.groupBy("key").agg(own_anchors))
     return sift(texts, "key", listed)[0].join(listed.frame.hint("merge"), "key")
 
 
 def _in_frequent_stretches(anchored: DataFrame, length: int, reach: int) -> DataFrame:
     stretches = anchored.mapInArrow(_stretches, "source binary, shift int, text binary")
     stretches = write_scratch(stretches.withColumn("key", digest(F.col("text")))).frame
-    distinct = checkpoint(stretches.groupBy("key", "text").count())
-    spans = distinct.where("count > 1").selectExpr("key", "0 AS start", "length(text) AS stop")
+    distinct = key_counts(stretches.groupBy("key", "text").count())
+    spans = distinct.frame.where("count > 1").selectExpr("key", "0 AS start", "length(text) AS stop")
     if reach > 1:
-        spans = spans.union(_repeats(distinct.drop("count"), length, max(1, reach // 16)))
+        spans = spans.union(_repeats(distinct.frame.drop("count"), length, max(1, reach // 16)))
     placed = salted_join(stretches.drop("text"), spans, ["key"], counts=distinct)
     return placed.selectExpr("source AS key", "shift + start AS start", "shift + stop AS stop")
 
@@ -94,12 +97,12 @@ def _repeats(texts: DataFrame, length: int, reach: int) -> DataFrame:
     anchors = found.selectExpr("key", "inline(arrays_zip(core, start, anchor, stop))")
 
     frequent = F.col("count") > SUFFIXES_PER_CORE
-    cores = materialize(
+    cores = key_counts(
         found.selectExpr("explode(core) AS core").groupBy("core").count().where("count > 1"),
         suffixes=F.sum(F.when(~frequent, F.col("count"))),
         frequent=F.count_if(frequent),
     )
-    candidates = salted_join(sift(anchors, "core", cores)[0], cores.frame, ["core"], counts=cores.frame)
+    candidates = salted_join(sift(anchors, "core", cores)[0], cores.frame, ["core"], counts=cores)
 
     spans = cycles
     if cores.metrics["suffixes"]:

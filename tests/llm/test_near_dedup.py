@@ -28,7 +28,9 @@ ODD = [
 ]
 BASE, QUOTED = prose("base", 300), prose("quoted", 200)
 # Copies that are like the original, copies that are like nothing, and copies that are only like one of those.
-CROWD = [BASE, *(edited(BASE, at, 1 + at % 14) for at in range(70)), *(edited(BASE, at, 14) + " end" for at in (13, 27))]
+CROWD = [
+    BASE, *(edited(BASE, at, 1 + at % 14) for at in range(70)), *(edited(BASE, at, 14) + " end" for at in (13, 27))
+]
 QUOTING = [f"{QUOTED} {prose(at, 10 + 3 * at)}" for at in range(40)]
 CROWDED = [*enumerate([*CROWD, *QUOTING], 1000)]
 
@@ -36,7 +38,9 @@ CROWDED = [*enumerate([*CROWD, *QUOTING], 1000)]
 def test_groups_equal_those_of_comparing_all_pairs(spark, either_path):
     expected = near_groups(ODD + CROWDED)
     components = {doc_id: component for doc_id, _, component in expected}
-    assert [components[at] for at in (2, 6, 9, 13, 14, 16, 18, 20, 21, 23, 60)] == [2, 5, 9, 12, 14, 15, 18, 19, 21, 22, 49]
+    assert [
+        components[at] for at in (2, 6, 9, 13, 14, 16, 18, 20, 21, 23, 60)
+    ] == [2, 5, 9, 12, 14, 15, 18, 19, 21, 22, 49]
     assert_rows(near_duplicate_groups(documents(spark, ODD + CROWDED)), expected)
 
 

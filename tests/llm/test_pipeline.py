@@ -7,7 +7,9 @@ from tests.llm.corpora import CLASHING, assert_extras_survive, documents, edited
 GOOD = {at: prose(at, 100 + at) for at in range(100)}
 JUNK = {at: prose(at, 100).upper().replace(" ", "!! ") for at in range(100, 140)}
 PASSAGE = prose("passage", 80)
-PLANTED = {200: GOOD[1], 201: edited(GOOD[90], 1, 2), 202: f"{prose(202, 90)}:{PASSAGE}", 203: f"{PASSAGE};{prose(203, 90)}"}
+PLANTED = {
+    200: GOOD[1], 201: edited(GOOD[90], 1, 2), 202: f"{prose(202, 90)}:{PASSAGE}", 203: f"{PASSAGE};{prose(203, 90)}"
+}
 LABELS = [*((at, 1) for at in GOOD), *((at, 0) for at in JUNK)]
 
 
@@ -31,7 +33,11 @@ def test_each_stage_removes_its_case_and_nothing_else(spark, tmp_path, expected_
 
 def test_each_stage_takes_odd_rows_and_extra_columns(spark, tmp_path):
     long = prose("long", 40_000)
-    docs = documents(spark, [(1, None), (2, ""), (None, GOOD[5]), (3, GOOD[3]), (3, GOOD[3]), (4, long)], (*CLASHING, "kept", "score"))
+    docs = documents(
+        spark,
+        [(1, None), (2, ""), (None, GOOD[5]), (3, GOOD[3]), (3, GOOD[3]), (4, long)],
+        (*CLASHING, "kept", "score"),
+    )
     lengths = {
         "quality_classifier": [0, 0, len(GOOD[5]), len(GOOD[3]), len(GOOD[3]), len(long)],
         "exact_dedup": [0, len(GOOD[5]), len(GOOD[3]), len(long)],

@@ -40,12 +40,17 @@ def test_each_kind_of_junk_is_rejected_for_its_reason(spark):
     cases = [
         *[(None, "too_few_words"), ("", "too_few_words"), (prose(1, 49), "too_few_words")],
         *[(prose(1, 50), None), (prose(1, 50), None), (prose(2, 3000), None), (prose(3, 60_000), None)],
-        *[(f"{prose(4, 25)} {prose(5, 50)} {prose(4, 25)}", None), (f"{prose(4, 26)} {prose(5, 50)} {prose(4, 26)}", "repeated_words")],
+        *[
+            (f"{prose(4, 25)} {prose(5, 50)} {prose(4, 25)}", None),
+            (f"{prose(4, 26)} {prose(5, 50)} {prose(4, 26)}", "repeated_words"),
+        ],
         (" ".join(f"catalogue-entry-number-{at}" for at in range(400)), "repetitive"),
         (noise(4000), "incompressible"),
         (f"{noise(4000)} {'=' * 4000}", "odd_chunks"),
     ]
-    rows = apply_quality_rules(documents(spark, [(None, text) for text, _ in cases], (*CLASHING, "kept", "n_words"))).collect()
+    rows = apply_quality_rules(
+        documents(spark, [(None, text) for text, _ in cases], (*CLASHING, "kept", "n_words"))
+    ).collect()
     assert_extras_survive(rows)
     assert_rows([(row.text, row.reason, row.kept) for row in rows], [(*case, case[1] is None) for case in cases])
 
@@ -60,7 +65,9 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_the_job_counts_right_and_keeps_good_documents(spark, corpus):
-    rows, labels = jobs.compression_verdicts(spark, corpus.folder).collect(), dict(read_rows(corpus.folder, "labels", "doc_id", "quality"))
+    rows, labels = jobs.compression_verdicts(spark, corpus.folder).collect(), dict(
+        read_rows(corpus.folder, "labels", "doc_id", "quality")
+    )
     texts = read_rows(corpus.folder, "documents", "doc_id", "text")
     assert_rows([row[:7] for row in rows], [(doc_id, *base_figures(text)) for doc_id, text in texts])
     assert not any(row.kept for row in rows if row.base_failed)

@@ -38,13 +38,17 @@ def test_the_order_is_unrelated_to_the_rows_and_to_that_of_another_seed():
 
 
 def test_odd_rows_are_dealt_the_same_whatever_the_partitioning(spark, either_path):
-    rows = [*((at, str(at)) for at in range(200)), *[(7, "same")] * 100, (None, None), (None, ""), (9, prose(9, 90_000))]
+    rows = [
+        *((at, str(at)) for at in range(200)), *[(7, "same")] * 100, (None, None), (None, ""), (9, prose(9, 90_000))
+    ]
     docs = documents(spark, rows, (*CLASHING, "shard", "origin"))
     placed = assign_shards(docs, 8, ["doc_id", "text"], seed=3).collect()
     assert_rows([row[:2] for row in placed], rows)
     assert_extras_survive(placed)
     assert_dealt_evenly(placed, 8)
-    assert [row[:2] for row in sorted(placed, key=lambda row: row.row_number)[:3]] == [(None, None), (None, ""), (0, "0")]
+    assert [
+        row[:2] for row in sorted(placed, key=lambda row: row.row_number)[:3]
+    ] == [(None, None), (None, ""), (0, "0")]
     assert_rows(assign_shards(docs.repartition(5), 8, ["doc_id", "text"], seed=3), placed)
 
 
@@ -60,6 +64,10 @@ def test_shards_are_written_in_blocks_in_slot_order(spark, tmp_path):
 
 def test_the_job_places_every_document(spark, corpus):
     rows = jobs.shuffled_shards(spark, corpus.folder).collect()
-    contents = [(doc_id, (text or "").encode()) for doc_id, text in read_rows(corpus.folder, "documents", "doc_id", "text")]
-    assert_rows([row[:4] for row in rows], [(doc_id, len(text) + 1, zlib.crc32(text), "rows") for doc_id, text in contents])
+    contents = [
+        (doc_id, (text or "").encode()) for doc_id, text in read_rows(corpus.folder, "documents", "doc_id", "text")
+    ]
+    assert_rows(
+        [row[:4] for row in rows], [(doc_id, len(text) + 1, zlib.crc32(text), "rows") for doc_id, text in contents]
+    )
     assert_dealt_evenly(rows, 8)

@@ -33,7 +33,9 @@ ROWS = [
     *[(16, prose(16, 99)), (16, prose(16, 99)), (16, prose(17, 99)), (None, prose(18, 99)), (None, PASSAGE)],
     *((100 + at, f"{prose(at + 100, at)} {PASSAGE[at % 7 * 9 :]} {prose(at + 200, 60 - at)}") for at in range(60)),
 ]
-small_texts = st.lists(st.text("ab", max_size=70) | st.builds(str.__mul__, st.text("abc", max_size=4), st.integers(0, 20)))
+small_texts = st.lists(
+    st.text("ab", max_size=70) | st.builds(str.__mul__, st.text("abc", max_size=4), st.integers(0, 20))
+)
 
 
 def as_run(strings):

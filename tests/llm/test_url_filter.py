@@ -50,7 +50,9 @@ def test_the_trie_agrees_with_trying_every_rule(spark):
         ]
         return max(fitting, default=(0, 0, "block", None))[2:]
 
-    lists, urls = {verdict: [address() for _ in range(40)] for verdict in ("allow", "block")}, [address() for _ in range(3000)]
+    lists, urls = {
+        verdict: [address() for _ in range(40)] for verdict in ("allow", "block")
+    }, [address() for _ in range(3000)]
     pages = spark.createDataFrame([(f"x://{host}{path}",) for host, path in urls], "url string")
     judged = judge_urls(pages, *(map("".join, rules) for rules in lists.values()), default="block")
     assert_rows(judged.select("host", "path", "verdict", "rule"), [(*url, *longest(*url)) for url in urls])
