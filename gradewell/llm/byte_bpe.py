@@ -188,15 +188,20 @@ class _Memo:
         return list(map(self._known.__getitem__, words))
 
 
-def encode_texts(docs: DataFrame, tokenizer: ByteBpe, text: str = "text") -> DataFrame:
-    """Add ``token_ids``, packed; ``unpack_ids`` turns them into an array.
+def encode_texts(docs: DataFrame, tokenizer: ByteBpe, text: str = "text", round_trip: bool = False) -> DataFrame:
+    """Add ``token_ids``, packed, and with ``round_trip`` the result of ``decode_tokens`` in the same pass.
 
-    No string is special. Texts of any length are encoded whole, and a null or empty one has no ids.
-    Each row is treated alone, so repeated rows get equal ids and an empty table stays empty. A
-    column named like the result is replaced.
+    Texts of any length are encoded whole, and a null or empty one has no ids. Each row is treated
+    alone, so repeated rows get equal ids and an empty table stays empty. Columns named like the
+    results are replaced.
     """
-    ids = map_texts(tokenizer.encode, "binary", text_bytes(text), size=ENCODE_SLICE_BYTES)
-    return with_results(docs, F.struct(ids.alias("token_ids")))
+
+    def encode(texts: pa.BinaryArray) -> pa.StructArray:
+        ids = tokenizer.encode(texts)
+        return structs({"token_ids": ids} | ({"decoded": tokenizer.decode(ids)} if round_trip else {}))
+
+    fields = "token_ids binary, decoded binary" if round_trip else "token_ids binary"
+    return with_results(docs, map_texts(encode, fields, text_bytes(text), size=ENCODE_SLICE_BYTES))
 
 
 def decode_tokens(rows: DataFrame, tokenizer: ByteBpe, ids: str = "token_ids") -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gradewell.llm import packing, quality_classifier, suffix_dedup
 from gradewell.llm.additive_model import AdditiveModel
-from gradewell.llm.byte_bpe import ID_TYPE, ByteBpe, decode_tokens, encode_texts
+from gradewell.llm.byte_bpe import ID_TYPE, ByteBpe, encode_texts
 from gradewell.llm.chat import ChatFormat, format_chats
 from gradewell.llm.exact_dedup import mark_exact_duplicates
 from gradewell.llm.near_dedup import near_duplicate_groups
@@ -145,9 +145,8 @@ def repeated_passages(spark: SparkSession, data_dir: str, min_length: int = suff
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again, giving digests of the ids and of the decoded bytes."""
-    tokenizer = ByteBpe.load(folder=tokenizer_dir)
-    decoded = decode_tokens(encode_texts(on_all_cores(read_documents(spark, data_dir)), tokenizer), tokenizer)
-    return decoded.selectExpr(
+    docs, tokenizer = on_all_cores(read_documents(spark, data_dir)), ByteBpe.load(folder=tokenizer_dir)
+    return encode_texts(docs, tokenizer, round_trip=True).selectExpr(
         "doc_id",
         f"length(token_ids) div {ID_TYPE.itemsize} AS n_tokens",
         "sha2(token_ids, 256) AS ids_sha256",
