@@ -55,15 +55,21 @@ def _contenders(members: DataFrame, texts: DataFrame, likeness: Likeness) -> Sto
 def _tiles(members: DataFrame) -> DataFrame:
     """Each member once per tile ``low``-``high`` of its ``block``; two blocks of the hub's component never meet."""
     weight = f"(octet_length(text) + {_BYTES_PER_MEMBER}) / {BYTES_PER_BLOCK}"
-    blocks = f"ceil(sum(if(inside, 0, {weight}))) AS outer_blocks", f"ceil(sum(if(inside, {weight}, 0))) AS inner_blocks"
-    placed = with_summary(members, "hub", *blocks, row_weight=TEXT_WEIGHT).where("outer_blocks > 0")
-    met = placed.selectExpr(
+    outer = f"ceil(sum(if(inside, 0, {weight}))) AS outer_blocks"
+    inner = f"ceil(sum(if(inside, {weight}, 0))) AS inner_blocks"
+    partners = "(outer_blocks + if(inside, 0, inner_blocks))"
+    placed = materialize(
+        with_summary(members, "hub", outer, inner, row_weight=TEXT_WEIGHT).where("outer_blocks > 0"),
+        blocks_sent=F.expr(f"coalesce(sum({weight} * {partners}), 0)"),
+    )
+    met = placed.frame.selectExpr(
         "*",
         "if(inside, outer_blocks, 0) + pmod(xxhash64(node), if(inside, inner_blocks, outer_blocks)) AS block",
-        "explode(sequence(0L, outer_blocks + if(inside, 0, inner_blocks) - 1)) AS partner",
+        f"explode(sequence(0L, {partners} - 1)) AS partner",
     )
     tile = "least(block, partner) AS low", "greatest(block, partner) AS high"
-    return met.selectExpr("hub", *tile, "block", "component", "text")
+    tasks = task_total(met, placed.metrics["blocks_sent"], _BLOCKS_PER_TASK)
+    return met.selectExpr("hub", *tile, "block", "component", "text").repartition(tasks, "hub", "low", "high")
 
 
 def remaining_links(crowds: DataFrame, components: DataFrame, texts: DataFrame, likeness: Likeness) -> Stored:
