@@ -29,11 +29,27 @@ from gradewell.llm.rows import text_bytes, with_results
 FOLDER_VARIABLE, RANKS_FILE = "TOKENIZER_DIR", "byte_bpe_50k.tiktoken"
 # The pre-tokens of the vocabularies: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Letters and digits that Unicode added after version 16. tiktoken splits them off like any other sign.
+LATER_CHARACTERS = (
+    r"\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2\uA7F1"
+    r"\uAB6C-\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A"
+    r"\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1\U0001246F\U00012475-\U0001247F\U00012550-\U00012686"
+    r"\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA"
+    r"\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2\U0001B123-\U0001B128"
+    r"\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF"
+    r"\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4"
+    r"\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479"
+    r"\U0003D000-\U0003FC3F"
+)
 ID_TYPE = np.dtype("<u4")
 ENCODE_SLICE_BYTES = 2 << 20
 # A task forgets the words that it has encoded once they take about this much memory.
 MEMO_BYTES = 96 << 20
 
+_PRE_TOKEN = regex.compile(
+    re.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--[{LATER_CHARACTERS}]]", SPLIT_PATTERN), regex.VERSION1
+)
+_ASCII_PRE_TOKEN = regex.compile(SPLIT_PATTERN)
 _CHARACTER_OF_BYTE = "".join(chr(0x100 + byte) for byte in range(256))
 _BYTE_OF_CHARACTER = {ord(character): byte for byte, character in enumerate(_CHARACTER_OF_BYTE)}
 _BYTES_PER_MEMO_ENTRY = 130
@@ -136,9 +152,10 @@ class ByteBpe:
         return _Memo({token: struct.pack("<I", number) for number, token in enumerate(self.special, self.size)})
 
     def _encode_words(self, words: list[bytes]) -> np.ndarray:
-        split, pieces, counts = regex.compile(SPLIT_PATTERN).findall, [], [0]
+        pieces, counts = [], [0]
         for word in words:
-            for pre_token in split(word.decode(errors="surrogateescape")):
+            pattern = _ASCII_PRE_TOKEN if word.isascii() else _PRE_TOKEN
+            for pre_token in pattern.findall(word.decode(errors="surrogateescape")):
                 pieces.append(_as_piece(pre_token.encode(errors="surrogateescape")))
             counts.append(len(pieces))
         encoded = self._processor.encode(pieces, num_threads=1)
