@@ -19,7 +19,7 @@ from gradewell.llm.quality_rules import apply_quality_rules
 from gradewell.llm.rows import text_bytes
 from gradewell.llm.sharding import assign_shards
 from gradewell.llm.shingles import Likeness
-from gradewell.llm.url_filter import judge_urls
+from gradewell.llm.url_filter import judge_urls, judge_urls_by_table
 from gradewell.sources.tables import open_table, require_columns
 
 # The default lists of sites and sections.
@@ -93,10 +93,20 @@ def near_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 5,
 
 
 def url_verdicts(
-    spark: SparkSession, data_dir: str, allow: Sequence[str] = ALLOWED_URLS, block: Sequence[str] = BLOCKED_URLS
+    spark: SparkSession,
+    data_dir: str,
+    allow: Sequence[str] = ALLOWED_URLS,
+    block: Sequence[str] = BLOCKED_URLS,
+    rules_table: str | None = None,
 ) -> DataFrame:
-    """Judge every page's URL by the longest rule that fits; one that no rule fits is allowed."""
-    return judge_urls(read_columns(spark, data_dir, "pages", "page_id", "url"), allow, block).drop("url")
+    """Judge every page's URL by the longest rule that fits; one that no rule fits is allowed.
+
+    ``rules_table`` names a table of the folder, with ``rule`` and ``verdict``, to use instead of the two lists.
+    """
+    pages = read_columns(spark, data_dir, "pages", "page_id", "url")
+    if rules_table:
+        return judge_urls_by_table(pages, read_columns(spark, data_dir, rules_table, "rule", "verdict")).drop("url")
+    return judge_urls(pages, allow, block).drop("url")
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str, shards: int = 8, seed: int = 0) -> DataFrame:

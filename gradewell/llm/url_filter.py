@@ -1,6 +1,7 @@
 """Allow and block lists for URLs, as one trie over reversed host labels and then path segments.
 
-A lookup follows the URL's own labels and segments, so its cost does not grow with the lists.
+A lookup follows the URL's own labels and segments, so its cost does not grow with the lists. Lists
+too large to broadcast stay in a table, where the same two steps, host and then path, are two joins.
 """
 
 import pickle
@@ -8,13 +9,14 @@ import string
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradewell.functions.text import column
 from gradewell.llm.arrays import each
 from gradewell.llm.rows import unwrapped, wrapped
-from gradewell.workspace import broadcast_limit
+from gradewell.operators.joins import attach
+from gradewell.workspace import Stored, broadcast_limit, checkpoint, materialize
 
 ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -35,7 +37,7 @@ def build_trie(allow: Iterable[str], block: Iterable[str]) -> dict:
             node = root
             for edge in (*reversed(labels), _PATHS, *folders, _RULES, len(rest)):
                 node = node.setdefault(edge, {})
-            node[rest] = len(rule), len(labels), rule, verdict
+            node[rest] = max(node.get(rest, ()), (len(rule), len(labels), verdict, rule))
     return root
 
 
@@ -55,6 +57,17 @@ def _fitting_rules(trie: dict, host: str, path: str) -> Iterator[tuple[int, int,
             folder = folder.get(segment)
 
 
+def _lower_cased(host: Column) -> Column:
+    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def _parsed(pages: DataFrame, url: str, default: str) -> DataFrame:
+    if default not in (ALLOW, BLOCK):
+        raise ValueError(f"default must be {ALLOW} or {BLOCK}")
+    host, path = (F.regexp_extract(F.coalesce(column(url), F.lit("")), _HOST_AND_PATH, part) for part in (1, 2))
+    return wrapped(pages, host=_lower_cased(host), path=path)
+
+
 def judge_urls(
     pages: DataFrame, allow: Iterable[str] = (), block: Iterable[str] = (), url: str = "url", default: str = ALLOW
 ) -> DataFrame:
@@ -66,21 +79,58 @@ def judge_urls(
 
     A null or empty URL, or one without ``://``, has an empty host and path; length is no limit. Each
     row is judged alone, so repeated rows agree and an empty table stays empty. Columns named like the
-    results are replaced. Lists whose trie exceeds the broadcast limit are refused.
+    results are replaced. Lists whose trie exceeds the broadcast limit go to ``judge_urls_by_table``.
     """
-    if default not in (ALLOW, BLOCK):
-        raise ValueError(f"default must be {ALLOW} or {BLOCK}")
-    spark, trie = pages.sparkSession, build_trie(allow, block)
-    if (size := len(pickle.dumps(trie))) > max(broadcast_limit(spark), 1 << 20):
-        raise ValueError(f"the rules take {size} bytes; raise spark.gradewell.broadcastBytes to send them")
+    spark, lists = pages.sparkSession, {ALLOW: list(allow), BLOCK: list(block)}
+    trie = build_trie(lists[ALLOW], lists[BLOCK])
+    if len(pickle.dumps(trie)) > broadcast_limit(spark):
+        listed = [(rule, verdict) for verdict, rules in lists.items() for rule in rules]
+        return judge_urls_by_table(pages, spark.createDataFrame(listed, "rule string, verdict string"), url, default)
     shared = spark.sparkContext.broadcast(trie)
 
     def decide(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        unlisted = 0, 0, None, default
+        unlisted = 0, 0, default, None
         best = [max(_fitting_rules(shared.value, *parts), default=unlisted) for parts in zip(each(hosts), each(paths))]
-        return pa.array([found[2:] for found in best], pa.struct({"rule": pa.string(), "verdict": pa.string()}))
+        return pa.array([found[2:] for found in best], pa.struct({"verdict": pa.string(), "rule": pa.string()}))
 
-    host, path = (F.regexp_extract(F.coalesce(column(url), F.lit("")), _HOST_AND_PATH, part) for part in (1, 2))
-    parsed = wrapped(pages, host=F.translate(host, string.ascii_uppercase, string.ascii_lowercase), path=path)
-    decision = F.arrow_udf(decide, "rule string, verdict string").asNondeterministic()("host", "path")
-    return unwrapped(parsed.withColumn("decision", decision), "host", "path", "decision.rule", "decision.verdict")
+    decision = F.arrow_udf(decide, "verdict string, rule string").asNondeterministic()("host", "path")
+    decided = _parsed(pages, url, default).withColumn("decision", decision)
+    return unwrapped(decided, "host", "path", "decision.rule", "decision.verdict")
+
+
+def _entries(rules: DataFrame) -> Stored:
+    """One ``decision`` per ``site`` and ``start`` of a path; of two decisions the greater takes precedence."""
+    sited = rules.select("rule", "verdict", _lower_cased(F.substring_index("rule", "/", 1)).alias("site"))
+    decision = "max(struct(length(rule) AS size, size(split(site, '[.]')) AS labels, verdict, rule)) AS decision"
+    is_valid = f"bool_and((site <> '' AND verdict IN ('{ALLOW}', '{BLOCK}')) IS TRUE) AS is_valid"
+    grouped = sited.groupBy("site", F.expr("substr(rule, length(site) + 1) AS start"))
+    entries = materialize(
+        grouped.agg(F.expr(decision), F.expr(is_valid)),
+        labels=F.expr("coalesce(max(decision.labels), 1)"),
+        invalid=F.expr("count_if(NOT is_valid)"),
+    )
+    if entries.metrics["invalid"]:
+        raise ValueError(f"{entries.metrics['invalid']} rules name no host, or neither {ALLOW} nor {BLOCK}")
+    return entries
+
+
+def judge_urls_by_table(pages: DataFrame, rules: DataFrame, url: str = "url", default: str = ALLOW) -> DataFrame:
+    """The result of ``judge_urls`` for a table of any size with a ``rule`` and its ``verdict`` in each row.
+
+    Each distinct address meets only its own parent domains, and there only the beginnings of its path
+    that are as long as some rule's. So neither a host with many pages nor one with many rules makes
+    pairs. Rules may repeat; one without a host or without a known verdict is refused.
+    """
+    parsed, entries = _parsed(pages, url, default), _entries(rules)
+    lengths = entries.narrowed(entries.frame.groupBy("site").agg(F.expr("collect_set(length(start)) AS lengths")))
+    depths = f"sequence(1, least(size(split(host, '[.]')), {entries.metrics['labels']}))"
+    domains = checkpoint(parsed.select("host", "path").distinct()).selectExpr(
+        "*", f"explode(transform({depths}, depth -> substring_index(host, '.', -depth))) AS site"
+    )
+    starts = attach(domains, lengths, ["site"], "inner").withColumn(
+        "start", F.expr("explode(transform(filter(lengths, size -> size <= length(path)), size -> left(path, size)))")
+    )
+    fitting = attach(starts.drop("lengths"), entries, ["site", "start"], "inner")
+    best = fitting.groupBy("host", "path").agg(F.max("decision").alias("decision"))
+    verdict = F.coalesce("decision.verdict", F.lit(default)).alias("verdict")
+    return unwrapped(attach(parsed, best, ["host", "path"]), "host", "path", "decision.rule", verdict)

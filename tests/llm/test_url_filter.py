@@ -3,7 +3,7 @@ import random
 import pytest
 
 from gradewell.llm import jobs, jobs_sql
-from gradewell.llm.url_filter import judge_urls
+from gradewell.llm.url_filter import judge_urls, judge_urls_by_table
 from tests.llm.corpora import CLASHING, assert_extras_survive, documents
 from tests.support.checks import assert_rows
 
@@ -27,14 +27,14 @@ CASES = [
 ]
 
 
-def test_hand_worked_urls(spark):
+def test_hand_worked_urls(spark, either_path):
     pages = documents(spark, [(None, url) for url, *_ in CASES * 2], (*CLASHING, "host", "verdict", "decision"))
     rows = judge_urls(pages, ["org/", "com/fr/"], ["example.org/es/", "example.org/en/1", "com/de/"], "text").collect()
     assert_extras_survive(rows)
     assert_rows([(row.text, row.host, row.path, row.rule, row.verdict) for row in rows], CASES * 2)
 
 
-def test_the_trie_agrees_with_trying_every_rule(spark):
+def test_the_trie_agrees_with_trying_every_rule(spark, either_path):
     draw = random.Random(5)
 
     def address() -> tuple[str, str]:
@@ -58,12 +58,27 @@ def test_the_trie_agrees_with_trying_every_rule(spark):
     assert_rows(judged.select("host", "path", "verdict", "rule"), [(*url, *longest(*url)) for url in urls])
 
 
-def test_lists_beyond_the_broadcast_limit_are_refused(spark, small_limits):
-    with pytest.raises(ValueError, match="broadcastBytes"):
-        judge_urls(documents(spark, []), block=(f"site{at}.example/" for at in range(50_000)), url="text")
+def test_a_rule_on_both_lists_blocks(spark, either_path):
+    judged = judge_urls(documents(spark, [(1, "http://a.example/x")]), ["a.example/"], ["A.example/"], "text")
+    assert_rows(judged.select("rule", "verdict"), [("A.example/", "block")])
 
 
-def test_an_empty_table_stays_empty(spark):
+def test_the_job_takes_a_table_of_many_rules(spark, tmp_path):
+    rules = spark.range(50_000).selectExpr("concat('hot.example/', id, '/') AS rule", "'block' AS verdict")
+    pages = spark.range(49_990, 50_010).selectExpr("id AS page_id", "concat('http://hot.example/', id, '/a') AS url")
+    rules.write.parquet(str(tmp_path / "rules.parquet"))
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    judged = jobs.url_verdicts(spark, str(tmp_path), rules_table="rules").select("page_id", "verdict")
+    assert_rows(judged, [(at, "block" if at < 50_000 else "allow") for at in range(49_990, 50_010)])
+
+
+def test_unusable_rules_in_a_table_are_refused(spark):
+    rules = [(None, "block"), ("/path", "block"), ("a/", None), ("b/", "deny"), ("c/", "allow")]
+    with pytest.raises(ValueError, match="4 rules"):
+        judge_urls_by_table(documents(spark, []), spark.createDataFrame(rules, "rule string, verdict string"), "text")
+
+
+def test_an_empty_table_stays_empty(spark, either_path):
     assert judge_urls(documents(spark, []), url="text").collect() == []
 
 
