@@ -10,9 +10,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradewell.workspace import materialize
+from gradewell.operators.joins import attach
+from gradewell.workspace import Stored, materialize
 
 SLICE = "_slice"
+# A timeline is cut after about this many rows, or after more if that would exceed the cuts that may be broadcast.
+ROWS_PER_CUT, MAX_CUTS = 250_000, 100_000
 
 
 class Fold(NamedTuple):
@@ -61,22 +64,48 @@ class OrderedRows:
         return joined.withColumn(name, fold.combine(F.col(name), F.col("_carried"))).drop("_part", "_carried")
 
 
+def _sliced_timeline(timeline: Stored, key: str) -> DataFrame:
+    """Cut long timelines at sampled times, and open each slice with the ``_state`` that the earlier ones leave.
+
+    A row finds its slice by binary search among its key's cuts, so nothing is shuffled to slice it.
+    """
+    rows = timeline.frame.withColumn(SLICE, F.lit(0))
+    if timeline.rows <= ROWS_PER_CUT:
+        return rows
+    sampled = rows.sample(min(1 / ROWS_PER_CUT, MAX_CUTS / timeline.rows), seed=0)
+    cuts = materialize(
+        sampled.groupBy(key).agg(F.expr("sort_array(collect_set(_time)) AS _cuts")),
+        most=F.expr("coalesce(max(size(_cuts)), 0)"),
+    )
+    rows = attach(rows, cuts, [key])
+    for bit in reversed(range(cuts.metrics["most"].bit_length())):
+        further = f"{SLICE} + {1 << bit}"
+        rows = rows.withColumn(SLICE, F.expr(f"if(get(_cuts, {further} - 1) <= _time, {further}, {SLICE})"))
+
+    left_behind = rows.where("NOT _is_event AND _cuts IS NOT NULL").selectExpr(key, f"{SLICE} + 1 AS {SLICE}", "_state")
+    openings = cuts.frame.selectExpr(key, f"explode(sequence(0, size(_cuts))) AS {SLICE}")
+    arriving = left_behind.unionByName(openings, allowMissingColumns=True).groupBy(key, SLICE)
+    carried = arriving.agg(F.max(F.max("_state")).over(Window.partitionBy(key).orderBy(SLICE)).alias("_state"))
+    return rows.drop("_cuts").unionByName(carried, allowMissingColumns=True)
+
+
 def as_of_join(
     events: DataFrame, changes: DataFrame, key: str, event_time: str, change_time: str, tie_break: str, value: str
 ) -> DataFrame:
     """Give each event the ``value`` of its key's latest change at or before the event's time.
 
-    Events and changes are sorted together, so the work grows with their sum and not their product.
+    Events and changes are sorted together in one shuffle, so the work grows with their sum and not
+    their product. An event without a key or a time gets a null.
     """
-    state = F.struct(change_time, tie_break, value).alias("_state")
+    # Inside a struct the null key joins like any other, so its events are sliced too.
+    owner, state = F.struct(key).alias("_key"), F.struct(change_time, tie_break, value).alias("_state")
     changes = changes.dropna(subset=[key, change_time]).select(
-        key, F.col(change_time).alias("_time"), F.lit(False).alias("_is_event"), F.col(tie_break).alias("_tie"), state
-    )
-    timeline = events.withColumns({"_time": F.col(event_time), "_is_event": F.lit(True)})
-    ordered = OrderedRows(
-        timeline.unionByName(changes, allowMissingColumns=True), [key], ["_time", "_is_event", "_tie"]
+        owner, F.col(change_time).alias("_time"), F.lit(False).alias("_is_event"), state
     )
-    latest = ordered.running(ordered.frame, "_latest", MAX, F.col("_state"))
+    moments = events.select("*", owner, F.col(event_time).alias("_time"), F.lit(True).alias("_is_event"))
+    timeline = _sliced_timeline(materialize(moments.unionByName(changes, allowMissingColumns=True)), "_key")
+    so_far = Window.partitionBy("_key", SLICE).orderBy("_time", "_is_event").rowsBetween(Window.unboundedPreceding, 0)
+    latest = timeline.withColumn("_latest", F.max("_state").over(so_far))
     return latest.where("_is_event").select(*events.columns, F.col("_latest")[value].alias(value))
 
 

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from gradewell import workspace
-from gradewell.operators import components, inference, joins, matching, name_index, neighbours, quantiles
+from gradewell.operators import components, inference, joins, matching, name_index, neighbours, quantiles, running
 from gradewell.plans import marts
 from gradewell.session import build_session
 from tests.support.checks import Tables
@@ -19,6 +19,7 @@ SMALL_LIMITS = (
     (joins, "ROWS_PER_TILE", 2),
     (marts, "ROWS_PER_HOSPITAL", 3),
     (quantiles, "SORTED_ROWS", 3),
+    (running, "ROWS_PER_CUT", 10),
     (components, "EDGES_PER_TASK", 8),
     (matching, "PAIRS_PER_TASK", 40),
     (inference, "LEVELS_PER_TILE", 2),

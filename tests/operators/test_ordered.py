@@ -1,6 +1,7 @@
 """Quantiles and running aggregates, whose groups span several tasks on the path for large data."""
 
 import random
+from collections import Counter
 from decimal import Decimal
 from fractions import Fraction
 from itertools import groupby
@@ -66,6 +67,18 @@ def test_as_of_join(spark, either_path):
     assert_rows(as_of_join(*sides, "key", "at", "since", "id", "grade"), expected)
 
 
+@pytest.mark.parametrize("key", ["hot", None])
+def test_the_events_of_one_key_are_shared_by_all_tasks(spark, small_limits, key):
+    events = spark.createDataFrame([(key, time) for time in [None, *range(2000)]], "key string, at int")
+    changes = [("hot", 100, 1, "A"), ("hot", 1500, 2, None), ("hot", 1900, 4, "B"), ("hot", 1900, 3, "C")]
+    changes = spark.createDataFrame([*changes, (None, 0, 5, "D")], "key string, since int, id int, grade string")
+    joined = as_of_join(events, changes, "key", "at", "since", "id", "grade").withColumn("task", F.spark_partition_id())
+    rows = joined.collect()
+    grades = [None] * 101 + ["A"] * 1400 + [None] * 400 + ["B"] * 100 if key else [None] * 2001
+    assert_rows([(row.at, row.grade) for row in rows], zip([None, *range(2000)], grades))
+    assert max(Counter(row.task for row in rows).values()) < 600
+
+
 def test_periods(spark, either_path):
     grades = {1: ["A"] * 90 + [None] * 3 + ["A"] * 50 + ["B"] * 70, 2: [None], 3: ["B", "A"] * 10}
     versions, expected = [(key, time, grade) for key in grades for time, grade in enumerate(grades[key])], []
