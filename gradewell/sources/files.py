@@ -95,16 +95,22 @@ def staging_path(path: str) -> str:
     return _beside(path, "_staging")
 
 
-def archive(spark: SparkSession, path: str) -> None:
-    """Keep what lies at ``path`` under ``_previous`` beside it, so that a bad run can be undone."""
-    if exists(spark, path):
-        move(spark, path, _beside(path, "_previous"))
+def archive(spark: SparkSession, path: str) -> str | None:
+    """Keep what lies at ``path`` under ``_previous`` beside it, so that a bad run can be undone; return where."""
+    if not exists(spark, path):
+        return None
+    move(spark, path, kept := _beside(path, "_previous"))
+    return kept
 
 
 def publish(spark: SparkSession, staging: str, path: str) -> None:
-    """Let finished output take the place of ``path``."""
-    archive(spark, path)
-    move(spark, staging, path)
+    """Let finished output take the place of ``path``; if that fails or is interrupted, the old one is put back."""
+    kept = archive(spark, path)
+    try:
+        move(spark, staging, path)
+    finally:
+        if kept and not exists(spark, path):
+            move(spark, kept, path)
 
 
 @contextmanager
@@ -138,6 +144,7 @@ def save_partitions(frame: DataFrame, path: str, partition: str, dates: Sequence
     system.mkdirs(location)
     written = list_names(spark, staging)
     for name in (f"{partition}={day}" for day in dates):
-        archive(spark, f"{path}/{name}")
         if name in written:
-            move(spark, f"{staging}/{name}", f"{path}/{name}")
+            publish(spark, f"{staging}/{name}", f"{path}/{name}")
+        else:
+            archive(spark, f"{path}/{name}")

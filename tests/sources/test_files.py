@@ -47,6 +47,21 @@ def test_an_output_is_replaced_only_by_a_finished_one(spark, tmp_path):
     assert [read_saved_csv(kept) for kept in (tmp_path / "_previous").iterdir()] == [(["id"], [("0",)])]
 
 
+def test_the_old_table_is_put_back_if_the_new_one_cannot_take_its_place(spark, tmp_path, monkeypatch):
+    path, move = str(tmp_path / "table"), files.move
+    files.save_table(spark.range(2), path)
+
+    def move_all_but_new_output(spark, source, target):
+        if "/_staging/" in source:
+            raise OSError("made-up failure")
+        move(spark, source, target)
+
+    monkeypatch.setattr(files, "move", move_all_but_new_output)
+    with pytest.raises(OSError, match="made-up failure"):
+        files.save_table(spark.range(5), path)
+    assert_rows(spark.read.parquet(path), [(0,), (1,)])
+
+
 def test_bundles(spark, tmp_path):
     folder = str(tmp_path / "bundle")
     with pytest.raises(FileNotFoundError, match="no bundle"):
