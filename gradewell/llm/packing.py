@@ -19,11 +19,14 @@ from gradewell.functions.text import column
 from gradewell.llm.arrays import each, map_texts
 from gradewell.llm.byte_bpe import ENCODE_SLICE_BYTES, ID_TYPE, ByteBpe
 from gradewell.llm.rows import task_total, text_bytes, unwrapped, wrapped
-from gradewell.workspace import materialize, write_scratch
+from gradewell.operators.joins import attach, key_counts
+from gradewell.operators.running import SLICE, SUM, OrderedRows
+from gradewell.workspace import write_scratch
 
 BUCKETS, MAX_LENGTH, TOKEN_BUDGET = 16, 2048, 65_536
 ROWS_PER_TASK = 32_000
 _CELLS_PER_TASK = 8
+_CELL = ["bucket", "cell"]
 
 
 def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
@@ -60,6 +63,17 @@ def _of_bucket(values: Sequence[int]) -> Column:
     return F.array(*(F.lit(value).cast("long") for value in values))[F.col("bucket")]
 
 
+def _numbered_in_cells(placed: DataFrame, largest: int) -> DataFrame:
+    """Add ``number``, from 1 to each cell's ``count``. A cell that tied rows overfill is shared by many tasks."""
+    number = F.row_number().over(Window.partitionBy(*_CELL).orderBy("draw")).cast("long")
+    if largest <= ROWS_PER_TASK:
+        return placed.withColumn("number", number)
+    overfull = F.col("count") > ROWS_PER_TASK
+    tied = OrderedRows(placed.where(overfull).withColumn("origin", F.spark_partition_id()), _CELL, ["draw", "origin"])
+    shared = tied.running(tied.frame, "number", SUM, F.lit(1)).drop("origin", SLICE)
+    return placed.where(~overfull).withColumn("number", number).unionByName(shared)
+
+
 def _ranked(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """Add ``rank``, from 0 in each ``bucket`` by ``draw``. A bucket is cut into even cells, however large it is."""
     total = max(1, sum(sizes))
@@ -67,9 +81,9 @@ def _ranked(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
     widths = [(1 << 62) // max(1, size * cells // total) + 1 for size in sizes]
     placed = rows.withColumn("cell", F.call_function("div", F.col("draw"), _of_bucket(widths)))
     earlier = F.expr("sum(count) OVER (PARTITION BY bucket ORDER BY cell) - count AS earlier")
-    offsets = materialize(placed.groupBy("bucket", "cell").count().select("bucket", "cell", earlier))
-    numbered = placed.withColumn("rank", F.row_number().over(Window.partitionBy("bucket", "cell").orderBy("draw")) - 1)
-    return numbered.join(offsets.join_side(), ["bucket", "cell"]).withColumn("rank", F.expr("earlier + rank"))
+    offsets = key_counts(placed.groupBy(*_CELL).count().select("*", earlier))
+    numbered = _numbered_in_cells(attach(placed, offsets, _CELL, "inner"), offsets.metrics["largest"])
+    return numbered.withColumn("rank", F.expr("earlier + number - 1"))
 
 
 def batch_by_length(
@@ -85,8 +99,9 @@ def batch_by_length(
     A batch takes as many rows of one bucket as fit ``token_budget`` when padded, and only the last
     batch of a bucket has fewer. Batches and slots count from 0 without gaps. Rows are dealt by a hash
     of ``seed`` and the columns ``identity``, so the result does not depend on partitioning; rows that
-    tie there take neighbouring slots. A null or empty sequence occupies one token, and one longer
-    than the budget is refused. An empty table stays empty, and columns named like the results are replaced.
+    tie there take neighbouring slots, however many they are. A null or empty sequence occupies one
+    token, and one longer than the budget is refused. An empty table stays empty, and columns named
+    like the results are replaced.
     """
     if min(buckets, token_budget) < 1:
         raise ValueError("buckets and token_budget must be positive")
@@ -103,8 +118,9 @@ def batch_by_length(
     capacities = [token_budget // boundary for boundary in boundaries]
     first_batches = [0, *accumulate(math.ceil(size / capacity) for size, capacity in zip(sizes, capacities))]
 
-    passed = F.array_size(F.filter(F.lit(boundaries), lambda boundary: boundary < F.col("length")))
-    ranked = _ranked(rows.withColumn("bucket", passed), sizes).withColumn("capacity", _of_bucket(capacities))
+    cases = " ".join(f"WHEN length <= {boundary} THEN {bucket}" for bucket, boundary in enumerate(boundaries))
+    bucketed = rows.withColumn("bucket", F.expr(f"CASE {cases} END"))
+    ranked = _ranked(bucketed, sizes).withColumn("capacity", _of_bucket(capacities))
     return unwrapped(
         ranked,
         "bucket",
