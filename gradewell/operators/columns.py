@@ -1,6 +1,6 @@
 """Operators on the shape of a table: headers, kinds of columns, widening and appending."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -41,6 +41,25 @@ def usable_values(frame: DataFrame, name: str) -> Column:
     return column(name)
 
 
+def paired_values(frame: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """The points ``x`` and ``y`` of each ``pair`` of numeric columns, which is numbered from 0.
+
+    A missing value removes a row from the pairs of that column only.
+    """
+    names = sorted({name for pair in pairs for name in pair})
+    if not names:
+        raise ValueError(f"no pair of columns was given; the numeric ones are {columns_by_kind(frame, NUMERIC)}")
+    require_kind(frame, NUMERIC, *names)
+    values = frame.select(*(usable_values(frame, name).cast("double").alias(f"v{i}") for i, name in enumerate(names)))
+    points = (f"struct({i} AS pair, v{names.index(x)} AS x, v{names.index(y)} AS y)" for i, (x, y) in enumerate(pairs))
+    return values.selectExpr(f"inline(array({', '.join(points)}))").dropna()
+
+
+def pair_names(pairs: Sequence[tuple[str, str]]) -> list[Column]:
+    """``x_name`` and ``y_name`` for the ``pair`` of ``paired_values``."""
+    return [F.lit(list(side))[F.col("pair")].alias(name) for side, name in zip(zip(*pairs), ("x_name", "y_name"))]
+
+
 def distinct_headers(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
     """Number the names that clash with an earlier one. Case is ignored, as Spark ignores it."""
     used, headers = {name.casefold() for name in taken}, []
@@ -96,8 +115,15 @@ def map_keys(frame: DataFrame, source: str) -> list[str]:
     return [row.key for row in found]
 
 
-def widen_map(frame: DataFrame, source: str, keys: Sequence[str] | None = None) -> DataFrame:
-    """Replace a map column with one column per key, null where a row lacks it; without ``keys``, one job finds all."""
+def widen_map(
+    frame: DataFrame, source: str, keys: Sequence[str] | None = None, *, expected: Collection[str] = ()
+) -> DataFrame:
+    """Replace a map column with one column per key, null where a row lacks it; without ``keys``, one job finds all.
+
+    Where keys differ only in case, an ``expected`` one keeps its name and the others are numbered.
+    """
     keys = map_keys(frame, source) if keys is None else keys
     entries, kept = column(source), [name for name in frame.columns if name != source]
-    return frame.select(*map(column, kept), *(entries[key] for key in keys)).toDF(*kept, *distinct_headers(keys, kept))
+    by_claim = sorted(keys, key=lambda key: key not in expected)
+    headers = dict(zip(by_claim, distinct_headers(by_claim, kept)))
+    return frame.select(*map(column, kept), *(entries[key] for key in keys)).toDF(*kept, *map(headers.get, keys))

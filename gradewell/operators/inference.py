@@ -20,7 +20,15 @@ from gradewell.functions.significance import (
     significance_flag,
 )
 from gradewell.functions.text import column
-from gradewell.operators.columns import CATEGORICAL, NUMERIC, distinct_headers, require_kind, usable_values
+from gradewell.operators.columns import (
+    CATEGORICAL,
+    NUMERIC,
+    distinct_headers,
+    pair_names,
+    paired_values,
+    require_kind,
+    usable_values,
+)
 from gradewell.operators.joins import attach
 from gradewell.operators.running import MIN, SLICE, SUM, OrderedRows
 from gradewell.workspace import Stored, checkpoint, materialize
@@ -222,11 +230,7 @@ def pearson_tests(frame: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFra
 
     All pairs share one pass, and a missing value removes a row from the pairs of that column only.
     """
-    names = sorted({name for pair in pairs for name in pair})
-    require_kind(frame, NUMERIC, *names)
-    values = frame.select(*(usable_values(frame, name).cast("double").alias(f"v{i}") for i, name in enumerate(names)))
-    points = (f"struct({i} AS pair, v{names.index(x)} AS x, v{names.index(y)} AS y)" for i, (x, y) in enumerate(pairs))
-    complete = values.selectExpr(f"inline(array({', '.join(points)}))").dropna()
+    complete = paired_values(frame, pairs)
     # A blank point per pair keeps the pairs without any observation in the result.
     blanks = frame.sparkSession.range(0, len(pairs), 1, 1).selectExpr("int(id) AS pair")
     r = "regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x))"
@@ -235,10 +239,8 @@ def pearson_tests(frame: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFra
         F.expr("count(x) AS n"),
         F.expr(f"if(min(x) < max(x) AND min(y) < max(y), greatest(least({r}, 1), -1), NULL) AS r"),
     )
-    x_names, y_names = (F.lit(list(side))[F.col("pair")] for side in zip(*pairs))
     return moments.select(
-        x_names.alias("x_name"),
-        y_names.alias("y_name"),
+        *pair_names(pairs),
         "n",
         "r",
         correlation_tail(F.col("r"), F.col("n")).alias("p_value"),

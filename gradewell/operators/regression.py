@@ -1,28 +1,26 @@
 """The least-squares line of one column on another, and its confidence band."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradewell.operators.columns import NUMERIC, require_kind, usable_values
+from gradewell.operators.columns import pair_names, paired_values
+from gradewell.operators.joins import attach
 from gradewell.operators.picks import count_copies
 from gradewell.workspace import materialize, task_count
 
-POINTS_PER_BLOCK, MIN_BLOCKS, BLOCKS_PER_TASK = 2048, 8, 256
+POINTS_PER_BLOCK, BLOCKS_PER_TASK = 2048, 256
 _RESAMPLES_PER_DRAW = 250
 _MOMENTS = ("w", "wx", "wy", "wxx", "wxy")
-
-
-def _points(frame: DataFrame, x: str, y: str) -> DataFrame:
-    require_kind(frame, NUMERIC, x, y)
-    coordinates = (usable_values(frame, name).cast("double").alias(axis) for axis, name in (("x", x), ("y", y)))
-    return frame.select(*coordinates).dropna()
+_HEIGHTS = ("fitted", "band_low", "band_high")
 
 
 def linear_fit(frame: DataFrame, x: str, y: str) -> DataFrame:
     """One row with ``n``, the line, its ``r_squared`` and its standard errors; null where undefined."""
-    moments = _points(frame, x, y).selectExpr(
+    moments = paired_values(frame, [(x, y)]).selectExpr(
         "count(1) AS n",
         "avg(x) AS mean_x",
         "avg(y) AS mean_y",
@@ -42,20 +40,24 @@ def linear_fit(frame: DataFrame, x: str, y: str) -> DataFrame:
 
 
 def _resampler(resamples: int, seed: int):
-    def resample(block: pa.Table) -> pa.Table:
-        """The weighted moments of one block of points in every resample."""
-        block = block.sort_by([("x", "ascending"), ("y", "ascending")])
+    def resample(key: tuple, block: pa.Table) -> pa.Table:
+        """The weighted moments of one block of points in every resample; number 0 is the points as they are."""
+        pair, number = (part.as_py() for part in key)
+        block = block.sort_by([("x", "ascending"), ("y", "ascending"), ("copies", "ascending")])
         x, y, copies = (block[name].to_numpy() for name in ("x", "y", "copies"))
-        terms = np.column_stack([np.ones_like(x), x, y, x * x, x * y])
-        random = np.random.default_rng([seed, block["block"][0].as_py()])
-        sums, lows, highs = [], [], []
-        for start in range(0, resamples, _RESAMPLES_PER_DRAW):
-            weights = random.poisson(copies, (min(_RESAMPLES_PER_DRAW, resamples - start), len(x)))
-            sums.append(np.einsum("rp,pm->rm", weights.astype(float), terms))
-            lows.append(np.where(weights > 0, x, np.inf).min(axis=1))
-            highs.append(np.where(weights > 0, x, -np.inf).max(axis=1))
-        columns = [np.arange(resamples), np.concatenate(lows), np.concatenate(highs), *np.vstack(sums).T]
-        return pa.table(columns, names=["resample", "low", "high", *_MOMENTS])
+        terms = np.stack([np.ones_like(x), x, y, x * x, x * y])
+        random = np.random.default_rng([seed, number])
+
+        def moments(weights: np.ndarray) -> np.ndarray:
+            is_drawn = weights > 0
+            low = np.where(is_drawn.any(axis=1), x[is_drawn.argmax(axis=1)], np.inf)
+            high = np.where(is_drawn.any(axis=1), x[-1 - is_drawn[:, ::-1].argmax(axis=1)], -np.inf)
+            return np.vstack([low, high, np.einsum("rp,mp->mr", weights.astype(float), terms)])
+
+        sizes = np.diff([*range(0, resamples, _RESAMPLES_PER_DRAW), resamples])
+        found = np.hstack([moments(copies[None]), *(moments(random.poisson(copies, (n, len(x)))) for n in sizes)])
+        columns = [np.full(resamples + 1, pair, np.int32), np.arange(resamples + 1), *found]
+        return pa.table(columns, names=["pair", "resample", "low", "high", *_MOMENTS])
 
     return resample
 
@@ -68,41 +70,65 @@ def _lines(moments: DataFrame, *by: str) -> DataFrame:
     return totals.where("varies").selectExpr(*by, f"{slope} AS slope", f"(wy - {slope} * wx) / w AS intercept")
 
 
-def bootstrap_band(
-    frame: DataFrame, x: str, y: str, *, resamples: int = 2000, steps: int = 100, seed: int = 0
+def _band_reader(steps: int):
+    def read_band(key: tuple, lines: pa.Table) -> pa.Table:
+        """One pair's heights along the grid. It has one line per resample, whatever the size of the data."""
+        resample, slope, intercept = (lines.drop_null()[name].to_numpy() for name in ("resample", "slope", "intercept"))
+        heights = intercept[:, None] + np.outer(slope, np.linspace(0, 1, steps))
+        fitted, drawn, unknown = heights[resample == 0], heights[resample > 0], pa.nulls(steps, pa.float64())
+        low, high = np.quantile(drawn, [0.025, 0.975], axis=0) if len(drawn) else (unknown, unknown)
+        grid = {"pair": pa.repeat(key[0], steps), "grid_no": np.arange(1, steps + 1, dtype=np.int32)}
+        return pa.table(grid | {"fitted": fitted[0] if len(fitted) else unknown, "band_low": low, "band_high": high})
+
+    return read_band
+
+
+def bootstrap_bands(
+    frame: DataFrame, pairs: Sequence[tuple[str, str]], *, resamples: int = 2000, steps: int = 100, seed: int = 0
 ) -> DataFrame:
-    """The line and its 95% bootstrap band at ``steps`` evenly spaced values of x; no rows without a line.
+    """For each pair of numeric columns, the line and its 95% bootstrap band at ``steps`` evenly spaced values of x.
+
+    All pairs share one pass over ``frame``. ``n`` counts the rows that have both values; a pair whose
+    x does not vary among them has no line and so no rows.
 
     Each resample takes each point a Poisson-distributed number of times, so blocks of points are
     resampled independently and only their moments are shuffled. Equal points are drawn together, and
-    a point's block follows from its place, which makes the result the same for any partitioning.
+    a point's block follows from its place, so a band depends neither on the partitioning nor on the other pairs.
     """
-    extremes = {f"{bound}_{axis}": F.expr(f"{bound}({axis})") for axis in "xy" for bound in ("min", "max")}
-    points = materialize(count_copies(_points(frame, x, y)), **extremes)
-    min_x, max_x, min_y, max_y = (points.metrics[name] or 0.0 for name in extremes)
-    span_x, span_y = max_x - min_x or 1.0, max_y - min_y or 1.0
-    blocks = max(points.rows // POINTS_PER_BLOCK, MIN_BLOCKS)
-    scaled = points.frame.select(
-        F.pmod(F.xxhash64("x", "y"), F.lit(blocks)).alias("block"),
+    if steps < 2 or resamples < 1:
+        raise ValueError("a band needs at least two steps and one resample")
+    points = materialize(count_copies(paired_values(frame, pairs))).frame
+    extremes = (F.expr(f"{bound}({axis}) AS {bound}_{axis}") for axis in "xy" for bound in ("min", "max"))
+    sizes = F.expr("sum(copies) AS n"), F.expr(f"ceil(count(1) / {POINTS_PER_BLOCK}) AS blocks")
+    varying = points.groupBy("pair").agg(*extremes, *sizes).where("min_x < max_x")
+    extents = materialize(varying, blocks=F.expr("coalesce(sum(blocks), 0)"))
+    scaled = attach(points, extents, ["pair"], "inner").selectExpr(
+        "pair",
+        "pmod(xxhash64(x, y), blocks) AS block",
         "copies",
-        ((F.col("x") - min_x) / span_x).alias("x"),
-        ((F.col("y") - min_y) / span_y).alias("y"),
+        *(f"coalesce(try_divide({axis} - min_{axis}, max_{axis} - min_{axis}), 0) AS {axis}" for axis in "xy"),
     )
 
-    schema = "resample long, " + ", ".join(f"{name} double" for name in ("low", "high", *_MOMENTS))
-    tasks = max(task_count(points.frame), blocks // BLOCKS_PER_TASK)
-    drawn = scaled.repartition(tasks, "block").groupBy("block").applyInArrow(_resampler(resamples, seed), schema)
-    original = scaled.selectExpr("-1L", "x", "x", *(f"copies * {term}" for term in ("1D", "x", "y", "x * x", "x * y")))
-    lines = _lines(drawn.union(original), "resample")
-
-    grid = lines.selectExpr("*", f"explode(sequence(1, {steps})) AS grid_no")
-    heights = grid.withColumn("y", F.expr(f"intercept + slope * (grid_no - 1) / {steps - 1}") * span_y + min_y)
-    # Each group has one value per resample, whatever the size of the data.
-    band = heights.groupBy("grid_no").agg(
-        F.expr("max(y) FILTER (WHERE resample < 0) AS fitted"),
-        F.expr("percentile(y, array(0.025, 0.975)) FILTER (WHERE resample >= 0) AS band"),
-    )
-    position = (F.col("grid_no") - 1) / (steps - 1) * span_x + min_x
-    return band.select(
-        "grid_no", position.alias("x"), "fitted", *map(F.expr, ("band[0] AS band_low", "band[1] AS band_high"))
+    schema = "pair int, resample long, " + ", ".join(f"{name} double" for name in ("low", "high", *_MOMENTS))
+    tasks = max(task_count(points), extents.metrics["blocks"] // BLOCKS_PER_TASK)
+    blocks = scaled.repartition(tasks, "pair", "block").groupBy("pair", "block")
+    lines = _lines(blocks.applyInArrow(_resampler(resamples, seed), schema), "pair", "resample")
+
+    schema = "pair int, grid_no int, " + ", ".join(f"{name} double" for name in _HEIGHTS)
+    bands = lines.groupBy("pair").applyInArrow(_band_reader(steps), schema).where("fitted IS NOT NULL")
+    share = f"((grid_no - 1) / {steps - 1})"
+    return attach(bands, extents, ["pair"], "inner").select(
+        *pair_names(pairs),
+        "grid_no",
+        "n",
+        F.expr(f"min_x * (1 - {share}) + max_x * {share} AS x"),
+        *(F.expr(f"min_y + {name} * (max_y - min_y) AS {name}") for name in _HEIGHTS),
     )
+
+
+def bootstrap_band(
+    frame: DataFrame, x: str, y: str, *, resamples: int = 2000, steps: int = 100, seed: int = 0
+) -> DataFrame:
+    """The line and band of ``bootstrap_bands`` for one pair; no rows without a line."""
+    band = bootstrap_bands(frame, [(x, y)], resamples=resamples, steps=steps, seed=seed)
+    return band.select("grid_no", "x", *_HEIGHTS)

@@ -4,12 +4,20 @@
 """
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradewell.operators import inference, profiling, quantiles, regression
-from gradewell.operators.columns import CATEGORICAL, NUMERIC, append_batches, require_kind, usable_values
+from gradewell.operators.columns import (
+    CATEGORICAL,
+    NUMERIC,
+    append_batches,
+    columns_by_kind,
+    require_kind,
+    usable_values,
+)
 from gradewell.sources import bundle, files
 from gradewell.sources.csv_files import read_csv
 from gradewell.sources.tables import open_table, table_path
@@ -76,3 +84,18 @@ def correlation(spark: SparkSession, data_dir: str, table: str, x: str, y: str)
 def line_fit(spark: SparkSession, data_dir: str, table: str, x: str, y: str, band: bool = False) -> DataFrame:
     """Fit the least-squares line through any two numeric columns; ``band`` gives its 95% confidence band instead."""
     return (regression.bootstrap_band if band else regression.linear_fit)(_any_table(spark, data_dir, table), x, y)
+
+
+def line_bands(
+    spark: SparkSession, data_dir: str, table: str, pairs: Sequence[str] = (), resamples: int = 2000, seed: int = 0
+) -> DataFrame:
+    """Give the regression lines and 95% confidence bands of many pairs of numeric columns in one pass.
+
+    ``pairs`` lists the x and then the y of each pair; by default all numeric columns are paired. A pair
+    without a line has no rows.
+    """
+    if len(pairs) % 2:
+        raise ValueError(f"pairs lists an x and a y for each line, but {pairs[-1]!r} has no y")
+    frame = _any_table(spark, data_dir, table)
+    chosen = zip(pairs[::2], pairs[1::2]) if pairs else combinations(sorted(columns_by_kind(frame, NUMERIC)), 2)
+    return regression.bootstrap_bands(frame, list(dict.fromkeys(chosen)), resamples=resamples, seed=seed)

@@ -13,7 +13,7 @@ from gradewell.operators.columns import CATEGORICAL, NUMERIC, append_batches, co
 from gradewell.operators.joins import attach
 from gradewell.operators.profiling import ordered_levels
 from gradewell.operators.quantiles import box_summary
-from gradewell.operators.regression import bootstrap_band, linear_fit
+from gradewell.operators.regression import bootstrap_band, bootstrap_bands, linear_fit
 from gradewell.plans.entities import read_hospitals, read_staff_grades
 from gradewell.plans.features import MEASURES, TRAITS, hospital_feature_master, read_dialysis_flags
 from gradewell.plans.rfm import METRICS, VIP, read_metrics, read_segments
@@ -22,12 +22,17 @@ from gradewell.sources.tables import read_table
 from gradewell.workspace import checkpoint, concurrently, materialize, output_folder
 
 NEGLIGIBLE_F = 1e-9
+VARIABLE_PAIRS = tuple(combinations(sorted([*METRICS, *MEASURES]), 2))
 
 
 def _revenue_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_metrics(spark, data_dir).join(read_staff_grades(spark, data_dir), "ykiho")
 
 
+def _client_variables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_metrics(spark, data_dir).join(hospital_feature_master(spark, data_dir), "ykiho", "left")
+
+
 def chi_square_dialysis_by_segment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Test whether owning a dialysis machine is independent of the segment; saves ``observed_counts``."""
     clients = read_segments(spark, data_dir).join(read_dialysis_flags(spark, data_dir), "ykiho")
@@ -65,9 +70,12 @@ def rfm_metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every pair of sales metrics and hospital measures over the clients."""
-    clients = read_metrics(spark, data_dir).join(hospital_feature_master(spark, data_dir), "ykiho", "left")
-    pairs = list(combinations(sorted([*METRICS, *MEASURES]), 2))
-    return inference.pearson_tests(clients, pairs).drop("strength", "direction")
+    return inference.pearson_tests(_client_variables(spark, data_dir), VARIABLE_PAIRS).drop("strength", "direction")
+
+
+def numeric_pair_bands(spark: SparkSession, data_dir: str, resamples: int = 2000, seed: int = 0) -> DataFrame:
+    """Give the regression line and its 95% confidence band for every pair of sales metrics and hospital measures."""
+    return bootstrap_bands(_client_variables(spark, data_dir), VARIABLE_PAIRS, resamples=resamples, seed=seed)
 
 
 def factor_tests(clients: DataFrame, outcome: str) -> DataFrame:
