@@ -1,11 +1,13 @@
 """Stock lots, whose details arrive as a JSON list in one cell."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from gradewell.functions.attributes import attribute_map
-from gradewell.functions.dates import strict_date
+from gradewell.functions.dates import moment, strict_date
 from gradewell.operators.columns import clean_column_names, widen_map
 from gradewell.operators.joins import attach
 from gradewell.plans.devices import device_lookups
@@ -13,10 +15,14 @@ from gradewell.plans.rfm import ANALYSIS_DATE
 from gradewell.sources.csv_files import read_csv, write_csv
 from gradewell.sources.responses import read_responses
 from gradewell.sources.tables import SCHEMAS, TEXT, open_table, read_table
-from gradewell.workspace import checkpoint, output_folder, spread
+from gradewell.workspace import checkpoint, concurrently, materialize, output_folder, spread
+
+log = logging.getLogger(__name__)
 
 ATTRIBUTES = "attributes"
 EXPIRY_WARNING_DAYS = 90
+SALES_RATE_DAYS = 90
+UNASSIGNED_REASONS = NO_SKU, SEVERAL_SKUS = "no_sku", "several_skus"
 _USUAL_ATTRIBUTES = [f"attributes['{name}'] AS {name.lower()}" for name in ("Manufacturer", "Expiry", "Storage")]
 
 
@@ -108,3 +114,67 @@ def inventory_device_check(spark: SparkSession, data_dir: str) -> DataFrame:
         "storage_method",
         f"{agree('storage', 'storage_method')} AS storage_agrees",
     )
+
+
+def lots_with_sku(lots: DataFrame, products: DataFrame) -> DataFrame:
+    """Give each lot the only ``sku`` that was ever sold under its name, or else a null and the ``reason``."""
+    only_sku = F.expr("if(min(sku) = max(sku), min(sku), NULL) AS sku")
+    names = products.dropna().groupBy("product_name").agg(only_sku, F.lit(True).alias("is_sold"))
+    reason = F.when(F.col("is_sold").isNull(), NO_SKU).when(F.col("sku").isNull(), SEVERAL_SKUS)
+    return attach(lots, names, ["product_name"]).withColumn("reason", reason).drop("is_sold")
+
+
+def sold_units(sales: DataFrame, as_of: str, days: int) -> DataFrame:
+    """The units of each ``sku`` sold in the ``days`` before ``as_of``, less returns; a repeated line counts once."""
+    end = moment(as_of)
+    recent = sales.where((F.col("sales_date") >= end - F.make_dt_interval(F.lit(days))) & (F.col("sales_date") < end))
+    lines = recent.select("line_id", "sku", "quantity").distinct()
+    return lines.groupBy("sku").agg(F.expr("sum(quantity) AS sold_units"))
+
+
+def installed_units(installed: DataFrame, mapping: DataFrame) -> DataFrame:
+    """How many installed analysers each ``sku`` fits. They are counted per model before the two meet."""
+    models = installed.where("equipment_sku IS NOT NULL").groupBy("equipment_sku").count()
+    fits = attach(mapping.select("sku", "equipment_sku").distinct(), models, ["equipment_sku"], "inner")
+    return fits.groupBy("sku").agg(F.expr("sum(count) AS installed_units"))
+
+
+def inventory_stock_cover(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: str = ANALYSIS_DATE,
+    days: int = SALES_RATE_DAYS,
+) -> DataFrame:
+    """Set each product's stock against its sales rate and the installed analysers it fits, to show how long it lasts.
+
+    ``cover_days`` is the unexpired stock over the daily sales of the last ``days``; null without net sales.
+    The export names its lots but has no codes. Lots whose name fits no product or several are totalled
+    under a null ``sku`` and listed in ``unassigned_lots``.
+    """
+    if days < 1:
+        raise ValueError("the sales rate needs at least one day")
+    names = read_table(spark, data_dir, "sales_transactions", "sku", "product_name").where("sku IS NOT NULL")
+    sales = read_table(spark, data_dir, "sales_transactions", "line_id", "sales_date", "sku", "quantity")
+    analysers = read_table(spark, data_dir, "client_equipment", "equipment_sku")
+    mapping = read_table(spark, data_dir, "sku_equipment_matching", "sku", "equipment_sku")
+    sold, lots = sold_units(sales, as_of, days), _read_lots(spark, data_dir, "quantity > 0")
+    products, installed = concurrently(
+        spark, lambda: checkpoint(names.distinct()), lambda: installed_units(analysers, mapping)
+    )
+
+    is_expired = strict_date(F.col(ATTRIBUTES)["Expiry"]) < F.lit(as_of).cast("date")
+    lots = lots.select("row_no", "product_name", "quantity", is_expired.alias("is_expired"))
+    counts = {reason: F.count_if(F.col("reason") == reason) for reason in UNASSIGNED_REASONS}
+    assigned = materialize(lots_with_sku(lots, products), **counts)
+    unassigned = assigned.frame.where("sku IS NULL").select("row_no", "product_name", "quantity", "reason")
+    write_csv(unassigned, f"{output_folder(spark, output_dir)}/unassigned_lots.csv")
+    log.info("lots that belong to no single product: %s", assigned.metrics)
+
+    stock = assigned.frame.groupBy("sku").agg(
+        F.expr("sum(quantity) AS stock_units"), F.expr("sum(if(is_expired, 0, quantity)) AS usable_units")
+    )
+    demand = products.select("sku").distinct().join(sold, "sku", "left").join(installed, "sku", "left")
+    cover = f"if(sold_units > 0, {days}D * usable_units / sold_units, NULL) AS cover_days"
+    totals = demand.join(stock, "sku", "full").fillna(0)
+    return totals.selectExpr("sku", "stock_units", "usable_units", "sold_units", cover, "installed_units")

@@ -1,11 +1,12 @@
 import csv
 import re
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 
 from gradewell.plans import inventory
 from tests.support import brute_force as plain
 from tests.support.checks import as_cells, assert_rows, read_saved_csv
+from tests.support.odd_tables import write_tables
 
 
 def lots(tables):
@@ -108,3 +109,59 @@ def test_inventory_device_check(spark, tables):
             )
             expected.append((row.row_no, barcode, record.result, *checks))
     assert_rows(inventory.inventory_device_check(spark, tables.folder), expected)
+
+
+def test_inventory_stock_cover(spark, tables, either_path):
+    sales = [row for row in set(tables["sales_transactions"]) if row.sku is not None]
+    named = plain.grouped({(row.product_name, row.sku) for row in sales}, lambda product: product[0])
+    stock, usable, sold, installed = Counter(), Counter(), Counter(), Counter()
+    for row, found in lots(tables):
+        if (row.quantity or 0) > 0:
+            fitting = named.get(row.product_name, [])
+            sku = fitting[0][1] if len(fitting) == 1 and row.product_name is not None else None
+            stock[sku] += row.quantity
+            usable[sku] += row.quantity * ((expiry_date(found.get("Expiry")) or date.max) >= date(2025, 6, 30))
+    for row in sales:
+        if row.sales_date and datetime(2025, 4, 1) <= row.sales_date < datetime(2025, 6, 30):
+            sold[row.sku] += row.quantity or 0
+    models = Counter(plain.known(row.equipment_sku for row in tables["client_equipment"]))
+    for sku, model in {row[:2] for row in tables["sku_equipment_matching"] if row.sku is not None}:
+        installed[sku] += models[model]
+    cover = {sku: 90 * usable[sku] / units for sku, units in sold.items() if units > 0}
+    expected = [
+        (sku, stock[sku], usable[sku], sold[sku], cover.get(sku), installed[sku])
+        for sku in {row.sku for row in sales} | set(stock)
+    ]
+    assert_rows(inventory.inventory_stock_cover(spark, tables.folder), expected)
+
+
+def test_stock_cover_by_hand(spark, tmp_path):
+    def sale(line_id, day, sku, name, quantity):
+        return line_id, 1, "H", day, sku, name, quantity, None, None, day
+
+    def lot(row_no, name, quantity, expiry="unknown"):
+        return row_no, name, quantity, f'[{{"name": "Expiry", "value": "{expiry}"}}]'
+
+    first, last = datetime(2025, 4, 1), datetime(2025, 6, 30)
+    folder = write_tables(
+        tmp_path / "in",
+        sales_transactions=[
+            *[sale(1, first, "A", "swab", 12)] * 2,
+            sale(2, first, "A", "tube", -3),
+            sale(3, last, "A", "swab", 50),
+            sale(4, first, "B", "tube", -1),
+        ],
+        inventory_export=[
+            lot(1, "swab", 5, "2025-06-29"),
+            lot(2, "swab", 2, "2025-06-30"),
+            lot(3, "swab", -9),
+            lot(4, "tube", 10),
+            lot(5, "gauze", 20),
+        ],
+    )
+    assert_rows(
+        inventory.inventory_stock_cover(spark, folder, str(tmp_path)),
+        [("A", 7, 2, 9, 20.0, 0), ("B", 0, 0, -1, None, 0), (None, 30, 30, 0, None, 0)],
+    )
+    _, reported = read_saved_csv(tmp_path / "unassigned_lots.csv")
+    assert_rows(reported, [("4", "tube", "10", "several_skus"), ("5", "gauze", "20", "no_sku")])
