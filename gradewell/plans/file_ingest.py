@@ -1,25 +1,26 @@
 """Loading the CSV exports and record batches that other tools hand over."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from gradewell.functions.text import column
+from gradewell.functions.text import column, parse_count
 from gradewell.operators.columns import append_batches, rename_columns
 from gradewell.plans.details import DETAIL_FILE_PREFIX
 from gradewell.sources import bundle, files
 from gradewell.sources.csv_files import check_csv, find_csv_family, read_csv
-from gradewell.sources.responses import DETAIL_TABLES, DETAIL_TAGS
-from gradewell.sources.tables import conform, declared_schema, require_columns
+from gradewell.sources.responses import COUNT_TAGS, DETAIL_TABLES, DETAIL_TAGS
+from gradewell.sources.tables import SCHEMAS, declared_schema, require_columns
 from gradewell.workspace import concurrently, output_folder
 
 log = logging.getLogger(__name__)
 
+DETAIL_BUNDLE = "hospital_detail_combined"
 # The service's tags and the standard Korean headers for them.
 STANDARD_HEADERS = {
     "ykiho": "암호화된 요양기호",
@@ -91,27 +92,44 @@ def detail_files_bundle(
         log.warning("no file in %s matches %s*.csv, so nothing was saved", input_dir, DETAIL_FILE_PREFIX)
     opened = concurrently(spark, *(partial(standardized, path) for path in paths.values()))
     tables = {name: table for name, table in zip(paths, opened) if table is not None}
-    folder = f"{output_folder(spark, output_dir)}/hospital_detail_combined"
+    folder = f"{output_folder(spark, output_dir)}/{DETAIL_BUNDLE}"
     saved = bundle.save_bundle(spark, tables, folder, skip_unreadable=True)
     return _cell_counts(spark, bundle.load_bundle(spark, folder) if saved else {})
 
 
-def read_standardized_details(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    """One kind of detail from the bundle that ``detail_files_bundle`` saves, as its warehouse table.
+def warehouse_details(table: DataFrame, kind: str) -> DataFrame:
+    """One kind of detail, all text under standard headers, as its typed warehouse table.
 
-    A collection has no table for a kind without records and no column for a tag that never came, so
-    the first gives no rows and the second nulls.
+    A tag that never came has no column and gives nulls, as does a count that is not a plain whole number.
     """
-    schema = declared_schema(DETAIL_TABLES[kind])
-    if kind not in bundle.table_names(spark, folder):
-        log.warning("the bundle %s has no table %s", folder, kind)
-        return spark.createDataFrame([], schema)
+    require_columns(table, [STANDARD_HEADERS["ykiho"]], kind)
     tags = {"ykiho": "ykiho", "display_name": "yadmNm"} | DETAIL_TAGS[kind]
-    names = {STANDARD_HEADERS.get(tag, tag): name for name, tag in tags.items()}
-    table = rename_columns(bundle.load_table(spark, folder, kind), names)
-    require_columns(table, ["ykiho"], kind)
-    absent = {name: F.lit(None).cast("string") for name in schema.names if name not in table.columns}
-    return conform(table.withColumns(absent), schema, kind)
+
+    def value(tag: str) -> Column:
+        header = STANDARD_HEADERS.get(tag, tag)
+        text = column(header) if header in table.columns else F.lit(None).cast("string")
+        return parse_count(text) if tag in COUNT_TAGS else text
+
+    return table.select(*(value(tags[name]).alias(name) for name in SCHEMAS[DETAIL_TABLES[kind]]))
+
+
+def read_standardized_details(
+    spark: SparkSession, folder: str, kinds: Collection[str] | None = None
+) -> list[DataFrame]:
+    """The four warehouse tables from the bundle that ``detail_files_bundle`` saves.
+
+    A collection has no table for a kind without records, which therefore has no rows. ``kinds`` are
+    those known to have records, whose tables must be there; by default they are the ones in the bundle.
+    """
+    kinds = bundle.table_names(spark, folder) if kinds is None else kinds
+
+    def details(kind: str) -> DataFrame:
+        if kind in kinds:
+            return warehouse_details(bundle.load_table(spark, folder, kind), kind)
+        log.warning("no %s records are read from the bundle %s", kind, folder)
+        return spark.createDataFrame([], declared_schema(DETAIL_TABLES[kind]))
+
+    return concurrently(spark, *(partial(details, kind) for kind in DETAIL_TABLES))
 
 
 def record_batches_append(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -134,10 +134,10 @@ def equipment_status(catalogue: DataFrame, mapping: DataFrame, keep: Column) ->
 
 
 def _hospital_features(spark: SparkSession, data_dir: str, details_bundle: str | None = None) -> DataFrame:
-    details = (
-        read_standardized_details(spark, details_bundle, kind) if details_bundle else read_table(spark, data_dir, table)
-        for kind, table in DETAIL_TABLES.items()
-    )
+    if details_bundle:
+        details = read_standardized_details(spark, details_bundle)
+    else:
+        details = [read_table(spark, data_dir, table) for table in DETAIL_TABLES.values()]
     return hospital_features(*details, read_current_accounts(spark, data_dir))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gradewell.operators.joins import attach
 from gradewell.operators.picks import first_per_key
-from gradewell.sources.csv_files import write_csv
+from gradewell.sources.csv_files import read_csv, write_csv
 from gradewell.sources.responses import (
     REGISTRY,
     classify_responses,
@@ -20,7 +20,7 @@ from gradewell.sources.responses import (
     with_items,
 )
 from gradewell.sources.saved_table import SavedTable
-from gradewell.sources.tables import read_table
+from gradewell.sources.tables import read_table, require_columns
 from gradewell.workspace import checkpoint, concurrently, materialize, output_folder
 
 log = logging.getLogger(__name__)
@@ -36,6 +36,7 @@ REGISTRY_TAGS = {
 HOSPITAL_FIELDS = ("hospital_name", "district", "address", "class_name")
 LISTING_ORDER = ("request_key", "page_no", "item_no")
 MERGE_ACTIONS = ("inserted", "updated", "unchanged", "retained")
+REGISTRY_FILE = "hospital_basic_info.csv"
 TERTIARY_CLASS = "01"
 PAGE_LIMIT = 10
 
@@ -78,7 +79,7 @@ def registry_collect(
     hospitals, stops = collect_registry(read_responses(spark, data_dir), classes, max_pages)
     rows, listings = concurrently(
         spark,
-        lambda: write_csv(hospitals, f"{folder}/hospital_basic_info.csv"),
+        lambda: write_csv(hospitals, f"{folder}/{REGISTRY_FILE}"),
         lambda: write_csv(stops, f"{folder}/listing_stops.csv"),
     )
     log.info("collected %d hospitals from %d listings; listing_stops.csv says where each stopped", rows, listings)
@@ -116,6 +117,14 @@ def one_row_per_hospital(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return first_per_key(rows.where("ykiho <> ''"), ["ykiho"], order).select("ykiho", *HOSPITAL_FIELDS)
 
 
+def read_listed_hospitals(spark: SparkSession, registry_csv: str) -> DataFrame:
+    """Each hospital in the file that ``registry_collect`` saved, as it was first listed."""
+    rows = read_csv(spark, registry_csv)
+    require_columns(rows, [*LISTING_ORDER, *REGISTRY_TAGS], registry_csv)
+    numbered = rows.withColumns({name: F.col(name).cast("int") for name in ("page_no", "item_no")})
+    return one_row_per_hospital(numbered, LISTING_ORDER)
+
+
 def _saved_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_row_per_hospital(read_table(spark, data_dir, "hospital_registry"), ["row_no"])
 

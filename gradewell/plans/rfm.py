@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 
 ANALYSIS_DATE = "2025-06-30"
 SALES_DATA = "Sales_Data"
+SALES_SCHEMA = declared_schema("sales_transactions", "ykiho", "sales_date", "amount", "order_id")
 BINS = 5
 METRICS = ("recency", "frequency", "monetary")
 SCORES = ("r_score", "f_score", "m_score")
@@ -40,10 +41,10 @@ class Grading(NamedTuple):
 
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four sales columns that grading needs, from a data folder or from a published analysis bundle."""
-    columns, published = ("ykiho", "sales_date", "amount", "order_id"), f"{data_dir}/{SALES_DATA}"
+    published = f"{data_dir}/{SALES_DATA}"
     if files.exists(spark, published) and not files.exists(spark, table_path(data_dir, "sales_transactions")):
-        return conform(spark.read.parquet(published), declared_schema("sales_transactions", *columns), SALES_DATA)
-    return read_table(spark, data_dir, "sales_transactions", *columns)
+        return conform(spark.read.parquet(published), SALES_SCHEMA, SALES_DATA)
+    return read_table(spark, data_dir, "sales_transactions", *SALES_SCHEMA.names)
 
 
 def client_totals(sales: DataFrame, *by: Column | str) -> DataFrame:
@@ -123,15 +124,9 @@ def read_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_graded_clients(spark, data_dir).where("recency IS NOT NULL").select("ykiho", "segment")
 
 
-def rfm_segments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: str = ANALYSIS_DATE, strict: bool = False
-) -> DataFrame:
-    """Score every client by recency, frequency and money spent, and label it VIP, Loyal, Potential or Risk.
-
-    ``data_dir`` may also be the analysis bundle. Saves ``client_rfm_result``. Where many clients share
-    a value, quintile edges repeat and some scores go unused; that is reported, or refused if ``strict``.
-    """
-    clients, edges = grade(materialize(read_metrics(spark, data_dir, as_of)))
+def publish_grades(sales: DataFrame, output_dir: str | None, as_of: str, strict: bool = False) -> DataFrame:
+    """Grade the buyers of ``sales``, save them as ``client_rfm_result`` and report the size of each segment."""
+    clients, edges = grade(materialize(rfm_metrics(client_totals(sales), as_of)))
     for metric, row in edges.items():
         if len(set(row["quantiles"])) <= BINS:
             problem = f"{metric} has repeated quintile edges: {[float(edge) for edge in row['quantiles']]}"
@@ -140,11 +135,22 @@ def rfm_segments(
             log.warning(problem)
     sizes = Observation()
     counted = clients.observe(sizes, *(F.count_if(F.col("segment") == label).alias(label) for label in SEGMENTS))
-    write_csv(counted, f"{output_folder(spark, output_dir)}/client_rfm_result.csv")
+    write_csv(counted, f"{output_folder(sales.sparkSession, output_dir)}/client_rfm_result.csv")
     log.info("clients per segment: %s", sizes.get)
     return clients
 
 
+def rfm_segments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: str = ANALYSIS_DATE, strict: bool = False
+) -> DataFrame:
+    """Score every client by recency, frequency and money spent, and label it VIP, Loyal, Potential or Risk.
+
+    ``data_dir`` may also be the analysis bundle. Saves ``client_rfm_result``. Where many clients share
+    a value, quintile edges repeat and some scores go unused; that is reported, or refused if ``strict``.
+    """
+    return publish_grades(read_sales(spark, data_dir), output_dir, as_of, strict)
+
+
 def rfm_segments_approx(
     spark: SparkSession, data_dir: str, as_of: str = ANALYSIS_DATE, accuracy: int = 2000
 ) -> DataFrame:

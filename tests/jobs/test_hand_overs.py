@@ -2,10 +2,13 @@
 
 import pytest
 
-from gradewell.plans import details, explore, file_ingest, marts, registry, rfm
+from gradewell.plans import details, explore, file_ingest, hand_overs, marts, registry, rfm
+from gradewell.plans.hand_overs_sql import BUNDLE_CLIENT_GRADES
+from gradewell.plans.marts_sql import HOSPITAL_FEATURE_MART
 from gradewell.plans.rfm_sql import RFM_SEGMENTS
 from tests.jobs.test_hand_worked import DAY
-from tests.support.checks import assert_rows
+from tests.support import brute_force as plain
+from tests.support.checks import Tables, as_cells, assert_rows, read_saved_csv
 from tests.support.odd_tables import write_tables
 
 
@@ -49,3 +52,102 @@ def test_the_band_of_any_two_columns_counts_repeated_rows(spark, tmp_path):
     for end, height in ((band[0], 0), (band[-1], 10)):
         assert end.fitted == pytest.approx(height, abs=1e-9)
         assert end.band_high - end.band_low == pytest.approx(2 * 1.96 / 1000**0.5, rel=0.1)
+
+
+def test_a_pair_without_a_line_does_not_stop_the_others(spark, tmp_path):
+    columns = "id AS beds", "3 - 2 * id AS spend", "7 AS flat", "double(NULL) AS blank", "'a' AS name"
+    spark.range(11).selectExpr(*columns).write.parquet(str(tmp_path / "Clients"))
+    bands = explore.line_bands(spark, str(tmp_path), "Clients", resamples=50).where("grid_no IN (1, 100)")
+    assert_rows(
+        bands,
+        [
+            ("beds", "flat", 1, 11, 0.0, 7.0, 7.0, 7.0),
+            ("beds", "flat", 100, 11, 10.0, 7.0, 7.0, 7.0),
+            ("beds", "spend", 1, 11, 0.0, 3.0, 3.0, 3.0),
+            ("beds", "spend", 100, 11, 10.0, -17.0, -17.0, -17.0),
+        ],
+    )
+    for pairs, problem in (["beds", "name"], "not numeric"), (["beds", "bed"], "does not exist"), (["beds"], "no y"):
+        with pytest.raises(ValueError, match=problem):
+            explore.line_bands(spark, str(tmp_path), "Clients", pairs)
+
+
+def test_bundle_client_grades(spark, tables, tmp_path, caplog):
+    tables.assert_matches(hand_overs.bundle_client_grades(spark, tables.folder, str(tmp_path)), BUNDLE_CLIENT_GRADES)
+    assert_rows(read_saved_csv(tmp_path / "client_rfm_result.csv")[1], as_cells(tables.sql(RFM_SEGMENTS)))
+    assert "clients per segment" in caplog.text
+
+    folder = tmp_path / "analysis_bundle"
+    others = {part: part.read_bytes() for part in folder.glob("[EHS]*/part-*")}
+    tables.assert_matches(hand_overs.grade_bundle(spark, str(folder)), BUNDLE_CLIENT_GRADES)
+    assert others and others == {part: part.read_bytes() for part in folder.glob("[EHS]*/part-*")}
+    test = explore.chi_square(spark, str(folder), "Client_Grades", "has_dialysis_machine", "segment").first()
+    assert test.n == sum(bool(row.segment and row.has_dialysis_machine) for row in tables.sql(BUNDLE_CLIENT_GRADES))
+
+
+def test_an_incomplete_bundle_is_refused_before_anything_is_written(spark, tmp_path):
+    folder, out = str(tmp_path / "bundle"), tmp_path / "out"
+    with pytest.raises(FileNotFoundError, match="no bundle"):
+        hand_overs.grade_bundle(spark, folder, str(out))
+    for table, problem in ("Sales_Data", "no table 'Hospital_Features'"), ("Hospital_Features", "lacks the columns"):
+        spark.createDataFrame([], rfm.SALES_SCHEMA).write.parquet(f"{folder}/{table}")
+        with pytest.raises(ValueError, match=problem):
+            hand_overs.grade_bundle(spark, folder, str(out))
+    assert not out.exists()
+
+
+def test_collection_to_feature_mart(spark, tables, tmp_path):
+    listed = plain.first_hospital_rows(plain.collected_registry(tables))
+
+    def rows(kind, texts, counts):
+        return [
+            (ykiho, *map(record.get, texts), *(plain.as_count(record.get(tag)) for tag in counts))
+            for ykiho in listed
+            for record in plain.detail_records(tables, kind, ykiho)
+        ]
+
+    departments = rows("dgsbjt_info", ["dgsbjtCd", "dgsbjtCdNm"], ["ddt", "mdeptSdrCnt"])
+    warehouse = write_tables(
+        tmp_path / "expected",
+        hospital_departments=[(ykiho, listed[ykiho][0] or None, *rest) for ykiho, *rest in departments],
+        hospital_equipment=rows("equip_info", ["eqpCd", "eqpNm"], ["eqpCnt"]),
+        hospital_nursing=rows("nursing_info", ["gradeCd", "gradeNm", "grade"], []),
+        hospital_facilities=rows("facility_info", [], ["prmBedCnt", "oprBedCnt"]),
+        client_accounts=tables["client_accounts"],
+    )
+    mart = hand_overs.collection_to_feature_mart(spark, tables.folder, str(tmp_path / "out"))
+    Tables(warehouse).assert_matches(mart, HOSPITAL_FEATURE_MART)
+
+
+def stored_answers(folder, *answers):
+    """Input tables with a made-up response for each operation, key and list of items."""
+    responses = [
+        (number, operation, key, 1, 1, DAY, 200, f"<r>{''.join(f'<item>{item}</item>' for item in items)}</r>", None)
+        for number, (operation, key, items) in enumerate(answers)
+    ]
+    return write_tables(folder, api_responses=responses)
+
+
+def test_a_collection_builds_the_mart_from_its_own_files_only(spark, tmp_path):
+    # H1 is listed second and tenth, and the tenth would come first if places were compared as text.
+    listing = ["", "<ykiho>H1</ykiho><yadmNm>나래</yadmNm>", *[""] * 7, "<ykiho>H1</ykiho><yadmNm>가람</yadmNm>"]
+    answers = [
+        ("registry", "01", listing),
+        ("dgsbjt_info", "H1", ["<yadmNm>다솔</yadmNm><dgsbjtCdNm>내과</dgsbjtCdNm><DDT>9</DDT><ddt> 03 </ddt>"]),
+        ("equip_info", "H1", ["<eqpNm>CT</eqpNm><eqpCnt>2</eqpCnt>", "<eqpNm>MRI</eqpNm><eqpCnt>-1</eqpCnt>"]),
+    ]
+    out, unknown = str(tmp_path / "out"), [None] * 5
+    for kept, expected in (
+        (3, [("H1", "나래", "내과(3)", "CT(2)", None, 2, "N", *unknown)]),
+        (2, [("H1", "나래", "내과(3)", None, None, None, None, *unknown)]),
+        (0, []),
+    ):
+        folder = stored_answers(tmp_path / f"in{kept}", *answers[:kept])
+        assert_rows(hand_overs.collection_to_feature_mart(spark, folder, out), expected)
+
+
+def test_a_missing_output_of_an_earlier_stage_is_named(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="hospital_basic_info"):
+        registry.read_listed_hospitals(spark, f"{tmp_path}/hospital_basic_info.csv")
+    with pytest.raises(FileNotFoundError, match="no bundle"):
+        file_ingest.read_standardized_details(spark, f"{tmp_path}/hospital_detail_combined", ["equip_info"])
