@@ -11,13 +11,14 @@ import codecs
 import os
 import re
 import struct
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import Column, DataFrame
@@ -50,7 +51,13 @@ _PRE_TOKEN = regex.compile(
     re.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--[{LATER_CHARACTERS}]]", SPLIT_PATTERN), regex.VERSION1
 )
 _ASCII_PRE_TOKEN = regex.compile(SPLIT_PATTERN)
-_CHARACTER_OF_BYTE = "".join(chr(0x100 + byte) for byte in range(256))
+# Words that are certainly one pre-token: Latin, Greek or Cyrillic letters, or digits, after at most one space.
+_PLAIN_WORD = r"\A ?(?:[^\P{L}\x{500}-\x{10FFFF}]+|[0-9]+)\z"
+_FIRST_CHARACTER = 0x100
+# No piece holds this character, so no merge reaches across it, and it comes out as the unknown piece.
+_SEPARATOR = "|"
+_PRE_TOKENS_PER_SENTENCE = 32
+_CHARACTER_OF_BYTE = "".join(chr(_FIRST_CHARACTER + byte) for byte in range(256))
 _BYTE_OF_CHARACTER = {ord(character): byte for byte, character in enumerate(_CHARACTER_OF_BYTE)}
 _BYTES_PER_MEMO_ENTRY = 130
 # The first bytes of all white space characters in UTF-8.
@@ -106,6 +113,26 @@ def _word_bounds(content: np.ndarray, text_bounds: np.ndarray, special_spans: Se
     return np.flatnonzero(is_bound)
 
 
+def _pre_token_bounds(words: pa.BinaryArray) -> np.ndarray:
+    """Where in the words' bytes, laid end to end, the matches of the split pattern begin and end."""
+    _, word_bounds = flat_bytes(words)
+    mixed, inner = np.flatnonzero(~each(pc.match_substring_regex(words.view(pa.string()), _PLAIN_WORD))), []
+    for word, at in zip(each(words.take(mixed)), word_bounds[mixed].tolist()):
+        pattern = _ASCII_PRE_TOKEN if word.isascii() else _PRE_TOKEN
+        for pre_token in pattern.findall(word.decode(errors="surrogateescape"))[:-1]:
+            at += len(pre_token.encode(errors="surrogateescape"))
+            inner.append(at)
+    return np.sort(np.concatenate((word_bounds, np.array(inner, np.int64))))
+
+
+def _as_sentences(content: np.ndarray, bounds: np.ndarray) -> list[str]:
+    """The pre-tokens in the model's characters, each closed by the separator; a call for each would cost more."""
+    characters = np.insert(content + np.uint16(_FIRST_CHARACTER), bounds[1:], ord(_SEPARATOR))
+    text = characters.astype("<u2", copy=False).tobytes().decode("utf-16-le")
+    starts = (bounds + np.arange(len(bounds)))[:-1:_PRE_TOKENS_PER_SENTENCE].tolist()
+    return [text[start:stop] for start, stop in pairwise([*starts, len(text)])]
+
+
 class ByteBpe:
     """A vocabulary of byte strings in order of rank, which must hold every single byte.
 
@@ -151,16 +178,13 @@ class ByteBpe:
     def _memo(self) -> "_Memo":
         return _Memo({token: struct.pack("<I", number) for number, token in enumerate(self.special, self.size)})
 
-    def _encode_words(self, words: list[bytes]) -> np.ndarray:
-        pieces, counts = [], [0]
-        for word in words:
-            pattern = _ASCII_PRE_TOKEN if word.isascii() else _PRE_TOKEN
-            for pre_token in pattern.findall(word.decode(errors="surrogateescape")):
-                pieces.append(_as_piece(pre_token.encode(errors="surrogateescape")))
-            counts.append(len(pieces))
-        encoded = self._processor.encode(pieces, num_threads=1)
-        bounds = offsets_of(list(map(len, encoded)))[counts] * ID_TYPE.itemsize
-        return each(cut_bytes(np.fromiter(chain.from_iterable(encoded), ID_TYPE), bounds))
+    def _encode_words(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        (content, word_bounds), bounds = flat_bytes(words), _pre_token_bounds(words)
+        encoded = self._processor.encode(_as_sentences(content, bounds), num_threads=1)
+        ids = np.fromiter(chain.from_iterable(encoded), ID_TYPE)
+        separators = np.flatnonzero(ids == self._processor.unk_id())
+        id_bounds = np.concatenate(([0], separators - np.arange(len(separators)))) * ID_TYPE.itemsize
+        return cut_bytes(np.delete(ids, separators), id_bounds[np.searchsorted(bounds, word_bounds)])
 
     def _special_spans(self, content: np.ndarray, text_bounds: np.ndarray) -> list[tuple[int, int]]:
         if not self.special:
@@ -173,7 +197,7 @@ class ByteBpe:
         content, text_bounds = flat_bytes(texts)
         word_bounds = _word_bounds(content, text_bounds, self._special_spans(content, text_bounds))
         words = cut_bytes(content, word_bounds).dictionary_encode()
-        of_word = pa.array(self._memo.look_up(each(words.dictionary), self._encode_words), pa.binary())
+        of_word = self._memo.look_up(words.dictionary, self._encode_words)
         ids, id_bounds = flat_bytes(of_word.take(words.indices))
         return cut_bytes(ids, id_bounds[np.searchsorted(word_bounds, text_bounds)])
 
@@ -195,14 +219,18 @@ class _Memo:
     def __init__(self, fixed: dict[bytes, bytes]):
         self._fixed, self._known, self._bytes = fixed, dict(fixed), 0
 
-    def look_up(self, words: np.ndarray, encode) -> list[bytes]:
+    def look_up(self, words: pa.BinaryArray, encode: Callable[[pa.BinaryArray], pa.BinaryArray]) -> pa.BinaryArray:
         if self._bytes > MEMO_BYTES:
             self._known, self._bytes = dict(self._fixed), 0
-        if new := [word for word in words if word not in self._known]:
-            encoded = encode(new)
-            self._known.update(zip(new, encoded))
-            self._bytes += sum(map(len, new)) + sum(map(len, encoded)) + _BYTES_PER_MEMO_ENTRY * len(new)
-        return list(map(self._known.__getitem__, words))
+        keys = each(words)
+        found = pa.array(list(map(self._known.get, keys)), pa.binary())
+        if not found.null_count:
+            return found
+        is_new = found.is_null()
+        encoded = encode(new := words.filter(is_new))
+        self._known.update(zip(keys[each(is_new)], each(encoded)))
+        self._bytes += new.nbytes + encoded.nbytes + _BYTES_PER_MEMO_ENTRY * len(new)
+        return pc.replace_with_mask(found, is_new, encoded)
 
 
 def encode_texts(docs: DataFrame, tokenizer: ByteBpe, text: str = "text", round_trip: bool = False) -> DataFrame:
