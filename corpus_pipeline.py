@@ -19,6 +19,8 @@ from gradewell.sources.files import save_table
 from gradewell.sources.tables import open_table
 from gradewell.workspace import output_folder
 
+MIN_PASSAGE_WORDS = 51
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality model rejects; it learns from the labelled documents in ``sf_dir``.
@@ -39,11 +41,11 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes that occurs twice, and bring ``n_chars`` up to date.
+    """Cut out every passage of over 50 words, or of 400 bytes, that occurs twice, and bring ``n_chars`` up to date.
 
     Every row stays, and a null text stays null. Repeated rows count as occurrences of each other.
     """
-    cut = remove_repeated_passages(docs)
+    cut = remove_repeated_passages(docs, min_words=MIN_PASSAGE_WORDS)
     if "n_chars" not in docs.columns:
         return cut
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -27,7 +27,7 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64))
 
 
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:
         step = min(covered, width - covered)
@@ -48,7 +48,7 @@ class AnchorFinder:
         np.cumsum(np.frombuffer(part, np.uint8) * self._rising[: len(part)], out=sums[1:])
         cores = (sums[self.core_length :] - sums[: -self.core_length]) * self._falling[: len(sums) - self.core_length]
         ranked = cores & ~_PLACE_BITS | np.arange(len(cores), dtype=np.uint64)
-        chosen = _sliding_minimum(ranked, self.reach)
+        chosen = sliding_minimum(ranked, self.reach)
         bounds = np.concatenate(([0], np.flatnonzero(chosen[1:] != chosen[:-1]) + 1, [len(chosen)]))
         start, stop = bounds[:-1], bounds[1:] + self.length - 1
         anchor = (chosen[start] & _PLACE_BITS).astype(np.int64)

@@ -8,6 +8,9 @@
 
 A core that is too frequent for one owner is set aside. Its distinct stretches are searched again as
 texts of their own, with longer cores, until each core is rare or is a whole window.
+
+No length in bytes stands for a number of words, so windows of words are searched as well if the
+caller asks: those with a repeated core are counted by their digests.
 """
 
 from collections import defaultdict
@@ -25,6 +28,7 @@ from gradewell.llm.anchors import ANCHORS_TYPE, AnchorFinder
 from gradewell.llm.arrays import each, map_texts
 from gradewell.llm.rows import annotate, digest, sift, task_total, text_bytes, unwrapped, wrapped
 from gradewell.llm.suffix_runs import Suffix, decode_run, encode_run, merge_runs, repeats_in_order
+from gradewell.llm.word_windows import STRETCHES_TYPE, window_digests, word_stretches
 from gradewell.operators.joins import key_counts, salted_join
 from gradewell.workspace import materialize, write_scratch
 
@@ -71,9 +75,9 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _in_batches(rows, source=pa.binary(), shift=pa.int32(), text=pa.binary())
 
 
-def _with_anchors(texts: DataFrame, anchors: DataFrame) -> DataFrame:
+def _with_anchors(texts: DataFrame, anchors: DataFrame, fields: str = "core, start, anchor, stop") -> DataFrame:
     # A set, because repeated rows share their key and each of them is to get every anchor once.
-    own_anchors = F.expr("collect_set(struct(core, start, anchor, stop)) AS anchors")
+    own_anchors = F.expr(f"collect_set(struct({fields})) AS anchors")
     listed = materialize(anchors.groupBy("key").agg(own_anchors))
     return sift(texts, "key", listed)[0].join(listed.frame.hint("merge"), "key")
 
@@ -127,16 +131,50 @@ def _maximal_spans(sorted_spans: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(ends, names=["start", "stop"]))
 
 
-def _marked(docs: DataFrame, id_column: str, text: str, min_length: int) -> DataFrame:
+def _united(spans: DataFrame, *groups: Column) -> DataFrame:
+    listed = spans.groupBy("key", *groups).agg(F.expr("sort_array(collect_set(struct(start, stop))) AS spans"))
+    return listed.select("key", F.arrow_udf(_maximal_spans, _SPANS_TYPE)("spans").alias("spans"))
+
+
+def _word_windows(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (
+        (key, *window)
+        for batch in batches
+        for key, text, anchors in zip(each(batch["key"]), each(batch["text"]), batch["anchors"])
+        for window in window_digests(text, width, zip(*(field.to_pylist() for field in anchors.values.flatten())))
+    )
+    return _in_batches(rows, key=pa.binary(), words=pa.binary(), start=pa.int32(), stop=pa.int32())
+
+
+def _word_repeats(texts: DataFrame, width: int) -> DataFrame:
+    """Spans ``key``, ``start``, ``stop`` that together cover exactly the repeated windows of ``width`` words."""
+    finding = map_texts(partial(word_stretches, width), STRETCHES_TYPE, F.col("text"))
+    found = write_scratch(texts.select("key", finding.alias("found"))).frame.selectExpr("key", "inline(found)")
+    uses = found.groupBy("core").agg(F.expr("sum(1 + int(recurs)) AS count"))
+    cores = key_counts(uses.where("count > 1"))
+    candidates = salted_join(sift(found, "core", cores)[0], cores.frame, ["core"], counts=cores)
+
+    anchored = _with_anchors(texts, candidates, "first, last")
+    windows = anchored.mapInArrow(partial(_word_windows, width), "key binary, words binary, start int, stop int")
+    windows = write_scratch(windows).frame
+    repeated = key_counts(windows.groupBy("words").count().where("count > 1"))
+    spans = salted_join(sift(windows, "words", repeated)[0], repeated.frame, ["words"], counts=repeated)
+    # United block by block first, so that a long text never has a list with a span for each word.
+    return _united(spans, F.expr("start div 65536")).selectExpr("key", "inline(spans)")
+
+
+def _marked(docs: DataFrame, id_column: str, text: str, min_length: int, min_words: int | None = None) -> DataFrame:
     if not 1 <= min_length <= 1 << 20:
         raise ValueError("min_length must be from 1 byte to 1 MiB")
+    if min_words is not None and min_words < 3:
+        raise ValueError("min_words must be at least 3")
     # The id is part of the key only to spread the copies of one text over all tasks.
     key = digest(F.concat(text_bytes(F.xxhash64(column(id_column)).cast("string")), F.lit(b":"), text_bytes(text)))
     texts = docs.select(key.alias("key"), text_bytes(text).alias("text"))
     spans = _repeats(texts, min_length, reach=max(1, min_length * 16 // 25))
-    listed = spans.groupBy("key").agg(F.expr("sort_array(collect_set(struct(start, stop))) AS spans"))
-    united = materialize(listed.select("key", F.arrow_udf(_maximal_spans, _SPANS_TYPE)("spans").alias("spans")))
-    marked = annotate(wrapped(docs, key=key), united, "key")
+    if min_words is not None:
+        spans = spans.union(_word_repeats(texts, min_words))
+    marked = annotate(wrapped(docs, key=key), materialize(_united(spans)), "key")
     return marked.select("row", F.coalesce("spans", F.array().cast(_SPANS_TYPE)).alias("repeated_spans"))
 
 
@@ -171,13 +209,21 @@ def mark_repeated_passages(
 
 
 def remove_repeated_passages(
-    docs: DataFrame, id_column: str = "doc_id", text: str = "text", min_length: int = MIN_LENGTH
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text: str = "text",
+    min_length: int = MIN_LENGTH,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Cut what ``mark_repeated_passages`` finds out of the texts, along with any character that it cuts in two.
 
+    With ``min_words``, every run of that many words that occurs twice is cut too, however few bytes
+    it takes. Words are separated by ASCII white space of any kind and amount; punctuation may join
+    the first and the last to other text, as around a quotation.
+
     Every row stays, even if its text is now empty. Null texts and all other columns are unchanged.
     """
     before = F.col("row")[text]
     left = _remainder(before, F.col("repeated_spans"), whole_characters=True).cast("string")
-    cut = _marked(docs, id_column, text, min_length).withColumn("left", F.when(before.isNotNull(), left))
+    cut = _marked(docs, id_column, text, min_length, min_words).withColumn("left", F.when(before.isNotNull(), left))
     return unwrapped(cut.select(F.col("row").withField(f"`{text}`", F.col("left")).alias("row")))

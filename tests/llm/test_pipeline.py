@@ -1,3 +1,5 @@
+from string import ascii_letters
+
 import pyarrow.parquet as pq
 
 import corpus_pipeline
@@ -52,5 +54,29 @@ def test_each_stage_takes_odd_rows_and_extra_columns(spark, tmp_path):
     assert corpus_pipeline.pack_into_batches(spark, docs, str(tmp_path)).where("piece = 0").count() == 6
 
 
+def test_passages_of_over_50_words_are_cut_however_few_bytes_they_take(spark, tmp_path, either_path):
+    def numbered(stem, count):
+        return " ".join(f"{stem}{at:02}" for at in range(count))
+
+    # Made-up passages, and each text with what is to be left of it.
+    usual, tiny, fifty = numbered("abc", 51), " ".join(ascii_letters[:51]), numbered("def", 50)
+    one, other, wide = numbered("ghi", 30), numbered("jkl", 30), numbered("m" * 40, 10)
+    assert (len(usual), len(tiny)) == (305, 101)
+    cut = {
+        f"red {usual} fox": "red  fox",
+        f"said:“{usual}”;then": "said:“”;then",
+        usual.replace(" ", "\n"): "",
+        f"one {tiny}": "one ",
+        f"{tiny} two": " two",
+        f"<{wide}>": "<>",
+        f"({wide})": "()",
+        "ha " * 52: " ",
+    }
+    whole = [f"cats {fifty} the", f"dogs {fifty} then", f"{one} {other}", f"{one} x", f"y {other}", "ho " * 51]
+    docs = documents(spark, list(enumerate([*cut, *whole])))
+    left = corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.text for row in left] == [*cut.values(), *whole]
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(tmp_path)).collect() == []

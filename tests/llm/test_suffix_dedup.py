@@ -1,6 +1,7 @@
 import hashlib
 import os.path
 import re
+from collections import Counter
 from itertools import pairwise
 
 import pyarrow as pa
@@ -12,6 +13,7 @@ from gradewell.llm import jobs, suffix_dedup, suffix_runs
 from gradewell.llm.anchors import AnchorFinder
 from gradewell.llm.suffix_dedup import mark_repeated_passages, remove_repeated_passages
 from gradewell.llm.suffix_runs import Suffix, decode_run, encode_run, merge_runs, repeats_in_order
+from gradewell.llm.word_windows import word_stretches
 from tests.llm.corpora import (
     assert_extras_survive,
     bytes_outside,
@@ -79,6 +81,19 @@ def test_anchored_suffixes_find_every_repeated_window(texts, length, reach):
     assert [[run.span() for run in re.finditer(b"x+", own)] for own in covered] == repeated_spans(texts, length)
 
 
+@settings(max_examples=300, deadline=None)
+@given(small_texts.filter(len), st.integers(3, 14))
+def test_every_repeated_window_of_words_has_a_repeated_core(texts, width):
+    found = word_stretches(width, pa.array([" ".join(text).encode() for text in texts])).to_pylist()
+    windows = Counter(text[at : at + width] for text in texts for at in range(len(text) - width + 1))
+    cores = Counter(stretch["core"] for own in found for stretch in own)
+    for text, own in zip(texts, found):
+        placed = [(at, stretch) for stretch in own for at in range(stretch["first"], stretch["last"] + 1)]
+        assert [at for at, _ in placed] == list(range(len(text) - width + 1))
+        for at, stretch in placed:
+            assert windows[text[at : at + width]] == 1 or stretch["recurs"] or cores[stretch["core"]] > 1
+
+
 def test_few_suffixes_are_sorted_even_in_text_with_a_short_period():
     found = AnchorFinder(400, 256).find(pa.array([LONG.encode(), b"a" * 200_000, b"the " * 50_000])).to_pylist()
     assert [len(own["anchor"]) < most for own, most in zip(found, (len(LONG.encode()) / 110, 30, 30))] == [True] * 3
