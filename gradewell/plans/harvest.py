@@ -47,7 +47,7 @@ def planned_requests(registry: DataFrame, equipment: DataFrame, listings: Sequen
     return append_batches([detail_request_plan(registry), barcodes, new_listings]).withColumn("page_no", F.lit(1))
 
 
-def _states(responses: DataFrame) -> DataFrame:
+def request_states(responses: DataFrame) -> DataFrame:
     """The latest outcome of each request; it is a failure exactly where ``is_usable`` says no."""
     may_hold_records = (F.col("status") == 200) | F.col("status").isNotNull() & F.col("operation").isin(*ANY_STATUS)
     counted = latest_responses(responses).withColumn("items", xml_item_count(F.when(may_hold_records, F.col("body"))))
@@ -90,7 +90,7 @@ def harvest(
     table = SavedTable(planned.sparkSession, f"{output_dir}/{HARVESTED}")
     last_stored = stored.agg(F.max("response_id")).first()[0] or 0
     known = stored.unionByName(table.read()) if table.exists else stored
-    planned, states = checkpoint(planned), write_scratch(_states(known)).frame
+    planned, states = checkpoint(planned), write_scratch(request_states(known)).frame
     while (wanted := materialize(open_requests(planned, states, max_attempts))).rows:
         saves, answers = -(-wanted.rows // REQUESTS_PER_SAVE), []
         for save in range(saves):
@@ -101,7 +101,7 @@ def harvest(
             table.append(fetched.frame, last_id=fetched.metrics["last_id"] or first_id)
             answers.append(fetched.frame)
         log.info("made %d requests", wanted.rows)
-        states = write_scratch(latest_responses(states.unionByName(_states(append_batches(answers))))).frame
+        states = write_scratch(latest_responses(states.unionByName(request_states(append_batches(answers))))).frame
     return states.selectExpr(*REQUEST, "attempt AS attempts", "outcome", f"response_id > {last_stored} AS harvested")
 
 
