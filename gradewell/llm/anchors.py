@@ -10,17 +10,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from xxhash import xxh3_128_digest
 
-from gradewell.llm.arrays import each, lists, structs
+from gradewell.llm.arrays import each, structs
 
 ANCHORS_TYPE = (
-    "core array<long>, start array<int>, anchor array<int>, stop array<int>, "
+    "core array<long>, content array<binary>, start array<int>, anchor array<int>, stop array<int>, "
     "cycle_start array<int>, cycle_stop array<int>"
 )
 WINDOWS_PER_STEP = 32_768
 
 _BASE = 0x9E3779B97F4A7C15
-_PLACE_BITS = np.uint64((1 << 24) - 1)
+# Of cores with equal ranks the first is chosen, so ties lose nothing; with this many ranks they add few anchors.
+_RANKS_PER_CANDIDATE = 64
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -40,48 +42,94 @@ class AnchorFinder:
 
     def __init__(self, length: int, reach: int):
         self.length, self.reach, self.core_length = length, reach, length - reach + 1
-        self._rising = _powers(_BASE, WINDOWS_PER_STEP + length) * np.uint64(_BASE)
-        self._falling = _powers(pow(_BASE, -1, 1 << 64), WINDOWS_PER_STEP + length)
-
-    def _in_part(self, part: bytes) -> tuple[np.ndarray, ...]:
-        sums = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum(np.frombuffer(part, np.uint8) * self._rising[: len(part)], out=sums[1:])
-        cores = (sums[self.core_length :] - sums[: -self.core_length]) * self._falling[: len(sums) - self.core_length]
-        ranked = cores & ~_PLACE_BITS | np.arange(len(cores), dtype=np.uint64)
+        longest_step = 2 * WINDOWS_PER_STEP + length
+        self._rising = _powers(_BASE, longest_step) * np.uint64(_BASE)
+        self._falling = _powers(pow(_BASE, -1, 1 << 64), longest_step)
+        # A rank is the top of a core's hash above its place. Minima of 32 bits are several times faster to take.
+        self._place_mask = (1 << longest_step.bit_length()) - 1
+        has_room = self._place_mask * reach * _RANKS_PER_CANDIDATE < 1 << 32
+        self._places = np.arange(longest_step, dtype=np.uint32 if has_room else np.uint64)
+
+    def _steps(self, texts: pa.BinaryArray) -> Iterator[list[tuple[int, int, bytes]]]:
+        """Row, position and bytes of the pieces that are hashed at once: many short texts, or part of a long one."""
+        pieces, size = [], 0
+        for row, text in enumerate(each(texts)):
+            for base in range(0, len(text) - self.length + 1, WINDOWS_PER_STEP):
+                piece = text[base : base + WINDOWS_PER_STEP + self.length - 1]
+                pieces.append((row, base, piece))
+                if (size := size + len(piece)) >= WINDOWS_PER_STEP:
+                    yield pieces
+                    pieces, size = [], 0
+        if pieces:
+            yield pieces
+
+    def _stretches(self, part: bytes, ends: np.ndarray) -> list[np.ndarray]:
+        """Piece, core, start, anchor and stop of the stretches that cross none of the pieces' ``ends``."""
+        sums = np.empty(len(part) + 1, np.uint64)
+        sums[0], sums[1:] = 0, np.frombuffer(part, np.uint8)
+        sums[1:] *= self._rising[: len(part)]
+        np.cumsum(sums, out=sums)
+        cores = sums[self.core_length :] - sums[: -self.core_length]
+        cores *= self._falling[: len(cores)]
+        tops = np.right_shift(cores, 64 - 8 * self._places.itemsize, out=sums[: len(cores)])
+        ranked = tops.astype(self._places.dtype)
+        ranked &= ~ranked.dtype.type(self._place_mask)
+        ranked |= self._places[: len(cores)]
         chosen = sliding_minimum(ranked, self.reach)
-        bounds = np.concatenate(([0], np.flatnonzero(chosen[1:] != chosen[:-1]) + 1, [len(chosen)]))
+
+        opens = np.concatenate(([True], chosen[1:] != chosen[:-1], [True]))
+        opens[ends[:-1]] = opens[ends - self.length + 1] = True
+        bounds = np.flatnonzero(opens)
         start, stop = bounds[:-1], bounds[1:] + self.length - 1
-        anchor = (chosen[start] & _PLACE_BITS).astype(np.int64)
+        piece, anchor = np.searchsorted(ends, start, "right"), (chosen[start] & self._place_mask).astype(np.int64)
+        inside = stop <= ends[piece]
+        return [column[inside] for column in (piece, cores[anchor].view(np.int64), start, anchor, stop)]
+
+    def _in_step(self, step: list[tuple[int, int, bytes]]) -> tuple[np.ndarray, np.ndarray, list[tuple]]:
+        """Row, core, start, anchor and stop of each anchor; their contents; row, start and stop of each cycle."""
+        rows, bases, pieces = zip(*step)
+        part, sizes = b"".join(pieces), np.array(list(map(len, pieces)))
+        piece, core, start, anchor, stop = self._stretches(part, ends := sizes.cumsum())
+        row, shift = np.array(rows)[piece], (bases - ends + sizes)[piece]
+        stretches = map(part.__getitem__, map(slice, start.tolist(), stop.tolist()))
+        content = np.fromiter(map(xxh3_128_digest, stretches), object, len(start))
 
         needed, cycles = np.ones(len(start), bool), []
-        for first, last in self._equal_runs((sums[stop] - sums[start]) * self._falling[start]):
+        for first, last in self._runs((content[1:] == content[:-1]) & (piece[1:] == piece[:-1])):
             period, begin, end = start[first + 1] - start[first], start[first], stop[last]
             if part[begin : end - period] == part[begin + period : end]:
                 needed[first + 1 : last + 1] = False
-                cycles.append((begin, end))
-        places = start[needed], anchor[needed], stop[needed], *np.array(cycles, np.int64).reshape(-1, 2).T
-        return cores[anchor[needed]], *places
+                cycles.append((row[first], begin + shift[first], end + shift[first]))
+        return np.stack([row, core, start + shift, anchor + shift, stop + shift])[:, needed], content[needed], cycles
 
     @staticmethod
-    def _equal_runs(hashes: np.ndarray) -> Iterator[np.ndarray]:
-        echoes = hashes[1:] == hashes[:-1]
+    def _runs(echoes: np.ndarray) -> Iterator[np.ndarray]:
         if echoes.any():
             yield from np.flatnonzero(np.diff(echoes, prepend=False, append=False)).reshape(-1, 2)
 
-    def _in_text(self, text: bytes) -> list[np.ndarray]:
-        found = []
-        for base in range(0, len(text) - self.length + 1, WINDOWS_PER_STEP):
-            cores, *places = self._in_part(text[base : base + WINDOWS_PER_STEP + self.length - 1])
-            found.append([cores.view(np.int64), *(place + base for place in places)])
-        return [np.concatenate(column) for column in zip(*found)] or [np.empty(0, np.int64)] * 6
-
     def find(self, texts: pa.BinaryArray) -> pa.StructArray:
         """Per text, parallel lists of each anchor's ``core`` hash, position and stretch ``start`` to ``stop``.
 
+        ``content`` is a hash of 128 bits, which stands for the bytes of the stretch.
+
         Text with a short period would have an anchor in every period. Such a cycle repeats itself
         throughout, so it is reported as a whole and only its first stretch is kept for comparison.
         """
-        cores, *places = zip(*map(self._in_text, each(texts)))
-        names = "start", "anchor", "stop", "cycle_start", "cycle_stop"
-        positions = {name: lists(column, np.int32) for name, column in zip(names, places)}
-        return structs({"core": lists(cores, np.int64), **positions})
+        anchors, contents, cycles = [np.empty((5, 0), np.int64)], [], []
+        for own_anchors, own_contents, own_cycles in map(self._in_step, self._steps(texts)):
+            anchors.append(own_anchors)
+            contents += own_contents.tolist()
+            cycles += own_cycles
+        rows, core, *places = np.concatenate(anchors, axis=1)
+        cycle_rows, *cycle_places = np.array(cycles, np.int64).reshape(-1, 3).T
+
+        def by_text(rows: np.ndarray, values: np.ndarray | list, kind: pa.DataType) -> pa.ListArray:
+            offsets = np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32)
+            return pa.ListArray.from_arrays(offsets, pa.array(values, kind))
+
+        fields = {"core": by_text(rows, core, pa.int64()), "content": by_text(rows, contents, pa.binary())}
+        for name, values in zip(("start", "anchor", "stop"), places):
+            fields[name] = by_text(rows, values, pa.int32())
+        for name, values in zip(("cycle_start", "cycle_stop"), cycle_places):
+            fields[name] = by_text(cycle_rows, values, pa.int32())
+        return structs(fields)

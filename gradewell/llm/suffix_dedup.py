@@ -1,7 +1,8 @@
 """Removing repeated passages (Lee et al. 2022) with a distributed merge sort of suffixes.
 
 1. ``anchors`` picks about one suffix in 130 such that no repeat is lost. Those whose first bytes,
-   the core, occur only once in the corpus cannot have a match and are left out.
+   the core, occur only once in the corpus cannot have a match and are left out. Those with the
+   same stretch around them match throughout, and one of them is sorted for all.
 2. Each task sorts its suffixes and sends one front-coded run to each owner. Suffixes are owned by
    the hash of their core, which brings together all that can match and needs no splitters.
 3. An owner merges its runs with a loser tree, and reads the repeats off the common prefixes.
@@ -30,7 +31,7 @@ from gradewell.llm.rows import annotate, digest, sift, task_total, text_bytes, u
 from gradewell.llm.suffix_runs import Suffix, decode_run, encode_run, merge_runs, repeats_in_order
 from gradewell.llm.word_windows import STRETCHES_TYPE, window_digests, word_stretches
 from gradewell.operators.joins import key_counts, salted_join
-from gradewell.workspace import materialize, write_scratch
+from gradewell.workspace import materialize, spread, write_scratch
 
 MIN_LENGTH = 400
 SUFFIXES_PER_SENDER = 100_000
@@ -44,8 +45,10 @@ _ROWS_PER_BATCH = 10_000
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Suffix]]:
     for batch in batches:
-        for key, text, anchors in zip(each(batch["key"]), each(batch["text"]), batch["anchors"]):
-            for core, start, anchor, stop in zip(*(field.to_numpy().tolist() for field in anchors.values.flatten())):
+        anchors = zip(*(field.to_numpy().tolist() for field in batch["anchors"].flatten().flatten()))
+        counts = batch["anchors"].value_lengths().to_numpy().tolist()
+        for key, text, count in zip(each(batch["key"]), each(batch["text"]), counts):
+            for core, start, anchor, stop in islice(anchors, count):
                 yield core, Suffix(text[anchor:stop], text[start:anchor][::-1], key, anchor)
 
 
@@ -75,40 +78,55 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _in_batches(rows, source=pa.binary(), shift=pa.int32(), text=pa.binary())
 
 
-def _with_anchors(texts: DataFrame, anchors: DataFrame, fields: str = "core, start, anchor, stop") -> DataFrame:
+def _with_anchors(
+    texts: DataFrame, anchors: DataFrame, fields: str = "core, start, anchor, stop", *, every_row: bool = False
+) -> DataFrame:
+    """The texts that have ``anchors``, with the list of them; repeated rows come once unless ``every_row`` is set."""
     # A set, because repeated rows share their key and each of them is to get every anchor once.
     own_anchors = F.expr(f"collect_set(struct({fields})) AS anchors")
     listed = materialize(anchors.groupBy("key").agg(own_anchors))
-    return sift(texts, "key", listed)[0].join(listed.frame.hint("merge"), "key")
+    wanted = sift(texts, "key", listed)[0]
+    return (wanted if every_row else wanted.dropDuplicates(["key"])).join(listed.frame.hint("merge"), "key")
 
 
 def _in_frequent_stretches(anchored: DataFrame, length: int, reach: int) -> DataFrame:
     stretches = anchored.mapInArrow(_stretches, "source binary, shift int, text binary")
     stretches = write_scratch(stretches.withColumn("key", digest(F.col("text")))).frame
-    distinct = key_counts(stretches.groupBy("key", "text").count())
-    spans = distinct.frame.where("count > 1").selectExpr("key", "0 AS start", "length(text) AS stop")
-    if reach > 1:
-        spans = spans.union(_repeats(distinct.frame.drop("count"), length, max(1, reach // 16)))
-    placed = salted_join(stretches.drop("text"), spans, ["key"], counts=distinct)
+    spans = _repeats(spread(stretches.select("key", "text")), length, max(1, reach // 16))
+    placed = stretches.drop("text").join(spans.hint("merge"), "key")
     return placed.selectExpr("source AS key", "shift + start AS start", "shift + stop AS stop")
 
 
+def _distinct_stretches(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``first`` place and ``count`` of each stretch whose core may repeat, and the spans of those with copies."""
+    shared = materialize(found.selectExpr("explode(core) AS core").groupBy("core").count().where("count > 1"))
+    anchors = found.selectExpr("key", "inline(arrays_zip(core, content, start, anchor, stop))")
+    anchors = sift(anchors, "core", shared)[0]
+    summary = F.expr("count(1) AS count"), F.expr("min(struct(key, start, anchor, stop)) AS first")
+    distinct = key_counts(anchors.groupBy("core", "content").agg(*summary))
+    copied = distinct.frame.where("count > 1").select("core", "content")
+    copies = salted_join(anchors, copied, ["core", "content"], counts=distinct)
+    return distinct.frame, copies.select("key", "start", "stop")
+
+
 def _repeats(texts: DataFrame, length: int, reach: int) -> DataFrame:
     """Spans ``key``, ``start``, ``stop`` that together cover exactly the repeated windows of ``texts``."""
     finding = map_texts(lambda part: AnchorFinder(length, reach).find(part), ANCHORS_TYPE, F.col("text"))
     found = write_scratch(texts.select("key", finding.alias("found")).select("key", "found.*")).frame
     cycles = found.selectExpr("key", "inline(arrays_zip(cycle_start, cycle_stop)) AS (start, stop)")
-    anchors = found.selectExpr("key", "inline(arrays_zip(core, start, anchor, stop))")
+    distinct, copies = _distinct_stretches(found)
 
-    frequent = F.col("count") > SUFFIXES_PER_CORE
+    # Where every stretch of a core has a copy, all its bytes are covered and the sort could add none.
+    variants = distinct.groupBy("core").agg(F.expr("count(1) AS count"), F.expr("min(count) AS fewest_copies"))
+    frequent = F.col("count") > SUFFIXES_PER_CORE if reach > 1 else F.lit(False)
     cores = key_counts(
-        found.selectExpr("explode(core) AS core").groupBy("core").count().where("count > 1"),
+        variants.where("count > 1 AND fewest_copies = 1").drop("fewest_copies"),
         suffixes=F.sum(F.when(~frequent, F.col("count"))),
         frequent=F.count_if(frequent),
     )
-    candidates = salted_join(sift(anchors, "core", cores)[0], cores.frame, ["core"], counts=cores)
+    candidates = salted_join(distinct.select("core", "first.*"), cores.frame, ["core"], counts=cores)
 
-    spans = cycles
+    spans = cycles.union(copies)
     if cores.metrics["suffixes"]:
         owners = task_total(texts, cores.metrics["suffixes"], SUFFIXES_PER_OWNER)
         anchored = _with_anchors(texts, candidates.where(~frequent))
@@ -154,7 +172,7 @@ def _word_repeats(texts: DataFrame, width: int) -> DataFrame:
     cores = key_counts(uses.where("count > 1"))
     candidates = salted_join(sift(found, "core", cores)[0], cores.frame, ["core"], counts=cores)
 
-    anchored = _with_anchors(texts, candidates, "first, last")
+    anchored = _with_anchors(texts, candidates, "first, last", every_row=True)
     windows = anchored.mapInArrow(partial(_word_windows, width), "key binary, words binary, start int, stop int")
     windows = write_scratch(windows).frame
     repeated = key_counts(windows.groupBy("words").count().where("count > 1"))
@@ -190,7 +208,10 @@ def _remainder(text: Column, spans: Column, whole_characters: bool) -> Column:
         left = [remainder(content, own.tolist()) if len(own) else content for content, own in zip(each(texts), by_text)]
         return pa.array(left, texts.type)
 
-    return F.arrow_udf(cut, "binary").asNondeterministic()(text_bytes(text), spans)
+    # A text without spans does not travel to Python and back.
+    content = text_bytes(text)
+    left = F.arrow_udf(cut, "binary").asNondeterministic()(F.when(F.size(spans) > 0, content), spans)
+    return F.coalesce(left, content)
 
 
 def mark_repeated_passages(

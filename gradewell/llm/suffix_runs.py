@@ -101,6 +101,11 @@ def _widest_matches(suffixes: list[Suffix], lcps: list[int], length: int) -> Ite
     is kept sorted by what lies behind its members. Any other partner then matches no further, in
     either direction, than one that was adjacent in that order at some time.
     """
+    if len(suffixes) == 2:
+        behind, ahead = common_prefix(suffixes[0].behind, suffixes[1].behind), lcps[1]
+        if behind + ahead >= length:
+            yield from ((suffix.key, suffix.position - behind, suffix.position + ahead) for suffix in suffixes)
+        return
     back, forth = [0] * len(suffixes), [0] * len(suffixes)
     clusters = [[(suffix.behind, member)] for member, suffix in enumerate(suffixes)]
     for joint in sorted(range(1, len(suffixes)), key=lcps.__getitem__, reverse=True):

@@ -3,13 +3,14 @@ import os.path
 import re
 from collections import Counter
 from itertools import pairwise
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gradewell.llm import jobs, suffix_dedup, suffix_runs
+from gradewell.llm import anchors, jobs, suffix_dedup, suffix_runs
 from gradewell.llm.anchors import AnchorFinder
 from gradewell.llm.suffix_dedup import mark_repeated_passages, remove_repeated_passages
 from gradewell.llm.suffix_runs import Suffix, decode_run, encode_run, merge_runs, repeats_in_order
@@ -115,6 +116,29 @@ def test_spans_equal_those_of_counting_every_window(spark, request, monkeypatch,
     )
 
 
+def test_short_texts_are_hashed_together_and_get_the_anchors_they_have_alone(monkeypatch):
+    finder, texts = AnchorFinder(400, 256), [prose(at, 20 + at).encode() for at in range(200)]
+    alone = [finder.find(pa.array([text])).to_pylist()[0] for text in texts]
+    passes = Mock(wraps=anchors.sliding_minimum)
+    monkeypatch.setattr(anchors, "sliding_minimum", passes)
+    assert finder.find(pa.array(texts)).to_pylist() == alone
+    assert passes.call_count < 10
+
+
+def test_the_copies_of_a_passage_are_sorted_once(spark, monkeypatch):
+    shared = prose("shared", 3000)
+    texts = [f"{prose(at, 80)} {shared} {prose(at + 50, 80)}" for at in range(30)] + [shared[5000:5450]]
+    sizing = Mock(wraps=suffix_dedup.task_total)
+    monkeypatch.setattr(suffix_dedup, "task_total", sizing)
+    rows = mark_repeated_passages(documents(spark, list(enumerate(texts)))).collect()
+    assert_rows(
+        [(row.doc_id, tuple(map(tuple, row.repeated_spans))) for row in rows],
+        list(enumerate(map(tuple, repeated_spans(texts, 400)))),
+    )
+    sorted_suffixes, per_copy = sizing.call_args.args[1], len(shared.encode()) / 130
+    assert 0 < sorted_suffixes < 2 * per_copy
+
+
 def test_removal_leaves_valid_text_and_all_rows(spark):
     # The repeats begin in the second byte of one character and end in the first byte of another.
     rows = [(1, "one é-shared-é tail"), (2, "two ©-shared-è end"), (3, None), (4, "©-shared-é"), (5, "untouched")]
