@@ -1,5 +1,6 @@
 import logging
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -81,6 +82,20 @@ def small_limits(spark, monkeypatch):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def areas_taken_apart(monkeypatch):
+    """The areas whose names a search turns into a row per letter or substring."""
+    areas = set()
+
+    def noting(step, names, *columns):
+        areas.update(row.area for row in names.select("area").distinct().collect())
+        return step(names, *columns)
+
+    for name in ("_with_substrings", "_with_next_letter"):
+        monkeypatch.setattr(name_index, name, partial(noting, getattr(name_index, name)))
+    return areas
+
+
 @pytest.fixture(params=["small data", "large data"])
 def either_path(request):
     if request.param == "large data":

@@ -6,6 +6,8 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from gradewell.operators import name_index
+from gradewell.operators.name_index import MEMBERS_PER_TILE
 from gradewell.plans import end_to_end, link_upkeep, linking
 from gradewell.plans.entities_sql import CURRENT_ACCOUNTS
 from gradewell.plans.rfm_sql import RFM_SEGMENTS
@@ -68,6 +70,18 @@ def test_client_hospital_assignment(spark, tables):
     )
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        linking.client_hospital_assignment,
+    ],
+)
+def test_names_in_small_areas_are_compared_whole(spark, tmp_path, monkeypatch, areas_taken_apart, job):
+    monkeypatch.setattr(name_index, "MEMBERS_PER_TILE", MEMBERS_PER_TILE)
+    assert job(spark, write_tables(tmp_path, **odd_rows(1))).count() > 0
+    assert areas_taken_apart == set()
+
+
 def test_client_duplicate_groups(spark, tables):
     accounts, links = tables.sql(CURRENT_ACCOUNTS), []
     for same_hospital in plain.grouped(
