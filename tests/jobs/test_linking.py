@@ -8,7 +8,7 @@ import pytest
 
 from gradewell.operators import name_index
 from gradewell.operators.name_index import MEMBERS_PER_TILE
-from gradewell.plans import end_to_end, link_upkeep, linking
+from gradewell.plans import end_to_end, link_upkeep, linking, models
 from gradewell.plans.entities_sql import CURRENT_ACCOUNTS
 from gradewell.plans.rfm_sql import RFM_SEGMENTS
 from gradewell.sources.saved_table import SavedTable
@@ -74,6 +74,7 @@ def test_client_hospital_assignment(spark, tables):
     "job",
     [
         linking.client_hospital_assignment,
+        models.client_link_model,
     ],
 )
 def test_names_in_small_areas_are_compared_whole(spark, tmp_path, monkeypatch, areas_taken_apart, job):
