@@ -75,6 +75,7 @@ def test_client_hospital_assignment(spark, tables):
     [
         linking.client_hospital_assignment,
         models.client_link_model,
+        linking.client_match_candidates,
     ],
 )
 def test_names_in_small_areas_are_compared_whole(spark, tmp_path, monkeypatch, areas_taken_apart, job):
