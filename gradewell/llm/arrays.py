@@ -6,11 +6,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gradewell.session import use_small_batches
+
 SLICE_BYTES = 1 << 20
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 
 def slices(*columns: pa.Array, size: int = SLICE_BYTES) -> Iterator[list[pa.BinaryArray]]:
@@ -20,17 +21,6 @@ def slices(*columns: pa.Array, size: int = SLICE_BYTES) -> Iterator[list[pa.Bina
         yield [column[start:stop].cast(pa.binary()) for column in columns]
 
 
-def use_small_batches() -> None:
-    """Give a session that has not chosen a size for its Arrow batches a small one.
-
-    A task holds several copies of a batch and its results, outside the heap, and the kernels gain
-    nothing from large ones.
-    """
-    settings = SparkSession.active().conf
-    if settings.get(BATCH_SETTING, None) is None:
-        settings.set(BATCH_SETTING, BATCH_BYTES)
-
-
 def map_texts(kernel: Callable[..., pa.Array], result_type: str, *texts: Column, size: int = SLICE_BYTES) -> Column:
     """The result of ``kernel``, which takes slices of the binary columns ``texts``; these hold no nulls."""
     use_small_batches()

@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradewell.functions.text import column
-from gradewell.llm.arrays import each, lists, use_small_batches
+from gradewell.llm.arrays import each, lists
 from gradewell.llm.byte_bpe import ID_TYPE, RANKS_FILE, ByteBpe
 from gradewell.operators.joins import attach
 from gradewell.operators.running import SUM, OrderedRows
+from gradewell.session import use_small_batches
 from gradewell.workspace import materialize, task_count
 
 TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>"

@@ -1,6 +1,9 @@
+import tracemalloc
 from datetime import date, datetime
 from decimal import Decimal
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,6 +109,25 @@ def test_items_are_counted_only_below_the_root_of_well_formed_xml(spark):
     assert_cases(spark, xml_item_count, cases)
 
 
+def test_a_larger_batch_of_bodies_takes_no_more_python_memory(spark, monkeypatch):
+    defining = Mock(wraps=F.arrow_udf)
+    monkeypatch.setattr(F, "arrow_udf", defining)
+    xml_page("body")
+    parse, body = defining.call_args.args[0], f"<r>{'<item><a>name</a><b>place</b></item>' * 200}</r>"
+
+    def peak_bytes(count):
+        bodies = pa.array([body, None] * count)
+        tracemalloc.start()
+        try:
+            pages, (_, peak) = parse(bodies), tracemalloc.get_traced_memory()
+        finally:
+            tracemalloc.stop()
+        assert pages.field("items").value_lengths().to_pylist() == [200, None] * count
+        return peak
+
+    assert 2 * peak_bytes(50) > peak_bytes(500)
+
+
 def test_the_two_rules_for_repeated_and_empty_tags(spark):
     body = "<r><item><a> 1 &amp; </a><a><![CDATA[</item>]]></a><b/></item><totalCount>9</totalCount></r>"
     (pages,) = evaluate(
