@@ -76,6 +76,7 @@ def test_client_hospital_assignment(spark, tables):
         linking.client_hospital_assignment,
         models.client_link_model,
         linking.client_match_candidates,
+        stream_client_link,
     ],
 )
 def test_names_in_small_areas_are_compared_whole(spark, tmp_path, monkeypatch, areas_taken_apart, job):
