@@ -177,7 +177,9 @@ def pair_evidence(candidates: DataFrame) -> DataFrame:
 
 def _shortlisted_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     shortlists = hospital_shortlists(read_hospitals(spark, data_dir))
-    return pair_evidence(match_candidates(read_current_accounts(spark, data_dir), shortlists))
+    accounts = read_current_accounts(spark, data_dir)
+    clients = accounts.select("client_id", "client_name", "address", "ykiho", "updated_at")
+    return pair_evidence(match_candidates(clients, shortlists))
 
 
 def client_link_model(

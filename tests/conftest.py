@@ -6,7 +6,17 @@ from pathlib import Path
 import pytest
 
 from gradewell import workspace
-from gradewell.operators import components, inference, joins, matching, name_index, neighbours, quantiles, running
+from gradewell.operators import (
+    components,
+    inference,
+    joins,
+    matching,
+    name_index,
+    name_join,
+    neighbours,
+    quantiles,
+    running,
+)
 from gradewell.plans import marts
 from gradewell.session import build_session
 from tests.support.checks import Tables
@@ -31,6 +41,7 @@ SMALL_LIMITS = (
     (name_index, "COMPARISONS_PER_ROW", 1),
     (name_index, "MEMBERS_PER_TILE", 3),
     (name_index, "PROBES_PER_TILE", 5),
+    (name_join, "ROWS_PER_WHOLE_SCOPE", 3),
 )
 
 
