@@ -31,7 +31,7 @@ def link_arrivals(
     records: DataFrame, hospitals: DataFrame, decisions: SavedTable, reviews: SavedTable, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
     """The registry is indexed once, and each batch searches that index."""
-    best_two = hospital_shortlists(hospitals, size=2)
+    best_two = hospital_shortlists(hospitals, size=2, details=())
 
     def decide(batch: DataFrame, batch_id: int) -> None:
         decided = checkpoint(link_decisions(batch, best_two))

@@ -86,7 +86,7 @@ def test_names_in_small_areas_are_compared_whole(spark, tmp_path, monkeypatch, a
     assert areas_taken_apart == set()
 
 
-@pytest.mark.parametrize("job", [linking.client_match_candidates])
+@pytest.mark.parametrize("job", [linking.client_match_candidates, stream_client_link])
 def test_hospital_details_that_a_job_does_not_use_stay_out_of_its_search(spark, tmp_path, monkeypatch, job):
     shortlists = Mock(wraps=linking.Shortlists)
     monkeypatch.setattr(linking, "Shortlists", shortlists)
