@@ -14,13 +14,11 @@ from gradewell.llm.jobs import on_all_cores, read_quality_model
 from gradewell.llm.near_dedup import drop_near_duplicates
 from gradewell.llm.packing import pack_documents
 from gradewell.llm.quality_classifier import drop_low_quality
-from gradewell.llm.suffix_dedup import remove_repeated_passages
+from gradewell.llm.suffix_dedup import MIN_PASSAGE_WORDS, remove_repeated_passages
 from gradewell.sources.files import save_table
 from gradewell.sources.tables import open_table
 from gradewell.workspace import output_folder
 
-MIN_PASSAGE_WORDS = 51
-
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality model rejects; it learns from the labelled documents in ``sf_dir``.

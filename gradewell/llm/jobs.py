@@ -141,15 +141,24 @@ def quality_scores(
     return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
 
 
-def repeated_passages(spark: SparkSession, data_dir: str, min_length: int = suffix_dedup.MIN_LENGTH) -> DataFrame:
-    """Tell for every document how much of it lies in passages that occur twice, and what is left without them."""
+def repeated_passages(
+    spark: SparkSession,
+    data_dir: str,
+    min_length: int = suffix_dedup.MIN_LENGTH,
+    flag_words: int = suffix_dedup.MIN_PASSAGE_WORDS,
+) -> DataFrame:
+    """Tell for every document how much of it lies in passages that occur twice, and what is left without them.
+
+    Repeats of ``min_length`` bytes are removed. ``has_repeat`` also flags shorter ones of ``flag_words`` words.
+    """
     docs = on_all_cores(read_documents(spark, data_dir))
-    return suffix_dedup.mark_repeated_passages(docs, min_length=min_length).select(
+    return suffix_dedup.mark_repeated_passages(docs, min_length=min_length, flag_words=flag_words).select(
         "doc_id",
         F.length(text_bytes("text")).cast("long").alias("n_bytes"),
         F.expr("aggregate(repeated_spans, 0L, (total, span) -> total + span.stop - span.start) AS n_removed"),
         F.array_size("repeated_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "has_repeat",
     )
 
 

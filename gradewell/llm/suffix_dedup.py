@@ -11,7 +11,8 @@ A core that is too frequent for one owner is set aside. Its distinct stretches a
 texts of their own, with longer cores, until each core is rare or is a whole window.
 
 No length in bytes stands for a number of words, so windows of words are searched as well if the
-caller asks: those with a repeated core are counted by their digests.
+caller asks: those with a repeated core are counted by their digests. To tell only which texts hold a
+repeat, it is enough to follow the cores of texts in which the sort found none.
 """
 
 from collections import defaultdict
@@ -31,9 +32,10 @@ from gradewell.llm.rows import annotate, digest, sift, task_total, text_bytes, u
 from gradewell.llm.suffix_runs import Suffix, decode_run, encode_run, merge_runs, repeats_in_order
 from gradewell.llm.word_windows import STRETCHES_TYPE, window_digests, word_stretches
 from gradewell.operators.joins import key_counts, salted_join
-from gradewell.workspace import materialize, spread, write_scratch
+from gradewell.workspace import Stored, materialize, spread, write_scratch
 
 MIN_LENGTH = 400
+MIN_PASSAGE_WORDS = 51
 SUFFIXES_PER_SENDER = 100_000
 SUFFIXES_PER_OWNER = 200_000
 # The most suffixes with one core that an owner takes.
@@ -164,11 +166,19 @@ def _word_windows(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     return _in_batches(rows, key=pa.binary(), words=pa.binary(), start=pa.int32(), stop=pa.int32())
 
 
-def _word_repeats(texts: DataFrame, width: int) -> DataFrame:
-    """Spans ``key``, ``start``, ``stop`` that together cover exactly the repeated windows of ``width`` words."""
+def _word_repeats(texts: DataFrame, width: int, settled: Stored | None = None) -> DataFrame:
+    """The span ``key``, ``start``, ``stop`` of each repeated window of ``width`` words.
+
+    Texts that have ``spans`` in ``settled`` count as occurrences, but their own windows may be left out.
+    """
     finding = map_texts(partial(word_stretches, width), STRETCHES_TYPE, F.col("text"))
-    found = write_scratch(texts.select("key", finding.alias("found"))).frame.selectExpr("key", "inline(found)")
-    uses = found.groupBy("core").agg(F.expr("sum(1 + int(recurs)) AS count"))
+    listed = write_scratch(texts.select("key", finding.alias("found"))).frame
+    found, count = listed.selectExpr("key", "inline(found)"), F.expr("sum(1 + int(recurs)) AS count")
+    if settled is None:
+        uses = found.groupBy("core").agg(count)
+    else:
+        noted = annotate(listed, settled, "key").selectExpr("spans IS NULL AS wanted", "inline(found)")
+        uses = noted.groupBy("core").agg(count, F.expr("any(wanted) AS wanted")).where("wanted").drop("wanted")
     cores = key_counts(uses.where("count > 1"))
     candidates = salted_join(sift(found, "core", cores)[0], cores.frame, ["core"], counts=cores)
 
@@ -176,24 +186,36 @@ def _word_repeats(texts: DataFrame, width: int) -> DataFrame:
     windows = anchored.mapInArrow(partial(_word_windows, width), "key binary, words binary, start int, stop int")
     windows = write_scratch(windows).frame
     repeated = key_counts(windows.groupBy("words").count().where("count > 1"))
-    spans = salted_join(sift(windows, "words", repeated)[0], repeated.frame, ["words"], counts=repeated)
-    # United block by block first, so that a long text never has a list with a span for each word.
-    return _united(spans, F.expr("start div 65536")).selectExpr("key", "inline(spans)")
+    return salted_join(sift(windows, "words", repeated)[0], repeated.frame, ["words"], counts=repeated)
 
 
-def _marked(docs: DataFrame, id_column: str, text: str, min_length: int, min_words: int | None = None) -> DataFrame:
+def _marked(
+    docs: DataFrame,
+    id_column: str,
+    text: str,
+    min_length: int,
+    min_words: int | None = None,
+    flag_words: int | None = None,
+) -> DataFrame:
     if not 1 <= min_length <= 1 << 20:
         raise ValueError("min_length must be from 1 byte to 1 MiB")
-    if min_words is not None and min_words < 3:
-        raise ValueError("min_words must be at least 3")
+    for name, width in (("min_words", min_words), ("flag_words", flag_words)):
+        if width is not None and width < 3:
+            raise ValueError(f"{name} must be at least 3")
     # The id is part of the key only to spread the copies of one text over all tasks.
     key = digest(F.concat(text_bytes(F.xxhash64(column(id_column)).cast("string")), F.lit(b":"), text_bytes(text)))
     texts = docs.select(key.alias("key"), text_bytes(text).alias("text"))
     spans = _repeats(texts, min_length, reach=max(1, min_length * 16 // 25))
     if min_words is not None:
-        spans = spans.union(_word_repeats(texts, min_words))
-    marked = annotate(wrapped(docs, key=key), materialize(_united(spans)), "key")
-    return marked.select("row", F.coalesce("spans", F.array().cast(_SPANS_TYPE)).alias("repeated_spans"))
+        # United block by block first, so that a long text never has a list with a span for each word.
+        blocks = _united(_word_repeats(texts, min_words), F.expr("start div 65536"))
+        spans = spans.union(blocks.selectExpr("key", "inline(spans)"))
+    notes, own_spans = materialize(_united(spans)), F.coalesce("spans", F.array().cast(_SPANS_TYPE))
+    if flag_words is not None:
+        flagged = _word_repeats(texts, flag_words, settled=notes).select("key").distinct()
+        notes = materialize(notes.frame.join(flagged, "key", "full").select("key", own_spans.alias("spans")))
+    marked = annotate(wrapped(docs, key=key), notes, "key")
+    return marked.select("row", own_spans.alias("repeated_spans"), F.expr("spans IS NOT NULL AS has_repeat"))
 
 
 def _remainder(text: Column, spans: Column, whole_characters: bool) -> Column:
@@ -215,7 +237,11 @@ def _remainder(text: Column, spans: Column, whole_characters: bool) -> Column:
 
 
 def mark_repeated_passages(
-    docs: DataFrame, id_column: str = "doc_id", text: str = "text", min_length: int = MIN_LENGTH
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text: str = "text",
+    min_length: int = MIN_LENGTH,
+    flag_words: int | None = None,
 ) -> DataFrame:
     """Add ``repeated_spans`` and ``kept_bytes``, the text without them.
 
@@ -224,9 +250,15 @@ def mark_repeated_passages(
     occurrences count, overlapping ones too, so repeated rows mark each other whatever their ids.
     Texts of any length are searched whole; a null text is empty, and one that is too short has no
     spans. An empty table stays empty, and columns named like the results are replaced.
+
+    ``flag_words`` adds ``has_repeat``: whether the text has a span, or a run of that many words that
+    occurs twice, however few bytes it takes. The spans stay the same. The flagged texts are those in
+    which ``remove_repeated_passages`` finds something to cut when given that number as ``min_words``.
     """
     kept = _remainder(F.col("row")[text], F.col("repeated_spans"), whole_characters=False)
-    return unwrapped(_marked(docs, id_column, text, min_length), "repeated_spans", kept.alias("kept_bytes"))
+    marked = _marked(docs, id_column, text, min_length, flag_words=flag_words)
+    flag = [] if flag_words is None else ["has_repeat"]
+    return unwrapped(marked, "repeated_spans", kept.alias("kept_bytes"), *flag)
 
 
 def remove_repeated_passages(

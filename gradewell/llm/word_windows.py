@@ -11,37 +11,66 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import regex
+from xxhash import xxh3_64_intdigest
 
 from gradewell.llm.anchors import sliding_minimum
-from gradewell.llm.arrays import structs
-from gradewell.llm.words import Words
+from gradewell.llm.arrays import each, offsets_of, scramble, structs
 
 STRETCHES_TYPE = "array<struct<core: long, first: int, last: int, recurs: boolean>>"
 
+_BASE = 0x9E3779B97F4A7C15
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _PLACE_BITS = np.uint64((1 << 32) - 1)
 _WORD = re.compile(rb"\S+")
 _BARE_WORD = regex.compile(r"\w+(?:['’-]\w+)*")
 
 
+def _word_hashes(texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word, the same in every task, and the number of words in each text."""
+    contents = each(texts)
+    joined = b" ".join([b"", *contents, b" " * 7])
+    content = np.frombuffer(joined, np.uint8)
+    blank = (content == 0x20) | (content >= 0x09) & (content <= 0x0D)
+    starts, stops = (np.flatnonzero(blank[1:] != blank[:-1]) + 1).reshape(-1, 2).T
+
+    # A word of up to 16 bytes is read as one or two integers, so only longer ones become Python objects.
+    sizes, integers = stops - starts, np.ndarray(len(joined) - 7, "<u8", joined, strides=1)
+    hashes = integers[starts] & _FIRST_BYTES.take(sizes, mode="clip")
+    longer = np.flatnonzero(sizes > 8)
+    hashes[longer] += scramble(integers[stops[longer] - 8]) * sizes[longer].astype(np.uint64)
+    longest = longer[sizes[longer] > 16]
+    spelled = map(joined.__getitem__, map(slice, starts[longest].tolist(), stops[longest].tolist()))
+    hashes[longest] = np.fromiter(map(xxh3_64_intdigest, spelled), np.uint64, len(longest))
+    return scramble(hashes), np.diff(np.searchsorted(starts, offsets_of([len(text) + 1 for text in contents])))
+
+
+def _run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` values from each place on, with zeros past the end."""
+    hashes, covered = np.pad(hashes, (0, width - 1)), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        hashes, covered = hashes[:-step] * np.uint64(pow(_BASE, step, 1 << 64)) + hashes[step:], covered + step
+    return hashes
+
+
 def word_stretches(width: int, texts: pa.BinaryArray) -> pa.ListArray:
     """Per text, the runs of windows ``first`` to ``last`` that share a ``core``, and whether it ``recurs`` there."""
-    words, reach = Words(texts), (width - 1) // 2
-    places = np.arange(len(words.text))
-    left = np.cumsum(words.counts)[words.text] - places
-    starts = np.flatnonzero(left >= width)
-
-    cores = words.window_hashes(places, width - 1 - reach)
-    ranked = cores.view(np.uint64) & ~_PLACE_BITS | places.astype(np.uint64)
-    anchors = (sliding_minimum(ranked, reach)[starts + 1] & _PLACE_BITS).astype(np.int64)
-    chosen = cores[anchors]
+    (hashes, counts), reach = _word_hashes(texts), (width - 1) // 2
+    places, bounds = np.arange(len(hashes)), offsets_of(counts)
+    starts = np.flatnonzero(places <= np.repeat(bounds[1:] - width, counts))
+
+    cores = _run_hashes(hashes, width - 1 - reach)
+    ranked = cores & ~_PLACE_BITS | places.view(np.uint64)
+    anchors = (sliding_minimum(ranked, reach)[starts + 1] & _PLACE_BITS).view(np.int64)
+    chosen = cores[anchors].view(np.int64)
     opens = (np.diff(starts, prepend=-2) > 1) | (chosen != np.roll(chosen, 1))
     firsts, lasts = np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))
 
-    rows = words.text[starts]
-    numbers = (words.counts[rows] - left[starts]).astype(np.int32)
+    rows = np.searchsorted(bounds[1:], starts[firsts], "right")
+    first, last = ((starts[ends] - bounds[rows]).astype(np.int32) for ends in (firsts, lasts))
     recurs = anchors[firsts] != anchors[lasts]
-    found = structs({"core": chosen[firsts], "first": numbers[firsts], "last": numbers[lasts], "recurs": recurs})
-    return pa.ListArray.from_arrays(np.searchsorted(rows[firsts], np.arange(len(texts) + 1)).astype(np.int32), found)
+    found = structs({"core": chosen[firsts], "first": first, "last": last, "recurs": recurs})
+    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32), found)
 
 
 def _edge_forms(word: bytes, opening: bool) -> set[bytes]:

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import regex
 import tiktoken
 
 # Names that the operators use for their own working columns, and some that need quoting.
@@ -109,6 +110,22 @@ def repeated_spans(texts, length: int) -> list[list[tuple[int, int]]]:
     return found
 
 
+def hold_repeated_words(texts, width: int) -> list[bool]:
+    """Per text, whether a window of its words is counted twice; punctuation may join its ends to other text."""
+
+    def windows(words):
+        bare = [list(regex.finditer(r"\w+(?:['’-]\w+)*", word)) for word in words]
+        heads = [{word, word[own[-1].start() :]} if own else {word} for word, own in zip(words, bare)]
+        tails = [{word, word[: own[0].end()]} if own else {word} for word, own in zip(words, bare)]
+        for first, last in enumerate(range(width - 1, len(words))):
+            inner = " ".join(words[first + 1 : last])
+            yield from (f"{head} {inner} {tail}" for head in heads[first] for tail in tails[last])
+
+    by_text = [list(windows(words_of(text))) for text in texts]
+    counts = Counter(window for own in by_text for window in own)
+    return [any(counts[window] > 1 for window in own) for own in by_text]
+
+
 def bytes_outside(text: str | None, spans) -> bytes:
     content = bytearray((text or "").encode())
     for start, stop in reversed(spans):

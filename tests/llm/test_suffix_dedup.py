@@ -3,6 +3,7 @@ import os.path
 import re
 from collections import Counter
 from itertools import pairwise
+from string import ascii_letters
 from unittest.mock import Mock
 
 import pyarrow as pa
@@ -20,9 +21,11 @@ from tests.llm.corpora import (
     bytes_outside,
     documents,
     edited,
+    hold_repeated_words,
     prose,
     read_rows,
     repeated_spans,
+    write_folder,
 )
 from tests.support.checks import assert_rows
 
@@ -95,6 +98,20 @@ def test_every_repeated_window_of_words_has_a_repeated_core(texts, width):
             assert windows[text[at : at + width]] == 1 or stretch["recurs"] or cores[stretch["core"]] > 1
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text("ab\0\x08\x0e\xa0", min_size=1, max_size=20)), st.text(" \t\n\v\f\r", min_size=1))
+def test_the_cores_of_words_depend_on_neither_white_space_nor_other_texts(words, blank):
+    texts = [" ".join(words), blank.join(words), "other", blank.join(["", *words, ""])]
+    (alone,) = word_stretches(5, pa.array([texts[0].encode()])).to_pylist()
+    assert word_stretches(5, pa.array([text.encode() for text in texts])).to_pylist() == [alone, alone, [], alone]
+
+
+def test_every_byte_of_a_word_counts_for_its_core():
+    words = {("a" * at + "b").ljust(size, "a")[:size] for size in range(1, 30) for at in range(size + 1)}
+    found = word_stretches(3, pa.array([f"x {word} y".encode() for word in words])).to_pylist()
+    assert len({stretch["core"] for (stretch,) in found}) == len(words)
+
+
 def test_few_suffixes_are_sorted_even_in_text_with_a_short_period():
     found = AnchorFinder(400, 256).find(pa.array([LONG.encode(), b"a" * 200_000, b"the " * 50_000])).to_pylist()
     assert [len(own["anchor"]) < most for own, most in zip(found, (len(LONG.encode()) / 110, 30, 30))] == [True] * 3
@@ -154,7 +171,46 @@ def test_an_empty_table_stays_empty(spark):
 def test_the_job_agrees_with_counting_every_window(spark, corpus):
     ids, texts = zip(*read_rows(corpus.folder, "documents", "doc_id", "text"))
     expected = []
-    for doc_id, text, spans in zip(ids, texts, repeated_spans(texts, 400)):
+    for doc_id, text, spans, by_words in zip(ids, texts, repeated_spans(texts, 400), hold_repeated_words(texts, 51)):
         size, kept = len((text or "").encode()), bytes_outside(text, spans)
-        expected.append((doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+        has_repeat = bool(spans) or by_words
+        expected.append((doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), has_repeat))
     assert_rows(jobs.repeated_passages(spark, corpus.folder), expected)
+
+
+def test_the_job_flags_passages_of_over_50_words_that_are_too_short_to_remove(spark, tmp_path, either_path):
+    def numbered(stem, count, start=0):
+        return " ".join(f"{stem}{at:02}" for at in range(start, start + count))
+
+    # Made-up passages, and each row with its removed bytes and its flag.
+    usual, tiny, fifty = numbered("abc", 51), " ".join(ascii_letters[:51]), numbered("def", 50)
+    long, twice = numbered("ghi", 90), numbered("jkl", 51)
+    cases = [
+        *[(1, f"red {usual} fox", 0, True), (2, f"said:“{usual}”;then", 0, True)],
+        *[(3, f"one {tiny}", 0, True), (None, tiny.replace(" ", "\r\n"), 0, True), (4, "ha " * 52, 0, True)],
+        *[(5, long, 539, True), (6, f"<{long}>", 539, True), (7, numbered("ghi", 51, 20), 0, True)],
+        *[(8, numbered("ghi", 50, 20) + " end", 0, False), (9, "y" * 401, 401, True)],
+        *[(10, twice, 0, True), (10, twice, 0, True), (10, prose(10, 99), 0, False)],
+        *[(11, f"cats {fifty} the", 0, False), (12, f"dogs {fifty} then", 0, False), (13, "ho " * 51, 0, False)],
+        *[(14, None, 0, False), (15, "", 0, False)],
+    ]
+    found = jobs.repeated_passages(spark, write_folder(tmp_path, documents=[case[:2] for case in cases]))
+    assert_rows(
+        found.select("doc_id", "n_bytes", "n_removed", "has_repeat"),
+        [(doc_id, len((text or "").encode()), *results) for doc_id, text, *results in cases],
+    )
+
+
+def test_flagging_digests_no_windows_for_texts_that_have_a_span(spark, monkeypatch):
+    write_scratch, stored = suffix_dedup.write_scratch, []
+
+    def noting(frame):
+        stored.append(write_scratch(frame))
+        return stored[-1]
+
+    monkeypatch.setattr(suffix_dedup, "write_scratch", noting)
+    texts = [prose("copied", 3000)] * 5 + [" ".join(ascii_letters[:51])] * 2
+    rows = mark_repeated_passages(documents(spark, list(enumerate(texts))), flag_words=51).collect()
+    assert_extras_survive(rows)
+    assert [row.has_repeat for row in rows] == [True] * 7
+    assert [table.rows for table in stored if "words" in table.frame.columns] == [2]
